@@ -8,6 +8,8 @@ registry has dozens of columns, and one parsed expression each is far cheaper to
 hundreds of calls into the JVM that the Column API would need.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,11 @@ def _cleaned(cell: str) -> str:
         ELSE btrim({cell}, {_SPACE}) END"""
 
 
+_PARSED_ITEMS = f"""array_remove(transform(
+    from_json(cell, 'array<string>', map('allowUnquotedControlChars', 'true')),
+    item -> btrim(item, {_SPACE})), '')"""
+
+
 def _by_shape(text: str, if_list: str, if_plain: str) -> str:
     """SQL that tells lists from plain cells, computing ``text`` once and naming it ``cell``."""
     return f"""transform(array({text}), cell -> CASE
@@ -74,17 +81,33 @@ def _by_shape(text: str, if_list: str, if_plain: str) -> str:
         ELSE {if_plain} END)[0]"""
 
 
-_PARSED_ITEMS = f"""array_remove(transform(
-    from_json(cell, 'array<string>', map('allowUnquotedControlChars', 'true')),
-    item -> btrim(item, {_SPACE})), '')"""
-
-
 def _tidy_items(cell: str) -> str:
     return f"""if(contains({cell}, '",'),
         regexp_extract_all({cell}, '"([^"]+)"', 1),
         array(string(substring(binary({cell}), 3, octet_length({cell}) - 4))))"""
 
 
+def _items(cell: str, cleaned: bool = False) -> str:
+    general = _by_shape(cell if cleaned else _cleaned(cell), _PARSED_ITEMS, "array(cell)")
+    return f"if({cell} RLIKE {_TIDY_LIST}, {_tidy_items(cell)}, {general})"
+
+
+def _display(cell: str) -> str:
+    return f"array_join({_items(cell)}, {quote_text(ITEM_SEPARATOR)})"
+
+
+def _meanings(cells: str) -> str:
+    general = _by_shape(_cleaned("raw"), f"sort_array({_PARSED_ITEMS})", "array('', cell)")
+    tidy = f"sort_array({_tidy_items('raw')})"
+    return f"transform(array({cells}), raw -> if(raw RLIKE {_TIDY_LIST}, {tidy}, {general}))"
+
+
+def _differ(left: str, right: str) -> str:
+    both = _meanings(f"{left}, {right}")
+    return f"""CASE WHEN {left} <=> {right} THEN false
+        ELSE exists(array({both}), sides -> sides[0] <> sides[1]) END"""
+
+
 def clean(column: str) -> Column:
     """Null for a null token, else the text without outer white space; blanks give ``''``."""
     return F.expr(_cleaned(quote_name(column)))
@@ -96,9 +119,7 @@ def items(column: str, *, cleaned: bool = False) -> Column:
     Pass ``cleaned`` for text that went through :func:`clean` before: a padded ``NA`` survives
     cleaning, and must not be taken for a null token afterwards.
     """
-    cell = quote_name(column)
-    general = _by_shape(cell if cleaned else _cleaned(cell), _PARSED_ITEMS, "array(cell)")
-    return F.expr(f"if({cell} RLIKE {_TIDY_LIST}, {_tidy_items(cell)}, {general})")
+    return F.expr(_items(quote_name(column), cleaned))
 
 
 def is_plain(column: str) -> Column:
@@ -110,28 +131,47 @@ def is_plain(column: str) -> Column:
 
 def display(column: str) -> Column:
     """A cell as people read it: its items, separated by commas."""
-    return F.array_join(items(column), ITEM_SEPARATOR)
+    return F.expr(_display(quote_name(column)))
+
+
+def clean_each(column: str) -> Column:
+    """:func:`clean` for every cell in an array column."""
+    return F.expr(f"transform({quote_name(column)}, raw -> {_cleaned('raw')})")
+
 
+def display_each(column: str) -> Column:
+    """:func:`display` for every cell in an array column."""
+    return F.expr(f"transform({quote_name(column)}, raw -> {_display('raw')})")
 
-def canonical(column: str) -> Column:
-    """An array that is the same for two cells exactly if they mean the same.
+
+def meanings(*columns: str) -> Column:
+    """One array per column, which is the same for two cells exactly if they mean the same.
 
     A list gives its sorted items. Plain text is marked by a leading ``''``, which no list has,
     so that ``A`` and ``["A"]`` stay apart.
     """
-    text = _cleaned(quote_name(column))
-    return F.expr(_by_shape(text, f"sort_array({_PARSED_ITEMS})", "array('', cell)"))
+    return F.expr(_meanings(", ".join(map(quote_name, columns))))
 
 
-def differ(left: str, right: str) -> Column:
-    """Whether two cells mean different things. Cells with identical text are never parsed."""
-    same_text = F.col(quote_name(left)).eqNullSafe(F.col(quote_name(right)))
-    return F.when(same_text, False).otherwise(canonical(left) != canonical(right))
+def fingerprint(*columns: str) -> Column:
+    """A SHA-256 digest of :func:`meanings`: a short key for shuffling records by content."""
+    return F.unhex(F.sha2(F.to_json(meanings(*columns)), 256))
 
 
-def fingerprint(*columns: str) -> Column:
-    """A SHA-256 digest of what the cells mean: a short key for shuffling records by content."""
-    return F.unhex(F.sha2(F.to_json(F.array(*map(canonical, columns))), 256))
+def differ(left: str, right: str) -> Column:
+    """Whether two cells mean different things. Cells with identical text are never parsed."""
+    return F.expr(_differ(quote_name(left), quote_name(right)))
+
+
+def unequal(pairs: Mapping[str, tuple[str, str]]) -> Column:
+    """The names of those pairs of columns whose cells :func:`differ`, in the order given."""
+    if not pairs:
+        return F.array().cast("array<string>")
+    quoted = {quote_text(name): tuple(map(quote_name, pair)) for name, pair in pairs.items()}
+    all_identical = " AND ".join(f"{a} <=> {b}" for a, b in quoted.values())
+    entries = ", ".join(f"struct({n} AS name, {a} AS a, {b} AS b)" for n, (a, b) in quoted.items())
+    differing = f"filter(array({entries}), pair -> {_differ('pair.a', 'pair.b')}).name"
+    return F.expr(f"if({all_identical}, array(), {differing})")
 
 
 def valid_id(column: str) -> Column:

@@ -1,6 +1,7 @@
-"""Constants of array and map type."""
+"""Constants that ``lit`` builds slowly or shifts by the session's time zone."""
 
 import json
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +14,10 @@ def constant(value: list | dict, data_type: str) -> Column:
     ``lit`` would make a call and an expression node for every element.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def utc_time(moment: datetime) -> Column:
+    """A timestamp without zone that means UTC. A moment without zone is taken to be in UTC."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

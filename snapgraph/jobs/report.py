@@ -16,7 +16,7 @@ from snapgraph.operators import changelog, coverage, diff, partner_network, staf
 from snapgraph.operators.registry import PLAIN_COLUMNS, load_registry
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.sources import files
-from snapgraph.sources.diff_documents import read_diff, refused_documents
+from snapgraph.sources.diff_documents import parse_documents, read_diff, refused_documents
 from snapgraph.sources.exports import Source, read_export, read_taxonomy
 from snapgraph.sources.files import Location
 from snapgraph.sources.scratch import materialize
@@ -105,7 +105,7 @@ def _why_absent(spark: SparkSession, source: Source | None, what: str) -> str |
 
 
 def _stored_changes(spark: SparkSession, path: Location) -> DataFrame:
-    documents = read_diff(spark, path)
+    documents = parse_documents(read_diff(spark, path))
     if not refused_documents(documents).isEmpty():
         raise ValueError(f"'{path}' holds an invalid diff document")
     return changelog.differences(documents)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from snapgraph.functions.literals import constant
 from snapgraph.operators.frames import overall, unnest
-from snapgraph.operators.skew import spread
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.sources.scratch import materialize
 
@@ -78,7 +77,7 @@ def classify(examples: DataFrame) -> DataFrame:
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     # The empty word that every text is given keeps the vocabulary from being empty.
-    examples = materialize(spread(examples).withColumn("words", F.array_append(words, "")).drop("text"))
+    examples = materialize(examples.withColumn("words", F.array_append(words, "")).drop("text"))
     labels = [row.label for row in _train_labels(examples).head(MAX_LABELS)]
     known = constant(labels, "array<string>")
     if len(labels) < 2:

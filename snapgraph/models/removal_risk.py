@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapgraph.functions import cells
 from snapgraph.functions.text import names_where
 from snapgraph.operators import timeline
+from snapgraph.operators.registry import as_export
 from snapgraph.sources.scratch import materialize
 
 # An upload that loses more than one record in this many was exported with a filter on.
@@ -29,10 +30,11 @@ def removal_risk(history: DataFrame, uploads: DataFrame) -> DataFrame:
     last upload only supplies ``removed``, and has no effect on the risk.
     """
     ids = timeline.upload_ids(uploads)
+    gaps = names_where({f"lacks {name}": ~_has_words(name) for name in _CARE_COLUMNS})
     outcomes = materialize(
-        timeline.timeline(history, ids, ["status", *_CARE_COLUMNS])
+        timeline.timeline(as_export(history).withColumn("gaps", gaps), ids, ["status", "gaps"])
         .where(F.col("next_upload_id").isNotNull())
-        .select("upload_no", "id", F.col("leaves").alias("removed"), _traits().alias("traits"))
+        .select("upload_no", "id", F.col("leaves").alias("removed"), "new_status", "new_gaps")
     )
     scored_no = len(ids) - 2
     examples = materialize(_examples(outcomes.where(F.col("upload_no") < scored_no)))
@@ -40,10 +42,15 @@ def removal_risk(history: DataFrame, uploads: DataFrame) -> DataFrame:
     return scored.select("id", "removed", F.round("risk", _RISK_DIGITS).alias("risk"))
 
 
-def _traits() -> Column:
+def _has_words(column: str) -> Column:
+    return F.coalesce(cells.clean(column).rlike(r"[\p{L}\p{N}]"), F.lit(False))
+
+
+def _with_features(records: DataFrame) -> DataFrame:
     status = F.transform(cells.items("new_status"), lambda item: F.concat(F.lit("is "), item))
-    gaps = {f"lacks {name}": F.size(cells.items(f"new_{name}")) == 0 for name in _CARE_COLUMNS}
-    return F.concat(F.sort_array(F.array_distinct(status)), names_where(gaps))
+    traits = F.array_union(status, "new_gaps")
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
+    return encoder.transform(records.withColumn("traits", traits))
 
 
 def _examples(outcomes: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def _examples(outcomes: DataFrame) -> DataFrame:
     )
     return (
         outcomes.join(sound, "upload_no", "left_semi")
-        .groupBy("traits", F.col("removed").cast("double").alias("label"))
+        .groupBy("new_status", "new_gaps", F.col("removed").cast("double").alias("label"))
         .agg(F.count("*").alias("n"))
     )
 
@@ -64,10 +71,9 @@ def _with_risk(records: DataFrame, examples: DataFrame) -> DataFrame:
     rate = examples.agg(F.sum(F.col("label") * F.col("n")) / F.sum("n")).first()[0] or 0.0
     if rate in (0, 1):
         return records.withColumn("risk", F.lit(rate))
-    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
     # The L1 penalty leaves out traits whose effect the data does not bear out.
     learner = LogisticRegression(weightCol="n", regParam=0.001, elasticNetParam=1.0, maxIter=20)
-    scored = learner.fit(encoder.transform(examples)).transform(encoder.transform(records))
+    scored = learner.fit(_with_features(examples)).transform(_with_features(records))
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 

@@ -47,20 +47,19 @@ def list_cell_audit(registry: DataFrame) -> DataFrame:
     )
 
 
-def ignored_rows(export: DataFrame) -> DataFrame:
-    """The rows that are not records, whole, with a ``reason``: missing, invalid or repeated ID.
-
-    For a repeated ID, ``kept_row_no`` is the row that counts. Finding the repeats shuffles only
-    IDs and row numbers.
-    """
-    rows = export.withColumn("_id", cells.valid_id("id"))
-    repeats = materialize(
-        rows.groupBy("_id")
-        .agg(F.min("row_no").alias("kept_row_no"), F.count("_id").alias("n_rows"))
+def _repeated_ids(export: DataFrame) -> DataFrame:
+    """The IDs that stand on several rows, with the first of them. Shuffles only numbers."""
+    return (
+        export.groupBy(cells.valid_id("id").alias("_id"))
+        .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
         .drop("n_rows")
     )
-    repeated = rows.join(repeats, "_id").where(F.col("row_no") > F.col("kept_row_no"))
+
+
+def _ignored_rows(export: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    rows = export.withColumn("_id", cells.valid_id("id"))
+    repeated = rows.join(materialize(repeated_ids), "_id").where("row_no > kept_row_no")
     why_unreadable = F.when(cells.clean("id") != "", "invalid").otherwise("missing")
     return union_all(
         [
@@ -70,15 +69,26 @@ def ignored_rows(export: DataFrame) -> DataFrame:
     ).drop("_id")
 
 
+def ignored_rows(export: DataFrame) -> DataFrame:
+    """The rows that are not records, whole, with a ``reason``: missing, invalid or repeated ID.
+
+    For a repeated ID, ``kept_row_no`` is the row that counts.
+    """
+    return _ignored_rows(export, _repeated_ids(export))
+
+
 def id_audit(export: DataFrame) -> DataFrame:
     """List the rows that a diff cannot see, and whether a repeat contradicts the kept row."""
-    tracked = [column for column in TRACKED_COLUMNS if column in export.columns]
-    ignored = materialize(ignored_rows(export.select("row_no", "id", *tracked)))
-    kept = export.select([F.col(name).alias(f"kept_{name}") for name in ["row_no", *tracked]])
-    differences = F.array(F.lit(False), *(cells.differ(c, f"kept_{c}") for c in tracked))
-    repeated = ignored.join(kept, "kept_row_no").withColumn("conflicting", F.array_max(differences))
-    return union_all([repeated, ignored.where(F.col("kept_row_no").isNull())]).select(
-        "row_no", F.col("id").alias("raw_id"), "reason", "kept_row_no", "conflicting"
+    content = cells.fingerprint(*(name for name in TRACKED_COLUMNS if name in export.columns))
+    repeated_ids = materialize(_repeated_ids(export))
+    kept = export.withColumnRenamed("row_no", "kept_row_no").join(repeated_ids, "kept_row_no")
+    ignored = _ignored_rows(export, kept.select(*repeated_ids.columns, content.alias("_content")))
+    return ignored.select(
+        "row_no",
+        F.col("id").alias("raw_id"),
+        "reason",
+        "kept_row_no",
+        (F.col("_content") != content).alias("conflicting"),
     )
 
 

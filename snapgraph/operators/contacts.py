@@ -1,6 +1,6 @@
 """Short labels for staff contacts, and the "find my partnerships" search."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.functions.text import trim
@@ -38,7 +38,7 @@ def search(registry: DataFrame, searches: DataFrame) -> DataFrame:
 
     Case and padding of a search do not matter, and no character has a special meaning.
     """
-    contacts = registry.select("contact").dropna().distinct()
+    contacts = registry.select("contact").where(F.col("contact") != "").distinct()
     matches = materialize(_matches(contacts, searches))
     rows = registry.join(matches.select("contact"), "contact", "left_semi")
     profiles = (
@@ -61,16 +61,13 @@ def _matches(contacts: DataFrame, searches: DataFrame) -> DataFrame:
         .where(F.col("wanted") != "")
         .withColumn("gram", F.substring("wanted", 1, _GRAM_LENGTH))
     )
-    lowered = contacts.withColumn("text", F.lower("contact"))
-    grams = F.concat(*(_grams(F.col("text"), n) for n in range(1, _GRAM_LENGTH + 1)))
     return (
-        unnest(lowered, F.array_distinct(grams), "gram")
+        contacts.withColumn("text", F.lower("contact"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_GRAM_LENGTH))))
+        .withColumn("gram", F.substring("text", F.col("start"), F.col("length")))
         .join(wanted, "gram")
-        .where(F.contains("text", "wanted"))
+        # Only the first place where a search occurs counts, so each match is found once.
+        .where("instr(text, wanted) = start AND char_length(gram) = length")
         .select("search_id", "contact")
     )
-
-
-def _grams(text: Column, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text))
-    return F.transform(starts, lambda start: F.substring(text, start, length))

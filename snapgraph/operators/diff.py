@@ -5,7 +5,7 @@ and the text cells of both sides as ``old_<column>`` and ``new_<column>``. The o
 views of a comparison, and also serve those made from an upload history or from uploaded files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from snapgraph.columns import HEADERS, IDENTITY_COLUMN, TRACKED_COLUMNS
 from snapgraph.functions import cells, labels
 from snapgraph.functions.literals import constant
+from snapgraph.functions.spelling import match_texts
 from snapgraph.functions.text import names_where
 from snapgraph.operators.frames import require_columns, unnest
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.registry import as_export, records
 
+SIDES = ("old", "new")
 NEW, REMOVED, CHANGED, SAME = "new", "removed", "changed", "same"
 ORPHAN, COLLISION, REUSE = "orphan", "collision", "reuse"
 
@@ -42,7 +44,7 @@ def compare(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def classify(paired: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
     """Make a comparison of rows that hold the cells of both sides."""
-    unequal = names_where({c: cells.differ(f"old_{c}", f"new_{c}") for c in _compared(paired)})
+    unequal = cells.unequal({name: (f"old_{name}", f"new_{name}") for name in _compared(paired)})
     change = (
         F.when(~in_old, NEW)
         .when(~in_new, REMOVED)
@@ -105,20 +107,21 @@ def publish_gate(comparison: DataFrame) -> DataFrame:
     )
 
 
+def _cell(comparison: DataFrame, side: str, column_name: Column) -> Column:
+    """The text of one side in the column that ``column_name`` names."""
+    compared = _compared(comparison)
+    place = F.array_position(constant(compared, "array<string>"), column_name).cast("int")
+    return F.get(F.array(*(f"{side}_{name}" for name in compared)).cast("array<string>"), place - 1)
+
+
 def changed_cells(comparison: DataFrame, *keep: str, keep_whole_records: bool = False) -> DataFrame:
     """One row per changed cell: ``id``, ``column_name``, and its ``old`` and ``new`` text.
 
     With ``keep_whole_records``, an ID without changed cells keeps one row of nulls.
     """
     rows = unnest(comparison, "changed_columns", "column_name", keep_empty=keep_whole_records)
-    compared = _compared(comparison)
-    place = F.array_position(constant(compared, "array<string>"), F.col("column_name")) - 1
-
-    def cell(side: str) -> Column:
-        texts = F.array(*(f"{side}_{name}" for name in compared)).cast("array<string>")
-        return F.get(texts, place.cast("int")).alias(side)
-
-    return rows.select(*keep, "id", "column_name", cell("old"), cell("new"))
+    texts = (_cell(comparison, side, F.col("column_name")).alias(side) for side in SIDES)
+    return rows.select(*keep, "id", "column_name", *texts)
 
 
 def field_changes(comparison: DataFrame) -> DataFrame:
@@ -137,22 +140,22 @@ def field_changes(comparison: DataFrame) -> DataFrame:
     )
 
 
-def _per_changed_column(entries: Mapping[str, Column], entry_type: str) -> Column:
-    """The array of the entries of a row's changed columns, in tracked order."""
-    chosen = [F.when(F.array_contains("changed_columns", c), e) for c, e in entries.items()]
-    return F.array_compact(F.array(*chosen).cast(f"array<struct<{entry_type}>>"))
+def _with_changed_texts(comparison: DataFrame) -> DataFrame:
+    """Add ``old_texts`` and ``new_texts``: the cells of the changed columns, in their order."""
+
+    def texts(side: str) -> Column:
+        return F.transform("changed_columns", lambda name: _cell(comparison, side, name))
+
+    return comparison.withColumns({f"{side}_texts": texts(side) for side in SIDES})
 
 
 def with_changes(comparison: DataFrame) -> DataFrame:
     """Add ``changes``: each changed column with its display text before and after."""
-    changes = _per_changed_column(
-        {
-            name: F.struct(F.lit(name), cells.display(f"old_{name}"), cells.display(f"new_{name}"))
-            for name in _compared(comparison)
-        },
-        "column_name: string, old_value: string, new_value: string",
+    changes = F.arrays_zip(
+        F.col("changed_columns").alias("column_name"),
+        *(cells.display_each(f"{side}_texts").alias(f"{side}_value") for side in SIDES),
     )
-    return comparison.withColumn("changes", changes)
+    return _with_changed_texts(comparison).select(*comparison.columns, changes.alias("changes"))
 
 
 def change_cards(comparison: DataFrame) -> DataFrame:
@@ -213,25 +216,48 @@ def id_warnings(comparison: DataFrame) -> DataFrame:
     )
 
 
+def triage_collisions(comparison: DataFrame) -> DataFrame:
+    """Say of each collision what happened to the organizations, so the worst are checked first.
+
+    They were ``filled`` in or ``cleared``, only ``respelled``, ``extended``, ``reduced``, ``mixed``
+    or wholly ``replaced``. Only the last suggests a reused ID, and is marked ``likely_reuse``.
+    """
+    collisions = comparison.where(is_collision()).select(
+        "id", *(_organizations(comparison, side).alias(f"{side}_organizations") for side in SIDES)
+    )
+    folded = collisions.withColumns({s: match_texts(F.col(f"{s}_organizations")) for s in SIDES})
+    n_shared = F.size(F.array_intersect("old", "new"))
+    none_lost, none_gained = n_shared == F.size("old"), n_shared == F.size("new")
+    verdict = (
+        F.when(F.size("old_organizations") == 0, "filled")
+        .when(F.size("new_organizations") == 0, "cleared")
+        .when(n_shared == 0, "replaced")
+        .when(none_lost & none_gained, "respelled")
+        .when(none_lost, "extended")
+        .when(none_gained, "reduced")
+        .otherwise("mixed")
+    )
+    return folded.select(*collisions.columns, verdict.alias("verdict")).withColumn(
+        "likely_reuse", F.col("verdict") == "replaced"
+    )
+
+
 def documents(comparison: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Gather the differences into one diff document per ``by``, with IDs in ascending order.
 
     A document is one row, so ``by`` must bound the number of IDs in it. Old and new values are
     the cleaned cells, with ``[]`` for an empty one.
     """
+    header_of = constant(HEADERS, "map<string, string>")
 
-    def value(cell: str) -> Column:
-        return F.coalesce(F.nullif(cells.clean(cell), F.lit("")), F.lit("[]"))
+    def values(side: str) -> Column:
+        texts = cells.clean_each(f"{side}_texts")
+        return F.transform(texts, lambda text: F.when(text != "", text).otherwise("[]")).alias(side)
 
-    changes = _per_changed_column(
-        {
-            name: F.struct(F.lit(HEADERS[name]), value(f"old_{name}"), value(f"new_{name}"))
-            for name in _compared(comparison)
-        },
-        "field: string, old: string, new: string",
-    )
-    sides = [_organizations(comparison, side) for side in ("old", "new")]
-    rows = differing(comparison).withColumns(
+    fields = F.transform("changed_columns", lambda name: header_of[name]).alias("field")
+    changes = F.arrays_zip(fields, *map(values, SIDES))
+    sides = [_organizations(comparison, side) for side in SIDES]
+    rows = _with_changed_texts(differing(comparison)).withColumns(
         {"changes": changes, "kind": warning(), "message": _message(warning(), *sides)}
     )
 

@@ -4,13 +4,14 @@
 of those uploads. Lines of uploads that the log does not list are ignored.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.columns import IDENTITY_COLUMN, TRACKED_COLUMNS
 from snapgraph.functions import cells
+from snapgraph.functions.literals import utc_time
 from snapgraph.functions.text import short_sha
 from snapgraph.operators import coverage, diff, timeline
 from snapgraph.operators.frames import union_all, unnest
@@ -51,10 +52,7 @@ def counts_by_period(history: DataFrame, uploads: DataFrame, period: str = "mont
 
 def as_of(history: DataFrame, uploads: DataFrame, moment: datetime) -> DataFrame:
     """The registry as it stood at ``moment`` (UTC unless it has a zone). Reads only that upload."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    limit = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    chosen = upload_ids(uploads.where(F.col("uploaded_at") <= limit))[-1:]
+    chosen = upload_ids(uploads.where(F.col("uploaded_at") <= utc_time(moment)))[-1:]
     lines = as_export(history).where(timeline.among(chosen))
     return records(lines, [*TRACKED_COLUMNS, "modified"], by=["upload_id"]).select(
         "id",
@@ -87,8 +85,7 @@ def id_returns(history: DataFrame, uploads: DataFrame) -> DataFrame:
 def reverted_changes(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """Changes that put a cell back to what it held before its previous change."""
     arrival = F.max(F.when(F.col("arrives"), F.col("upload_no"))).over(over_time())
-    stays = timeline.timeline(history, upload_ids(uploads), TRACKED_COLUMNS)
-    compared = diff.classify(stays.withColumn("stay", arrival), ~F.col("arrives"), F.lit(True))
+    compared = timeline.turning_points(history, upload_ids(uploads)).withColumn("stay", arrival)
     same_cell = Window.partitionBy("id", "stay", "column_name").orderBy("upload_id")
     edits = diff.changed_cells(compared, "upload_id", "stay").withColumns(
         {f"earlier_{name}": F.lag(name).over(same_cell) for name in ("upload_id", "old", "new")}
@@ -122,9 +119,10 @@ def status_transitions(history: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def coverage_trend(history: DataFrame, uploads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each category's total and gaps in every upload, and the gaps that it opened and closed."""
-    lines = timeline.distinct_lines(as_export(history), "science_fields")
+    ids = upload_ids(uploads)
+    lines = timeline.distinct_lines(as_export(history).where(timeline.among(ids)), "science_fields")
     counts = unnest(lines, cells.items("science_fields"), "field").groupBy("upload_id", "field")
-    calendar = timeline.calendar(history.sparkSession, upload_ids(uploads))
+    calendar = timeline.calendar(history.sparkSession, ids)
     number = F.col("upload_no")
     covered_before = F.lag(number).over(Window.partitionBy("line_no").orderBy(number)) == number - 1
     figures = (
@@ -155,10 +153,10 @@ def coverage_trend(history: DataFrame, uploads: DataFrame, taxonomy: DataFrame)
 
 def cell_blame(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """For every tracked cell of the newest upload: the upload, commit and editor it dates from."""
-    compared = timeline.compared_records(
-        history, upload_ids(uploads), [*TRACKED_COLUMNS, "modified_by"]
-    )
     is_newest = F.col("next_upload_id").isNull()
+    compared = timeline.turning_points(
+        history, upload_ids(uploads), [*TRACKED_COLUMNS, "modified_by"], also=is_newest
+    )
     stamp = F.struct(F.col("upload_id").alias("since_upload_id"), "new_modified_by")
 
     def origin(name: str) -> Column:
@@ -169,11 +167,7 @@ def cell_blame(history: DataFrame, uploads: DataFrame) -> DataFrame:
         cell = F.col(f"new_{name}").alias("cell")
         return F.struct(F.lit(name).alias("column_name"), cell, origin(name).alias("origin"))
 
-    newest = (
-        compared.where(is_newest | (F.col("change") != diff.SAME))
-        .withColumn("blamed", F.array(*map(blamed, TRACKED_COLUMNS)))
-        .where(is_newest)
-    )
+    newest = compared.withColumn("blamed", F.array(*map(blamed, TRACKED_COLUMNS))).where(is_newest)
     commits = uploads.select(F.col("upload_id").alias("since_upload_id"), "commit_sha")
     return (
         newest.select("id", F.inline("blamed"))

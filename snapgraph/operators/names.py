@@ -1,9 +1,9 @@
 """Group the spellings of one organization under a preferred name."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapgraph.functions.spelling import match_text
 from snapgraph.graph.components import label_components
 from snapgraph.operators.frames import union_all, unnest
 from snapgraph.operators.skew import with_group_figures
@@ -21,7 +21,7 @@ def name_groups(registry: DataFrame) -> DataFrame:
     """
     counts = unnest(registry, "organizations", "name").groupBy("name")
     names = materialize(
-        counts.agg(F.count("*").alias("n_mentions")).withColumn("text", _match_text(F.col("name")))
+        counts.agg(F.count("*").alias("n_mentions")).withColumn("text", match_text(F.col("name")))
     )
     texts = names.where(F.length("text") >= MIN_TYPO_LENGTH).select("text").distinct()
     labels = label_components(_typo_links(texts)).withColumnRenamed("node", "text")
@@ -39,17 +39,6 @@ def name_groups(registry: DataFrame) -> DataFrame:
     )
 
 
-def _match_text(name: Column) -> Column:
-    """The letters and digits of a name, decomposed and in lower case."""
-
-    # Spark has no Unicode normalization. Being nested, this ships to the workers by value.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
-
-    return F.regexp_replace(F.lower(decompose(name)), r"[^\p{L}\p{Nd}]+", "")
-
-
 def _pattern(text: Column, slot: Column) -> Column:
     """``text`` with a wildcard in a gap (even slots) or in place of a character (odd slots)."""
     before = F.shiftright(slot, 1)

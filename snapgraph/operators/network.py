@@ -46,13 +46,17 @@ def top_nodes(edges: DataFrame, node_types: Sequence[str], k: int = 5) -> DataFr
     ).select("node_type", "rank", "name", "degree")
 
 
-def ranked_neighbors(edges: DataFrame) -> DataFrame:
+def ranked_neighbors(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """One row per node and neighbor, ranked by weight and with its share of the node's degree.
 
-    This is the form of the adjacency that works for hubs of any size.
+    This is the form of the adjacency that works for hubs of any size. ``of`` restricts it to the
+    neighborhoods of some nodes, as shown when they are selected.
     """
+    ends = both_ways(edges)
+    if of is not None:
+        ends = ends.join(of, list(NODE_KEY), "left_semi")
     ranked = number_rows(
-        both_ways(edges),
+        ends,
         "neighbor_rank",
         [F.desc("weight"), "neighbor", "neighbor_type"],
         within=NODE_KEY,
@@ -61,11 +65,6 @@ def ranked_neighbors(edges: DataFrame) -> DataFrame:
     return ranked.withColumn("share", F.col("weight") / F.col("degree")).drop("degree")
 
 
-def neighborhood(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The neighbors of just the given nodes, as shown when they are selected."""
-    return both_ways(edges).join(nodes, list(NODE_KEY), "left_semi")
-
-
 def changes(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     """The edges whose weight differs between two networks, with the state of either end.
 

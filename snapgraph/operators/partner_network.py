@@ -9,6 +9,7 @@ from snapgraph.operators.frames import is_first_mention, overall, require_column
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.registry import holds_plain, items_of
+from snapgraph.sources.scratch import materialize
 
 INPUT_COLUMNS = ("row_no", "id", "division", "organizations", "organization_types")
 DETAIL_COLUMNS = ("contact", "programs", "status", "science_fields")
@@ -132,12 +133,10 @@ def pair_details(registry: DataFrame) -> DataFrame:
     column that the registry lacks is empty.
     """
     shown = registry.withColumns({name: _detail(registry, name) for name in DETAIL_COLUMNS})
-    others = F.array_remove("organizations", F.col("organization"))
-    repeats = (F.size("organizations") - F.size(others)) * F.col("weight")
     details = (
         links(shown.where(F.col("division") != ""))
-        .where(is_first_mention("organizations", "organization", "place"))
-        .select("division", "organization", "row_no", repeats.alias("repeats"), *DETAIL_COLUMNS)
+        .groupBy("division", "organization", "row_no", *DETAIL_COLUMNS)
+        .agg(F.sum("weight").alias("repeats"))
     )
     return number_rows(details, "entry_no", ["row_no"], within=["division", "organization"]).select(
         "division", "organization", "row_no", "entry_no", "repeats", *DETAIL_COLUMNS
@@ -171,6 +170,13 @@ def adjacency(registry: DataFrame) -> DataFrame:
     )
 
 
+def hub_partners(registry: DataFrame, k: int = 5) -> DataFrame:
+    """All partners of the ``k`` best connected nodes of each side, heaviest first."""
+    weighed = as_edges(materialize(pairs(registry)))
+    hubs = network.top_nodes(weighed, [ORG, DIVISION], k)
+    return network.ranked_neighbors(weighed, of=hubs).drop("neighbor_type")
+
+
 def type_legend(registry: DataFrame) -> DataFrame:
     """Each organization type in the network, with its number of links and its class code."""
     owned = registry.where(F.col("division").isNotNull())

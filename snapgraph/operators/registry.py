@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from snapgraph.columns import LIST_COLUMNS
 from snapgraph.functions import cells
 from snapgraph.functions.text import names_where, quote_name
-from snapgraph.operators.frames import require_columns, unnest
+from snapgraph.operators.frames import overall, require_columns, unnest
 
 PLAIN_COLUMNS = "plain_columns"
 
@@ -85,25 +85,31 @@ def items_of(registry: DataFrame, column: str) -> Column:
     return F.array_compact(F.array(F.col(quote_name(column))))
 
 
+def packed_records(export: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`records`, but with the text ``columns`` together in the struct ``cells``."""
+    first_row = F.min_by(F.struct(*columns), "row_no").alias("cells")
+    # Rows without ID are dropped as one group afterwards; a filter before would parse IDs twice.
+    return (
+        export.withColumn("id", cells.valid_id("id"))
+        .groupBy(*by, "id")
+        .agg(first_row, F.count("id").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+    )
+
+
 def records(export: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The first row of each valid ID: numeric ``id``, text ``columns`` and ``n_rows`` of the ID.
 
     ``by`` names the columns that tell several exports apart. Rows are combined before the
     shuffle, so an ID that stands on very many rows leaves each task once.
     """
-    identified = export.withColumn("id", cells.valid_id("id"))
-    first_row = F.min_by(F.struct(F.col("row_no").alias("_row_no"), *columns), "row_no")
-    return (
-        identified.groupBy(*by, "id")
-        .agg(first_row.alias("first_row"), F.count("id").alias("n_rows"))
-        .where(F.col("n_rows") > 0)
-        .select(*by, "id", *(f"first_row.{column}" for column in columns), "n_rows")
-    )
+    return packed_records(export, columns, by).select(*by, "id", "cells.*", "n_rows")
 
 
 def preview(export: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows in file order, loaded. Only those rows are parsed."""
-    return load_registry(export.orderBy("row_no").limit(rows))
+    """The first rows in file order, loaded. Of the other rows, only the numbers are read."""
+    last = overall(export.select("row_no").orderBy("row_no").limit(rows), F.max("row_no"))
+    return load_registry(export.where(F.col("row_no") <= last).orderBy("row_no").limit(rows))
 
 
 def explode_column(registry: DataFrame, column: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapgraph.columns import IDENTITY_COLUMN, TRACKED_COLUMNS
 from snapgraph.functions import cells
 from snapgraph.graph.components import label_components
+from snapgraph.operators import timeline
 from snapgraph.operators.diff import NEW, REMOVED
 from snapgraph.operators.frames import unnest
 from snapgraph.operators.skew import splittable, with_group_figures
@@ -27,7 +28,7 @@ def _came_or_went(comparison: DataFrame, *keep: str) -> DataFrame:
     return (
         comparison.where(F.col("change").isin(NEW, REMOVED))
         .select(*keep, "id", is_new.alias("is_new"), *own_cells)
-        .withColumn("named", F.size(cells.canonical(IDENTITY_COLUMN)) > 0)
+        .withColumn("named", F.size(cells.items(IDENTITY_COLUMN)) > 0)
     )
 
 
@@ -44,7 +45,7 @@ def reassignments(comparison: DataFrame) -> DataFrame:
             "is_new",
             "named",
             cells.fingerprint(*MATCH_COLUMNS).alias("match"),
-            F.array(*map(cells.canonical, _OTHER_COLUMNS)).alias("values"),
+            cells.meanings(*_OTHER_COLUMNS).alias("values"),
         )
     )
     groups = (
@@ -82,12 +83,14 @@ def _subset_key() -> Column:
     return F.unhex(F.sha2(F.concat("match", F.to_json(selected).cast("binary")), 256))
 
 
-def lineages(steps: DataFrame) -> DataFrame:
+def lineages(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """Give all IDs that one partnership has had the smallest of them as ``lineage_id``.
 
-    ``steps`` compares each upload with its predecessor. Two IDs are linked where one upload
-    removed the one and added the other with the same content, and no third ID had that content.
+    Two IDs are linked where one upload removed the one and added the other with the same
+    content, and no third ID that it removed or added had that content.
     """
+    ids = timeline.upload_ids(uploads)
+    steps = timeline.steps_after(history, min(ids, default=None), ids[1:])
     new_id = F.when(F.col("is_new"), F.col("id"))
     old_id = F.when(~F.col("is_new"), F.col("id"))
     links = (

@@ -10,6 +10,8 @@ from snapgraph.sources.scratch import materialize
 # The most pieces that one key is split into.
 MAX_SHARDS = 4096
 
+_SALTS_PER_PARTITION = 8
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Figure = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -23,7 +25,8 @@ def with_group_figures(
     result per salt meets in a window, and the rows get it back by key and salt. Keys must not be
     null.
     """
-    salted = materialize(frame).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), MAX_SHARDS))
+    salts = _SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = materialize(frame).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     partial = salted.groupBy(*keys, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in figures.items())
     )

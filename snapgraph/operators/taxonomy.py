@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from snapgraph.functions import cells
 from snapgraph.functions.literals import constant
+from snapgraph.functions.spelling import match_text
 from snapgraph.operators.frames import is_first_mention, require_columns, unnest
 from snapgraph.operators.registry import listed_items
 from snapgraph.operators.skew import splittable
+from snapgraph.sources.scratch import materialize
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -96,6 +98,22 @@ def unmapped_fields(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return usage.join(entries(taxonomy), "field", "left_anti")
 
 
+def field_corrections(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The unmapped fields that are a taxonomy field but for case, accents, spacing or punctuation.
+
+    These call for a correction in the registry, and not for a new entry. Among several such
+    taxonomy fields, the first by name is suggested.
+    """
+    known = (
+        lookup(taxonomy)
+        .groupBy(match_text(F.col("field")).alias("text"))
+        .agg(F.min("field").alias("suggested_field"), F.min_by("category", "field").alias("category"))
+    )
+    strays = unmapped_fields(registry, taxonomy).withColumn("text", match_text(F.col("field")))
+    matched = materialize(strays).where(F.col("text") != "").join(known, "text")
+    return matched.select("field", "suggested_field", "category", "n_mentions", "n_rows")
+
+
 def revision_impact(registry: DataFrame, current: DataFrame, draft: DataFrame) -> DataFrame:
     """The rows whose set of categories would change if ``draft`` replaced ``current``."""
     both = enrich(enrich(registry, current, "old"), draft, "new")

@@ -9,7 +9,7 @@ from pyspark.sql.window import WindowSpec
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.functions.literals import constant
 from snapgraph.operators import diff
-from snapgraph.operators.registry import as_export, records
+from snapgraph.operators.registry import as_export, packed_records
 
 LINE_KEY = ("upload_id", "row_no")
 
@@ -44,11 +44,8 @@ def among(ids: Sequence[int]) -> Column:
 
 
 def distinct_lines(history: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each line, once however often it was delivered. Works on streams too."""
-    lines = history.select(*LINE_KEY, *columns)
-    # Redelivered lines are copies. A stream should remember only their key; in a batch, grouping
-    # by all columns allows a hash aggregate.
-    return lines.dropDuplicates(list(LINE_KEY)) if history.isStreaming else lines.distinct()
+    """Some columns of each line, once: a redelivered line is an exact copy."""
+    return history.select(*LINE_KEY, *columns).distinct()
 
 
 def over_time() -> WindowSpec:
@@ -60,30 +57,42 @@ def timeline(history: DataFrame, ids: Sequence[int], columns: Sequence[str]) ->
     """The records of the given uploads, each beside the same ID's record before it.
 
     Cells are ``new_<column>`` and ``old_<column>``. ``arrives`` says that the preceding upload
-    lacks the ID, and ``leaves`` that there is a next upload and it lacks the ID.
+    lacks the ID, ``leaves`` that there is a next upload and it lacks the ID, and ``rewritten``
+    that the text of some cell is not what it was.
     """
-    found = records(as_export(history).where(among(ids)), columns, by=["upload_id"])
-    placed = found.join(calendar(history.sparkSession, ids), "upload_id")
+    found = packed_records(as_export(history).where(among(ids)), columns, by=["upload_id"])
     window = over_time()
     number = F.col("upload_no")
     stays = F.lead(number).over(window).eqNullSafe(number + 1)
-    return placed.select(
-        "id",
-        "upload_id",
-        "upload_no",
-        "next_upload_id",
-        (~F.lag(number).over(window).eqNullSafe(number - 1)).alias("arrives"),
-        (F.col("next_upload_id").isNotNull() & ~stays).alias("leaves"),
-        *(F.col(name).alias(f"new_{name}") for name in columns),
-        *(F.lag(name).over(window).alias(f"old_{name}") for name in columns),
+    lined_up = found.join(calendar(history.sparkSession, ids), "upload_id").withColumns(
+        {
+            "arrives": ~F.lag(number).over(window).eqNullSafe(number - 1),
+            "leaves": F.col("next_upload_id").isNotNull() & ~stays,
+            "before": F.lag("cells").over(window),
+        }
+    )
+    return lined_up.selectExpr(
+        "* EXCEPT (cells, before, n_rows)",
+        "NOT cells <=> before AS rewritten",
+        *(f"cells.{name} AS new_{name}" for name in columns),
+        *(f"before.{name} AS old_{name}" for name in columns),
     )
 
 
-def compared_records(
-    history: DataFrame, ids: Sequence[int], columns: Sequence[str] = TRACKED_COLUMNS
+def turning_points(
+    history: DataFrame,
+    ids: Sequence[int],
+    columns: Sequence[str] = TRACKED_COLUMNS,
+    also: Column | None = None,
 ) -> DataFrame:
-    """The :func:`timeline` as a comparison, in which every record is new, changed or the same."""
-    return diff.classify(timeline(history, ids, columns), ~F.col("arrives"), F.lit(True))
+    """The records of the :func:`timeline` that are new, changed or about to leave.
+
+    The result is a comparison. ``also`` selects further records to keep.
+    """
+    kept = F.col("leaves") if also is None else F.col("leaves") | also
+    touched = timeline(history, ids, columns).where(F.col("arrives") | F.col("rewritten") | kept)
+    compared = diff.classify(touched, ~F.col("arrives"), F.lit(True))
+    return compared.where((F.col("change") != diff.SAME) | kept)
 
 
 def steps(history: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -92,21 +101,18 @@ def steps(history: DataFrame, ids: Sequence[int]) -> DataFrame:
     The result is a comparison per ``upload_id``. All uploads are compared in one pass, and the
     records of the first are all new.
     """
-    differs = F.col("change") != diff.SAME
     # A record can make two rows: its own, and its removal by the next upload.
-    events = F.array_compact(F.array(F.when(differs, False), F.when(F.col("leaves"), True)))
-    rows = compared_records(history, ids).where(differs | F.col("leaves"))
-
-    def if_removal(value: Column, name: str) -> Column:
-        return F.when(F.col("removal"), value).otherwise(F.col(name)).alias(name)
-
-    return rows.withColumn("removal", F.explode(events)).select(
-        if_removal(F.col("next_upload_id"), "upload_id"),
+    events = F.array_compact(
+        F.array(F.when(F.col("change") != diff.SAME, False), F.when(F.col("leaves"), True))
+    )
+    rows = turning_points(history, ids)
+    return rows.withColumn("removal", F.explode(events)).selectExpr(
+        "if(removal, next_upload_id, upload_id) AS upload_id",
         "id",
-        if_removal(F.lit(diff.REMOVED), "change"),
-        if_removal(F.array(), "changed_columns"),
-        *(if_removal(F.col(f"new_{name}"), f"old_{name}") for name in TRACKED_COLUMNS),
-        *(if_removal(F.lit(None), f"new_{name}") for name in TRACKED_COLUMNS),
+        f"if(removal, '{diff.REMOVED}', change) AS change",
+        "if(removal, array(), changed_columns) AS changed_columns",
+        *(f"if(removal, new_{name}, old_{name}) AS old_{name}" for name in TRACKED_COLUMNS),
+        *(f"if(removal, NULL, new_{name}) AS new_{name}" for name in TRACKED_COLUMNS),
     )
 
 

@@ -29,8 +29,7 @@ def versions(history: DataFrame, ids: Sequence[int]) -> DataFrame:
     # With only the records that start a version or leave, a start is followed by what ends it.
     next_end = F.lead(F.when(starts, edit).otherwise(removal)).over(over_time())
     intervals = (
-        timeline.compared_records(history, ids)
-        .where(starts | F.col("leaves"))
+        timeline.turning_points(history, ids)
         .withColumns(
             {
                 "version_no": F.count_if(starts).over(over_time()).cast("int"),

@@ -8,7 +8,8 @@ from snapgraph.jobs.watchdog import run_watchdog
 from snapgraph.operators import changelog, diff, renumbering
 from snapgraph.operators.registry import PLAIN_COLUMNS
 from snapgraph.plans import inputs
-from snapgraph.sources.diff_documents import parse_documents
+from snapgraph.sources import files
+from snapgraph.sources.diff_documents import parse_documents, read_diff
 from snapgraph.sources.scratch import scratch_folder
 from snapgraph.sources.tables import read_table
 
@@ -59,6 +60,19 @@ def diff_publish_gate(spark: SparkSession, folder: str) -> DataFrame:
     return diff.publish_gate(_comparison(spark, folder))
 
 
+def collision_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort the blocking collisions into harmless edits and likely reuse of an ID."""
+    return diff.triage_collisions(_comparison(spark, folder))
+
+
+def export_changelog_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the incoming export's diff as JSON, and make the changelog rows from that file."""
+    output = scratch_folder(spark)
+    run_watchdog(spark, *inputs.both_exports(spark, folder), output)
+    documents = parse_documents(read_diff(spark, files.join(output, "diff")))
+    return changelog.change_rows(documents, by=[]).drop("entry_no")
+
+
 def orphan_reassignments(spark: SparkSession, folder: str) -> DataFrame:
     """Tell deleted partnerships from renumbered ones, by matching removed IDs to new ones."""
     return renumbering.reassignments(_comparison(spark, folder))

@@ -31,6 +31,12 @@ def unmapped_fields(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.unmapped_fields(registry, inputs.taxonomy(spark, folder))
 
 
+def misspelt_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Find unmapped fields that are only another spelling of a taxonomy field, and hide coverage."""
+    registry = inputs.registry(spark, folder, _FIELD_COLUMNS)
+    return taxonomy.field_corrections(registry, inputs.taxonomy(spark, folder))
+
+
 def taxonomy_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     """List the partnerships whose categories the draft taxonomy would change."""
     registry = inputs.registry(spark, folder, _FIELD_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapgraph.jobs.archive import archive_uploads
 from snapgraph.jobs.publish import publish_uploads
 from snapgraph.jobs.versions import update_versions
-from snapgraph.operators import history, renumbering, timeline
+from snapgraph.operators import history, renumbering
 from snapgraph.operators.registry import PLAIN_COLUMNS
 from snapgraph.plans import inputs
 from snapgraph.sources.scratch import scratch_folder
@@ -75,5 +75,4 @@ def cell_blame(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Follow partnerships through renumbering, and give all their IDs one lasting identity."""
-    lines, uploads = inputs.history(spark, folder)
-    return renumbering.lineages(timeline.steps(lines, timeline.upload_ids(uploads)))
+    return renumbering.lineages(*inputs.history(spark, folder))

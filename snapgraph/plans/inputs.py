@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from snapgraph.operators.registry import load_registry
-from snapgraph.sources.tables import read_table
+from snapgraph.sources.tables import read_cells, read_table
 
 CURRENT, PREVIOUS = "partnerships", "partnerships_prev"
 
@@ -14,7 +14,7 @@ def registry(
     spark: SparkSession, folder: str, columns: Sequence[str], export: str = CURRENT
 ) -> DataFrame:
     """Some columns of the incoming or the previous export, loaded."""
-    return load_registry(read_table(spark, folder, export).select(*columns))
+    return load_registry(read_cells(spark, folder, export, columns))
 
 
 def both_registries(

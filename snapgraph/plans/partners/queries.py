@@ -52,6 +52,11 @@ def top_partner_hubs(spark: SparkSession, folder: str) -> DataFrame:
     return hubs.withColumnRenamed("degree", "connections")
 
 
+def hub_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """List the partners of the top hubs, as shown when one is selected in the legend."""
+    return partner_network.hub_partners(inputs.registry(spark, folder, INPUT_COLUMNS))
+
+
 def organization_type_legend(spark: SparkSession, folder: str) -> DataFrame:
     """Build the legend of organization types, with their counts and class codes."""
     return partner_network.type_legend(inputs.registry(spark, folder, INPUT_COLUMNS))

@@ -84,6 +84,6 @@ def refused_documents(parsed: DataFrame) -> DataFrame:
 
 
 def read_diff(spark: SparkSession, path: Location) -> DataFrame:
-    """Read a diff: one JSON file, or a folder of files that hold one document per line."""
+    """Read ``diff_json`` from one JSON file, or from a folder of files with a document per line."""
     one_document = not files.is_folder(spark, path)
-    return parse_documents(spark.read.text(str(path), wholetext=one_document).toDF("diff_json"))
+    return spark.read.text(str(path), wholetext=one_document).toDF("diff_json")

@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,12 @@ def _read_csv(spark: SparkSession, path: str, position: str) -> DataFrame:
     header = _read_header(spark, path)
     _refuse_repeats(header)
     cells = [f"cell_{place}" for place in range(len(header))]
-    lines = number_rows(_read_lines(spark, path, cells), position, ["file", "place"], start=0)
+    try:
+        lines = number_rows(_read_lines(spark, path, cells), position, ["file", "place"], start=0)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from None
 
     first_lines = lines.groupBy("file").agg(F.min(position).alias(position))
     if lines.join(first_lines, position, "left_semi").select(cells).distinct().count() > 1:
@@ -115,4 +121,6 @@ def _read_lines(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFra
     keep = F.when(too_long, F.raise_error(problem)).otherwise(
         misfit.isNull() | misfit.rlike(r"[^ \t\r\n]")
     )
-    return lines.where(keep).select(*cells, "file", F.monotonically_increasing_id().alias("place"))
+    # The reader takes the first line break for the line ending, even one inside a quoted header.
+    texts = [F.rtrim(F.col(cell), F.lit("\r")).alias(cell) for cell in cells]
+    return lines.where(keep).select(*texts, "file", F.monotonically_increasing_id().alias("place"))

@@ -1,5 +1,7 @@
 """The tables of a data folder: one Parquet file or folder named ``<table>.parquet`` each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapgraph.columns import TRACKED_COLUMNS
@@ -35,6 +37,14 @@ def read_table(spark: SparkSession, folder: Location, table: str) -> DataFrame:
     return reader.parquet(table_path(folder, table))
 
 
+def read_cells(
+    spark: SparkSession, folder: Location, export: str, columns: Sequence[str]
+) -> DataFrame:
+    """Read some columns of an export in a data folder. A column that it lacks is null."""
+    schema = ", ".join(f"{name} {'bigint' if name == 'row_no' else 'string'}" for name in columns)
+    return spark.read.schema(schema).parquet(table_path(folder, export))
+
+
 def read_stream(
     spark: SparkSession, path: Location, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.diff_documents import parse_documents, refused_documents
 from snapgraph.sources.files import Location
-from snapgraph.sources.scratch import materialize
 from snapgraph.streaming import runner
 
 _COUNTS = ("n_issues", "n_new", "n_removed", "n_changed")
@@ -36,14 +35,14 @@ def track_labels(
     spark = documents.sparkSession
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_documents(batch))
-        quarantined_documents(spark, store).update(refused_documents(parsed), batch_no)
-        labelled = changelog.reportable(parsed).select(
-            "*",
-            F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
-            F.explode("labels").alias("label"),
-            F.lit(1).alias("n_issues"),
-        )
-        label_counts(spark, store).update(_add_up(labelled), batch_no)
+        with runner.cached(parse_documents(batch)) as parsed:
+            quarantined_documents(spark, store).update(refused_documents(parsed), batch_no)
+            labelled = changelog.reportable(parsed).select(
+                "*",
+                F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
+                F.explode("labels").alias("label"),
+                F.lit(1).alias("n_issues"),
+            )
+            label_counts(spark, store).update(_add_up(labelled), batch_no)
 
     return runner.start(documents.dropDuplicates(["doc_id"]), store, apply_batch, interval)

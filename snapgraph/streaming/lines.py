@@ -1,5 +1,7 @@
 """Tables fed by a stream of export lines, which may come late, twice and in any order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,11 @@ from snapgraph.operators import partner_network
 from snapgraph.operators.frames import unnest
 from snapgraph.operators.registry import load_registry, typed_cell
 from snapgraph.operators.taxonomy import with_category
-from snapgraph.operators.timeline import LINE_KEY, distinct_lines
+from snapgraph.operators.timeline import LINE_KEY, among, upload_ids
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
+from snapgraph.sources.sinks import write_partitions
 from snapgraph.streaming import runner
 
 STATE_COLUMNS = ("organizations", "status", "science_fields", "division", "contact")
@@ -62,6 +65,33 @@ def track_registry_state(
     return runner.start(lines, store, apply_batch, interval)
 
 
+def _count_each_line_once(
+    lines: DataFrame,
+    store: Location,
+    table: BatchTable,
+    to_rows: Callable[[DataFrame], DataFrame],
+    interval: str | None,
+) -> StreamingQuery:
+    """Merge into ``table`` the rows that ``to_rows`` makes of lines not delivered before.
+
+    The keys of all lines must be remembered for good. They go into a Parquet table and not into
+    the state store: there they take a few bytes each, and a batch reads only the part for the
+    uploads that it touches.
+    """
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        keys = batch.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
+        delivered = write_partitions(keys, store, "delivered", "batch_no")
+        fresh = batch.distinct()
+        if batch_no > 0:
+            arriving = delivered.where(F.col("batch_no") == batch_no).select("upload_id").distinct()
+            earlier = delivered.where((F.col("batch_no") < batch_no) & among(upload_ids(arriving)))
+            fresh = fresh.join(earlier, list(LINE_KEY), "left_anti")
+        table.update(table.merge(to_rows(fresh)), batch_no)
+
+    return runner.start(lines, store, apply_batch, interval)
+
+
 def _field_counts(spark: SparkSession, store: Location) -> BatchTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("upload_id", "field").agg(F.sum("n_mentions").alias("n_mentions"))
@@ -69,11 +99,18 @@ def _field_counts(spark: SparkSession, store: Location) -> BatchTable:
     return BatchTable(spark, files.join(store, "field_counts"), add_up)
 
 
-def track_coverage(lines: DataFrame, store: Location, interval: str | None = None) -> StreamingQuery:
+def track_coverage(
+    lines: DataFrame, store: Location, interval: str | None = None
+) -> StreamingQuery:
     """Count the mentions of each science field in each upload."""
-    mentions = unnest(distinct_lines(lines, "science_fields"), cells.items("science_fields"), "field")
-    counted = mentions.select("upload_id", "field", F.lit(1).alias("n_mentions"))
-    return runner.fold_into(_field_counts(lines.sparkSession, store), counted, store, interval)
+
+    def mentions(fresh: DataFrame) -> DataFrame:
+        fields = unnest(fresh, cells.items("science_fields"), "field")
+        return fields.select("upload_id", "field", F.lit(1).alias("n_mentions"))
+
+    table = _field_counts(lines.sparkSession, store)
+    needed = lines.select(*LINE_KEY, "science_fields")
+    return _count_each_line_once(needed, store, table, mentions, interval)
 
 
 def coverage_counts(store: Location, taxonomy: DataFrame) -> DataFrame:
@@ -103,15 +140,19 @@ def track_partner_edges(
     lines: DataFrame, store: Location, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the links of arriving lines into :func:`partner_edges`."""
-    fresh = distinct_lines(lines, "division", "organizations", "organization_types")
-    links = partner_network.links(load_registry(fresh)).select(
-        "division",
-        "organization",
-        F.col("upload_id").alias("first_upload_id"),
-        F.col("upload_id").alias("last_upload_id"),
-        F.col("weight").alias("last_weight"),
-    )
-    return runner.fold_into(partner_edges(lines.sparkSession, store), links, store, interval)
+
+    def links(fresh: DataFrame) -> DataFrame:
+        return partner_network.links(load_registry(fresh)).select(
+            "division",
+            "organization",
+            F.col("upload_id").alias("first_upload_id"),
+            F.col("upload_id").alias("last_upload_id"),
+            F.col("weight").alias("last_weight"),
+        )
+
+    table = partner_edges(lines.sparkSession, store)
+    needed = lines.select(*LINE_KEY, "division", "organizations", "organization_types")
+    return _count_each_line_once(needed, store, table, links, interval)
 
 
 def edit_activity(spark: SparkSession, store: Location) -> BatchTable:
@@ -135,9 +176,10 @@ def track_edit_activity(
         F.coalesce(cells.clean("modified_by"), F.lit("")).alias("editor"),
     )
     week_start = F.trunc(F.col("last_edit_at").cast("date"), "week").alias("week_start")
-    counted = (
-        edits.dropna()
-        .dropDuplicates()
-        .select(week_start, "editor", F.lit(1).alias("n_edits"), "last_edit_at")
-    )
-    return runner.fold_into(edit_activity(lines.sparkSession, store), counted, store, interval)
+    table = edit_activity(lines.sparkSession, store)
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        counted = batch.select(week_start, "editor", F.lit(1).alias("n_edits"), "last_edit_at")
+        table.update(table.merge(counted), batch_no)
+
+    return runner.start(edits.dropna().dropDuplicates(), store, apply_batch, interval)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from snapgraph.sources import files
-from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.files import Location
 
 # The keys that a stream has seen are never dropped, so they are kept on disk and off the heap.
@@ -46,12 +45,10 @@ def start(
         return writer.option("checkpointLocation", files.join(store, "progress")).start()
 
 
-def fold_into(
-    table: BatchTable, stream: DataFrame, store: Location, interval: str | None = None
-) -> StreamingQuery:
-    """Reduce each micro-batch with the table's own merge, and add it to the table."""
-
-    def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        table.update(table.merge(batch), batch_no)
-
-    return start(stream, store, apply_batch, interval)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch that is written to several tables from being computed for each."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapgraph.functions import cells
+from snapgraph.jobs.uploaded_files import quarantined_files
 from snapgraph.operators.skew import spread
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.scratch import materialize
 from snapgraph.sources.upload_files import (
     accepted_files,
     file_rows,
@@ -28,11 +28,6 @@ def _lists(spark: SparkSession, store: Location) -> BatchTable:
     return BatchTable(spark, files.join(store, "lists"), newest_wins(["list_name"], _RECENCY))
 
 
-def quarantined_files(spark: SparkSession, store: Location) -> BatchTable:
-    """The files that were unreadable or had no ID column, with their verdict."""
-    return BatchTable(spark, files.join(store, "quarantine"), newest_wins(["file_id"]))
-
-
 def track_latest_exports(
     upload_files: DataFrame, store: Location, interval: str | None = None
 ) -> StreamingQuery:
@@ -43,9 +38,9 @@ def track_latest_exports(
     spark = upload_files.sparkSession
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(require_id(parse_files(spread(batch))))
-        quarantined_files(spark, store).update(refused_files(parsed), batch_no)
-        _lists(spark, store).update(_newest_records(accepted_files(parsed)), batch_no)
+        with runner.cached(require_id(parse_files(spread(batch)))) as parsed:
+            quarantined_files(spark, store).update(refused_files(parsed), batch_no)
+            _lists(spark, store).update(_newest_records(accepted_files(parsed)), batch_no)
 
     return runner.start(upload_files, store, apply_batch, interval)
 
