@@ -44,17 +44,12 @@ def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFr
         )
     )
     pull = graph.send(labels.withColumnRenamed("community", "other"), None, "other")
-    between = materialize(
-        pull.agg(F.sum("weight").alias("weight"))
-        .join(labels.select("node", "community"), "node")
-        .groupBy("community", "other")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    per_node = pull.agg(F.sum("weight").alias("weight"))
+    between = _add_up(per_node.join(labels.select("node", "community"), "node"))
     modularity, passes = _modularity(graph, _tallies(between)), 0
     while passes != max_passes:
         merges = materialize(_best_merges(graph, between))
-        merged = _renamed(_renamed(between, merges, "community"), merges, "other")
-        merged = materialize(merged.groupBy("community", "other").agg(F.sum("weight").alias("weight")))
+        merged = _add_up(_renamed(_renamed(between, merges, "community"), merges, "other"))
         gain = _modularity(graph, _tallies(merged)) - modularity
         if gain > 0:
             labels, between = _renamed(labels, merges, "community"), merged
@@ -64,6 +59,11 @@ def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFr
     return materialize(labels), modularity
 
 
+def _add_up(weights: DataFrame) -> DataFrame:
+    """The graph between communities: the weight from each to each ``other``, and to itself."""
+    return materialize(weights.groupBy("community", "other").agg(F.sum("weight").alias("weight")))
+
+
 def _tallies(between: DataFrame) -> DataFrame:
     inside = F.when(F.col("community") == F.col("other"), F.col("weight"))
     return between.select("community", F.col("weight").alias("degree"), inside.alias("inside"))

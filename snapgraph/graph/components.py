@@ -43,7 +43,8 @@ def _two_hop_leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("leader"))
 
     arcs = links.union(links.select("dst", "src"))
-    one_hop = arcs.groupBy("src").agg(F.least(F.min(priority("dst")), priority("src")).alias("best"))
+    nearest = F.least(F.min(priority("dst")), priority("src"))
+    one_hop = arcs.groupBy("src").agg(nearest.alias("best"))
     return (
         arcs.join(splittable(one_hop), "src")
         .groupBy(F.col("dst").alias("node"))

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.functions.literals import constant
 from snapgraph.graph.indexed import Graph
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.sources.scratch import materialize
@@ -135,7 +134,7 @@ def _move(graph: Graph, state: DataFrame, field: np.ndarray, heat: float) -> Dat
 
 def _cell_table(state: DataFrame, field: np.ndarray, heat: float) -> DataFrame:
     """One row per grid cell, so always GRID x GRID rows, with the push at its four corners."""
-    columns = {"cell": np.arange(GRID * GRID, dtype="int32"), "heat": np.full(GRID * GRID, 1.0 * heat)}
+    columns = {"cell": np.arange(GRID**2, dtype="int32"), "heat": np.full(GRID**2, float(heat))}
     for i, j in product((0, 1), repeat=2):
         corner = field[i : i + GRID, j : j + GRID].ravel()
         columns |= {f"push_x{i}{j}": corner.real, f"push_y{i}{j}": corner.imag}

@@ -1,21 +1,23 @@
 """The whole loop for each upload: diff, watchdog gate, changelog entry and publication."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.functions import labels
 from snapgraph.functions.text import short_sha
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import diff, timeline
+from snapgraph.operators.frames import small_table
 from snapgraph.operators.registry import load_registry
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.scratch import materialize
 from snapgraph.sources.sinks import write_partitions
 
+_RUN_LOG = """upload_id bigint, n_records bigint, n_new bigint, n_removed bigint, n_changed bigint,
+    n_collisions bigint, outcome string, has_issue boolean, live_upload_id bigint"""
 _BEFORE_FIRST_UPLOAD = Row(upload_id=None, n_records=0, live_upload_id=None)
 
 
@@ -50,10 +52,11 @@ def publish_uploads(
     steps = diff.with_changes(timeline.steps_after(history, last.upload_id, pending))
     columns = ["upload_id", "id", "change", "changed_columns", "changes", diff.warning()]
     diffs = write_partitions(steps.select(columns), output, "diffs", "upload_id")
-    entries = materialize(_log_entries(diffs, pending, last))
+    log_rows = list(_gate(diffs, pending, last))
+    entries = small_table(spark, log_rows, _RUN_LOG)
     changelog_entries(spark, output).update(_changelog(entries, uploads))
 
-    live = entries.agg(F.max("live_upload_id")).first()[0]
+    live = [last, *log_rows][-1]["live_upload_id"]
     if live in pending:
         lines = history.where(timeline.among([live])).distinct()
         published_registry(spark, output).replace(load_registry(lines))
@@ -61,26 +64,23 @@ def publish_uploads(
     return finish("publish", run_log.read(), n_uploads=len(pending), live_upload_id=live)
 
 
-def _log_entries(diffs: DataFrame, pending: Sequence[int], last: Row) -> DataFrame:
-    """One row per pending upload, carrying on from the ``last`` row of the log."""
-    counts = diffs.where(timeline.among(pending)).groupBy("upload_id").agg(*diff.change_counts())
-    listed = timeline.calendar(diffs.sparkSession, pending).select("upload_id")
-    so_far = Window.orderBy("upload_id")
-    n_new, n_removed, n_changed = F.col("n_new"), F.col("n_removed"), F.col("n_changed")
-    passes = F.col("n_collisions") == 0
-    live = F.max(F.when(passes, F.col("upload_id"))).over(so_far)
-    return (
-        listed.join(counts, "upload_id", "left")
-        .fillna(0)
-        .select(
-            "upload_id",
-            (F.sum(n_new - n_removed).over(so_far) + last.n_records).alias("n_records"),
-            *counts.columns[1:],
-            F.when(passes, "published").otherwise("blocked").alias("outcome"),
-            (passes & (n_new + n_removed + n_changed > 0)).alias("has_issue"),
-            F.coalesce(live, F.lit(last.live_upload_id)).alias("live_upload_id"),
-        )
-    )
+def _gate(diffs: DataFrame, pending: Sequence[int], last: Row) -> Iterator[dict]:
+    """Decide on each pending upload in turn, from one row of counts each, and yield its log row."""
+    tallies = diffs.where(timeline.among(pending)).groupBy("upload_id").agg(*diff.change_counts())
+    found = {row.upload_id: row.asDict() for row in tallies.collect()}
+    n_records, live = last.n_records, last.live_upload_id
+    for upload_id in pending:
+        counts = found.get(upload_id, dict.fromkeys(tallies.columns, 0))
+        passes = counts["n_collisions"] == 0
+        n_records += counts["n_new"] - counts["n_removed"]
+        live = upload_id if passes else live
+        yield counts | {
+            "upload_id": upload_id,
+            "n_records": n_records,
+            "outcome": "published" if passes else "blocked",
+            "has_issue": passes and upload_id in found,
+            "live_upload_id": live,
+        }
 
 
 def _changelog(entries: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.functions.literals import constant
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import changelog, coverage, diff, partner_network, staff_network
+from snapgraph.operators.frames import small_table
 from snapgraph.operators.registry import PLAIN_COLUMNS, load_registry
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.sources import files
@@ -25,7 +25,7 @@ from snapgraph.sources.sinks import write_table
 logger = logging.getLogger(__name__)
 
 _INPUT_COLUMNS = {*partner_network.INPUT_COLUMNS, *staff_network.INPUT_COLUMNS, PLAIN_COLUMNS}
-_MANIFEST = "array<struct<result: string, n_rows: bigint, total: bigint, note: string>>"
+_MANIFEST = "result string, n_rows bigint, total bigint, note string"
 
 
 @dataclass(frozen=True)
@@ -67,27 +67,24 @@ def build_report(
             return diff.differences(diff.compare(read_export(spark, previous), incoming))
         return _stored_changes(spark, diff_path)
 
+    def by_field() -> DataFrame:
+        return coverage.by_field(registry, lines)
+
+    n_collisions = f"count_if(warning = '{diff.COLLISION}')"
     results = [
-        _Result("coverage", lambda: coverage.by_field(registry, lines), _sum("n_mentions"), no_taxonomy),
+        _Result("coverage", by_field, _sum("n_mentions"), no_taxonomy),
         _Result("partner_edges", lambda: partner_network.edges(registry), _sum("weight")),
         _Result("partner_nodes", lambda: partner_network.nodes(registry), _sum("degree")),
         _Result("staff_edges", lambda: staff_network.edges(registry), obstacle=no_taxonomy),
         _Result("staff_nodes", lambda: staff_network.nodes(registry), obstacle=no_taxonomy),
-        _Result(
-            "changes",
-            changes,
-            f"count_if(warning = '{diff.COLLISION}')",
-            no_diff if previous is None else None,
-        ),
+        _Result("changes", changes, n_collisions, no_diff if previous is None else None),
     ]
     write = inheritable_thread_target(spark)(lambda result: _write(spark, result, output))
     with ThreadPoolExecutor(len(results)) as pool:
         entries = list(pool.map(write, results))
 
     made_at = datetime.now(UTC)
-    manifest = spark.range(1, numPartitions=1).select(
-        F.inline(constant(entries, _MANIFEST)), F.lit(made_at).alias("made_at")
-    )
+    manifest = small_table(spark, entries, _MANIFEST).withColumn("made_at", F.lit(made_at))
     notes = {entry["result"]: entry["note"] for entry in entries if "note" in entry}
     return finish("report", write_table(manifest, output, "manifest"), made_at=made_at, notes=notes)
 
@@ -122,6 +119,5 @@ def _write(spark: SparkSession, result: _Result, output: Location) -> dict:
         except Exception as error:
             logger.exception("The report's %s failed", result.name)
             note = f"failed: {error}"
-    placeholder = spark.range(1, numPartitions=1).select(F.lit(note).alias("note"))
-    write_table(placeholder, output, result.name)
+    write_table(small_table(spark, [{"note": note}], "note string"), output, result.name)
     return {"result": result.name, "note": note}

@@ -1,6 +1,6 @@
 """Keep the table of record versions current, upload by upload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators.timeline import upload_ids
@@ -10,13 +10,18 @@ from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
 
 
+def version_table(spark: SparkSession, store: Location) -> BatchTable:
+    """One row per state that a record has been in, with the uploads between which it held."""
+    return BatchTable(spark, files.join(store, "versions"), newest_wins(VERSION_KEY))
+
+
 def update_versions(history: DataFrame, uploads: DataFrame, store: Location) -> Outcome:
     """Merge the uploads that are newer than the table ``versions`` into it, and return it.
 
     Only the versions that close or open are written. Each batch is numbered by the last upload it
     covers, so the table itself says how far it is, and an upload applied twice changes nothing.
     """
-    table = BatchTable(history.sparkSession, files.join(store, "versions"), newest_wins(VERSION_KEY))
+    table = version_table(history.sparkSession, store)
     done = table.last_batch()
     pending = upload_ids(uploads, after=done)
     if pending and done is None:

@@ -84,14 +84,12 @@ def classify(examples: DataFrame) -> DataFrame:
         return examples.withColumn("predicted", F.get(known, 0)).drop("words")
 
     train = examples.withColumn("target", F.array_position(known, F.col("label")) - 1)
-    model = Pipeline(
-        stages=[
-            CountVectorizer(
-                inputCol="words", outputCol="features", minDF=2, vocabSize=MAX_WEIGHTS // len(labels)
-            ),
-            NaiveBayes(labelCol="target", smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        ]
-    ).fit(train.where((F.col("split") == TRAIN) & (F.col("target") >= 0)))
+    n_words = MAX_WEIGHTS // len(labels)
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=n_words),
+        NaiveBayes(labelCol="target", smoothing=0.1, probabilityCol="", rawPredictionCol=""),
+    ]
+    model = Pipeline(stages=stages).fit(train.where(F.col("split") == TRAIN).where("target >= 0"))
     predicted = F.get(known, F.col("prediction").cast("int"))
     scored = model.transform(examples).withColumn("predicted", predicted)
     return scored.drop("words", "features", "prediction")

@@ -8,7 +8,7 @@ All divisions of a community share one ranking. A division with ``n`` partners f
 to the edges, and no division is scored against every organization.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.graph.communities import merge_divisions
@@ -65,17 +65,25 @@ def _reach(graph: Graph) -> DataFrame:
     )
 
 
-def _best_new_partners(graph: Graph, scores: DataFrame, memberships: DataFrame, k: int) -> DataFrame:
+def _band(place: Column) -> Column:
+    """Places 1 to 16 are band 4, and each further band is twice as long as the one before."""
+    return F.length(F.bin(place + 15)) - 1
+
+
+def _best_new_partners(
+    graph: Graph, scores: DataFrame, memberships: DataFrame, k: int
+) -> DataFrame:
     rankings = number_rows(scores, "place", [F.desc("score"), "node"], within=["community"])
+    banded = rankings.withColumn("band", _band(F.col("place"))).withColumnRenamed("node", "dst")
     partners = graph.arcs.where("src < dst").select("src", "dst")
-    places = F.sequence(F.lit(1).cast("bigint"), F.col("count") + k)
     best_first = Window.partitionBy("src").orderBy(F.desc("score"), "dst")
     chosen = (
         partners.groupBy("src")
-        .count()
+        .agg((F.count("*") + k).alias("depth"))
         .join(memberships, "src")
-        .withColumn("place", F.explode(places))
-        .join(rankings.withColumnRenamed("node", "dst"), ["community", "place"])
+        .withColumn("band", F.explode(F.sequence(_band(F.lit(1)), _band(F.col("depth")))))
+        .join(banded, ["community", "band"])
+        .where("place <= depth")
         .join(partners, ["src", "dst"], "left_anti")
         .groupBy("src", "dst")
         .agg(F.max("score").alias("score"))

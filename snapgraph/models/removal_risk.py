@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.functions import cells
@@ -55,15 +55,15 @@ def _with_features(records: DataFrame) -> DataFrame:
 
 def _examples(outcomes: DataFrame) -> DataFrame:
     """Equal examples as one weighted row, so that training does not pass over all records."""
-    sound = (
-        outcomes.groupBy("upload_no")
-        .agg((F.count_if("removed") * FAULTY_EXPORT_RATIO <= F.count("*")).alias("is_sound"))
-        .where("is_sound")
-    )
+    counts = outcomes.groupBy("upload_no", "new_status", "new_gaps", "removed").count()
+    upload = Window.partitionBy("upload_no")
+    n_removed = F.sum(F.col("label") * F.col("count")).over(upload)
     return (
-        outcomes.join(sound, "upload_no", "left_semi")
-        .groupBy("new_status", "new_gaps", F.col("removed").cast("double").alias("label"))
-        .agg(F.count("*").alias("n"))
+        counts.withColumn("label", F.col("removed").cast("double"))
+        .withColumn("is_sound", n_removed * FAULTY_EXPORT_RATIO <= F.sum("count").over(upload))
+        .where("is_sound")
+        .groupBy("new_status", "new_gaps", "label")
+        .agg(F.sum("count").alias("n"))
     )
 
 

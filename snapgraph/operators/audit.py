@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapgraph.columns import IDENTITY_COLUMN, LIST_COLUMNS, TRACKED_COLUMNS
 from snapgraph.functions import cells
-from snapgraph.operators.frames import union_all, unnest
+from snapgraph.operators.frames import small_table, union_all, unnest
 from snapgraph.operators.registry import PLAIN_COLUMNS, as_export, list_cells, records
 from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import materialize
@@ -24,10 +24,8 @@ def list_cell_audit(registry: DataFrame) -> DataFrame:
         F.count_if(plain).alias("n_text"),
         F.max("place").alias("last_place"),
     )
-    present = [column for column in LIST_COLUMNS if column in registry.columns]
-    every_column = registry.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(present)).alias("column_name")
-    )
+    present = [{"column_name": name} for name in LIST_COLUMNS if name in registry.columns]
+    every_column = small_table(registry.sparkSession, present, "column_name string")
     item = F.col("item")
     figures = {
         "n_rows": F.sum(F.when(item.isNull(), F.col("n")).otherwise(F.col("n_first"))),

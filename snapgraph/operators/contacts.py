@@ -40,7 +40,9 @@ def search(registry: DataFrame, searches: DataFrame) -> DataFrame:
     """
     contacts = registry.select("contact").where(F.col("contact") != "").distinct()
     matches = materialize(_matches(contacts, searches))
-    rows = registry.join(matches.select("contact"), "contact", "left_semi")
+    # Joined on the contact itself, a busy contact's rows would stay in one task for the grouping.
+    wanted = matches.select(F.xxhash64("contact").alias("hash"))
+    rows = registry.join(wanted, F.xxhash64("contact") == F.col("hash"), "left_semi")
     profiles = (
         unnest(rows, "science_fields", "field", position="place", keep_empty=True)
         .groupBy("contact")

@@ -17,7 +17,7 @@ from snapgraph.functions.spelling import match_texts
 from snapgraph.functions.text import names_where
 from snapgraph.operators.frames import require_columns, unnest
 from snapgraph.operators.ranking import number_rows
-from snapgraph.operators.registry import as_export, records
+from snapgraph.operators.registry import as_export, records, typed_cell
 
 SIDES = ("old", "new")
 NEW, REMOVED, CHANGED, SAME = "new", "removed", "changed", "same"
@@ -278,7 +278,7 @@ def id_status(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every ID of two exports as new, removed or shared, with its position in that sorted list."""
 
     def ids(export: DataFrame, is_new: bool) -> DataFrame:
-        return as_export(export).select(cells.valid_id("id").alias("id"), F.lit(is_new).alias("new"))
+        return as_export(export).select(typed_cell("id"), F.lit(is_new).alias("new"))
 
     counts = (
         ids(old, False)

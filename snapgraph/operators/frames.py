@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.functions.literals import constant
 from snapgraph.functions.text import quote_name
 
 
@@ -50,6 +51,12 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
     return frame.agg(aggregate).scalar()
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A frame of a job's own bookkeeping rows, built without starting Python workers."""
+    values = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -63,7 +63,7 @@ def as_of(history: DataFrame, uploads: DataFrame, moment: datetime) -> DataFrame
 
 
 def id_returns(history: DataFrame, uploads: DataFrame) -> DataFrame:
-    """IDs that came back after an absence: ``restored`` with their organizations, else ``reused``."""
+    """IDs back after an absence: ``restored`` with the same organizations, or else ``reused``."""
     old, new = f"old_{IDENTITY_COLUMN}", f"new_{IDENTITY_COLUMN}"
     seen = timeline.timeline(history, upload_ids(uploads), [IDENTITY_COLUMN]).withColumns(
         {

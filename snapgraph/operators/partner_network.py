@@ -213,7 +213,7 @@ def node_labels(registry: DataFrame) -> DataFrame:
 
 
 def change(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs whose weight differs between two registries, and which of their ends came or went."""
+    """The pairs whose weight differs between two registries, and which ends came or went."""
     return network.changes(as_edges(links(old)), as_edges(links(new))).select(
         F.col("source").alias("division"),
         F.col("target").alias("organization"),

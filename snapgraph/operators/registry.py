@@ -14,15 +14,15 @@ from snapgraph.operators.frames import overall, require_columns, unnest
 PLAIN_COLUMNS = "plain_columns"
 
 
-def typed_cell(column: str, source: str | None = None) -> Column:
-    """The registry value of ``column``, read from the text column ``source`` (by default itself)."""
+def typed_cell(column: str) -> Column:
+    """The registry value of an export's text column, under the same name."""
     if column == "id":
         read = cells.valid_id
     elif column in LIST_COLUMNS:
         read = cells.items
     else:
         read = cells.clean
-    return read(source or column).alias(column)
+    return read(column).alias(column)
 
 
 def is_loaded(frame: DataFrame) -> bool:

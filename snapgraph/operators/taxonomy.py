@@ -107,7 +107,9 @@ def field_corrections(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     known = (
         lookup(taxonomy)
         .groupBy(match_text(F.col("field")).alias("text"))
-        .agg(F.min("field").alias("suggested_field"), F.min_by("category", "field").alias("category"))
+        .agg(
+            F.min("field").alias("suggested_field"), F.min_by("category", "field").alias("category")
+        )
     )
     strays = unmapped_fields(registry, taxonomy).withColumn("text", match_text(F.col("field")))
     matched = materialize(strays).where(F.col("text") != "").join(known, "text")

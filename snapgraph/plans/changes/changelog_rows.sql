@@ -1,8 +1,10 @@
 WITH changed AS (
-    SELECT doc_id, unnest(changed_rows) AS entry, generate_subscripts(changed_rows, 1)::INT AS entry_no
+    SELECT doc_id, unnest(changed_rows) AS entry,
+        generate_subscripts(changed_rows, 1)::INT AS entry_no
     FROM valid_documents
 ), changes AS (
-    SELECT *, unnest(entry.changes) AS change, generate_subscripts(entry.changes, 1)::INT AS change_no
+    SELECT *, unnest(entry.changes) AS change,
+        generate_subscripts(entry.changes, 1)::INT AS change_no
     FROM changed
 ), presented AS (
     SELECT *, list_transform([change.old, change.new], lambda side: CASE

@@ -7,5 +7,6 @@ WITH candidates AS (
         AND a.old_cells[9].key = b.new_cells[9].key
 )
 SELECT removed_id, count(new_id) AS n_candidates,
-    first(new_id ORDER BY n_equal DESC, new_id) AS new_id, nullif(max(n_equal), 0) AS n_equal_columns
+    first(new_id ORDER BY n_equal DESC, new_id) AS new_id,
+    nullif(max(n_equal), 0) AS n_equal_columns
 FROM candidates GROUP BY removed_id

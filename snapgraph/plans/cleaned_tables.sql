@@ -35,8 +35,8 @@ itemized_lines AS NOT MATERIALIZED (
         list_transform([COLUMNS(* EXCLUDE (source, upload_id, row_no))], lambda cell: {
             'text': cell.text,
             'plain': cell.strings IS NULL,
-            'items': coalesce(list_filter(list_transform(cell.strings, lambda quoted: regexp_replace(
-                ('"' || regexp_replace(replace(quoted[2:-2], '\\', '\u005c'), '\\?"', '\\"', 'g')
+            'items': coalesce(list_filter(list_transform(cell.strings, lambda part: regexp_replace(
+                ('"' || regexp_replace(replace(part[2:-2], '\\', '\u005c'), '\\?"', '\\"', 'g')
                     || '"')::JSON ->> '$',
                 '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')),
                 lambda item: item <> ''), [cell.text])})[1] AS "\0"

@@ -1,5 +1,6 @@
 WITH tiles AS (
-    SELECT *, coalesce(nullif(n_mentions, 0), greatest(1, 0.18 * avg(nullif(n_mentions, 0)) OVER ()))
+    SELECT *,
+        coalesce(nullif(n_mentions, 0), greatest(1, 0.18 * avg(nullif(n_mentions, 0)) OVER ()))
         AS weight
     FROM entry_counts
 ), totals AS (

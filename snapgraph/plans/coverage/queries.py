@@ -32,7 +32,7 @@ def unmapped_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misspelt_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Find unmapped fields that are only another spelling of a taxonomy field, and hide coverage."""
+    """Find unmapped fields that are only another spelling of a taxonomy field."""
     registry = inputs.registry(spark, folder, _FIELD_COLUMNS)
     return taxonomy.field_corrections(registry, inputs.taxonomy(spark, folder))
 
@@ -62,9 +62,9 @@ def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_document(spark: SparkSession, folder: str) -> DataFrame:
     """Write coverage as nested JSON, in category order, for a treemap page to read."""
-    document = coverage.document(coverage_by_field(spark, folder)).orderBy("position")
-    path = write_json(document, scratch_folder(spark), "coverage")
-    return spark.read.schema(document.schema).json(path)
+    document = coverage.document(coverage_by_field(spark, folder))
+    write_json(document.orderBy("position"), scratch_folder(spark), "coverage")
+    return document
 
 
 def coverage_tile_weights(spark: SparkSession, folder: str) -> DataFrame:

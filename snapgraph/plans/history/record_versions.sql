@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT id, upload_id, change, new_cells AS tracked, lead(upload_id) OVER in_turn AS to_upload_id,
+    SELECT id, upload_id, change, new_cells AS tracked,
+        lead(upload_id) OVER in_turn AS to_upload_id,
         lead(change) OVER in_turn AS ended_by
     FROM steps WHERE change IS NOT NULL WINDOW in_turn AS (PARTITION BY id ORDER BY upload_id)
 )

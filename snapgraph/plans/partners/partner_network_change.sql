@@ -4,7 +4,8 @@ WITH weights AS (
     FROM all_links WHERE source IN ('old', 'new') GROUP BY division, organization
 )
 SELECT *,
-    CASE 0 WHEN old_weight THEN 'new' WHEN new_weight THEN 'removed' ELSE 'changed' END AS edge_state,
+    CASE 0 WHEN old_weight THEN 'new' WHEN new_weight THEN 'removed'
+        ELSE 'changed' END AS edge_state,
     CASE 0 WHEN max(old_weight) OVER d THEN 'new' WHEN max(new_weight) OVER d THEN 'removed'
         ELSE 'kept' END AS division_state,
     CASE 0 WHEN max(old_weight) OVER o THEN 'new' WHEN max(new_weight) OVER o THEN 'removed'

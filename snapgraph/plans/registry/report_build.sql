@@ -8,6 +8,7 @@ UNION ALL
 SELECT 'staff_edges', count(DISTINCT (field, contact)) + count(DISTINCT (contact, division)), NULL
 FROM staff_mentions
 UNION ALL
-SELECT 'staff_nodes', count(DISTINCT field) + count(DISTINCT contact) + count(DISTINCT division), NULL
+SELECT 'staff_nodes',
+    count(DISTINCT field) + count(DISTINCT contact) + count(DISTINCT division), NULL
 FROM staff_mentions
 UNION ALL SELECT 'changes', count(change), count(*) FILTER (collision) FROM comparison

@@ -1,6 +1,7 @@
 WITH contacts AS (
     SELECT contact.text AS contact, count(*) AS n_rows,
-        regexp_replace(split_part(contact.text, '@', 1), '[\pZ\t-\r\x1c-\x1f\x85]+$', '') AS full_name
+        regexp_replace(split_part(contact.text, '@', 1), '[\pZ\t-\r\x1c-\x1f\x85]+$', '')
+            AS full_name
     FROM incoming WHERE contact.text <> '' GROUP BY contact.text
 ), parts AS (
     SELECT *, regexp_extract(full_name,

@@ -102,7 +102,7 @@ def _read_csv(spark: SparkSession, path: str, position: str) -> DataFrame:
             raise
         raise ValueError(error.getMessageParameters()["errorMessage"]) from None
 
-    first_lines = lines.groupBy("file").agg(F.min(position).alias(position))
+    first_lines = materialize(lines.groupBy("file").agg(F.min(position).alias(position)))
     if lines.join(first_lines, position, "left_semi").select(cells).distinct().count() > 1:
         raise ValueError(f"The parts of '{path}' have different headers")
     rows = lines.join(first_lines, position, "left_anti")

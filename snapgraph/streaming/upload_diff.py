@@ -42,7 +42,7 @@ def track_upload_diffs(
         announced = timeline.upload_ids(batch.dropDuplicates(["upload_id"]))
         pending = [upload_id for upload_id in announced if done is None or upload_id > done]
         if pending != announced:
-            logger.warning("Batch %d: skipping the uploads up to %d, which are done", batch_no, done)
+            logger.warning("Batch %d: uploads up to %d are done, and skipped", batch_no, done)
         if not pending:
             return
         arrived = _gather(lines, store).where(timeline.among(pending))

@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snapgraph.session import build_session
 from tests import odd_tables
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +51,19 @@ def like_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all tables that a test writes, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import duckdb
 import pyarrow.parquet as pq
@@ -56,6 +57,16 @@ def tuples_of(frame, *columns):
     return sorted((tuple(row.values()) for row in rows_of(chosen)), key=_sort_key)
 
 
+def plan_of(frame):
+    """The physical plan; after the frame was collected, the one that adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def hazards(plan):
+    """The operators of a plan that cannot scale: cross joins, and windows over a whole table."""
+    return re.findall(r"CartesianProduct|NestedLoopJoin|Window .*\n(?:.*Sort .*\n)?.*SingleP", plan)
+
+
 def table_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

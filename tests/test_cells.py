@@ -58,7 +58,8 @@ CASES = {
         "9" * 15 + ".99": Decimal("9" * 15 + ".99"),
     },
     cells.edit_time: {
-        **dict.fromkeys([None, "2/30/2025 1:00", "1/1/2025 24:00", "2025-01-01 10:00", "1/1/25 1:00"]),
+        **dict.fromkeys([None, "2/30/2025 1:00", "1/1/2025 24:00"]),
+        **dict.fromkeys(["2025-01-01 10:00", "1/1/25 1:00"]),
         " 2/29/2024 9:05": datetime(2024, 2, 29, 9, 5),
         "12/01/2025 23:59": datetime(2025, 12, 1, 23, 59),
     },

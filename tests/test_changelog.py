@@ -28,9 +28,10 @@ def documents_of(spark, *texts):
 def test_only_documents_of_the_right_shape_are_valid(spark):
     valid = ["{}", ' {"new_ids": null, "other": [1, {}]}\n', json.dumps(FULL, indent=2)]
     # Deliberately corrupted documents, made up for this test.
+    wrong_ids = ["7", '""', '["7"]', "[7.5]", "[null]", "[true]", "{}"]
     invalid = [
         *["", " ", "null", "7", '""', "[]", "[{}]", "{} x", "{},{}", "{}]", "{", "{'new_ids': []}"],
-        *(f'{{"new_ids": {ids}}}' for ids in ["7", '""', '["7"]', "[7.5]", "[null]", "[true]", "{}"]),
+        *(f'{{"new_ids": {ids}}}' for ids in wrong_ids),
         '{"changed_rows": [null]}',
         '{"changed_rows": [{"id": 1}]}',
         '{"changed_rows": [{"id": 1, "changes": [{"field": "a", "old": ["b"], "new": "c"}]}]}',

@@ -5,7 +5,9 @@ import pytest
 from snapgraph.cli import main
 from tests.helpers import tuples_of
 
-HEADER = "ID,Partnership Organization Name,Unit,Main Point of Contact,Science and Technology Fields\n"
+HEADER = (
+    "ID,Partnership Organization Name,Unit,Main Point of Contact,Science and Technology Fields\n"
+)
 
 
 @pytest.fixture

@@ -121,6 +121,7 @@ def test_preview_follows_file_order(spark):
 
 
 def test_exploding_a_column_keeps_empty_cells(spark):
-    registry = registry_of(spark, {"status": ["A", "B"], "division": ["N", "S"]}, {"division": " NA"})
+    rows = [{"status": ["A", "B"], "division": ["N", "S"]}, {"division": " NA"}]
+    registry = registry_of(spark, *rows)
     assert tuples_of(explode_column(registry, "status"), "status") == [(None,), ("A",), ("B",)]
     assert tuples_of(explode_column(registry, "division"), "division") == [("N",), ("NA",), ("S",)]

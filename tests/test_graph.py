@@ -17,8 +17,8 @@ from tests.helpers import EXPORT_SCHEMA, as_cells, frame_of, rows_of, table_rows
 
 
 def link(division, organizations, weight=1):
-    row = {"division": division, "organizations": organizations, "organization_types": ["t"] * weight}
-    return as_cells(row)
+    row = {"division": division, "organizations": organizations}
+    return as_cells(row | {"organization_types": ["t"] * weight})
 
 
 # A hub with a long tail, very uneven weights, two islands, and a name in both roles.

@@ -58,12 +58,14 @@ def test_a_stopped_publish_run_resumes(spark, tmp_path, lines, uploads, monkeypa
         patch.setattr(BatchTable, "update", stop_before_logging)
         publish.publish_uploads(lines, uploads, split, max_uploads=4)
 
-    assert tuples_of(publish.publish_uploads(lines, uploads, split).table) == tuples_of(expected.table)
+    resumed = publish.publish_uploads(lines, uploads, split)
+    assert tuples_of(resumed.table) == tuples_of(expected.table)
     assert publish.publish_uploads(lines, uploads, split).figures["n_uploads"] == 0
     diffs = [tuples_of(spark.read.parquet(str(output / "diffs"))) for output in (whole, split)]
     assert diffs[0] == diffs[1]
     entries = publish.changelog_entries(spark, split).read()
-    assert tuples_of(entries, "upload_id") == tuples_of(expected.table.where("has_issue"), "upload_id")
+    announced = expected.table.where("has_issue")
+    assert tuples_of(entries, "upload_id") == tuples_of(announced, "upload_id")
 
 
 def test_a_blocked_upload_is_diffed_but_not_published(spark, tmp_path, lines, uploads):
@@ -86,7 +88,8 @@ def test_archiving_leaves_earlier_uploads_untouched(spark, tmp_path, lines, uplo
     assert tuples_of(archive.read_upload(spark, tmp_path)) == tuples_of(newest)
     archived = archive.read_history(spark, tmp_path), archive.read_uploads(spark, tmp_path)
     assert tuples_of(archived[1].drop("has_lines")) == tuples_of(uploads)
-    assert tuples_of(history.change_feed(*archived)) == tuples_of(history.change_feed(lines, uploads))
+    feed = history.change_feed(lines, uploads)
+    assert tuples_of(history.change_feed(*archived)) == tuples_of(feed)
     with pytest.raises(LookupError):
         archive.read_upload(spark, tmp_path, upload_id=123)
 
@@ -106,7 +109,8 @@ def test_merging_exports(spark, tmp_path):
     )
     merge.start_registry(spark, first, tmp_path)
     for _ in range(2):
-        assert tuples_of(merge.merge_export(spark, second, tmp_path).table, "id", "action", "status") == [
+        stored = merge.merge_export(spark, second, tmp_path).table
+        assert tuples_of(stored, "id", "action", "status") == [
             (1, "kept", ["A", "B"]),
             (2, "updated", ["A"]),
             (3, "deleted", []),

@@ -58,7 +58,7 @@ def test_name_groups_of_awkward_names(spark, like_a_cluster):
 def test_no_similar_pair_is_missed(spark, like_a_cluster, threshold):
     rng = random.Random(4)
     partners = {
-        f"unit {n:02}": {"hub", *map(str, rng.sample(range(18), rng.randint(2, 12))), f"own {n // 2}"}
+        f"unit {n:02}": {"hub", *map(str, rng.sample(range(18), rng.randint(2, 12))), f"x{n // 2}"}
         for n in range(60)
     }
     expected = [

@@ -139,7 +139,8 @@ def test_removal_risk_ranks_well_without_seeing_the_last_upload(spark, tmp_path,
     lines, uploads = inputs.history(spark, sample_folder)
     outcome = predict.score_removal_risk(lines, uploads, tmp_path)
     scored = tuples_of(outcome.table)
-    gone, kept = ([risk for _, removed, risk in scored if removed is flag] for flag in (True, False))
+    gone = [risk for _, removed, risk in scored if removed]
+    kept = [risk for _, removed, risk in scored if not removed]
     auc = np.mean([(a > b) + (a == b) / 2 for a in gone for b in kept])
     assert all(0 <= risk <= 1 for risk in gone + kept)
     assert outcome.figures["auc"] == pytest.approx(auc) and auc >= 0.6

@@ -3,7 +3,7 @@
 import pytest
 
 from snapgraph.plans.catalog import named_queries, sql_statements
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, hazards, plan_of, rows_of, run_sql
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
@@ -19,10 +19,14 @@ def test_sample_data(spark, sample_folder, name):
     assert check(spark, sample_folder, name)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_with_shuffled_joins(spark, odd_folder, like_a_cluster, configure, name):
+@pytest.mark.parametrize("name", QUERIES)
+def test_odd_rows_as_on_a_cluster(spark, odd_folder, like_a_cluster, configure, written, name):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    check(spark, odd_folder, name)
+    result = QUERIES[name](spark, odd_folder)
+    rows = rows_of(result)
+    assert [hazard for plan in [*written, plan_of(result)] for hazard in hazards(plan)] == []
+    if name in STATEMENTS:
+        assert_same_rows(rows, run_sql(odd_folder, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)

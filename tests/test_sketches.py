@@ -17,7 +17,8 @@ def test_network_size_is_within_five_percent(request, spark, data):
     folder = request.getfixturevalue(data)
     exact = defaultdict(set)
     for row in table_rows(folder, "partnership_history"):
-        upload, division, names = row["upload_id"], clean(row["division"]), items(row["organizations"])
+        upload, division = row["upload_id"], clean(row["division"])
+        names = items(row["organizations"])
         exact[upload, "organizations"].update(names)
         exact[upload, "contacts"].update({clean(row["contact"])} - {None})
         exact[upload, "edges"].update((division, name) for name in names if division is not None)
@@ -36,7 +37,7 @@ def test_quantiles_are_amounts_near_their_rank(spark):
         "huge": [Decimal(10**17 - n) / 100 for n in range(9, 0, -1)],
         "zero": [Decimal(0)],
     }
-    rows = [(f'["{kind}", "{kind}"]', f"${x:,}") for kind, values in amounts.items() for x in values]
+    rows = [(f'["{kind}", "{kind}"]', f"${x:,}") for kind in amounts for x in amounts[kind]]
     rows += [("many", "TBD"), (None, "5"), ("unpriced", None)]
     export = frame_of(spark, rows, "organization_types string, contract_amount string")
     found = rows_of(amount_quantiles(load_registry(export.repartition(5))))
@@ -44,7 +45,8 @@ def test_quantiles_are_amounts_near_their_rank(spark):
     for row in found:
         values = amounts[row["organization_type"]]
         n = len(values)
-        assert (row["n_amounts"], row["min_amount"], row["max_amount"]) == (n, values[0], values[-1])
+        assert row["n_amounts"] == n
+        assert (row["min_amount"], row["max_amount"]) == (values[0], values[-1])
         for name, share in QUANTILES.items():
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
             assert first <= last

@@ -23,7 +23,11 @@ def reader(table):
 
 
 STREAMS = {
-    queries.stream_registry_state: (HISTORY, lines.track_registry_state, reader(lines.registry_state)),
+    queries.stream_registry_state: (
+        HISTORY,
+        lines.track_registry_state,
+        reader(lines.registry_state),
+    ),
     queries.stream_partner_edges: (HISTORY, lines.track_partner_edges, reader(lines.partner_edges)),
     queries.stream_edit_activity: (HISTORY, lines.track_edit_activity, reader(lines.edit_activity)),
     queries.stream_coverage_counts: (

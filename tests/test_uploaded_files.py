@@ -6,7 +6,12 @@ from itertools import pairwise
 import pytest
 
 from snapgraph.columns import HEADERS, LIST_COLUMNS, TRACKED_COLUMNS
-from snapgraph.jobs.uploaded_files import diff_files, ingest_files, quarantined_files, validate_files
+from snapgraph.jobs.uploaded_files import (
+    diff_files,
+    ingest_files,
+    quarantined_files,
+    validate_files,
+)
 from snapgraph.plans.registry import queries
 from snapgraph.plans.streams.queries import stream_csv_ingest
 from snapgraph.sources.tables import SCHEMAS
@@ -27,7 +32,8 @@ def read_files(folder):
 
 def usable_files_by_list(folder):
     lists = defaultdict(list)
-    for file, verdict, header, rows in sorted(read_files(folder), key=lambda f: f[0]["uploaded_at"]):
+    in_order = sorted(read_files(folder), key=lambda read: read[0]["uploaded_at"])
+    for file, verdict, header, rows in in_order:
         if verdict == "ok" and "ID" in header:
             lists[file["list_name"]].append((file["file_id"], brute_force.first_per_id(rows)))
     return lists

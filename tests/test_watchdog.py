@@ -26,12 +26,11 @@ def test_the_diff_document(spark, tmp_path):
     outcome = run_watchdog(spark, old, new, tmp_path / "deep" / "folder")
     [document] = written_documents(tmp_path / "deep" / "folder")
     [warning] = document.pop("warnings")
+    change = {"field": "Status of Partnership", "old": '["Open"]', "new": "[]"}
     assert document == {
         "new_ids": [3, 4],
         "removed_ids": [2],
-        "changed_rows": [
-            {"id": 1, "changes": [{"field": "Status of Partnership", "old": '["Open"]', "new": "[]"}]}
-        ],
+        "changed_rows": [{"id": 1, "changes": [change]}],
     }
     assert (warning["kind"], warning["id"]) == ("orphan", 2)
     assert outcome.figures["headline"] == "+2 new, -1 removed, ~1 updated"
@@ -68,7 +67,8 @@ def test_changelog_rows_of_the_written_diff_match_the_changed_cells(spark, odd_f
 @pytest.mark.parametrize("dropped", [["organizations"], TRACKED_COLUMNS])
 def test_only_columns_that_both_exports_have_are_compared(spark, tmp_path, dropped):
     old, new = export_of(spark, RECORD, {"id": 2}), export_of(spark, RECORD).drop(*dropped)
-    assert tuples_of(run_watchdog(spark, old, new, tmp_path).table) == [(2, "removed", [], "orphan")]
+    outcome = run_watchdog(spark, old, new, tmp_path)
+    assert tuples_of(outcome.table) == [(2, "removed", [], "orphan")]
 
 
 def test_an_export_without_ids_is_refused(spark):
@@ -138,7 +138,7 @@ def test_reassignments_among_many_lookalikes(spark):
     rng = random.Random(3)
     free = [name for name in TRACKED_COLUMNS if name not in renumbering.MATCH_COLUMNS]
     rows = [
-        {"id": n, "organizations": rng.choice("AAAAAAAAABC"), **{c: rng.choice("xyz") for c in free}}
+        {"id": n, "organizations": rng.choice("AAAAAAAAABC")} | {c: rng.choice("xyz") for c in free}
         for n in range(300)
     ]
     old, new = rows[::2], rows[1::2]
