@@ -15,7 +15,7 @@ from snapgraph.functions import cells, labels
 from snapgraph.functions.literals import constant
 from snapgraph.functions.spelling import match_texts
 from snapgraph.functions.text import names_where
-from snapgraph.operators.frames import require_columns, unnest
+from snapgraph.operators.frames import computed_once, require_columns, unnest
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.registry import as_export, records, typed_cell
 
@@ -51,10 +51,8 @@ def classify(paired: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
         .when(F.size("changed_columns") > 0, CHANGED)
         .otherwise(SAME)
     )
-    changed_columns = F.when(in_old & in_new, unequal).otherwise(F.array())
-    # Filters cannot be pushed below a generator, where each would compare all cells again.
-    once = F.explode_outer(F.array(changed_columns))
-    return paired.withColumn("changed_columns", once).withColumn("change", change)
+    changed_columns = computed_once(F.when(in_old & in_new, unequal).otherwise(F.array()))
+    return paired.withColumn("changed_columns", changed_columns).withColumn("change", change)
 
 
 def _compared(comparison: DataFrame) -> list[str]:

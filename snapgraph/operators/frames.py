@@ -14,7 +14,8 @@ def require_columns(frame: DataFrame, columns: Iterable[str], advice: str = "")
     """Raise ``ValueError`` for columns that ``frame`` lacks, naming them and those it has."""
     missing = [column for column in columns if column not in frame.columns]
     if missing:
-        raise ValueError(f"Missing columns {missing}; available are {frame.columns}. {advice}")
+        problem = f"Missing columns {missing}; available are {frame.columns}."
+        raise ValueError(f"{problem} {advice}".strip())
 
 
 def unnest(
@@ -38,6 +39,15 @@ def unnest(
     return rows if keep_empty else rows.where(F.col(quote_name(name)).isNotNull())
 
 
+def computed_once(value: Column) -> Column:
+    """Mark an expensive value for ``withColumn``, so that later filters do not repeat it.
+
+    Spark pushes a filter down by copying the expressions of the columns that it tests. It cannot
+    do so past a generator, and this one yields exactly one row.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def is_first_mention(items: str, item: str, position: str) -> Column:
     """After :func:`unnest`, whether this is the item's first place in its list.
 

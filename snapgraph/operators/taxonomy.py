@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapgraph.functions import cells
 from snapgraph.functions.literals import constant
 from snapgraph.functions.spelling import match_text
-from snapgraph.operators.frames import is_first_mention, require_columns, unnest
+from snapgraph.operators.frames import computed_once, is_first_mention, require_columns, unnest
 from snapgraph.operators.registry import listed_items
 from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import materialize
@@ -53,16 +53,18 @@ def enrich(
     name: str = "categories",
     *,
     unmapped: str | None = UNCATEGORIZED,
+    plain_as_list: bool = False,
     max_inline_fields: int = MAX_INLINE_FIELDS,
 ) -> DataFrame:
     """Add the distinct categories of each row's science fields, in order of first appearance.
 
-    The column is null where the cell is empty or plain text. A field that the taxonomy lacks
-    gives ``unmapped``, or nothing if that is None. A taxonomy too large to inline is joined
-    instead, which needs ``row_no`` to be unique.
+    The column is null where the cell is empty, and unless ``plain_as_list`` where it is plain
+    text. A field that the taxonomy lacks gives ``unmapped``, or nothing if that is None. A
+    taxonomy too large to inline is joined instead, which needs ``row_no`` to be unique.
     """
     require_columns(registry, ["science_fields"])
-    fields = listed_items("science_fields")
+    fields = F.col("science_fields")
+    fields = F.when(F.size(fields) > 0, fields) if plain_as_list else listed_items("science_fields")
     pairs = lookup(taxonomy).select("field", "category").head(max_inline_fields + 1)
     if len(pairs) <= max_inline_fields:
         mapping = constant(dict(pairs), "map<string, string>")
@@ -119,7 +121,9 @@ def field_corrections(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def revision_impact(registry: DataFrame, current: DataFrame, draft: DataFrame) -> DataFrame:
     """The rows whose set of categories would change if ``draft`` replaced ``current``."""
     both = enrich(enrich(registry, current, "old"), draft, "new")
-    before, after = F.sort_array("old"), F.sort_array("new")
-    revised = F.struct(before.alias("old_categories"), after.alias("new_categories"))
-    # A filter would be pushed below the parsing and repeat it; a generator stays above.
-    return both.select("row_no", "id", F.inline(F.when(before != after, F.array(revised))))
+    sets = F.struct(*(F.sort_array(side).alias(f"{side}_categories") for side in ("old", "new")))
+    return (
+        both.withColumn("sets", computed_once(sets))
+        .select("row_no", "id", "sets.*")
+        .where(F.col("old_categories") != F.col("new_categories"))
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.operators.frames import computed_once
 from snapgraph.sources import files
 from snapgraph.sources.files import Location
 
@@ -28,6 +29,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unre
 
 
 def _is_id(value: str) -> str:
+    """True for ``7`` and ``7.0``, which both print as 7; not for ``7.5`` or ``"7"``."""
     return f"to_json({value}) = string(try_cast({value} AS bigint))"
 
 
@@ -65,8 +67,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     state = F.when(valid, "ok").when(F.col("diff_json").isNull(), "absent").otherwise("invalid")
     return (
         documents.withColumn("envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
-        # Filters cannot be pushed below a generator, where each would parse the text again.
-        .withColumn("document", F.explode_outer(F.array(typed)))
+        .withColumn("document", computed_once(typed))
         .select(
             *documents.columns,
             state.alias("state"),

@@ -36,9 +36,7 @@ def read_export(
     if isinstance(source, DataFrame) and is_loaded(source):
         return source
     table = _numbered_table(spark, source, "row_no")
-    known = {_tidy(header): column for column, header in {**HEADERS, **(headers or {})}.items()}
-    names = [known.get(_tidy(header), _tidy(header)) for header in table.columns]
-    _refuse_repeats(names)
+    names = _column_names(table.columns, {**HEADERS, **(headers or {})})
     typed = [F.col(quote_name(n)).cast("bigint" if n == "row_no" else "string") for n in names]
     return table.toDF(*names).select(typed)
 
@@ -60,6 +58,18 @@ def _tidy(header: str) -> str:
     return " ".join(header.split())
 
 
+def _column_names(found: Sequence[str], headers: Mapping[str, str]) -> list[str]:
+    """Spark ignores case, so an unknown "Status" beside ``status`` gets its place appended."""
+    known = {_tidy(header): column for column, header in headers.items()}
+    names = [known.get(_tidy(header), _tidy(header)) for header in found]
+    _refuse_repeats(names)
+    spellings = Counter(name.lower() for name in names)
+    return [
+        name if name in headers or spellings[name.lower()] == 1 else f"{name}_{place}"
+        for place, name in enumerate(names)
+    ]
+
+
 def _refuse_repeats(names: Sequence[str]) -> None:
     repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:

@@ -2,11 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from snapgraph.session import build_session
 from tests import odd_tables
-from tests.helpers import plan_of
+from tests.helpers import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -41,27 +40,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Make small inputs take the plans of large ones: shuffled joins and many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
-
-
-@pytest.fixture
-def written(monkeypatch):
-    """The plans of all tables that a test writes, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,13 @@ from tests.odd_tables import TABLES
 
 EXPORT_SCHEMA = "row_no bigint, " + ", ".join(f"{c} string" for c in ["id", *TRACKED_COLUMNS])
 
+# Make small inputs take the plans of large ones: shuffled joins and several partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 def frame_of(spark, rows, schema):
     """A frame of dictionaries or tuples. It is built inside the JVM, which is much faster."""

@@ -7,7 +7,15 @@ from snapgraph.columns import HEADERS
 from snapgraph.jobs.load import enrich_export, load_export, load_taxonomy
 from snapgraph.operators.registry import as_export
 from snapgraph.sources.tables import read_table
-from tests.helpers import export_of, frame_of, registry_of, table_rows, taxonomy_of, tuples_of
+from tests.helpers import (
+    export_of,
+    frame_of,
+    registry_of,
+    rows_of,
+    table_rows,
+    taxonomy_of,
+    tuples_of,
+)
 
 
 def csv_file(folder, text, name="export.csv"):
@@ -81,6 +89,11 @@ def test_other_headers_can_be_named(spark):
     assert tuples_of(export) == [(1, "7", "North")]
 
 
+def test_an_unknown_column_may_resemble_a_known_one(spark, tmp_path):
+    export = read_export(spark, csv_file(tmp_path, "Status,Status of Partnership\nmine,Open"))
+    assert rows_of(export) == [{"row_no": 1, "Status_1": "mine", "status": "Open"}]
+
+
 def test_a_registry_survives_being_written_back_as_text(spark, odd_folder):
     registry = load_registry(read_table(spark, odd_folder, "partnerships"))
     assert tuples_of(load_registry(as_export(registry))) == tuples_of(registry)

@@ -1,37 +1,73 @@
-"""Every named query that SQL can state is compared with its DuckDB statement."""
+"""Every named query runs on sample, odd and empty tables, and is compared with its SQL statement.
+
+The queries that SQL cannot state are held against brute force in the other test modules.
+"""
+
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snapgraph.plans.catalog import named_queries, sql_statements
-from tests.helpers import assert_same_rows, hazards, plan_of, rows_of, run_sql
+from tests.helpers import LIKE_A_CLUSTER, assert_same_rows, hazards, plan_of, rows_of, run_sql
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
+SETTINGS = {
+    "sample": {},
+    "odd": {**LIKE_A_CLUSTER, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty": {},
+}
 
-def check(spark, folder, name):
-    expected = run_sql(folder, STATEMENTS[name])
-    assert_same_rows(rows_of(QUERIES[name](spark, folder)), expected)
-    return expected
 
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """The plans of all tables written, intermediate ones included, by the case that wrote them."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample_folder, name):
-    assert check(spark, sample_folder, name)
+    def record_and_write(writer, *arguments, **options):
+        plans[spark.sparkContext.getLocalProperty("case")].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_odd_rows_as_on_a_cluster(spark, odd_folder, like_a_cluster, configure, written, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    result = QUERIES[name](spark, odd_folder)
-    rows = rows_of(result)
-    assert [hazard for plan in [*written, plan_of(result)] for hazard in hazards(plan)] == []
-    if name in STATEMENTS:
-        assert_same_rows(rows, run_sql(odd_folder, STATEMENTS[name]))
+
+@pytest.fixture(scope="module")
+def runs(request, spark, written_plans):
+    """Run the selected cases side by side: on small tables, each keeps only one core busy."""
+
+    def run(data, folder, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[data].items():
+            session.conf.set(key, value)
+        spark.sparkContext.setLocalProperty("case", data + name)
+        result = QUERIES[name](session, folder)
+        return rows_of(result), [*written_plans[data + name], plan_of(result)]
+
+    cases = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (data, name): pool.submit(run, data, request.getfixturevalue(f"{data}_folder"), name)
+            for data, name in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_folder, name):
+def test_named_query(request, runs, name, data):
+    rows, plans = runs[data, name].result()
+    assert [hazard for plan in plans for hazard in hazards(plan)] == []
     if name in STATEMENTS:
-        check(spark, empty_folder, name)
-    else:
-        assert rows_of(QUERIES[name](spark, empty_folder)) == []
+        assert_same_rows(rows, run_sql(request.getfixturevalue(f"{data}_folder"), STATEMENTS[name]))
+    elif data == "empty":
+        assert rows == []
+    if data == "sample":
+        assert rows

@@ -76,6 +76,18 @@ def test_a_taxonomy_too_large_to_inline_enriches_alike(spark, odd_folder, unmapp
     assert tuples_of(joined) == tuples_of(inlined)
 
 
+def test_plain_text_can_be_enriched_too(spark, taxonomy):
+    enriched = enrich(registry_of(spark, *ROWS, {}), taxonomy, plain_as_list=True)
+    assert tuples_of(enriched, "categories") == [(None,), (["Water"],), (["Water", "Sky"],)]
+
+
+def test_fields_are_shown_under_their_rows_category_or_their_own(spark, taxonomy):
+    enriched = enrich(registry_of(spark, *ROWS), taxonomy)
+    shown, own = (staff_network.nodes(enriched, lines).dropna() for lines in (None, taxonomy))
+    assert tuples_of(shown, "name", "category") == [("Fog", "Water"), ("Silt", "Water")]
+    assert tuples_of(own, "name", "category") == [("Fog", "Sky"), ("Silt", "Water")]
+
+
 def test_drilling_into_one_category(spark, taxonomy):
     counts = coverage.by_field(registry_of(spark, *ROWS), taxonomy)
     zoomed = coverage.drill_down(counts, "Water")
