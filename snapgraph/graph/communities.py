@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.graph.indexed import Graph, is_loop
+from snapgraph.graph.indexed import Graph
 from snapgraph.operators.frames import union_all
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.skew import splittable, with_group_figures
@@ -39,11 +39,11 @@ def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFr
     on the graph between communities, which is far smaller than the network.
     """
     labels = materialize(
-        graph.send(graph.nodes.select("node", "degree"), graph.is_division("src")).agg(
+        graph.send(graph.nodes.select("node", "degree"), "src <= dst").agg(
             F.min(F.struct(-F.col("weight"), "src"))["src"].alias("community")
         )
     )
-    pull = graph.send(labels.withColumnRenamed("community", "other"), None, "other")
+    pull = graph.send(labels.withColumnRenamed("community", "other"), by=["other"])
     per_node = pull.agg(F.sum("weight").alias("weight"))
     between = _add_up(per_node.join(labels.select("node", "community"), "node"))
     modularity, passes = _modularity(graph, _tallies(between)), 0
@@ -113,8 +113,8 @@ def _move_organizations(graph: Graph, labels: DataFrame) -> DataFrame:
     Organizations are not linked to each other, so they can all move at once.
     """
     totals = splittable(labels.groupBy("community").agg(F.sum("degree").alias("total")))
-    options = graph.send(labels, ~graph.is_division("dst"), "community").agg(
-        F.sum("weight").alias("weight"), F.max(is_loop()).alias("is_home")
+    options = graph.send(labels, f"dst >= {graph.n_divisions}", by=["community"]).agg(
+        F.sum("weight").alias("weight"), F.expr("bool_or(src = dst) AS is_home")
     )
     others = F.col("total") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / graph.total_degree)

@@ -1,5 +1,7 @@
 """Shortest chains of introductions, by breadth-first search."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +21,27 @@ def hops_from(graph: Graph, start: str | None = None, node_type: str = DIVISION)
     The default start is the node of highest degree. Among equally near neighbors the smallest
     name is taken. Both columns are null for a node that cannot be reached.
     """
-    reached = materialize(_start(graph, start, node_type))
-    found, depth = [reached], 0
+    origin = materialize(_start(graph, start, node_type))
+    with graph.resident() as resident:
+        found = union_all(_search(resident, origin))
+    names = graph.nodes.select(F.col("node").alias("parent"), F.col("name").alias("via"))
+    chains = found.join(names, "parent", "left")
+    return graph.named(chains, "left").select(*NODE_KEY, "hops", "via")
+
+
+def _search(graph: Graph, origin: DataFrame) -> Iterator[DataFrame]:
+    """Yield the nodes that can be reached, a few levels at a time, until a level is empty."""
+    yield origin
+    reached, depth = origin, 0
     while not reached.where(F.col("hops") == depth).isEmpty():
         # A step can only lead back to the level before, so older levels are not carried along.
         state = reached.where(F.col("hops") >= depth - 1)
         for level in range(depth, depth + _HOPS_PER_CHECKPOINT):
             state = _expand(graph, state, level)
         reached = materialize(state)
-        found.append(reached.where(F.col("hops") > depth))
+        yield reached.where(F.col("hops") > depth)
         depth += _HOPS_PER_CHECKPOINT
 
-    names = graph.nodes.select(F.col("node").alias("parent"), F.col("name").alias("via"))
-    chains = union_all(found).join(names, "parent", "left")
-    return graph.named(chains, "left").select(*NODE_KEY, "hops", "via")
-
 
 def _start(graph: Graph, name: str | None, node_type: str) -> DataFrame:
     choices = graph.nodes.where(F.col("node_type") == node_type)
@@ -47,7 +55,7 @@ def _start(graph: Graph, name: str | None, node_type: str) -> DataFrame:
 
 def _expand(graph: Graph, state: DataFrame, level: int) -> DataFrame:
     """Add the neighbors of the nodes at ``level``. A node that is known already stays as it is."""
-    return graph.send(state, F.expr(f"src = dst OR hops = {level}")).agg(
+    return graph.send(state, f"src = dst OR hops = {level}").agg(
         F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
         F.expr("coalesce(min(if(src = dst, parent, NULL)), min(src)) AS parent"),
     )

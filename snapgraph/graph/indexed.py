@@ -1,6 +1,9 @@
 """The partner network with numbered nodes, laid out for passing values along its edges."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -15,10 +18,7 @@ from snapgraph.sources.scratch import materialize
 # A hub's arcs are split into shards of about this much weight, which are joined separately.
 DEGREE_PER_SHARD = 100_000
 
-
-def is_loop() -> Column:
-    """Whether an arc is the one on which a node sends to itself."""
-    return F.col("src") == F.col("dst")
+_SENDER = ["src", "shard"]
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,9 @@ class Graph:
     divisions first and then by name, so comparing numbers compares names.
 
     Arcs have ``src``, ``shard``, ``dst``, ``dst_degree`` and ``weight``. There are two per edge,
-    and a loop of weight 0 per node. The loop carries a node's own state through a step, so a step
-    reads the state only once and steps can be chained without the plan doubling.
+    the one from its division having ``src < dst``, and a loop of weight 0 per node. The loop
+    carries a node's own state through a step, so a step reads the state only once and steps can
+    be chained without the plan doubling.
     """
 
     nodes: DataFrame
@@ -44,18 +45,35 @@ class Graph:
         """Whether the node number in a column is that of a division."""
         return F.col(node) < self.n_divisions
 
-    def send(self, state: DataFrame, along: Column | None = None, *by: str) -> GroupedData:
+    @contextmanager
+    def resident(self) -> Iterator["Graph"]:
+        """This graph with its arcs cached by sender, so that a step shuffles only the state.
+
+        What a lost executor had cached is read again from the written table.
+        """
+        limit = int(self.arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(limit, self.total_degree // self.degree_per_shard + 1)
+        by_sender = self.arcs.repartition(partitions, *_SENDER).sortWithinPartitions(*_SENDER)
+        try:
+            by_sender.persist().count()
+            yield replace(self, arcs=by_sender)
+        finally:
+            by_sender.unpersist()
+
+    def send(self, state: DataFrame, along: str = "true", by: Sequence[str] = ()) -> GroupedData:
         """Send each row of ``state`` along its node's arcs, and group what arrives by receiver.
 
-        ``state`` has ``node`` and ``degree``, and so has the aggregate of the result. ``along``
-        chooses among the arcs, and ``by`` names further columns to group by.
+        ``state`` has ``node`` and ``degree``, and so has the aggregate of the result. ``along`` is
+        a condition on the arc and its sender's state; ``by`` names further columns to group by.
         """
-        shards = F.sequence(F.lit(0), shard_count(F.col("degree"), self.degree_per_shard) - 1)
-        senders = state.withColumn("shard", F.explode(shards)).withColumnRenamed("node", "src")
-        sent = senders.join(self.arcs, ["src", "shard"])
-        if along is not None:
-            sent = sent.where(along)
-        return sent.groupBy(F.col("dst").alias("node"), F.col("dst_degree").alias("degree"), *by)
+        senders = state.withColumns({"src": F.col("node"), "shard": self._every_shard})
+        sent = senders.join(self.arcs, _SENDER).where(along)
+        return sent.groupBy(F.expr("dst AS node"), F.expr("dst_degree AS degree"), *by)
+
+    @cached_property
+    def _every_shard(self) -> Column:
+        last = shard_count(F.col("degree"), self.degree_per_shard) - 1
+        return F.explode_outer(F.sequence(F.lit(0), last))
 
     def named(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """The nodes with the columns of ``state`` added."""

@@ -41,10 +41,12 @@ def layout(graph: Graph, iterations: int = 16, previous: DataFrame | None = None
     Given the ``previous`` layout, known nodes start where they were and all move only gently, so
     the picture stays familiar from one upload to the next.
     """
-    state = materialize(_start(graph, previous))
-    for remaining in range(iterations if graph.n_nodes else 0, 0, -1):
-        heat = min(1, remaining / _COOLING_ITERATIONS) * (1 if previous is None else _UPDATE_HEAT)
-        state = materialize(_move(graph, state, _force_field(state, graph.n_nodes), heat))
+    full_heat = 1 if previous is None else _UPDATE_HEAT
+    with graph.resident() as resident:
+        state = materialize(_start(resident, previous))
+        for remaining in range(iterations if graph.n_nodes else 0, 0, -1):
+            heat = full_heat * min(1, remaining / _COOLING_ITERATIONS)
+            state = materialize(_move(resident, state, _force_field(state, graph.n_nodes), heat))
     return graph.named(state).select(*NODE_KEY, "degree", *_AXES)
 
 

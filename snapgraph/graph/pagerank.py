@@ -1,55 +1,72 @@
 """Weighted PageRank with a guaranteed error for every node."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.graph.indexed import Graph, is_loop
+from snapgraph.graph.indexed import Graph
 from snapgraph.operators.frames import overall
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.sources.scratch import materialize
 
-_SWEEPS_PER_CHECKPOINT = 3
+_STEPS_PER_CHECKPOINT = 5
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each node's ``degree`` and ``score``. Scores sum to 1, each within a relative ``tolerance``.
 
-    Divisions and organizations link only to each other, so the two sides are updated in turn and
-    each update overshoots by the factor that is best for such a system (successive
-    over-relaxation). That takes about a third of the joins that power iteration needs.
+    Divisions and organizations link only to each other, so the two sides are updated in turn, and
+    each update overshoots on purpose (the cyclic Chebyshev method of Golub and Varga, 1961). That
+    takes less than a third of the joins that power iteration needs.
 
     The unknown is a node's ``level``: its score times the number of nodes, per unit of degree.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
     even_level = graph.n_nodes / max(graph.total_degree, 1)
     state = graph.nodes.select("node", "degree", F.lit(even_level).alias("level"))
-    to_divisions = graph.is_division("dst")
-
-    # Each sweep shrinks the error to about ``overshoot - 1`` of what it was. The estimate says
-    # when checking starts to pay, and when nothing but floating point noise can be left.
-    estimate = 1.0
-    while graph.n_nodes and estimate > 1e-30:
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
-            state = _relax(graph, state, to_divisions, damping, overshoot)
-            state = _relax(graph, state, ~to_divisions, damping, overshoot)
-            estimate *= overshoot - 1
-        state = materialize(state)
-        # Scaling the scores to a sum of 1 can double the error.
-        if estimate < tolerance and _error_bound(graph, state, damping) < tolerance / 2.01:
-            break
-
+    if graph.n_nodes:
+        with graph.resident() as resident:
+            # Scaling the scores to a sum of 1 can double the error.
+            state = _solve(resident, state, damping, tolerance / (2 + tolerance))
     mass = F.col("level") * F.col("degree")
     score = (mass / overall(state, F.sum(mass))).alias("score")
     return graph.named(state.select("node", score)).select(*NODE_KEY, "degree", "score")
 
 
-def _residuals(graph: Graph, state: DataFrame, along: Column, damping: float) -> DataFrame:
+def _solve(graph: Graph, state: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
+    for step, overshoot in enumerate(_overshoots(damping), 1):
+        side = f"dst {'<' if step % 2 else '>='} {graph.n_divisions}"
+        state = _residuals(graph, state, damping, along=f"{side} OR src = dst").selectExpr(
+            "node", "degree", f"level + {overshoot}D * coalesce(residual, 0) AS level"
+        )
+        if step % _STEPS_PER_CHECKPOINT:
+            continue
+        state = materialize(state)
+        # Checking costs as much as a step, so it waits until it has a chance to succeed.
+        expected = shrink_per_step**step / (1 - damping)
+        if expected < tolerance and _error_bound(graph, state, damping) < tolerance:
+            return state
+        if expected < 1e-30:
+            break
+    raise ValueError(f"A tolerance of {tolerance:.0e} is beyond floating point precision")
+
+
+def _overshoots(damping: float) -> Iterator[float]:
+    yield 1.0
+    factor = 2.0
+    while True:
+        factor = 1 / (1 - damping**2 * factor / 4)
+        # Equal factors let later steps reuse the code that Spark generated for earlier ones.
+        yield math.floor(factor * 1000) / 1000
+
+
+def _residuals(graph: Graph, state: DataFrame, damping: float, along: str = "true") -> DataFrame:
     """How far each level is from what its neighbors imply; null where nothing was sent to it."""
-    received = graph.send(state, along | is_loop()).agg(
+    received = graph.send(state, along).agg(
         F.expr("max(if(src = dst, level, NULL)) AS level"),
         F.expr("sum(if(src = dst, NULL, level * weight)) AS inflow"),
     )
@@ -57,17 +74,14 @@ def _residuals(graph: Graph, state: DataFrame, along: Column, damping: float) ->
     return received.selectExpr("node", "degree", "level", f"{implied} - level AS residual")
 
 
-def _relax(
-    graph: Graph, state: DataFrame, along: Column, damping: float, overshoot: float
-) -> DataFrame:
-    return _residuals(graph, state, along, damping).selectExpr(
-        "node", "degree", f"level + {overshoot}D * coalesce(residual, 0) AS level"
-    )
-
-
 def _error_bound(graph: Graph, state: DataFrame, damping: float) -> float:
-    """The most that any level can be off, relative to its true value."""
-    residuals = _residuals(graph, state, F.lit(True), damping)
-    worst, lowest = residuals.agg(F.max(F.abs("residual")), F.min("level")).first()
-    error = worst / (1 - damping)
-    return error / (lowest - error) if lowest > error else math.inf
+    """The most that any level can be off, relative to its true value.
+
+    If no residual exceeds ``c * (1 - damping) * (1 / degree + lowest level)``, then no level is
+    off by more than ``c`` times the sum of its true value and the lowest level.
+    """
+    lowest = F.greatest(overall(state, F.min("level")), F.lit(0.0))
+    ratio = F.abs("residual") / ((1 - damping) * (1 / F.col("degree") + lowest))
+    ratios = _residuals(graph, state, damping).select(ratio.alias("ratio"))
+    c = ratios.agg(F.max("ratio")).first()[0]
+    return 2 * c / (1 - c) if c < 1 else math.inf

@@ -1,8 +1,7 @@
 """Suggest missing labels from text: categories from descriptions, and types from names."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +16,14 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_EVERY = 5
 
 # The model holds a weight per label and word and is sent to every task, so its size is fixed:
-# it chooses among the commonest labels, from as many of the commonest words as then fit.
+# it chooses among the commonest labels, from as many of the most telling words as then fit.
 MAX_LABELS = 1000
+MAX_WORDS = 2**15
 MAX_WEIGHTS = 2**20
 
+# A word that every text is given, against which even a single telling word can stand out.
+_ANY_TEXT = ""
+
 
 def suggest_categories(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Predict a science category from the description of each row that has at most one."""
@@ -64,40 +67,65 @@ def _split(row_no: str) -> Column:
     )
 
 
-def _train_labels(examples: DataFrame) -> DataFrame:
-    """The labels of the training examples, commonest first."""
+def _label_counts(examples: DataFrame) -> DataFrame:
+    """The labels of the training examples with their counts, commonest first."""
     counts = examples.where(F.col("split") == TRAIN).groupBy("label").count()
-    return counts.orderBy(F.desc("count"), "label").select("label")
+    return counts.orderBy(F.desc("count"), "label")
 
 
 def classify(examples: DataFrame) -> DataFrame:
-    """Add ``predicted`` to rows of ``text``, ``label`` and ``split``, by naive Bayes on words.
+    """Replace ``text`` by ``predicted`` in rows with ``label`` and ``split``, by naive Bayes.
 
     Only training rows are learned from. Without any, the prediction is null.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    # The empty word that every text is given keeps the vocabulary from being empty.
-    examples = materialize(examples.withColumn("words", F.array_append(words, "")).drop("text"))
-    labels = [row.label for row in _train_labels(examples).head(MAX_LABELS)]
-    known = constant(labels, "array<string>")
-    if len(labels) < 2:
-        return examples.withColumn("predicted", F.get(known, 0)).drop("words")
-
-    train = examples.withColumn("target", F.array_position(known, F.col("label")) - 1)
-    n_words = MAX_WEIGHTS // len(labels)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=n_words),
-        NaiveBayes(labelCol="target", smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-    ]
-    model = Pipeline(stages=stages).fit(train.where(F.col("split") == TRAIN).where("target >= 0"))
-    predicted = F.get(known, F.col("prediction").cast("int"))
-    scored = model.transform(examples).withColumn("predicted", predicted)
-    return scored.drop("words", "features", "prediction")
+    examples = materialize(examples.withColumn("words", words).drop("text"))
+    sizes = dict(_label_counts(examples).head(MAX_LABELS))
+    labels = constant(list(sizes), "array<string>")
+    train = (
+        examples.where(F.col("split") == TRAIN)
+        .withColumn("target", F.array_position(labels, F.col("label")).cast("int") - 1)
+        .where("target >= 0")
+    )
+    vocabulary = _telling_words(train, list(sizes.values())) if len(sizes) > 1 else []
+    if not vocabulary:
+        return examples.withColumn("predicted", F.get(labels, 0)).drop("words")
+
+    encoder = CountVectorizerModel.from_vocabulary([*vocabulary, _ANY_TEXT], "words", "features")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return encoder.transform(rows.withColumn("words", F.array_append("words", _ANY_TEXT)))
+
+    learner = NaiveBayes(labelCol="target", smoothing=0.5, probabilityCol="", rawPredictionCol="")
+    scored = learner.fit(encode(train)).transform(encode(examples))
+    predicted = F.get(labels, F.col("prediction").cast("int"))
+    return scored.withColumn("predicted", predicted).drop("words", "features", "prediction")
+
+
+def _telling_words(train: DataFrame, label_sizes: list[int]) -> list[str]:
+    """The repeated words whose use depends most on the label, by the chi-squared statistic.
+
+    A word must score more than 2 for each further label that uses it. That leaves out the common
+    words, which would only add noise.
+    """
+    shares = constant([size / sum(label_sizes) for size in label_sizes], "array<double>")
+    n_texts = F.sum("count")
+    chi_squared = F.sum(F.pow("count", 2) / F.get(shares, "target")) / n_texts - n_texts
+    scores = (
+        unnest(train, F.array_distinct("words"), "word")
+        .groupBy("word", "target")
+        .count()
+        .groupBy("word")
+        .agg(chi_squared.alias("score"), n_texts.alias("n_texts"), F.count("*").alias("n_labels"))
+        .where("n_texts > 1 AND score > 2 * (n_labels - 1)")
+    )
+    n_words = min(MAX_WORDS, MAX_WEIGHTS // len(label_sizes))
+    return [row.word for row in scores.orderBy(F.desc("score"), "word").head(n_words)]
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:
     """Accuracy on the held-out rows, beside that of always guessing the commonest label."""
-    commonest = overall(_train_labels(predictions).limit(1), F.max("label"))
+    commonest = overall(_label_counts(predictions).limit(1), F.max("label"))
     held_out = predictions.where(F.col("split") == TEST).withColumn("commonest", commonest)
     figures = held_out.agg(
         F.count("*").alias("n_test"),

@@ -29,7 +29,7 @@ def recommend(graph: Graph, k: int = 10) -> DataFrame:
     """Each division's ``k`` best organizations among those it does not work with yet."""
     labels, _ = merge_divisions(graph, PEER_MERGE_PASSES)
     peers = labels.where(graph.is_division("node"))
-    support = graph.send(peers, F.expr("src < dst"), "community").agg(F.count("*").alias("n_peers"))
+    support = graph.send(peers, "src < dst", by=["community"]).agg(F.count("*").alias("n_peers"))
     reach = _reach(graph)
     local = support.join(splittable(reach.drop("community")), "node").select(
         "community", "node", (F.col("n_peers") + F.col("score")).alias("score")

@@ -20,7 +20,7 @@ _TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.times
 UPLOAD_IDS = (-2, 0, 3, 4, 7, 9, 10, 5_000_000_000)
 EMPTY_UPLOAD, UNLISTED_UPLOAD = 9, 5
 
-FIELDS = ["Silt", "Seep", "silt", "Tides", "Fog", "Reed, wet", "Unlisted", "NA", "Éclair"]
+FIELDS = ["Silt", "Seep", "silt", "Tides", "Fog", "Reed, wet", "Unlisted", "NA", "FÖG", "?"]
 WORDS = {
     "organizations": [
         *(f"Basin Council {n}" for n in range(12)),
@@ -33,7 +33,7 @@ WORDS = {
     "status": ["Open", "Closed", "closed"],
     "investments": ["Grant", "Boat time"],
     "science_fields": FIELDS,
-    "division": ["Harbor Office", '["North", "South"]', "['South','North']", *"abcdefghijklmno"],
+    "division": ["Harbor Office", '["North", "South"]', "['South','North']", *"aaabbbcdefghijklmn"],
     "contact": [
         *["Varnel, Osko@AGY", "Varnel,Olma@AGY", "Dremmo , \N{WATER WAVE}x", ", Nobody", "Solo,"],
         *["@AGY", "Ødenna 100%", '["Listed, Lu"]', "nan", "a_b, c, d@e@f"],
