@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import diff
 from snapgraph.sources.exports import Source, read_export
@@ -23,7 +24,8 @@ def run_watchdog(
     """Write the differences as JSON under ``diff``. The exit code is 2 on a collision, else 0.
 
     A diff of up to ``ids_per_document`` IDs is one document. A larger one is cut by ID range into
-    documents of the same shape, one per line, so that no task has to hold all of it.
+    documents of the same shape, one per line, so that no task has to hold all of it. Tracked
+    columns that either export lacks are reported as ``not_compared``.
     """
     comparison = diff.compare(read_export(spark, old), read_export(spark, new))
     found = materialize(diff.differing(comparison))
@@ -35,4 +37,5 @@ def run_watchdog(
         first_id = (F.col("id") - F.pmod("id", ids_per_document)).alias("first_id")
         documents = diff.documents(found, [first_id]).orderBy("first_id").drop("first_id")
     write_json(documents, output, "diff")
-    return finish("watchdog", diff.differences(found), **gate.asDict())
+    skipped = [name for name in TRACKED_COLUMNS if name not in diff.compared_columns(found)]
+    return finish("watchdog", diff.differences(found), **gate.asDict(), not_compared=skipped)

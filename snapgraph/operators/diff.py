@@ -44,7 +44,7 @@ def compare(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def classify(paired: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
     """Make a comparison of rows that hold the cells of both sides."""
-    unequal = cells.unequal({name: (f"old_{name}", f"new_{name}") for name in _compared(paired)})
+    unequal = cells.unequal({c: (f"old_{c}", f"new_{c}") for c in compared_columns(paired)})
     change = (
         F.when(~in_old, NEW)
         .when(~in_new, REMOVED)
@@ -55,7 +55,8 @@ def classify(paired: DataFrame, in_old: Column, in_new: Column) -> DataFrame:
     return paired.withColumn("changed_columns", changed_columns).withColumn("change", change)
 
 
-def _compared(comparison: DataFrame) -> list[str]:
+def compared_columns(comparison: DataFrame) -> list[str]:
+    """The tracked columns that a comparison covers."""
     return [name for name in TRACKED_COLUMNS if f"old_{name}" in comparison.columns]
 
 
@@ -107,7 +108,7 @@ def publish_gate(comparison: DataFrame) -> DataFrame:
 
 def _cell(comparison: DataFrame, side: str, column_name: Column) -> Column:
     """The text of one side in the column that ``column_name`` names."""
-    compared = _compared(comparison)
+    compared = compared_columns(comparison)
     place = F.array_position(constant(compared, "array<string>"), column_name).cast("int")
     return F.get(F.array(*(f"{side}_{name}" for name in compared)).cast("array<string>"), place - 1)
 
@@ -172,7 +173,7 @@ def change_cards(comparison: DataFrame) -> DataFrame:
 
 def _organizations(comparison: DataFrame, side: str) -> Column:
     """The sorted organizations of one side; null where that side has no record."""
-    if IDENTITY_COLUMN not in _compared(comparison):
+    if IDENTITY_COLUMN not in compared_columns(comparison):
         return F.lit(None).cast("array<string>")
     has_record = F.col("change") != (NEW if side == "old" else REMOVED)
     return F.when(has_record, F.sort_array(cells.items(f"{side}_{IDENTITY_COLUMN}")))

@@ -1,6 +1,7 @@
 """Read a registry export or a taxonomy, from CSV files or from a table."""
 
 import csv
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.columns import HEADERS, TAXONOMY_HEADERS
+from snapgraph.columns import HEADERS, TAXONOMY_HEADERS, TRACKED_COLUMNS
 from snapgraph.functions import csv_text
 from snapgraph.functions.text import quote_name
 from snapgraph.operators.ranking import number_rows
@@ -23,6 +24,12 @@ Source = DataFrame | Location
 # The header must end within this many physical lines, blank ones and quoted breaks included.
 _HEADER_LINES = 1000
 
+# The row numbers set aside for each part of an export; Spark can number no more in one task.
+_ROWS_PER_PART = 2**33
+
+# Agencies put their own acronym into some headers, as in "Main ABC Point of Contact".
+_ACRONYM = re.compile(r"\b[A-Z]{2,} ")
+
 
 def read_export(
     spark: SparkSession, source: Source, headers: Mapping[str, str] | None = None
@@ -59,10 +66,14 @@ def _tidy(header: str) -> str:
 
 
 def _column_names(found: Sequence[str], headers: Mapping[str, str]) -> list[str]:
-    """Spark ignores case, so an unknown "Status" beside ``status`` gets its place appended."""
     known = {_tidy(header): column for column, header in headers.items()}
     names = [known.get(_tidy(header), _tidy(header)) for header in found]
+    for place, name in enumerate(names):
+        column = known.get(_ACRONYM.sub("", name, count=1))
+        if column in TRACKED_COLUMNS and column not in names:
+            names[place] = column
     _refuse_repeats(names)
+    # Spark ignores case, so an unknown "Status" beside ``status`` gets its place appended.
     spellings = Counter(name.lower() for name in names)
     return [
         name if name in headers or spellings[name.lower()] == 1 else f"{name}_{place}"
@@ -105,18 +116,15 @@ def _read_csv(spark: SparkSession, path: str, position: str) -> DataFrame:
     header = _read_header(spark, path)
     _refuse_repeats(header)
     cells = [f"cell_{place}" for place in range(len(header))]
-    try:
-        lines = number_rows(_read_lines(spark, path, cells), position, ["file", "place"], start=0)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise ValueError(error.getMessageParameters()["errorMessage"]) from None
+    lines = _read_lines(spark, path, cells)
 
-    first_lines = materialize(lines.groupBy("file").agg(F.min(position).alias(position)))
-    if lines.join(first_lines, position, "left_semi").select(cells).distinct().count() > 1:
+    starts = lines.groupBy("file").agg(F.min("place").alias("start"))
+    parts = number_rows(starts, "part_no", ["file"], start=0)
+    placed = lines.join(parts, "file").withColumn("place", F.col("place") - F.col("start"))
+    if placed.where("place = 0").select(cells).distinct().count() > 1:
         raise ValueError(f"The parts of '{path}' have different headers")
-    rows = lines.join(first_lines, position, "left_anti")
-    return rows.select(position, *cells).toDF(position, *header)
+    number = F.col("part_no") * _ROWS_PER_PART + F.col("place")
+    return placed.where("place > 0").select(number, *cells).toDF(position, *header)
 
 
 def _read_lines(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
@@ -133,4 +141,10 @@ def _read_lines(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFra
     )
     # The reader takes the first line break for the line ending, even one inside a quoted header.
     texts = [F.rtrim(F.col(cell), F.lit("\r")).alias(cell) for cell in cells]
-    return lines.where(keep).select(*texts, "file", F.monotonically_increasing_id().alias("place"))
+    place = F.monotonically_increasing_id().alias("place")
+    try:
+        return materialize(lines.where(keep).select(*texts, "file", place))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from None

@@ -89,6 +89,20 @@ def test_other_headers_can_be_named(spark):
     assert tuples_of(export) == [(1, "7", "North")]
 
 
+def test_tracked_headers_may_carry_the_agencys_acronym(spark, tmp_path):
+    header = "GIS ID,Main AGY Point of Contact,AGY Investments,NGO Investments"
+    export = read_export(spark, csv_file(tmp_path, header))
+    assert export.columns == ["row_no", "GIS ID", "contact", "investments", "NGO Investments"]
+
+
+def test_short_rows_in_a_file_larger_than_the_read_buffer(spark, tmp_path):
+    note = 'a,"b",\n' * 40
+    quoted = note.replace('"', '""')
+    text = "ID,Notes,More\n" + "".join(f'{number},"{quoted}"\n \n' for number in range(1, 9001))
+    export = read_export(spark, csv_file(tmp_path, text))
+    assert tuples_of(export) == [(number, str(number), note, None) for number in range(1, 9001)]
+
+
 def test_an_unknown_column_may_resemble_a_known_one(spark, tmp_path):
     export = read_export(spark, csv_file(tmp_path, "Status,Status of Partnership\nmine,Open"))
     assert rows_of(export) == [{"row_no": 1, "Status_1": "mine", "status": "Open"}]

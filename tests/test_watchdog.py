@@ -69,6 +69,7 @@ def test_only_columns_that_both_exports_have_are_compared(spark, tmp_path, dropp
     old, new = export_of(spark, RECORD, {"id": 2}), export_of(spark, RECORD).drop(*dropped)
     outcome = run_watchdog(spark, old, new, tmp_path)
     assert tuples_of(outcome.table) == [(2, "removed", [], "orphan")]
+    assert outcome.figures["not_compared"] == list(dropped)
 
 
 def test_an_export_without_ids_is_refused(spark):
