@@ -8,8 +8,8 @@ from snapgraph.functions import cells
 from snapgraph.graph.components import label_components
 from snapgraph.operators import timeline
 from snapgraph.operators.diff import NEW, REMOVED
-from snapgraph.operators.frames import unnest
-from snapgraph.operators.skew import splittable, with_group_figures
+from snapgraph.operators.frames import computed_once, unnest
+from snapgraph.operators.skew import splittable, spread, with_group_figures
 from snapgraph.sources.scratch import materialize
 
 # A new record can succeed a removed one only if they agree in all of these.
@@ -17,6 +17,9 @@ MATCH_COLUMNS = (IDENTITY_COLUMN, "division", "contact")
 
 _OTHER_COLUMNS = tuple(name for name in TRACKED_COLUMNS if name not in MATCH_COLUMNS)
 
+# A subset of the other columns is a number with one bit per column.
+_ALL_COLUMNS = 2 ** len(_OTHER_COLUMNS) - 1
+
 
 def _came_or_went(comparison: DataFrame, *keep: str) -> DataFrame:
     """The new and removed records, each with the cells of the side that has it."""
@@ -39,48 +42,74 @@ def reassignments(comparison: DataFrame) -> DataFrame:
     subset of the six columns that may differ, and a removed one looks for the largest subset on
     which some candidate agrees with it. The work stays linear however many records look alike.
     """
+    values = F.transform(cells.meanings(*_OTHER_COLUMNS), lambda value: F.to_json(value))
     moved = materialize(
         _came_or_went(comparison).select(
             "id",
             "is_new",
             "named",
             cells.fingerprint(*MATCH_COLUMNS).alias("match"),
-            cells.meanings(*_OTHER_COLUMNS).alias("values"),
+            values.alias("values"),
         )
     )
-    groups = (
+    best = splittable(_best_candidates(_contents(moved)))
+    return (
+        moved.where("NOT is_new")
+        .withColumn("content", _subset_key(F.lit(_ALL_COLUMNS)))
+        .join(best, "content", "left")
+        .select(F.col("id").alias("removed_id"), "n_candidates", "new_id", "n_equal_columns")
+        .fillna({"n_candidates": 0})
+    )
+
+
+def _contents(moved: DataFrame) -> DataFrame:
+    """One row for all copies of a content, in the matches that have new and removed records."""
+    new_id = F.when(F.col("is_new"), F.col("id"))
+    contents = (
         moved.where("named")
-        .groupBy("match")
-        .agg(F.count_if("is_new").alias("n_candidates"), F.count("*").alias("n_records"))
-        .where("n_candidates > 0 AND n_candidates < n_records")
+        .groupBy("match", "values")
+        .agg(
+            F.min(new_id).alias("new_id"),
+            F.count(new_id).alias("n_new"),
+            F.bool_or(~F.col("is_new")).alias("was_removed"),
+        )
     )
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(_OTHER_COLUMNS) - 1))
-    keyed = unnest(materialize(moved.join(splittable(groups), "match")), subsets, "subset").select(
-        "id", "is_new", "n_candidates", "subset", _subset_key().alias("key")
+    figures = {"n_candidates": (F.sum, "n_new"), "is_sought": (F.max, "was_removed")}
+    return (
+        with_group_figures(contents, ["match"], figures, spread_by=["values"])
+        .where("is_sought AND n_candidates > 0")
+        .withColumn("content", _subset_key(F.lit(_ALL_COLUMNS)))
     )
-    index = keyed.where("is_new").groupBy("key").agg(F.min("id").alias("new_id"))
-    n_equal = F.bit_count("subset") + len(MATCH_COLUMNS)
-    best = (
-        keyed.where("NOT is_new")
+
+
+def _best_candidates(contents: DataFrame) -> DataFrame:
+    """For each removed ``content``, the new ID that agrees with it on the largest subset."""
+    subsets = F.sequence(F.lit(0), F.lit(_ALL_COLUMNS))
+    keyed = unnest(spread(materialize(contents)), subsets, "subset").withColumn(
+        "key", _subset_key(F.col("subset"))
+    )
+    index = keyed.where("n_new > 0").groupBy("key").agg(F.min("new_id").alias("new_id"))
+    n_equal = (F.bit_count("subset") + len(MATCH_COLUMNS)).alias("n_equal")
+    return (
+        keyed.where("was_removed")
+        .select("content", "n_candidates", n_equal, "key")
         .join(splittable(index), "key")
-        .groupBy("id", "n_candidates")
+        .groupBy("content", "n_candidates")
         .agg(
-            F.min(F.struct(-n_equal, "new_id"))["new_id"].alias("new_id"),
-            F.max(n_equal).alias("n_equal_columns"),
+            F.min(F.struct(-F.col("n_equal"), "new_id"))["new_id"].alias("new_id"),
+            F.max("n_equal").alias("n_equal_columns"),
         )
     )
-    removed = moved.where("NOT is_new").select("id")
-    return (
-        removed.join(best, "id", "left")
-        .fillna({"n_candidates": 0})
-        .withColumnRenamed("id", "removed_id")
-    )
 
 
-def _subset_key() -> Column:
+def _subset_key(subset: Column) -> Column:
     """A digest of the match columns and of the values that the bits of ``subset`` select."""
-    selected = F.transform("values", lambda value, at: F.when(F.getbit("subset", at) == 1, value))
-    return F.unhex(F.sha2(F.concat("match", F.to_json(selected).cast("binary")), 256))
+    selected = [
+        F.when(F.getbit(subset, F.lit(at)) == 1, F.col("values")[at]).otherwise("*")
+        for at in range(len(_OTHER_COLUMNS))
+    ]
+    digest = F.sha2(F.concat("match", F.concat(*selected).cast("binary")), 256)
+    return computed_once(F.unhex(digest))
 
 
 def lineages(history: DataFrame, uploads: DataFrame) -> DataFrame:

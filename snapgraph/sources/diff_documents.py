@@ -1,6 +1,6 @@
 """Read diff documents: JSON objects of new IDs, removed IDs, changed rows and warnings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.operators.frames import computed_once
@@ -18,32 +18,49 @@ _SHAPE = """struct<
 
 DOCUMENT_SCHEMA = _SHAPE.format(id="bigint", text="string")
 
-# The JSON reader coerces numbers and strings into each other and stops after the first value.
-# Leaves are therefore read as variants, whose type can be checked, and the text is wrapped in an
-# envelope whose last key is reached only if nothing trails the document.
-_ENVELOPE_SCHEMA = f"""struct<
-    documents: array<{_SHAPE.format(id="variant", text="variant")}>,
-    complete: boolean,
-    unreadable: string>"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
-
-
-def _is_id(value: str) -> str:
-    """True for ``7`` and ``7.0``, which both print as 7; not for ``7.5`` or ``"7"``."""
-    return f"to_json({value}) = string(try_cast({value} AS bigint))"
+# IDs may be written 7.0, which the reader refuses for a bigint. A double would lose digits.
+_WRITTEN_SCHEMA = _SHAPE.format(id="decimal(19, 0)", text="string")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
-def _are_texts(*values: str) -> str:
-    return " AND ".join(f"schema_of_variant({value}) = 'STRING'" for value in values)
 
+def _envelope(text: str) -> Column:
+    """A document, read so that its shape can be checked.
 
-_ELEMENT_CHECKS = {
-    "new_ids": _is_id("e"),
-    "removed_ids": _is_id("e"),
-    "changed_rows": f"{_is_id('e.id')} "
-    f"AND forall(e.changes, c -> {_are_texts('c.field', 'c.old', 'c.new')})",
-    "warnings": f"{_is_id('e.id')} AND {_are_texts('e.kind', 'e.message')}",
-}
+    The JSON reader coerces numbers and strings into each other, so leaves are read as variants,
+    which keep their type. It also ignores whatever follows the first value, so the text is put
+    into an envelope whose last key is reached only if nothing does.
+    """
+    wrapped = F.concat(F.lit('{"documents": ['), text, F.lit('], "complete": true}'))
+    document = _SHAPE.format(id="variant", text="variant")
+    schema = f"documents array<{document}>, complete boolean, unreadable string"
+    return F.from_json(wrapped, schema, _STRICT_JSON)
+
+
+def _holds_valid_document(envelope: str) -> Column:
+    def is_id(value: str) -> str:
+        return f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL[(](1?[0-8]|9),0[)])$'"
+
+    def are_texts(*values: str) -> str:
+        return " AND ".join(f"schema_of_variant({value}) = 'STRING'" for value in values)
+
+    changes_are_texts = f"forall(e.changes, c -> {are_texts('c.field', 'c.old', 'c.new')})"
+    element_checks = {
+        "new_ids": is_id("e"),
+        "removed_ids": is_id("e"),
+        "changed_rows": f"{is_id('e.id')} AND {changes_are_texts}",
+        "warnings": f"{is_id('e.id')} AND {are_texts('e.kind', 'e.message')}",
+    }
+    document = f"get({envelope}.documents, 0)"
+    checks = [
+        f"{envelope}.unreadable IS NULL AND {envelope}.complete",
+        f"size({envelope}.documents) = 1 AND {document} IS NOT NULL",
+        *(
+            f"({document}.{section} IS NULL OR forall({document}.{section}, e -> {check}))"
+            for section, check in element_checks.items()
+        ),
+    ]
+    return F.expr(" AND ".join(checks))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -52,22 +69,12 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The state is ``absent``, ``invalid`` or ``ok``. Sections are null unless it is ok; in a valid
     document a missing section is an empty one.
     """
-    wrapped = F.concat(F.lit('{"documents": ['), "diff_json", F.lit('], "complete": true}'))
-    document = "get(envelope.documents, 0)"
-    checks = [
-        "envelope.unreadable IS NULL AND envelope.complete AND size(envelope.documents) = 1",
-        f"{document} IS NOT NULL",
-        *(
-            f"({document}.{section} IS NULL OR forall({document}.{section}, e -> {check}))"
-            for section, check in _ELEMENT_CHECKS.items()
-        ),
-    ]
-    typed = F.expr(f"if({' AND '.join(checks)}, try_cast({document} AS {DOCUMENT_SCHEMA}), NULL)")
+    typed = F.from_json("diff_json", _WRITTEN_SCHEMA).cast(DOCUMENT_SCHEMA)
     valid = F.col("document").isNotNull()
     state = F.when(valid, "ok").when(F.col("diff_json").isNull(), "absent").otherwise("invalid")
     return (
-        documents.withColumn("envelope", F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
-        .withColumn("document", computed_once(typed))
+        documents.withColumn("envelope", _envelope("diff_json"))
+        .withColumn("document", computed_once(F.when(_holds_valid_document("envelope"), typed)))
         .select(
             *documents.columns,
             state.alias("state"),

@@ -28,7 +28,7 @@ def documents_of(spark, *texts):
 def test_only_documents_of_the_right_shape_are_valid(spark):
     valid = ["{}", ' {"new_ids": null, "other": [1, {}]}\n', json.dumps(FULL, indent=2)]
     # Deliberately corrupted documents, made up for this test.
-    wrong_ids = ["7", '""', '["7"]', "[7.5]", "[null]", "[true]", "{}"]
+    wrong_ids = ["7", '""', '["7"]', "[7.5]", "[null]", "[true]", "{}", f"[{10**19 - 1}]"]
     invalid = [
         *["", " ", "null", "7", '""', "[]", "[{}]", "{} x", "{},{}", "{}]", "{", "{'new_ids': []}"],
         *(f'{{"new_ids": {ids}}}' for ids in wrong_ids),
