@@ -135,7 +135,10 @@ def _move(graph: Graph, state: DataFrame, field: np.ndarray, heat: float) -> Dat
 
 
 def _cell_table(state: DataFrame, field: np.ndarray, heat: float) -> DataFrame:
-    """One row per grid cell, so always GRID x GRID rows, with the push at its four corners."""
+    """One row per grid cell, so always GRID x GRID rows, with the push at its four corners.
+
+    The heat travels here too, so that every iteration has the same plan and is compiled once.
+    """
     columns = {"cell": np.arange(GRID**2, dtype="int32"), "heat": np.full(GRID**2, float(heat))}
     for i, j in product((0, 1), repeat=2):
         corner = field[i : i + GRID, j : j + GRID].ravel()

@@ -36,12 +36,12 @@ def merge_export(spark: SparkSession, export: Source, store: Location) -> Outcom
 
     Only the rows that differ are written. Until they all are, readers see the registry as it was,
     and merging the same export again changes nothing. Rows with an invalid or repeated ID go to
-    ``quarantine``.
+    ``quarantined_rows``.
     """
     incoming = _complete_export(spark, export)
     table = stored_registry(spark, store)
     live = table.read().where(F.col("action") != DELETED).withColumn("row_no", F.lit(0))
-    quarantine = write_table(ignored_rows(incoming), store, "quarantine")
+    quarantine = write_table(ignored_rows(incoming), store, "quarantined_rows")
 
     gone = F.col("change") == diff.REMOVED
     action = F.when(gone, DELETED).when(F.col("change") == diff.NEW, INSERTED).otherwise(UPDATED)

@@ -34,11 +34,11 @@ def changelog_entries(spark: SparkSession, output: Location) -> BatchTable:
 def publish_uploads(
     history: DataFrame, uploads: DataFrame, output: Location, max_uploads: int | None = None
 ) -> Outcome:
-    """Process the uploads that are not in the ``run_log`` yet, and return that log.
+    """Diff, gate, announce and publish the uploads that are not in the run log yet.
 
     All pending uploads are compared in one pass; ``max_uploads`` takes a backlog in portions. The
     log is written last and every earlier write can be repeated, so a stopped run is resumed by
-    starting it again.
+    starting it again. The outcome's table is the whole log.
     """
     spark = history.sparkSession
     run_log = BatchTable(spark, files.join(output, "run_log"))

@@ -16,7 +16,7 @@ def version_table(spark: SparkSession, store: Location) -> BatchTable:
 
 
 def update_versions(history: DataFrame, uploads: DataFrame, store: Location) -> Outcome:
-    """Merge the uploads that are newer than the table ``versions`` into it, and return it.
+    """Merge the uploads that are newer than the version table into it.
 
     Only the versions that close or open are written. Each batch is numbered by the last upload it
     covers, so the table itself says how far it is, and an upload applied twice changes nothing.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapgraph.functions.spelling import match_text
 from snapgraph.graph.components import label_components
 from snapgraph.operators.frames import union_all, unnest
-from snapgraph.operators.skew import with_group_figures
+from snapgraph.operators.skew import spread, with_group_figures
 from snapgraph.sources.scratch import materialize
 
 # Shorter names that differ in one character are usually different organizations.
@@ -53,7 +53,7 @@ def _typo_links(texts: DataFrame) -> DataFrame:
     a pattern differ in one character, so the alphabet bounds how many there are.
     """
     numbered = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
-    slots = numbered.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
+    slots = unnest(spread(numbered), F.sequence(F.lit(0), 2 * F.length("text")), "slot")
     pattern = _pattern(F.col("text"), F.col("slot"))
 
     # Nearly all patterns occur once. They are weeded out as hashes, before any text is shuffled.

@@ -40,7 +40,8 @@ def reassignments(comparison: DataFrame) -> DataFrame:
 
     Removed and new records are never paired off. Instead the new ones are indexed under every
     subset of the six columns that may differ, and a removed one looks for the largest subset on
-    which some candidate agrees with it. The work stays linear however many records look alike.
+    which some candidate agrees with it. Copies are looked up once, and the work stays linear
+    however many records look alike.
     """
     values = F.transform(cells.meanings(*_OTHER_COLUMNS), lambda value: F.to_json(value))
     moved = materialize(

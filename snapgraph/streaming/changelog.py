@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapgraph.jobs.changelog import quarantined_documents
 from snapgraph.operators import changelog
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
@@ -23,11 +24,6 @@ def label_counts(spark: SparkSession, store: Location) -> BatchTable:
     return BatchTable(spark, files.join(store, "label_counts"), _add_up)
 
 
-def quarantined_documents(spark: SparkSession, store: Location) -> BatchTable:
-    """The documents that were absent or invalid."""
-    return BatchTable(spark, files.join(store, "quarantine"))
-
-
 def track_labels(
     documents: DataFrame, store: Location, interval: str | None = None
 ) -> StreamingQuery:
@@ -45,4 +41,5 @@ def track_labels(
             )
             label_counts(spark, store).update(_add_up(labelled), batch_no)
 
-    return runner.start(documents.dropDuplicates(["doc_id"]), store, apply_batch, interval)
+    first_deliveries = documents.dropDuplicates(["doc_id"])
+    return runner.start("label_counts", first_deliveries, store, apply_batch, interval)

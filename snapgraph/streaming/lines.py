@@ -32,12 +32,12 @@ def _merge_states(rows: DataFrame) -> DataFrame:
 
 def registry_state(spark: SparkSession, store: Location) -> BatchTable:
     """Each ID ever seen, with its first line in the newest upload that has it."""
-    return BatchTable(spark, files.join(store, "records"), _merge_states)
+    return BatchTable(spark, files.join(store, "registry_state"), _merge_states)
 
 
 def quarantined_lines(spark: SparkSession, store: Location) -> BatchTable:
     """The lines that :func:`track_registry_state` set aside for lack of a valid ID."""
-    return BatchTable(spark, files.join(store, "quarantine"), newest_wins(LINE_KEY))
+    return BatchTable(spark, files.join(store, "quarantined_lines"), newest_wins(LINE_KEY))
 
 
 def track_registry_state(
@@ -62,10 +62,11 @@ def track_registry_state(
         current = _merge_states(candidates).withColumns({c: typed_cell(c) for c in STATE_COLUMNS})
         registry_state(spark, store).update(current, batch_no)
 
-    return runner.start(lines, store, apply_batch, interval)
+    return runner.start("registry_state", lines, store, apply_batch, interval)
 
 
 def _count_each_line_once(
+    name: str,
     lines: DataFrame,
     store: Location,
     table: BatchTable,
@@ -81,7 +82,7 @@ def _count_each_line_once(
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         keys = batch.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
-        delivered = write_partitions(keys, store, "delivered", "batch_no")
+        delivered = write_partitions(keys, store, f"{name}_delivered", "batch_no")
         fresh = batch.distinct()
         if batch_no > 0:
             arriving = delivered.where(F.col("batch_no") == batch_no).select("upload_id").distinct()
@@ -89,7 +90,7 @@ def _count_each_line_once(
             fresh = fresh.join(earlier, list(LINE_KEY), "left_anti")
         table.update(table.merge(to_rows(fresh)), batch_no)
 
-    return runner.start(lines, store, apply_batch, interval)
+    return runner.start(name, lines, store, apply_batch, interval)
 
 
 def _field_counts(spark: SparkSession, store: Location) -> BatchTable:
@@ -110,7 +111,7 @@ def track_coverage(
 
     table = _field_counts(lines.sparkSession, store)
     needed = lines.select(*LINE_KEY, "science_fields")
-    return _count_each_line_once(needed, store, table, mentions, interval)
+    return _count_each_line_once("field_counts", needed, store, table, mentions, interval)
 
 
 def coverage_counts(store: Location, taxonomy: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def partner_edges(spark: SparkSession, store: Location) -> BatchTable:
             F.max_by("weight", "last_upload_id").alias("last_weight"),
         )
 
-    return BatchTable(spark, files.join(store, "edges"), merge)
+    return BatchTable(spark, files.join(store, "edge_history"), merge)
 
 
 def track_partner_edges(
@@ -152,7 +153,7 @@ def track_partner_edges(
 
     table = partner_edges(lines.sparkSession, store)
     needed = lines.select(*LINE_KEY, "division", "organizations", "organization_types")
-    return _count_each_line_once(needed, store, table, links, interval)
+    return _count_each_line_once("edge_history", needed, store, table, links, interval)
 
 
 def edit_activity(spark: SparkSession, store: Location) -> BatchTable:
@@ -182,4 +183,5 @@ def track_edit_activity(
         counted = batch.select(week_start, "editor", F.lit(1).alias("n_edits"), "last_edit_at")
         table.update(table.merge(counted), batch_no)
 
-    return runner.start(edits.dropna().dropDuplicates(), store, apply_batch, interval)
+    first_sightings = edits.dropna().dropDuplicates()
+    return runner.start("weekly_edits", first_sightings, store, apply_batch, interval)

@@ -32,7 +32,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def progress_folder(store: Location, name: str) -> str:
+    """Where the stream of that name saves how far it is. Several streams can share a store."""
+    return files.join(store, "progress", name)
+
+
 def start(
+    name: str,
     stream: DataFrame,
     store: Location,
     apply_batch: Callable[[DataFrame, int], None],
@@ -42,7 +48,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
-        return writer.option("checkpointLocation", files.join(store, "progress")).start()
+        return writer.option("checkpointLocation", progress_folder(store, name)).start()
 
 
 @contextmanager

@@ -49,10 +49,10 @@ def track_upload_diffs(
         exports = arrived if done is None else arrived.unionByName(last_export.read())
         steps = timeline.steps_after(exports, done, pending)
         changes = steps.withColumn("collision", diff.is_collision()).select(*_CHANGES)
-        write_partitions(changes, store, "changes", "upload_id")
+        write_partitions(changes, store, "upload_changes", "upload_id")
         last_export.replace(arrived.where(timeline.among(pending[-1:])), batch_no=pending[-1])
 
-    return runner.start(uploads, store, apply_batch, interval)
+    return runner.start("upload_changes", uploads, store, apply_batch, interval)
 
 
 def _gather(lines: DataFrame, store: Location) -> DataFrame:
@@ -60,7 +60,7 @@ def _gather(lines: DataFrame, store: Location) -> DataFrame:
     inbox = files.join(store, "inbox")
     compared = lines.select(*LINE_KEY, "id", *TRACKED_COLUMNS)
     writer = compared.writeStream.partitionBy("upload_id").trigger(availableNow=True)
-    progress = files.join(store, "inbox_progress")
+    progress = runner.progress_folder(store, "inbox")
     writer.start(inbox, format="parquet", checkpointLocation=progress).awaitTermination()
     return lines.sparkSession.read.schema(compared.schema).parquet(inbox)
 
@@ -68,7 +68,7 @@ def _gather(lines: DataFrame, store: Location) -> DataFrame:
 def upload_changes(spark: SparkSession, store: Location) -> DataFrame:
     """One row per upload and ID that is new, removed or changed in it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHANGES.items())
-    path = files.join(store, "changes")
+    path = files.join(store, "upload_changes")
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*_CHANGES)

@@ -42,7 +42,7 @@ def track_latest_exports(
             quarantined_files(spark, store).update(refused_files(parsed), batch_no)
             _lists(spark, store).update(_newest_records(accepted_files(parsed)), batch_no)
 
-    return runner.start(upload_files, store, apply_batch, interval)
+    return runner.start("lists", upload_files, store, apply_batch, interval)
 
 
 def _newest_records(usable: DataFrame) -> DataFrame:

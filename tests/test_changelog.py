@@ -1,8 +1,7 @@
 import json
 from datetime import datetime
 
-from snapgraph.jobs.changelog import announce_diff, write_issues
-from snapgraph.sources.batch_table import BatchTable, newest_wins
+from snapgraph.jobs.changelog import announce_diff, quarantined_documents, write_issues
 from snapgraph.sources.diff_documents import parse_documents
 from snapgraph.sources.tables import SCHEMAS
 from tests.helpers import frame_of, rows_of, tuples_of
@@ -86,7 +85,7 @@ def test_a_rerun_adds_no_second_issue(spark, tmp_path):
     everything = documents_of(spark, *texts)
     outcome = write_issues(everything.union(everything), tmp_path)
     assert tuples_of(outcome.table, "doc_id") == [(0,), (3,)]
-    quarantine = BatchTable(spark, str(tmp_path / "quarantine"), newest_wins(["doc_id"])).read()
+    quarantine = quarantined_documents(spark, tmp_path).read()
     assert tuples_of(quarantine, "state", "diff_json") == [("absent", None), ("invalid", "{")]
 
 

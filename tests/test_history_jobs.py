@@ -116,7 +116,7 @@ def test_merging_exports(spark, tmp_path):
             (3, "deleted", []),
             (4, "inserted", []),
         ]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantined_rows"))
     assert tuples_of(quarantine, "row_no", "reason") == [(4, "repeated"), (5, "missing")]
     actions = dict(tuples_of(merge.merge_export(spark, first, tmp_path).table, "id", "action"))
     assert actions == {1: "kept", 2: "updated", 3: "inserted", 4: "deleted"}

@@ -53,12 +53,12 @@ def crash(monkeypatch):
     """Run a stream that stops after writing a batch but before saving its progress."""
     start = runner.start
 
-    def crashing_start(stream, store, apply_batch, interval=None):
+    def crashing_start(name, stream, store, apply_batch, interval=None):
         def apply_and_crash(batch, batch_no):
             apply_batch(batch, batch_no)
             raise InterruptedError("stopped on purpose")
 
-        return start(stream, store, apply_and_crash, interval)
+        return start(name, stream, store, apply_and_crash, interval)
 
     def run(start_job):
         with monkeypatch.context() as patch:

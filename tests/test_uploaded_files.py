@@ -1,6 +1,8 @@
 """The CSV jobs are held against Python's own CSV reader."""
 
+import os
 from collections import defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -15,6 +17,7 @@ from snapgraph.jobs.uploaded_files import (
 from snapgraph.plans.registry import queries
 from snapgraph.plans.streams.queries import stream_csv_ingest
 from snapgraph.sources.tables import SCHEMAS
+from snapgraph.sources.upload_files import read_upload_folder
 from snapgraph.streaming.lines import STATE_COLUMNS
 from tests import brute_force
 from tests.helpers import frame_of, table_rows, tuples_of
@@ -102,6 +105,22 @@ def test_latest_exports(spark, folder):
     assert tuples_of(stream_csv_ingest(spark, folder)) == sorted(expected)
 
 
+def test_files_from_a_folder_follow_each_other_by_modification_time(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    folder = tmp_path / "uploads" / "east + west"
+    folder.mkdir(parents=True)
+    for name, text, second in [("b (1).csv", "ID\n1", 10), ("a.csv", "ID\r\n1\r\n2", 20)]:
+        (folder / name).write_text(text)
+        os.utime(folder / name, (second, second))
+    uploaded = read_upload_folder(spark, tmp_path / "uploads")
+    assert tuples_of(uploaded, "uploaded_at", "file_name")[0] == (
+        datetime(1970, 1, 1, 0, 0, 10),
+        "b (1).csv",
+    )
+    changes = diff_files(uploaded, tmp_path / "out").table
+    assert tuples_of(changes, "list_name", "id", "change") == [("east + west", 2, "new")]
+
+
 def test_quoted_blanks_and_huge_cells_are_rows(spark, tmp_path):
     huge = '"' + 'a ""b"",\n' * 50_000 + '"'
     outcome = validate_files(files_of(spark, 'ID\n""\n" "\n \n', f"ID\n{huge}\n1"), tmp_path)
@@ -120,7 +139,7 @@ def test_every_compared_file_gets_a_document(spark, tmp_path):
     header = "ID,Partnership Organization Name\n"
     texts = [header + "1,A", header + "1, A", "Notes\nno id here", header + "1,B\n2,C"]
     outcome = diff_files(files_of(spark, *texts), tmp_path)
-    documents = spark.read.json(str(tmp_path / "diffs"))
+    documents = spark.read.json(str(tmp_path / "file_diffs"))
     assert tuples_of(documents, "file_id", "prev_file_id", "new_ids", "blocked") == [
         (1, 0, [], False),
         (3, 1, [2], True),
