@@ -38,7 +38,8 @@ def publish_uploads(
 
     All pending uploads are compared in one pass; ``max_uploads`` takes a backlog in portions. The
     log is written last and every earlier write can be repeated, so a stopped run is resumed by
-    starting it again. The outcome's table is the whole log.
+    starting it again. ``history`` must still hold the last upload that was logged, which the next
+    one is compared with. The outcome's table is the whole log.
     """
     spark = history.sparkSession
     run_log = BatchTable(spark, files.join(output, "run_log"))

@@ -104,7 +104,10 @@ def _best_candidates(contents: DataFrame) -> DataFrame:
 
 
 def _subset_key(subset: Column) -> Column:
-    """A digest of the match columns and of the values that the bits of ``subset`` select."""
+    """A digest of the match columns and of the values that the bits of ``subset`` select.
+
+    Use it in ``withColumn``: it is marked to be computed once, however it is filtered or joined.
+    """
     selected = [
         F.when(F.getbit(subset, F.lit(at)) == 1, F.col("values")[at]).otherwise("*")
         for at in range(len(_OTHER_COLUMNS))

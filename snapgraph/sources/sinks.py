@@ -4,6 +4,8 @@ Each result goes into a sub-folder of its own and replaces the earlier result of
 Missing folders are created, and nothing else in the output folder is touched.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from snapgraph.sources import files
@@ -18,9 +20,23 @@ CSV_OPTIONS = {
 }
 
 
+def _without_scheme(uri: str) -> str:
+    return uri.partition(":")[2].lstrip("/")
+
+
+def _target(frame: DataFrame, folder: Location, name: str) -> str:
+    """The path to overwrite. Spark empties it first, so it must not be one of the inputs."""
+    path = files.join(folder, name)
+    for existing in files.glob(frame.sparkSession, path):
+        prefix = _without_scheme(existing) + "/"
+        if any(unquote(_without_scheme(file)).startswith(prefix) for file in frame.inputFiles()):
+            raise ValueError(f"'{path}' is an input of this job and cannot also be its output")
+    return path
+
+
 def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    path = files.join(folder, name)
+    path = _target(frame, folder, name)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -35,13 +51,13 @@ def write_partitions(frame: DataFrame, folder: Location, name: str, column: str)
 
 def write_json(frame: DataFrame, folder: Location, name: str) -> str:
     """Write one JSON object per line and return the path. Part files keep the frame's order."""
-    path = files.join(folder, name)
+    path = _target(frame, folder, name)
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
     return path
 
 
 def write_csv(frame: DataFrame, folder: Location, name: str) -> str:
     """Write CSV part files, each with a header, and return the path."""
-    path = files.join(folder, name)
+    path = _target(frame, folder, name)
     frame.write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
     return path

@@ -22,6 +22,7 @@ STATE_COLUMNS = ("organizations", "status", "science_fields", "division", "conta
 
 
 def _merge_states(rows: DataFrame) -> DataFrame:
+    """Keep each ID's row of the highest upload and, within it, of the lowest row number."""
     recency = F.struct("last_upload_id", F.bitwise_not("row_no"))
     merged = rows.groupBy("id").agg(
         F.min("first_upload_id").alias("first_upload_id"),

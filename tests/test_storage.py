@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.scratch import scratch_folder
+from snapgraph.sources.sinks import write_table
 from tests.helpers import frame_of, tuples_of
 
 
@@ -49,6 +50,13 @@ def test_a_table_that_was_never_written(spark, tmp_path):
         table.read()
 
 
+def test_a_table_is_not_overwritten_by_a_result_that_reads_it(spark, tmp_path):
+    table = write_table(pairs(spark, (1, "kept")), tmp_path / "two words", "table")
+    with pytest.raises(ValueError, match="is an input"):
+        write_table(table.where("key > 0"), tmp_path / "two words", "table")
+    assert tuples_of(table) == [(1, "kept")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
