@@ -5,6 +5,7 @@ communities however it is partitioned. A step is kept only if it raises the modu
 """
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.skew import splittable, with_group_figures
 from snapgraph.sources.scratch import materialize
 
-# Merging stops after a pass that adds less modularity than this.
-MIN_GAIN = 0.02
+# Merging stops after a pass that brings no more than this share of all modularity gained.
+MIN_GAIN_SHARE = 0.1
 
 
 def communities(graph: Graph) -> DataFrame:
@@ -46,15 +47,15 @@ def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFr
     pull = graph.send(labels.withColumnRenamed("community", "other"), by=["other"])
     per_node = pull.agg(F.sum("weight").alias("weight"))
     between = _add_up(per_node.join(labels.select("node", "community"), "node"))
-    modularity, passes = _modularity(graph, _tallies(between)), 0
-    while passes != max_passes:
+    modularity = at_start = _modularity(graph, _tallies(between))
+    for _ in count() if max_passes is None else range(max_passes):
         merges = materialize(_best_merges(graph, between))
         merged = _add_up(_renamed(_renamed(between, merges, "community"), merges, "other"))
         gain = _modularity(graph, _tallies(merged)) - modularity
         if gain > 0:
             labels, between = _renamed(labels, merges, "community"), merged
-            modularity, passes = modularity + gain, passes + 1
-        if gain < MIN_GAIN:
+            modularity += gain
+        if gain <= MIN_GAIN_SHARE * (modularity - at_start):
             break
     return materialize(labels), modularity
 

@@ -1,4 +1,5 @@
 import json
+import random
 import sys
 from datetime import datetime
 from decimal import Decimal
@@ -71,6 +72,20 @@ def test_reading_a_cell(spark, function):
     assert evaluate(spark, function, CASES[function]) == CASES[function]
 
 
+def test_random_lists_read_back_as_they_were_written(spark):
+    rng = random.Random(0)
+    alphabet = "aaaaab é,[]'\"\\/\t\n\xa0~!"
+    expected = {}
+    for _ in range(5000):
+        lengths = rng.choices(range(5), k=rng.randrange(4))
+        items = ["".join(rng.choices(alphabet, k=length)) for length in lengths]
+        separators = (rng.choice([",", ", ", " ,"]), ":")
+        cell = json.dumps(items, ensure_ascii=rng.random() < 0.2, separators=separators)
+        expected[cell] = [item.strip() for item in items if item.strip()]
+        expected[cell[:-1]] = [cell[:-1]]
+    assert evaluate(spark, cells.items, expected) == expected
+
+
 @pytest.mark.parametrize("item", ["tidy", 'needs "escapes"'])
 def test_very_long_lists_are_read_whole(spark, item):
     cell = json.dumps([item] * 20_000 + [item * 20_000])
