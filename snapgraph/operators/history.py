@@ -67,6 +67,7 @@ def id_returns(history: DataFrame, uploads: DataFrame) -> DataFrame:
     old, new = f"old_{IDENTITY_COLUMN}", f"new_{IDENTITY_COLUMN}"
     seen = timeline.timeline(history, upload_ids(uploads), [IDENTITY_COLUMN]).withColumns(
         {
+            old: F.lag(new).over(over_time()),
             "last_upload_id": F.lag("upload_id").over(over_time()),
             "n_missed": F.col("upload_no") - F.lag("upload_no").over(over_time()) - 1,
         }

@@ -9,13 +9,16 @@ from pyspark.sql.window import WindowSpec
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.functions.literals import constant
 from snapgraph.operators import diff
-from snapgraph.operators.registry import as_export, packed_records
+from snapgraph.operators.registry import as_export, packed_records, typed_cell
 
 LINE_KEY = ("upload_id", "row_no")
 
 # An upload is a whole export of the registry, so this is centuries of daily uploads.
 MAX_UPLOADS = 100_000
 
+# Up to this many uploads, it is cheaper to hold all records of an ID in one row.
+MAX_SIDE_BY_SIDE = 16
+
 
 def upload_ids(uploads: DataFrame, after: int | None = None) -> list[int]:
     """The IDs in the upload log, in order. Jobs plan by them, and prune their scans with them."""
@@ -54,31 +57,63 @@ def over_time() -> WindowSpec:
 
 
 def timeline(history: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """The records of the given uploads, each beside the same ID's record before it.
+    """The records of the given uploads, each beside the same ID's record in the upload before.
 
     Cells are ``new_<column>`` and ``old_<column>``. ``arrives`` says that the preceding upload
     lacks the ID, ``leaves`` that there is a next upload and it lacks the ID, and ``rewritten``
-    that the text of some cell is not what it was.
+    that the text of some cell is not what it was. The result is partitioned by ID.
     """
-    found = packed_records(as_export(history).where(among(ids)), columns, by=["upload_id"])
-    window = over_time()
-    number = F.col("upload_no")
-    stays = F.lead(number).over(window).eqNullSafe(number + 1)
-    lined_up = found.join(calendar(history.sparkSession, ids), "upload_id").withColumns(
-        {
-            "arrives": ~F.lag(number).over(window).eqNullSafe(number - 1),
-            "leaves": F.col("next_upload_id").isNotNull() & ~stays,
-            "before": F.lag("cells").over(window),
-        }
-    )
-    return lined_up.selectExpr(
-        "* EXCEPT (cells, before, n_rows)",
+    lines = as_export(history).where(among(ids))
+    line_up = _side_by_side if 0 < len(ids) <= MAX_SIDE_BY_SIDE else _one_after_another
+    return line_up(lines, ids, columns).selectExpr(
+        "id",
+        "upload_id",
+        "upload_no",
+        "next_upload_id",
+        "before IS NULL AS arrives",
+        "next_upload_id IS NOT NULL AND NOT stays AS leaves",
         "NOT cells <=> before AS rewritten",
         *(f"cells.{name} AS new_{name}" for name in columns),
         *(f"before.{name} AS old_{name}" for name in columns),
     )
 
 
+def _side_by_side(lines: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """One shuffle: each ID's lines are combined into a row with a slot for every upload."""
+    slots = [
+        F.expr(f"min_by(if(upload_id = {n}, cells, NULL), if(upload_id = {n}, row_no, NULL))")
+        for n in ids
+    ]
+    per_id = (
+        lines.select(typed_cell("id"), *LINE_KEY, F.struct(*columns).alias("cells"))
+        .groupBy("id")
+        .agg(F.when(F.count("id") > 0, F.array(*slots)).alias("slots"))
+    )
+    entries = [
+        f"""struct({at} AS upload_no, get(slots, {at}) AS cells, get(slots, {at - 1}) AS before,
+            get(slots, {at + 1}) IS NOT NULL AS stays)"""
+        for at in range(len(ids))
+    ]
+    found = per_id.selectExpr("id", f"inline(array({', '.join(entries)}))")
+    return found.where("cells IS NOT NULL").join(calendar(lines.sparkSession, ids), "upload_no")
+
+
+def _one_after_another(lines: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """Two shuffles, for any number of uploads: first the records, then a window over each ID."""
+    number, window = F.col("upload_no"), over_time()
+    follows = F.lag(number).over(window) == number - 1
+    return (
+        packed_records(lines, columns, by=["upload_id"])
+        .join(calendar(lines.sparkSession, ids), "upload_id")
+        .withColumns(
+            {
+                "before": F.when(follows, F.lag("cells").over(window)),
+                "stays": F.lead(number).over(window).eqNullSafe(number + 1),
+            }
+        )
+    )
+
+
 def turning_points(
     history: DataFrame,
     ids: Sequence[int],

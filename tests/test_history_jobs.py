@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapgraph import load_registry
+from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs import archive, merge, publish
 from snapgraph.jobs.versions import update_versions
-from snapgraph.operators import history
+from snapgraph.operators import history, timeline
 from snapgraph.plans import inputs
 from snapgraph.sources.batch_table import BatchTable
 from tests.helpers import export_of, tuples_of
@@ -33,6 +34,12 @@ def only(frame, upload_id):
     return frame.where(F.col("upload_id") == upload_id)
 
 
+def test_a_long_history_is_lined_up_like_a_short_one(lines, monkeypatch):
+    side_by_side = tuples_of(timeline.timeline(lines, UPLOAD_IDS, TRACKED_COLUMNS))
+    monkeypatch.setattr(timeline, "MAX_SIDE_BY_SIDE", 0)
+    assert tuples_of(timeline.timeline(lines, UPLOAD_IDS, TRACKED_COLUMNS)) == side_by_side
+
+
 def test_versions_upload_by_upload_equal_versions_at_once(tmp_path, lines, uploads):
     expected = tuples_of(update_versions(lines, uploads, tmp_path / "whole").table)
     for upload_id in UPLOAD_IDS[:4]:

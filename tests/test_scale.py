@@ -88,8 +88,8 @@ def test_hazards_are_recognized(spark):
         ("coverage_by_field", 1),
         ("registry_as_of", 1),
         ("diff_change_cards", 2),
-        ("reverted_changes", 2),
-        ("cell_blame", 2),
+        ("reverted_changes", 1),
+        ("cell_blame", 1),
     ],
 )
 def test_number_of_shuffles(spark, odd_folder, name, n_shuffles):
