@@ -49,8 +49,12 @@ class Graph:
     def resident(self) -> Iterator["Graph"]:
         """This graph with its arcs cached by sender, so that a step shuffles only the state.
 
-        What a lost executor had cached is read again from the written table.
+        What a lost executor had cached is read again from the written table. A graph no larger
+        than one shard gains nothing from this, and is left as it is.
         """
+        if self.total_degree <= self.degree_per_shard:
+            yield self
+            return
         limit = int(self.arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(limit, self.total_degree // self.degree_per_shard + 1)
         by_sender = self.arcs.repartition(partitions, *_SENDER).sortWithinPartitions(*_SENDER)

@@ -32,7 +32,8 @@ def track_upload_diffs(
 
     Both inputs are streams. A removal shows only in a whole export, so lines are gathered by
     upload until a row of ``uploads`` says that theirs is complete. An upload's changes are one
-    partition, which a retry replaces; the last export is kept for the next comparison.
+    partition, which a retry replaces; the last export is kept for the next comparison. Uploads
+    must be announced in ID order: one older than the last export is logged and skipped.
     """
     spark = lines.sparkSession
     last_export = BatchTable(spark, files.join(store, "last_export"))
