@@ -8,6 +8,7 @@ from snapgraph.operators.registry import explode_column, load_registry, preview
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.session import build_session
 from snapgraph.sources.exports import read_export, read_taxonomy
+from snapgraph.sources.sinks import read_result
 
 __all__ = [
     "build_report",
@@ -18,6 +19,7 @@ __all__ = [
     "load_registry",
     "preview",
     "read_export",
+    "read_result",
     "read_taxonomy",
     "roll_up",
     "run_watchdog",

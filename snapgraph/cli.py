@@ -20,7 +20,7 @@ from snapgraph.plans import inputs
 from snapgraph.plans.catalog import named_queries
 from snapgraph.session import build_session
 from snapgraph.sources.exports import Source, read_export
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.sinks import current_version, write_table
 from snapgraph.sources.tables import read_stream, read_table, table_path
 from snapgraph.streaming import lines
 from snapgraph.streaming.changelog import track_labels
@@ -55,8 +55,9 @@ _STREAMS = {
 def _source(spark: SparkSession, text: str) -> Source:
     """A CSV path, or a table given as ``parquet:PATH`` or ``table:NAME``."""
     kind, _, name = text.partition(":")
-    readers = {"parquet": spark.read.parquet, "table": spark.table}
-    return readers[kind](name) if kind in readers else text
+    if kind == "parquet":
+        return spark.read.parquet(current_version(spark, name))
+    return spark.table(name) if kind == "table" else text
 
 
 def _export(spark: SparkSession, text: str, options: argparse.Namespace) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import timeline
-from snapgraph.operators.frames import overall
+from snapgraph.operators.frames import overall, small_table
 from snapgraph.operators.registry import load_registry
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_partitions
+from snapgraph.sources.sinks import read_by_upload, write_by_upload
 from snapgraph.sources.tables import SCHEMAS
 
 
@@ -23,7 +23,7 @@ def archive_uploads(history: DataFrame, uploads: DataFrame, archive: Location) -
     spark = history.sparkSession
     ids = timeline.upload_ids(uploads)
     lines = history.where(timeline.among(ids))
-    write_partitions(load_registry(lines.distinct()), archive, "lines", "upload_id")
+    write_by_upload(load_registry(lines.distinct()), archive, "lines")
 
     # An empty upload writes no partition, so the log has to say that older lines no longer count.
     delivered = lines.select("upload_id").distinct().withColumn("has_lines", F.lit(True))
@@ -41,22 +41,28 @@ def read_uploads(spark: SparkSession, archive: Location) -> DataFrame:
     return _upload_log(spark, archive).read()
 
 
+def _lines_of(uploads: DataFrame, archive: Location) -> DataFrame:
+    spark = uploads.sparkSession
+    ids = set(timeline.upload_ids(uploads.where("has_lines")))
+    lines = read_by_upload(spark, archive, "lines", only=ids)
+    if lines is None:
+        return load_registry(small_table(spark, [], SCHEMAS["partnership_history"]))
+    return lines
+
+
 def read_history(spark: SparkSession, archive: Location) -> DataFrame:
     """The archived lines of all uploads. The history operators accept them as they are."""
-    ids = timeline.upload_ids(read_uploads(spark, archive).where("has_lines"))
-    if not ids:
-        return load_registry(spark.createDataFrame([], SCHEMAS["partnership_history"]))
-    lines = spark.read.parquet(files.join(archive, "lines")).where(timeline.among(ids))
-    return lines.withColumn("upload_id", F.col("upload_id").cast("bigint"))
+    return _lines_of(read_uploads(spark, archive), archive)
 
 
 def read_upload(spark: SparkSession, archive: Location, upload_id: int | None = None) -> DataFrame:
     """One archived upload as a registry; by default the latest. Reads only its partition."""
-    ids = timeline.upload_ids(read_uploads(spark, archive))
+    uploads = read_uploads(spark, archive)
+    ids = timeline.upload_ids(uploads)
     chosen = max(ids, default=None) if upload_id is None else upload_id
     if chosen not in ids:
         raise LookupError(f"The archive has no such upload; it has {len(ids)} uploads")
-    return read_history(spark, archive).where(timeline.among([chosen])).drop("upload_id")
+    return _lines_of(uploads.where(timeline.among([chosen])), archive).drop("upload_id")
 
 
 def describe(spark: SparkSession, archive: Location) -> DataFrame:

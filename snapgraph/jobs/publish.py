@@ -14,7 +14,7 @@ from snapgraph.operators.registry import load_registry
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_partitions
+from snapgraph.sources.sinks import write_by_upload
 
 _RUN_LOG = """upload_id bigint, n_records bigint, n_new bigint, n_removed bigint, n_changed bigint,
     n_collisions bigint, outcome string, has_issue boolean, live_upload_id bigint"""
@@ -52,7 +52,7 @@ def publish_uploads(
 
     steps = diff.with_changes(timeline.steps_after(history, last.upload_id, pending))
     columns = ["upload_id", "id", "change", "changed_columns", "changes", diff.warning()]
-    diffs = write_partitions(steps.select(columns), output, "diffs", "upload_id")
+    diffs = write_by_upload(steps.select(columns), output, "diffs")
     log_rows = list(_gate(diffs, pending, last))
     entries = small_table(spark, log_rows, _RUN_LOG)
     changelog_entries(spark, output).update(_changelog(entries, uploads))
@@ -67,7 +67,7 @@ def publish_uploads(
 
 def _gate(diffs: DataFrame, pending: Sequence[int], last: Row) -> Iterator[dict]:
     """Decide on each pending upload in turn, from one row of counts each, and yield its log row."""
-    tallies = diffs.where(timeline.among(pending)).groupBy("upload_id").agg(*diff.change_counts())
+    tallies = diffs.groupBy("upload_id").agg(*diff.change_counts())
     found = {row.upload_id: row.asDict() for row in tallies.collect()}
     n_records, live = last.n_records, last.live_upload_id
     for upload_id in pending:

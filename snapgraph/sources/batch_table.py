@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapgraph.sources import files
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.sinks import complete_versions, write_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -46,7 +46,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch; None if the table was never written."""
-        return max((number for number, _ in self._current()), default=None)
+        return max(self._current(), default=None)
 
     def exists(self) -> bool:
         """Whether the table has a complete batch."""
@@ -54,7 +54,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        folders = [files.join(self.path, f"{kind}_{number}") for number, kind in self._current()]
+        folders = self._current().values()
         if not folders:
             raise FileNotFoundError(f"No table has been written to '{self.path}'")
         rows = self.spark.read.parquet(*folders)
@@ -80,12 +80,15 @@ class BatchTable:
         write_table(numbered, self.path, f"{kind}_{batch_no}")
         return batch_no
 
-    def _current(self) -> list[tuple[int, str]]:
-        """Number and kind of the complete folders that make up the table."""
-        markers = files.glob(self.spark, files.join(self.path, f"{{{_FULL},{_UPDATE}}}_*/_SUCCESS"))
-        names = [marker.split("/")[-2].split("_") for marker in markers]
-        batches = sorted((int(number), kind) for kind, number in names)
-        base = max((number for number, kind in batches if kind == _FULL), default=None)
-        if base is None:
-            return batches
-        return [(base, _FULL), *(batch for batch in batches if batch[0] > base)]
+    def _current(self) -> dict[int, str]:
+        """The complete folders that make up the table, by batch number."""
+        found = {_FULL: {}, _UPDATE: {}}
+        batches = files.join(self.path, f"{{{_FULL},{_UPDATE}}}_*")
+        for path in complete_versions(self.spark, batches):
+            kind, number = path.split("/")[-2].split("_")
+            found[kind][int(number)] = path
+        if not found[_FULL]:
+            return found[_UPDATE]
+        base = max(found[_FULL])
+        later = {number: path for number, path in found[_UPDATE].items() if number > base}
+        return {base: found[_FULL][base], **later}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapgraph.operators.frames import computed_once
 from snapgraph.sources import files
 from snapgraph.sources.files import Location
+from snapgraph.sources.sinks import current_version
 
 SECTIONS = ("new_ids", "removed_ids", "changed_rows", "warnings")
 
@@ -93,5 +94,6 @@ def refused_documents(parsed: DataFrame) -> DataFrame:
 
 def read_diff(spark: SparkSession, path: Location) -> DataFrame:
     """Read ``diff_json`` from one JSON file, or from a folder of files with a document per line."""
-    one_document = not files.is_folder(spark, path)
-    return spark.read.text(str(path), wholetext=one_document).toDF("diff_json")
+    if files.is_folder(spark, path):
+        return spark.read.text(current_version(spark, path)).toDF("diff_json")
+    return spark.read.text(str(path), wholetext=True).toDF("diff_json")

@@ -1,12 +1,14 @@
-"""Write result tables.
+"""Write results, and find them again.
 
-Each result goes into a sub-folder of its own and replaces the earlier result of that name.
-Missing folders are created, and nothing else in the output folder is touched.
+Every write of a result goes into a new numbered folder, ``<output>/<name>/v<N>``, and replaces the
+one before as soon as Spark marks it complete. Readers therefore never see half a result, and
+nothing is ever deleted. A result has one writer at a time.
 """
 
-from urllib.parse import unquote
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from snapgraph.sources import files
 from snapgraph.sources.files import Location
@@ -19,45 +21,73 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_DIGITS = 6
+_VERSION = "v" + "[0-9]" * _DIGITS
 
-def _without_scheme(uri: str) -> str:
-    return uri.partition(":")[2].lstrip("/")
 
+def complete_versions(spark: SparkSession, pattern: Location) -> list[str]:
+    """The complete versions of the results that match a path or pattern, oldest first."""
+    markers = files.glob(spark, files.join(pattern, _VERSION, "_SUCCESS"))
+    return sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
+
+
+def current_version(spark: SparkSession, path: Location) -> str:
+    """The newest complete version of a result; any other path is returned as it is."""
+    return max(complete_versions(spark, path), default=str(path))
+
+
+def _next_version(spark: SparkSession, folder: Location, name: str) -> str:
+    started = files.glob(spark, files.join(folder, name, _VERSION))
+    number = max((int(path[-_DIGITS:]) for path in started), default=0) + 1
+    return files.join(folder, name, f"v{number:0{_DIGITS}}")
 
-def _target(frame: DataFrame, folder: Location, name: str) -> str:
-    """The path to overwrite. Spark empties it first, so it must not be one of the inputs."""
-    path = files.join(folder, name)
-    for existing in files.glob(frame.sparkSession, path):
-        prefix = _without_scheme(existing) + "/"
-        if any(unquote(_without_scheme(file)).startswith(prefix) for file in frame.inputFiles()):
-            raise ValueError(f"'{path}' is an input of this job and cannot also be its output")
-    return path
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the ``_SUCCESS`` marker even on a cluster that has it turned off."""
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    path = _target(frame, folder, name)
-    frame.write.mode("overwrite").parquet(path)
+    path = _next_version(frame.sparkSession, folder, name)
+    _writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_partitions(frame: DataFrame, folder: Location, name: str, column: str) -> DataFrame:
-    """Replace the partitions that ``frame`` has rows for, and return the whole table."""
-    path = files.join(folder, name)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def read_result(spark: SparkSession, folder: Location, name: str) -> DataFrame:
+    """The current version of a table that a job wrote."""
+    return spark.read.parquet(current_version(spark, files.join(folder, name)))
 
 
 def write_json(frame: DataFrame, folder: Location, name: str) -> str:
     """Write one JSON object per line and return the path. Part files keep the frame's order."""
-    path = _target(frame, folder, name)
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+    path = _next_version(frame.sparkSession, folder, name)
+    _writer(frame).json(path, ignoreNullFields=False)
     return path
 
 
 def write_csv(frame: DataFrame, folder: Location, name: str) -> str:
     """Write CSV part files, each with a header, and return the path."""
-    path = _target(frame, folder, name)
-    frame.write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
+    path = _next_version(frame.sparkSession, folder, name)
+    _writer(frame).options(header="true", **CSV_OPTIONS).csv(path)
     return path
+
+
+def write_by_upload(frame: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Replace the uploads that ``frame`` has rows for, a folder each, and read those rows back."""
+    path = _next_version(frame.sparkSession, folder, name)
+    _writer(frame.withColumn("upload", F.col("upload_id"))).partitionBy("upload").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).drop("upload")
+
+
+def read_by_upload(
+    spark: SparkSession, folder: Location, name: str, only: Collection[int] | None = None
+) -> DataFrame | None:
+    """The current rows of all uploads, or of ``only`` some. None if there are no such rows."""
+    complete = set(complete_versions(spark, files.join(folder, name)))
+    newest = {}
+    for path in sorted(files.glob(spark, files.join(folder, name, _VERSION, "upload=*"))):
+        version, _, upload_id = path.rpartition("/upload=")
+        if version in complete and (only is None or int(upload_id) in only):
+            newest[upload_id] = path
+    return spark.read.parquet(*newest.values()) if newest else None

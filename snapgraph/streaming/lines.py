@@ -15,7 +15,6 @@ from snapgraph.operators.timeline import LINE_KEY, among, upload_ids
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_partitions
 from snapgraph.streaming import runner
 
 STATE_COLUMNS = ("organizations", "status", "science_fields", "division", "contact")
@@ -80,12 +79,14 @@ def _count_each_line_once(
     the state store: there they take a few bytes each, and a batch reads only the part for the
     uploads that it touches.
     """
+    deliveries = BatchTable(lines.sparkSession, files.join(store, f"{name}_delivered"))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         keys = batch.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
-        delivered = write_partitions(keys, store, f"{name}_delivered", "batch_no")
+        deliveries.update(keys, batch_no)
         fresh = batch.distinct()
         if batch_no > 0:
+            delivered = deliveries.read()
             arriving = delivered.where(F.col("batch_no") == batch_no).select("upload_id").distinct()
             earlier = delivered.where((F.col("batch_no") < batch_no) & among(upload_ids(arriving)))
             fresh = fresh.join(earlier, list(LINE_KEY), "left_anti")

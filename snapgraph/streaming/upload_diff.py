@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.operators import diff, timeline
+from snapgraph.operators.frames import small_table
 from snapgraph.operators.timeline import LINE_KEY
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_partitions
+from snapgraph.sources.sinks import read_by_upload, write_by_upload
 from snapgraph.streaming import runner
 
 logger = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def track_upload_diffs(
         exports = arrived if done is None else arrived.unionByName(last_export.read())
         steps = timeline.steps_after(exports, done, pending)
         changes = steps.withColumn("collision", diff.is_collision()).select(*_CHANGES)
-        write_partitions(changes, store, "upload_changes", "upload_id")
+        write_by_upload(changes, store, "upload_changes")
         last_export.replace(arrived.where(timeline.among(pending[-1:])), batch_no=pending[-1])
 
     return runner.start("upload_changes", uploads, store, apply_batch, interval)
@@ -69,7 +70,5 @@ def _gather(lines: DataFrame, store: Location) -> DataFrame:
 def upload_changes(spark: SparkSession, store: Location) -> DataFrame:
     """One row per upload and ID that is new, removed or changed in it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHANGES.items())
-    path = files.join(store, "upload_changes")
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*_CHANGES)
+    changes = read_by_upload(spark, store, "upload_changes")
+    return small_table(spark, [], schema) if changes is None else changes

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from snapgraph import read_result
 from snapgraph.cli import main
 from tests.helpers import tuples_of
 
@@ -34,7 +35,7 @@ def test_from_upload_to_report_and_changelog(spark, run, tmp_path):
     loaded = f"parquet:{out}/registry"
     status, figures = run("report", loaded, out, "--taxonomy", taxonomy, "--diff", out / "diff")
     assert (status, figures["notes"]) == (0, {})
-    coverage = spark.read.parquet(str(out / "coverage"))
+    coverage = read_result(spark, out, "coverage")
     assert tuples_of(coverage, "field", "is_gap") == [("Silt", False), ("Tides", True)]
     assert run("issue", out / "diff", "abc1234", out)[0] == 0
     assert run("rollup", loaded, "division,science_fields", out) == (0, {"n_rows": 4})
@@ -52,6 +53,7 @@ def test_only_a_collision_ends_with_status_two(run, tmp_path):
 
 
 def test_commands_on_a_data_folder(run, tmp_path, odd_folder):
+    assert run("taxonomy", f"parquet:{odd_folder}/taxonomy.parquet", tmp_path)[0] == 0
     assert run("query", "coverage_summary", odd_folder, "--output", tmp_path) == (0, {"n_rows": 1})
     assert run("as-of", odd_folder, "2000-01-01T00:00", tmp_path) == (0, {"n_rows": 0})
     assert run("versions", odd_folder, tmp_path) == (0, {"n_uploads": 8})

@@ -6,6 +6,7 @@ from snapgraph import explode_column, load_registry, preview, read_export, read_
 from snapgraph.columns import HEADERS
 from snapgraph.jobs.load import enrich_export, load_export, load_taxonomy
 from snapgraph.operators.registry import as_export
+from snapgraph.sources.sinks import read_result
 from snapgraph.sources.tables import read_table
 from tests.helpers import (
     export_of,
@@ -116,11 +117,11 @@ def test_a_registry_survives_being_written_back_as_text(spark, odd_folder):
 def test_loading_replaces_the_earlier_load_and_nothing_else(spark, tmp_path):
     output = tmp_path / "new" / "folder"
     load_export(spark, csv_file(tmp_path, "ID,Notes\n1,a\n2,b\n"), output)
-    (output / "keep.txt").write_text("mine")
+    (output / "registry" / "keep.txt").write_text("mine")
     outcome = load_export(spark, csv_file(tmp_path, "ID\n3\n", "next.csv"), output)
     assert outcome.figures == {"n_rows": 1, "n_columns": 1}
-    assert tuples_of(spark.read.parquet(str(output / "registry")), "id") == [(3,)]
-    assert (output / "keep.txt").read_text() == "mine"
+    assert tuples_of(read_result(spark, output, "registry"), "id") == [(3,)]
+    assert (output / "registry" / "keep.txt").read_text() == "mine"
 
 
 def test_taxonomy_columns_are_found_despite_case_and_spacing(spark, tmp_path):

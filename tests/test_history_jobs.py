@@ -12,6 +12,7 @@ from snapgraph.jobs.versions import update_versions
 from snapgraph.operators import history, timeline
 from snapgraph.plans import inputs
 from snapgraph.sources.batch_table import BatchTable
+from snapgraph.sources.sinks import read_by_upload, read_result
 from tests.helpers import export_of, tuples_of
 from tests.odd_tables import EMPTY_UPLOAD, UPLOAD_IDS
 
@@ -68,7 +69,7 @@ def test_a_stopped_publish_run_resumes(spark, tmp_path, lines, uploads, monkeypa
     resumed = publish.publish_uploads(lines, uploads, split)
     assert tuples_of(resumed.table) == tuples_of(expected.table)
     assert publish.publish_uploads(lines, uploads, split).figures["n_uploads"] == 0
-    diffs = [tuples_of(spark.read.parquet(str(output / "diffs"))) for output in (whole, split)]
+    diffs = [tuples_of(read_by_upload(spark, output, "diffs")) for output in (whole, split)]
     assert diffs[0] == diffs[1]
     entries = publish.changelog_entries(spark, split).read()
     announced = expected.table.where("has_issue")
@@ -79,7 +80,7 @@ def test_a_blocked_upload_is_diffed_but_not_published(spark, tmp_path, lines, up
     first, second = UPLOAD_IDS[:2]
     log = publish.publish_uploads(lines, up_to(uploads, second), tmp_path).table
     assert tuples_of(log, "upload_id", "outcome") == [(first, "published"), (second, "blocked")]
-    assert (tmp_path / "diffs" / f"upload_id={second}").is_dir()
+    assert read_by_upload(spark, tmp_path, "diffs", only=[second]).count() > 0
     published = publish.published_registry(spark, tmp_path).read()
     assert tuples_of(published) == tuples_of(load_registry(only(lines, first).distinct()))
 
@@ -87,7 +88,7 @@ def test_a_blocked_upload_is_diffed_but_not_published(spark, tmp_path, lines, up
 def test_archiving_leaves_earlier_uploads_untouched(spark, tmp_path, lines, uploads):
     split = UPLOAD_IDS[2]
     archive.archive_uploads(lines, up_to(uploads, split), tmp_path)
-    before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("lines/*/part-*")}
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("lines/*/*/part-*")}
     archive.archive_uploads(lines, uploads.where(F.col("upload_id") > split), tmp_path)
     assert before and all(path.stat().st_mtime_ns == time for path, time in before.items())
 
@@ -123,7 +124,7 @@ def test_merging_exports(spark, tmp_path):
             (3, "deleted", []),
             (4, "inserted", []),
         ]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined_rows"))
+    quarantine = read_result(spark, tmp_path, "quarantined_rows")
     assert tuples_of(quarantine, "row_no", "reason") == [(4, "repeated"), (5, "missing")]
     actions = dict(tuples_of(merge.merge_export(spark, first, tmp_path).table, "id", "action"))
     assert actions == {1: "kept", 2: "updated", 3: "inserted", 4: "deleted"}

@@ -6,7 +6,7 @@ import pytest
 from snapgraph import build_report, enrich, load_registry, roll_up, run_watchdog
 from snapgraph.operators import coverage, partner_network, staff_network
 from snapgraph.operators.hierarchy import leaf_rows
-from snapgraph.sources.sinks import write_csv, write_json
+from snapgraph.sources.sinks import read_result, write_csv, write_json
 from snapgraph.sources.tables import read_table
 from tests.helpers import export_of, registry_of, taxonomy_of, tuples_of
 
@@ -56,7 +56,7 @@ def test_missing_inputs_are_noted_and_leave_nothing_stale(spark, tmp_path, taxon
     assert set(notes) == {"coverage", "staff_edges", "staff_nodes", "changes"}
     assert "gone.csv" in notes["coverage"]
     assert figures(outcome)["partner_edges"] == [3, 5]
-    assert tuples_of(spark.read.parquet(str(tmp_path / "coverage"))) == [(notes["coverage"],)]
+    assert tuples_of(read_result(spark, tmp_path, "coverage")) == [(notes["coverage"],)]
 
 
 def test_a_failing_network_does_not_stop_the_other_results(spark, tmp_path, taxonomy):
@@ -97,7 +97,7 @@ def test_drilling_into_one_category(spark, taxonomy):
 def test_the_coverage_document_is_written_in_taxonomy_order(spark, tmp_path, taxonomy):
     document = coverage.document(coverage.by_field(registry_of(spark, *ROWS), taxonomy))
     write_json(document.orderBy("position"), tmp_path, "coverage")
-    text = "".join(part.read_text() for part in sorted(tmp_path.glob("coverage/part-*")))
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("coverage/*/part-*")))
     written = [json.loads(line) for line in text.splitlines()]
     assert [entry["category"] for entry in written] == ["Water", "Sky"]
     assert written[0]["subfields"] == [{"name": "Silt", "count": 2}, {"name": "Tides", "count": 0}]
@@ -119,7 +119,7 @@ def test_node_names_survive_csv(spark, tmp_path):
     registry = registry_of(spark, {"division": "North", "organizations": names})
     write_csv(partner_network.node_labels(registry), tmp_path, "labels")
     read_back = []
-    for part in sorted(tmp_path.glob("labels/part-*")):
+    for part in sorted(tmp_path.glob("labels/*/part-*")):
         with open(part, newline="", encoding="utf-8") as file:
             read_back += [row["node_name"] for row in csv.DictReader(file)]
     assert read_back == ["North", *sorted(names)]

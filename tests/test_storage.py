@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.scratch import scratch_folder
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.sinks import read_result, write_table
 from tests.helpers import frame_of, tuples_of
 
 
@@ -43,6 +43,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     assert tuples_of(table.read()) == [(1, "new")]
 
 
+def test_batches_count_on_a_cluster_without_success_markers(spark, tmp_path, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table = BatchTable(spark, str(tmp_path))
+    table.update(pairs(spark, (1, "x")))
+    assert tuples_of(table.read()) == [(1, "x")]
+
+
 def test_a_table_that_was_never_written(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "absent"))
     assert not table.exists()
@@ -50,11 +57,12 @@ def test_a_table_that_was_never_written(spark, tmp_path):
         table.read()
 
 
-def test_a_table_is_not_overwritten_by_a_result_that_reads_it(spark, tmp_path):
-    table = write_table(pairs(spark, (1, "kept")), tmp_path / "two words", "table")
-    with pytest.raises(ValueError, match="is an input"):
-        write_table(table.where("key > 0"), tmp_path / "two words", "table")
-    assert tuples_of(table) == [(1, "kept")]
+def test_replacing_a_result_deletes_nothing_even_if_it_is_the_input(spark, tmp_path):
+    output = tmp_path / "two words"
+    first = write_table(pairs(spark, (1, "dropped"), (2, "kept")), output, "table")
+    write_table(first.where("key > 1"), output, "table")
+    assert tuples_of(read_result(spark, output, "table")) == [(2, "kept")]
+    assert tuples_of(first) == [(1, "dropped"), (2, "kept")]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -139,7 +139,7 @@ def test_every_compared_file_gets_a_document(spark, tmp_path):
     header = "ID,Partnership Organization Name\n"
     texts = [header + "1,A", header + "1, A", "Notes\nno id here", header + "1,B\n2,C"]
     outcome = diff_files(files_of(spark, *texts), tmp_path)
-    documents = spark.read.json(str(tmp_path / "file_diffs"))
+    documents = spark.read.json(str(tmp_path / "file_diffs" / "v000001"))
     assert tuples_of(documents, "file_id", "prev_file_id", "new_ids", "blocked") == [
         (1, 0, [], False),
         (3, 1, [2], True),

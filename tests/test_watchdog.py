@@ -16,7 +16,7 @@ RECORD = {"id": 1, "organizations": ["Reed Trust"], "status": ["Open"], "contact
 
 
 def written_documents(output):
-    parts = sorted(output.glob("diff/part-*"))
+    parts = sorted(max(output.glob("diff/v*")).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
