@@ -36,10 +36,15 @@ def is_folder(spark: SparkSession, location: Location) -> bool:
     return file_system.isDirectory(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: Location) -> str:
-    """Create a new folder in ``parent``. It is removed when this application ends."""
-    folder = join(parent, f"snapgraph-{uuid4().hex}")
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder in ``parent``. It is removed when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: Location):
+        self.path = join(parent, f"snapgraph-{uuid4().hex}")
+        self._file_system, self._root = _locate(spark, self.path)
+        self._file_system.mkdirs(self._root)
+        self._file_system.deleteOnExit(self._root)
+
+    def remove(self, name: str) -> None:
+        """Remove one entry of the folder ahead of the rest."""
+        self._file_system.delete(self._root.suffix(f"/{name}"), True)

@@ -4,9 +4,8 @@ They outlive the executors that wrote them, so losing one never restarts an iter
 renumbers rows. Spark also knows their true size, and picks join strategies by it.
 """
 
-import tempfile
-from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,35 +13,45 @@ from snapgraph.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, files.TemporaryFolder] = {}
+_tables: WeakKeyDictionary[DataFrame, tuple[files.TemporaryFolder, str]] = WeakKeyDictionary()
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="snapgraph-")
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, if it has none, its warehouse: under every master."""
+    return (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _local_folder()
+def _application_folder(spark: SparkSession) -> files.TemporaryFolder:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = files.TemporaryFolder(spark, shared)
+    return _application_folders[shared]
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing uses yet. What is written there lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = files.make_temporary_folder(spark, shared)
-    return files.join(_application_folders[shared], uuid4().hex)
+    return files.join(_application_folder(spark).path, uuid4().hex)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return a scan of the result."""
     spark = frame.sparkSession
-    path = scratch_folder(spark)
+    folder, name = _application_folder(spark), uuid4().hex
+    path = files.join(folder.path, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _tables[table] = folder, name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again; ignore other frames."""
+    for table in tables:
+        if table in _tables:
+            folder, name = _tables.pop(table)
+            folder.remove(name)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
-from snapgraph.sources.scratch import scratch_folder
+from snapgraph.sources.scratch import materialize, release, shared_folder
 from snapgraph.sources.sinks import read_result, write_table
 from tests.helpers import frame_of, tuples_of
 
@@ -65,7 +66,22 @@ def test_replacing_a_result_deletes_nothing_even_if_it_is_the_input(spark, tmp_p
     assert tuples_of(first) == [(1, "dropped"), (2, "kept")]
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_the_shared_folder_follows_one_rule_under_every_master(master):
+    def resolved(settings, checkpoints=None):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints)
+        settings = {"spark.sql.warehouse.dir": "hdfs:/warehouse", **settings}
+        return shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+    assert resolved({"spark.checkpoint.dir": "hdfs:/set"}, "hdfs:/context") == "hdfs:/set"
+    assert resolved({}, "hdfs:/context") == "hdfs:/context"
+    assert resolved({}) == "hdfs:/warehouse"
+
+
+def test_release_frees_only_what_materialize_wrote(spark, tmp_path):
+    result = write_table(pairs(spark, (1, "result")), tmp_path, "table")
+    first = materialize(result)
+    second, (first_file,) = materialize(first), first.inputFiles()
+    release(result, first, second.select("key"))
+    assert not files.exists(spark, first_file)
+    assert tuples_of(result) == tuples_of(second) == [(1, "result")]
