@@ -160,33 +160,32 @@ def _repeated_windows(words: Column) -> Column:
     hash are spelt out and sorted again, which keeps the result exact.
     """
 
-    def window(place: Column) -> list[Column]:
-        return [F.get(words, place + step) for step in range(REPEAT_WINDOW)]
-
     def spelt(number: Column) -> Column:
         place = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("place"))
+        window = F.concat_ws(" ", *(F.get(words, place + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), place.alias("place"))
+
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftrightunsigned(one.bitwiseXOR(other), _PLACE_BITS) == 0
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, 1 + step, n_windows) for step in range(REPEAT_WINDOW)))
     numbers = F.transform(
-        first_words, lambda _, place: F.shiftleft(F.xxhash64(*window(place)), _PLACE_BITS) + place
+        windows, lambda window, place: F.shiftleft(F.xxhash64(window), _PLACE_BITS).bitwiseOR(place)
     )
-    suspects = _sharing_a_key(numbers, lambda number: F.shiftright(number, _PLACE_BITS))
-    repeated = _sharing_a_key(F.transform(suspects, spelt), lambda item: item["words"])
-    return F.sort_array(F.transform(repeated, lambda item: item["place"]))
+    suspects = F.transform(F.array_distinct(_alike_in_order(numbers, same_hash)), spelt)
+    repeated = _alike_in_order(suspects, lambda one, other: one["words"] == other["words"])
+    return F.sort_array(F.array_distinct(repeated["place"]))
 
 
-def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another one has too. Sorting them must bring equal keys together."""
+def _alike_in_order(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Sort the items, and list both items of every pair of neighbors that are ``alike``."""
 
-    def beside_their_like(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1)))
-            | (key(item) == key(F.get(ordered, at + 1))),
-        )
+    def pairs(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        return F.zip_with(ordered, following, lambda a, b: F.when(alike(a, b), F.array(a, b)))
 
-    return let(F.sort_array(items), beside_their_like)
+    return F.flatten(F.array_compact(let(F.sort_array(items), pairs)))
 
 
 def _words_covered(places: Column) -> Column:
