@@ -16,6 +16,7 @@ _SIGNS = {
     "9": string.digits,
     "1": "123456789",
     "A": string.ascii_uppercase,
+    "K": string.ascii_uppercase + string.digits,
     "h": "0123456789abcdef",
     "x": string.ascii_letters + 2 * string.digits,
 }
@@ -52,6 +53,9 @@ FORMS = {
     "name": ("W", "W W", "W W", "W A. W", "W W-W"),
 }
 
+# Secrets that their prefix gives away wherever they stand.
+KEY_FORMS = ("{AKIA}" + "K" * 16, "{ASIA}" + "K" * 16, "{AIza}" + "x" * 35, "{ghp_}9" + "x" * 35)
+
 # What must lead up to some kinds and may lead up to others; ``*`` marks the place of the data.
 _SETTINGS = {
     "secret": (
@@ -97,9 +101,12 @@ def _example(chance: random.Random) -> Example:
         if chance.random() < 0.45:
             line += fill(chance.choice(HARMLESS_FORMS), chance)
         else:
-            kind = chance.choice([*FORMS, "email", "phone", "secret"])
-            before, after = chance.choice(_SETTINGS.get(kind, ("*",))).split("*")
-            value = fill(chance.choice(FORMS[kind]), chance)
+            kind = chance.choice([*FORMS, "email", "phone", "secret", "secret"])
+            forms, settings = FORMS[kind], _SETTINGS.get(kind, ("*",))
+            if kind == "secret" and chance.random() < 0.3:
+                forms, settings = KEY_FORMS, ("*", "*", chance.choice(settings))
+            before, after = chance.choice(settings).split("*")
+            value = fill(chance.choice(forms), chance)
             spans.append(Span(kind, len(line + before), len(line + before + value)))
             line += before + value + after
         line += closing + _punctuation(chance) + " " + _filler(chance)

@@ -1,8 +1,8 @@
 """Candidate segments of lines, and features of each segment as a whole.
 
 A token is a run of letters and digits, or one other character. A segment is up to ``MAX_TOKENS``
-tokens of one line. It is a candidate if it holds a digit or an at sign, or closely follows a cue
-word; plain prose therefore costs one search for ``TRIGGER`` and nothing more.
+tokens of one line. It is a candidate if it holds a digit, an at sign or something like an access
+key, or closely follows a cue word; plain prose thus costs one search for ``TRIGGER`` and no more.
 """
 
 import re
@@ -39,15 +39,21 @@ _CUE_REACH = 4
 # Words that count as themselves and not by their shape.
 _LITERAL_WORDS = frozenset(["at", "dot", "is"])
 
-TRIGGER = (
-    r"(?i)[0-9@]|[\[(]at[\])]|(?:^|[^a-z])(?:"
-    + "|".join(" ".join(_CUES.values()).split())
-    + ")[^a-z]"
+# How the access keys of well-known services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza")
+
+TRIGGER = "|".join(
+    [
+        "[0-9@]",
+        r"(?i:[\[(]at[\])])",
+        f"(?i:(?:^|[^a-z])(?:{'|'.join(' '.join(_CUES.values()).split())})[^a-z])",
+        *KEY_PREFIXES,
+    ]
 )
 
 _TOKEN = re.compile(r"(?i)[^\W_]+|[\[(](?:at|dot)[\])]|\S")
 _MARKS = ".-_@:+()/,"
-_EDGE, _NUMBER, _LOWER, _TITLE, _UPPER, _MIXED, _OTHER, _FIRST_MARK = range(8)
+_EDGE, _NUMBER, _LOWER, _TITLE, _UPPER, _MIXED, _KEY, _OTHER, _FIRST_MARK = range(9)
 _TOKENS_AT_ONCE = 4096
 
 
@@ -69,6 +75,8 @@ def _describe(token: str) -> _Token:
         mark = {"at": "@", "dot": "."}.get(lower[1:-1], token)
         family = _FIRST_MARK + _MARKS.index(mark) if mark in _MARKS else _OTHER
         shape = mark if mark in _MARKS + "=\"'" else "?"
+    elif token.startswith(KEY_PREFIXES) and len(token) >= 16:
+        family, shape = _KEY, "key"
     elif digits == len(token):
         family, shape = _NUMBER, f"digits {min(digits, 20)}"
     elif digits:
@@ -116,6 +124,7 @@ class Tokens:
             "digits": digits,
             "large": large,
             "at_signs": is_at_sign,
+            "signs": (digits > 0) | is_at_sign | (self._family == _KEY),
             "words": np.isin(self._family, (_LOWER, _TITLE, _UPPER)),
             "spaces": ~self._attached,
         }
@@ -127,8 +136,8 @@ class Tokens:
             starts = np.arange(first, min(first + _TOKENS_AT_ONCE, len(self.line)))[:, None]
             ends = np.minimum(starts + np.arange(1, MAX_TOKENS + 1), len(self.line))
             is_cued = (self._cue[starts] > 0) & (self._cue[starts] <= len(_CUES))
-            signs = self._sum("digits", starts, ends) + self._sum("at_signs", starts, ends)
-            chosen = (self._sum("edges", starts, ends) == 0) & (is_cued | (signs > 0))
+            has_sign = self._sum("signs", starts, ends) > 0
+            chosen = (self._sum("edges", starts, ends) == 0) & (is_cued | has_sign)
             some = chosen.any(axis=1)
             yield self._describe_segments(starts[some], ends[some], chosen[some])
 

@@ -95,6 +95,7 @@ def test_redaction_of_hand_written_lines(spark):
         "ask maría.p@example.org or jo [at] example [dot] org": "ask [EMAIL] or [EMAIL]",
         "the number 000-12-3456 is that of Dr. Jo Doe.": "the number [SSN] is that of Dr. [NAME].",
         "pay to XX00 1234 5678 9012 3456 78 today": "pay to [IBAN] today",
+        f"use AKIA{'EXAMPLEX' * 2} there": "use [SECRET] there",
         'set token = "0123456789abcdef0123456789abcdef" first': 'set token = "[SECRET]" first',
     }
     harmless = [
