@@ -110,7 +110,7 @@ class _Comparison:
         for one, others in self._near_sketches():
             shared = np.array([self._shared_if_linked(one, other) for other in others], np.int64)
             union = self.sizes[one] + self.sizes[others] - shared
-            ends = [np.full(len(others), self.labels[one]), self.labels[others]]
+            ends = [end(self.labels[one], self.labels[others]) for end in (np.minimum, np.maximum)]
             found.append(np.stack([*ends, shared, union])[:, shared > 0])
         return pa.table(list(np.hstack(found)), names=["src", "dst", "n_shared", "n_union"])
 
