@@ -7,6 +7,7 @@ the tokenizer itself would cut, and each Python worker remembers the chunks that
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -26,7 +27,14 @@ _REMEMBERED_CHUNK_BYTES = 32
 
 _CHUNKS_AT_ONCE = 1 << 14
 
-# Patterns whose matches hold no white space.
+_STOPS = frozenset(".,:;!?)")
+_LETTER, _STOP, _SPACE = 1, 2, 3
+_KIND_OF_BYTE = np.zeros(256, np.uint8)
+_KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
+_KIND_OF_BYTE[list(map(ord, _STOPS))] = _STOP
+_KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
+
+# Patterns whose matches hold no white space, and no stop after a letter.
 _WORD_PATTERNS = frozenset([r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"])
 
 
@@ -59,7 +67,7 @@ class ChunkEncoder:
         self.library = Tokenizer.from_str(file)
         self.library.no_truncation()
         self.library.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(file))
+        self._cuts_after_words = _cuts_after_words(json.loads(file))
         self._remembered: dict[bytes, bytes] = {}
 
     def encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
@@ -71,7 +79,7 @@ class ChunkEncoder:
         """The IDs of all texts, and their bounds."""
         data, offsets = buffers.from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
+        if self._cuts_after_words:
             is_cut[_ends_of_words(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -96,15 +104,16 @@ class ChunkEncoder:
 
 
 def _ends_of_words(data: np.ndarray) -> np.ndarray:
-    """The places where ASCII white space follows a character that surely is not white space."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    at = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
+    """The places where white space surely starts, or where a stop follows an ASCII letter."""
+    kinds = _KIND_OF_BYTE[data]
+    at = np.flatnonzero(kinds[1:] >= _STOP) + 1
     # In UTF-8, all other white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
     two_back, three_back = data.take(at - 2, mode="clip"), data.take(at - 3, mode="clip")
-    return at[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
+    after_word = (data[at - 1] > 0x20) & (two_back != 0xC2) & (three_back >> 2 != 0xE0 >> 2)
+    return at[(kinds[at - 1] == _LETTER) | (after_word & (kinds[at] == _SPACE))]
 
 
-def _cuts_at_spaces(file: dict) -> bool:
+def _cuts_after_words(file: dict) -> bool:
     """Whether this tokenizer is known to give the same IDs for a text and for its chunks."""
 
     def steps(part: dict | None, name: str) -> list[dict]:
@@ -124,7 +133,9 @@ def _cuts_at_spaces(file: dict) -> bool:
         return False
 
     def is_one_word(token: dict) -> bool:
-        return token["content"].split() == [token["content"]] and not token["rstrip"]
+        content = token["content"]
+        looks_around = token["rstrip"] or token["single_word"]
+        return content.split() == [content] and _STOPS.isdisjoint(content) and not looks_around
 
     splitters = steps(file["pre_tokenizer"], "pretokenizers")
     return (

@@ -31,6 +31,7 @@ def awkward_texts():
     """Made-up texts that mix every kind of space, special tokens and random code points."""
     chance = random.Random(1)
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　", " ", "\n", "a", "aaaa", "The", "'s", "'", "12"]
+    parts += [".", ",", ")"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "é", "é", "ΟΣ", "İ", "日本", "😀", "==="]
     texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(4000)]
     code_points = [*range(0xD800), *range(0xE000, 0x20000)]
