@@ -1,41 +1,45 @@
 """The ID watchdog: diff an incoming export against the previous one, and gate its publication."""
 
+import math
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import diff
+from snapgraph.operators.ranking import number_rows
 from snapgraph.sources.exports import Source, read_export
 from snapgraph.sources.files import Location
 from snapgraph.sources.scratch import materialize
 from snapgraph.sources.sinks import write_json
 
-IDS_PER_DOCUMENT = 10_000
-
 
 def run_watchdog(
-    spark: SparkSession,
-    old: Source,
-    new: Source,
-    output: Location,
-    ids_per_document: int = IDS_PER_DOCUMENT,
+    spark: SparkSession, old: Source, new: Source, output: Location, ids_per_part: int = 10_000
 ) -> Outcome:
-    """Write the differences as JSON under ``diff``. The exit code is 2 on a collision, else 0.
+    """Write the differences as JSON. The exit code is 2 on a collision, else 0.
 
-    A diff of up to ``ids_per_document`` IDs is one document. A larger one is cut by ID range into
-    documents of the same shape, one per line, so that no task has to hold all of it. Tracked
-    columns that either export lacks are reported as ``not_compared``.
+    ``diff`` has one line per part, and ``diff_summary`` one line with the totals; the same
+    ``diff_id`` is on all. The parts are numbered from 0 in order of ID, and each is a diff
+    document of up to ``ids_per_part`` IDs, so no task holds the whole diff. Tracked columns that
+    either export lacks are reported as ``not_compared``.
     """
     comparison = diff.compare(read_export(spark, old), read_export(spark, new))
     found = materialize(diff.differing(comparison))
-    gate = diff.publish_gate(found).drop("n_unchanged").first()
-
-    if gate.n_new + gate.n_removed + gate.n_changed <= ids_per_document:
-        documents = diff.documents(found, [])
-    else:
-        first_id = (F.col("id") - F.pmod("id", ids_per_document)).alias("first_id")
-        documents = diff.documents(found, [first_id]).orderBy("first_id").drop("first_id")
-    write_json(documents, output, "diff")
+    digest = F.hex(F.coalesce(F.bit_xor(F.xxhash64(*found.columns)), F.lit(0))).alias("diff_id")
+    summary = diff.publish_gate(found, digest).drop("n_unchanged").first().asDict()
+    n_ids = summary["n_new"] + summary["n_removed"] + summary["n_changed"]
+    summary["n_parts"] = max(math.ceil(n_ids / ids_per_part), 1)
+
+    part_no = F.expr(f"place DIV {ids_per_part}")
+    dealt = number_rows(found, "place", ["id"], start=0).withColumn("part_no", part_no)
+    parts = spark.range(summary["n_parts"], numPartitions=1).select(
+        F.lit(summary["diff_id"]).alias("diff_id"), F.col("id").alias("part_no")
+    )
+    write_json(diff.document_for_each(parts, dealt, "part_no"), output, "diff")
+    figures = (F.lit(value).alias(name) for name, value in summary.items())
+    write_json(spark.range(1, numPartitions=1).select(*figures), output, "diff_summary")
+
     skipped = [name for name in TRACKED_COLUMNS if name not in diff.compared_columns(found)]
-    return finish("watchdog", diff.differences(found), **gate.asDict(), not_compared=skipped)
+    return finish("watchdog", diff.differences(found), **summary, not_compared=skipped)

@@ -87,9 +87,10 @@ def change_counts() -> list[Column]:
     return [*counts, F.count_if(is_collision()).alias("n_collisions")]
 
 
-def publish_gate(comparison: DataFrame) -> DataFrame:
+def publish_gate(comparison: DataFrame, *aggregates: Column) -> DataFrame:
     """Sum a comparison up in one row. Collisions block publishing; orphans only warn."""
     counts = comparison.agg(
+        *aggregates,
         *change_counts(),
         F.count_if(F.col("change") == SAME).alias("n_unchanged"),
         F.coalesce(F.sum(F.size("changed_columns")), F.lit(0)).alias("n_field_changes"),
@@ -273,6 +274,13 @@ def documents(comparison: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def document_for_each(keys: DataFrame, comparison: DataFrame, key: str) -> DataFrame:
+    """Add to each row of ``keys`` the sections of its :func:`documents`, which may be empty."""
+    found = documents(comparison, [key])
+    sections = {section: F.coalesce(section, F.array()) for section in found.columns[1:]}
+    return keys.join(found, key, "left").withColumns(sections)
+
+
 def id_status(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every ID of two exports as new, removed or shared, with its position in that sorted list."""
 

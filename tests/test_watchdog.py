@@ -15,8 +15,8 @@ from tests.helpers import export_of, rows_of, table_rows, tuples_of
 RECORD = {"id": 1, "organizations": ["Reed Trust"], "status": ["Open"], "contact": "Varnel, Osko"}
 
 
-def written_documents(output):
-    parts = sorted(max(output.glob("diff/v*")).glob("part-*"))
+def written_documents(output, name="diff"):
+    parts = sorted(max(output.glob(f"{name}/v*")).glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
@@ -28,6 +28,8 @@ def test_the_diff_document(spark, tmp_path):
     [warning] = document.pop("warnings")
     change = {"field": "Status of Partnership", "old": '["Open"]', "new": "[]"}
     assert document == {
+        "diff_id": outcome.figures["diff_id"],
+        "part_no": 0,
         "new_ids": [3, 4],
         "removed_ids": [2],
         "changed_rows": [{"id": 1, "changes": [change]}],
@@ -44,17 +46,21 @@ def test_a_collision_blocks_after_the_diff_is_written(spark, tmp_path):
     assert all(part in message for part in ["ID 1", "organizations", "Reed Trust", "Dune Works"])
 
     assert run_watchdog(spark, renamed, renamed, tmp_path).figures["is_empty"]
-    assert written_documents(tmp_path) == [
-        {"new_ids": [], "removed_ids": [], "changed_rows": [], "warnings": []}
-    ]
+    sections = {"new_ids": [], "removed_ids": [], "changed_rows": [], "warnings": []}
+    assert written_documents(tmp_path) == [{"diff_id": "0", "part_no": 0, **sections}]
 
 
 def test_a_large_diff_is_paged_and_reads_back_whole(spark, tmp_path, odd_folder):
     exports = inputs.both_exports(spark, odd_folder)
-    outcome = run_watchdog(spark, *exports, tmp_path, ids_per_document=7)
+    outcome = run_watchdog(spark, *exports, tmp_path, ids_per_part=7)
     sections = ("new_ids", "removed_ids", "changed_rows")
     sizes = [sum(len(page[name]) for name in sections) for page in written_documents(tmp_path)]
-    assert len(sizes) > 1 and max(sizes) <= 7
+    assert len(sizes) > 1 and max(sizes) <= 7 and sizes.count(7) >= len(sizes) - 1
+    [summary] = written_documents(tmp_path, "diff_summary")
+    assert summary.items() <= outcome.figures.items()
+    assert sorted((page["diff_id"], page["part_no"]) for page in written_documents(tmp_path)) == [
+        (summary["diff_id"], number) for number in range(summary["n_parts"])
+    ]
     read_back = changelog.differences(parse_documents(read_diff(spark, tmp_path / "diff")))
     assert tuples_of(read_back) == tuples_of(outcome.table)
 
