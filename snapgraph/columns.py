@@ -49,3 +49,13 @@ TAXONOMY_HEADERS = {
     "category": "1st Level (Science Category)",
     "field": "2nd Level (Science Field)",
 }
+
+
+def agency_headers(acronym: str) -> dict[str, str]:
+    """The header overrides for an agency that puts its acronym into the headers about itself."""
+    return {
+        "division": f"{acronym} Division/ Office/ Branch",
+        "programs": f"Relevant {acronym} Program(s) and/ or Project(s)",
+        "contact": f"Main {acronym} Point of Contact",
+        "investments": f"{acronym} Investments",
+    }

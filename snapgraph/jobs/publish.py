@@ -46,7 +46,7 @@ def publish_uploads(
     last = _BEFORE_FIRST_UPLOAD
     if run_log.exists():
         last = run_log.read().orderBy(F.desc("upload_id")).first() or last
-    pending = timeline.upload_ids(uploads, after=last.upload_id)[:max_uploads]
+    pending = timeline.upload_ids(timeline.later_than(uploads, last.upload_id))[:max_uploads]
     if not pending and run_log.exists():
         return finish("publish", run_log.read(), n_uploads=0, live_upload_id=last.live_upload_id)
 

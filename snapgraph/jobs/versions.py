@@ -1,9 +1,10 @@
 """Keep the table of record versions current, upload by upload."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapgraph.jobs.outcome import Outcome, finish
-from snapgraph.operators.timeline import upload_ids
+from snapgraph.operators.timeline import later_than
 from snapgraph.operators.versions import VERSION_KEY, version_updates, versions
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
@@ -23,10 +24,11 @@ def update_versions(history: DataFrame, uploads: DataFrame, store: Location) ->
     """
     table = version_table(history.sparkSession, store)
     done = table.last_batch()
-    pending = upload_ids(uploads, after=done)
-    if pending and done is None:
-        table.replace(versions(history, pending), batch_no=pending[-1])
-    elif pending:
-        table.update(version_updates(table.read(), done, history, pending), batch_no=pending[-1])
-    current = table.read() if table.exists() else versions(history, [])
-    return finish("versions", current, n_uploads=len(pending))
+    pending = later_than(uploads, done)
+    n_uploads, newest = pending.agg(F.count("*"), F.max("upload_id")).first()
+    if n_uploads and done is None:
+        table.replace(versions(history, pending), batch_no=newest)
+    elif n_uploads:
+        table.update(version_updates(table.read(), done, history, pending), batch_no=newest)
+    current = table.read() if table.exists() else versions(history, pending)
+    return finish("versions", current, n_uploads=n_uploads)

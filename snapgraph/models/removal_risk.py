@@ -19,26 +19,29 @@ FAULTY_EXPORT_RATIO = 10
 # Columns whose being empty may mark a neglected record.
 _CARE_COLUMNS = ("organizations", "investments", "contact")
 
-_N_FEATURES = 2**12
 _RISK_DIGITS = 6
 
 
-def removal_risk(history: DataFrame, uploads: DataFrame) -> DataFrame:
+def removal_risk(
+    history: DataFrame, uploads: DataFrame, *, n_features: int = 2**12, max_iterations: int = 20
+) -> DataFrame:
     """Give each record of the second-to-last upload a ``risk``, and say if it was ``removed``.
 
     A logistic regression learns from the earlier uploads and what became of their records. The
-    last upload only supplies ``removed``, and has no effect on the risk.
+    last upload only supplies ``removed``, and has no effect on the risk. A record's traits are
+    hashed into ``n_features``, and the optimizer takes up to ``max_iterations`` steps.
     """
-    ids = timeline.upload_ids(uploads)
     gaps = names_where({f"lacks {name}": ~_has_words(name) for name in _CARE_COLUMNS})
     outcomes = materialize(
-        timeline.timeline(as_export(history).withColumn("gaps", gaps), ids, ["status", "gaps"])
+        timeline.timeline(as_export(history).withColumn("gaps", gaps), uploads, ["status", "gaps"])
         .where(F.col("next_upload_id").isNotNull())
         .select("upload_no", "id", F.col("leaves").alias("removed"), "new_status", "new_gaps")
     )
-    scored_no = len(ids) - 2
+    scored_no = uploads.count() - 2
     examples = materialize(_examples(outcomes.where(F.col("upload_no") < scored_no)))
-    scored = _with_risk(outcomes.where(F.col("upload_no") == scored_no), examples)
+    latest = outcomes.where(F.col("upload_no") == scored_no)
+    latest, examples = (_with_features(frame, n_features) for frame in (latest, examples))
+    scored = _with_risk(latest, examples, max_iterations)
     return scored.select("id", "removed", F.round("risk", _RISK_DIGITS).alias("risk"))
 
 
@@ -46,10 +49,10 @@ def _has_words(column: str) -> Column:
     return F.coalesce(cells.clean(column).rlike(r"[\p{L}\p{N}]"), F.lit(False))
 
 
-def _with_features(records: DataFrame) -> DataFrame:
+def _with_features(records: DataFrame, n_features: int) -> DataFrame:
     status = F.transform(cells.items("new_status"), lambda item: F.concat(F.lit("is "), item))
     traits = F.array_union(status, "new_gaps")
-    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_FEATURES)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_features)
     return encoder.transform(records.withColumn("traits", traits))
 
 
@@ -67,13 +70,13 @@ def _examples(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _with_risk(records: DataFrame, examples: DataFrame) -> DataFrame:
+def _with_risk(records: DataFrame, examples: DataFrame, steps: int) -> DataFrame:
     rate = examples.agg(F.sum(F.col("label") * F.col("n")) / F.sum("n")).first()[0] or 0.0
     if rate in (0, 1):
         return records.withColumn("risk", F.lit(rate))
     # The L1 penalty leaves out traits whose effect the data does not bear out.
-    learner = LogisticRegression(weightCol="n", regParam=0.001, elasticNetParam=1.0, maxIter=20)
-    scored = learner.fit(_with_features(examples)).transform(_with_features(records))
+    learner = LogisticRegression(weightCol="n", regParam=0.001, elasticNetParam=1.0, maxIter=steps)
+    scored = learner.fit(examples).transform(records)
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 

@@ -18,12 +18,12 @@ from snapgraph.operators.frames import union_all, unnest
 from snapgraph.operators.registry import as_export, records, typed_cell
 from snapgraph.operators.skew import with_group_figures
 from snapgraph.operators.taxonomy import entries
-from snapgraph.operators.timeline import over_time, upload_ids
+from snapgraph.operators.timeline import over_time
 
 
 def change_feed(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per new or removed ID and per changed cell, with the values before and after."""
-    changes = timeline.steps(history, upload_ids(uploads))
+    changes = timeline.steps(history, uploads)
     rows = diff.changed_cells(changes, "upload_id", "change", keep_whole_records=True)
     is_edit = F.col("change") == diff.CHANGED
     return rows.select(
@@ -41,7 +41,7 @@ def counts_by_period(history: DataFrame, uploads: DataFrame, period: str = "mont
     periods = uploads.select(
         "upload_id", F.trunc(F.col("uploaded_at").cast("date"), period).alias(period)
     )
-    changes = timeline.steps(history, upload_ids(uploads)).join(periods, "upload_id")
+    changes = timeline.steps(history, uploads).join(periods, "upload_id")
     per_id = changes.groupBy(period, "id").agg(*diff.change_counts())
     counts = per_id.groupBy(period).agg(
         *(F.sum(name).alias(name) for name in per_id.columns[2:]), F.count("*").alias("n_ids")
@@ -52,8 +52,9 @@ def counts_by_period(history: DataFrame, uploads: DataFrame, period: str = "mont
 
 def as_of(history: DataFrame, uploads: DataFrame, moment: datetime) -> DataFrame:
     """The registry as it stood at ``moment`` (UTC unless it has a zone). Reads only that upload."""
-    chosen = upload_ids(uploads.where(F.col("uploaded_at") <= utc_time(moment)))[-1:]
-    lines = as_export(history).where(timeline.among(chosen))
+    until_then = uploads.where(F.col("uploaded_at") <= utc_time(moment))
+    chosen = until_then.agg(F.max("upload_id")).first()[0]
+    lines = as_export(history).where(F.col("upload_id") == F.lit(chosen))
     return records(lines, [*TRACKED_COLUMNS, "modified"], by=["upload_id"]).select(
         "id",
         "upload_id",
@@ -65,7 +66,7 @@ def as_of(history: DataFrame, uploads: DataFrame, moment: datetime) -> DataFrame
 def id_returns(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """IDs back after an absence: ``restored`` with the same organizations, or else ``reused``."""
     old, new = f"old_{IDENTITY_COLUMN}", f"new_{IDENTITY_COLUMN}"
-    seen = timeline.timeline(history, upload_ids(uploads), [IDENTITY_COLUMN]).withColumns(
+    seen = timeline.timeline(history, uploads, [IDENTITY_COLUMN]).withColumns(
         {
             old: F.lag(new).over(over_time()),
             "last_upload_id": F.lag("upload_id").over(over_time()),
@@ -86,7 +87,7 @@ def id_returns(history: DataFrame, uploads: DataFrame) -> DataFrame:
 def reverted_changes(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """Changes that put a cell back to what it held before its previous change."""
     arrival = F.max(F.when(F.col("arrives"), F.col("upload_no"))).over(over_time())
-    compared = timeline.turning_points(history, upload_ids(uploads)).withColumn("stay", arrival)
+    compared = timeline.turning_points(history, uploads).withColumn("stay", arrival)
     same_cell = Window.partitionBy("id", "stay", "column_name").orderBy("upload_id")
     edits = diff.changed_cells(compared, "upload_id", "stay").withColumns(
         {f"earlier_{name}": F.lag(name).over(same_cell) for name in ("upload_id", "old", "new")}
@@ -107,7 +108,7 @@ def status_transitions(history: DataFrame, uploads: DataFrame) -> DataFrame:
     state = F.array_join(F.sort_array(cells.items("new_status")), cells.ITEM_SEPARATOR)
     following = F.when(~F.col("leaves"), F.lead("from_status").over(over_time()))
     moves = (
-        timeline.timeline(history, upload_ids(uploads), ["status"])
+        timeline.timeline(history, uploads, ["status"])
         .withColumn("from_status", state)
         .withColumn("to_status", following)
         .where(F.col("next_upload_id").isNotNull())
@@ -120,10 +121,9 @@ def status_transitions(history: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def coverage_trend(history: DataFrame, uploads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Each category's total and gaps in every upload, and the gaps that it opened and closed."""
-    ids = upload_ids(uploads)
-    lines = timeline.distinct_lines(as_export(history).where(timeline.among(ids)), "science_fields")
+    lines = timeline.distinct_lines(as_export(history), "science_fields")
     counts = unnest(lines, cells.items("science_fields"), "field").groupBy("upload_id", "field")
-    calendar = timeline.calendar(history.sparkSession, ids)
+    calendar = timeline.calendar(uploads)
     number = F.col("upload_no")
     covered_before = F.lag(number).over(Window.partitionBy("line_no").orderBy(number)) == number - 1
     figures = (
@@ -156,7 +156,7 @@ def cell_blame(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """For every tracked cell of the newest upload: the upload, commit and editor it dates from."""
     is_newest = F.col("next_upload_id").isNull()
     compared = timeline.turning_points(
-        history, upload_ids(uploads), [*TRACKED_COLUMNS, "modified_by"], also=is_newest
+        history, uploads, [*TRACKED_COLUMNS, "modified_by"], also=is_newest
     )
     stamp = F.struct(F.col("upload_id").alias("since_upload_id"), "new_modified_by")
 

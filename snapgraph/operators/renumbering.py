@@ -8,7 +8,7 @@ from snapgraph.functions import cells
 from snapgraph.graph.components import label_components
 from snapgraph.operators import timeline
 from snapgraph.operators.diff import NEW, REMOVED
-from snapgraph.operators.frames import computed_once, unnest
+from snapgraph.operators.frames import overall, computed_once, unnest
 from snapgraph.operators.skew import splittable, spread, with_group_figures
 from snapgraph.sources.scratch import materialize
 
@@ -122,8 +122,8 @@ def lineages(history: DataFrame, uploads: DataFrame) -> DataFrame:
     Two IDs are linked where one upload removed the one and added the other with the same
     content, and no third ID that it removed or added had that content.
     """
-    ids = timeline.upload_ids(uploads)
-    steps = timeline.steps_after(history, min(ids, default=None), ids[1:])
+    is_later = F.col("upload_id") > overall(uploads, F.min("upload_id"))
+    steps = timeline.steps(history, uploads).where(is_later)
     new_id = F.when(F.col("is_new"), F.col("id"))
     old_id = F.when(~F.col("is_new"), F.col("id"))
     links = (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.functions import cells
-from snapgraph.functions.literals import constant
 from snapgraph.functions.spelling import match_text
 from snapgraph.operators.frames import computed_once, is_first_mention, require_columns, unnest
 from snapgraph.operators.registry import listed_items
@@ -13,9 +12,6 @@ from snapgraph.sources.scratch import materialize
 
 UNCATEGORIZED = "Uncategorized"
 
-# Up to this many fields, the lookup travels inside the plan and enrichment needs no shuffle.
-MAX_INLINE_FIELDS = 2000
-
 
 def entries(taxonomy: DataFrame) -> DataFrame:
     """The lines that have both a category and a field, cleaned. A field may be on several."""
@@ -54,33 +50,27 @@ def enrich(
     *,
     unmapped: str | None = UNCATEGORIZED,
     plain_as_list: bool = False,
-    max_inline_fields: int = MAX_INLINE_FIELDS,
 ) -> DataFrame:
     """Add the distinct categories of each row's science fields, in order of first appearance.
 
     The column is null where the cell is empty, and unless ``plain_as_list`` where it is plain
-    text. A field that the taxonomy lacks gives ``unmapped``, or nothing if that is None. A
-    taxonomy too large to inline is joined instead, which needs ``row_no`` to be unique.
+    text. A field that the taxonomy lacks gives ``unmapped``, or nothing if that is None.
+
+    Categories are worked out once per distinct list and joined back by the list itself. Spark
+    broadcasts either side of those joins where its measured size allows.
     """
     require_columns(registry, ["science_fields"])
     fields = F.col("science_fields")
     fields = F.when(F.size(fields) > 0, fields) if plain_as_list else listed_items("science_fields")
-    pairs = lookup(taxonomy).select("field", "category").head(max_inline_fields + 1)
-    if len(pairs) <= max_inline_fields:
-        mapping = constant(dict(pairs), "map<string, string>")
-        found = F.transform(
-            fields, lambda field: F.coalesce(F.try_element_at(mapping, field), F.lit(unmapped))
-        )
-        return registry.withColumn(name, F.array_distinct(F.array_compact(found)))
-
-    mentions = unnest(registry, fields, "field", position="place")
+    keyed = registry.drop(name).withColumn("_fields", computed_once(fields))
+    mentions = unnest(keyed.select("_fields").distinct(), "_fields", "field", position="place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "category")))
-    per_row = (
-        with_category(mentions.select("row_no", "place", "field"), taxonomy, unmapped)
-        .groupBy("row_no")
+    per_list = (
+        with_category(mentions, taxonomy, unmapped)
+        .groupBy("_fields")
         .agg(F.array_distinct(F.array_compact(in_order["category"])).alias(name))
     )
-    return registry.join(per_row, "row_no", "left")
+    return keyed.join(materialize(per_list), "_fields", "left").drop("_fields")
 
 
 def flag_uncategorized(enriched: DataFrame) -> DataFrame:

@@ -7,37 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from snapgraph.columns import TRACKED_COLUMNS
-from snapgraph.functions.literals import constant
 from snapgraph.operators import diff
-from snapgraph.operators.registry import as_export, packed_records, typed_cell
+from snapgraph.operators.frames import small_table
+from snapgraph.operators.ranking import number_rows
+from snapgraph.operators.registry import as_export, packed_records
+from snapgraph.sources.scratch import materialize
 
 LINE_KEY = ("upload_id", "row_no")
 
-# An upload is a whole export of the registry, so this is centuries of daily uploads.
-MAX_UPLOADS = 100_000
 
-# Up to this many uploads, it is cheaper to hold all records of an ID in one row.
-MAX_SIDE_BY_SIDE = 16
+def upload_ids(uploads: DataFrame) -> list[int]:
+    """The distinct upload IDs, in order, for jobs that keep a folder or log row per upload."""
+    return sorted(row.upload_id for row in uploads.select("upload_id").distinct().collect())
 
 
-def upload_ids(uploads: DataFrame, after: int | None = None) -> list[int]:
-    """The IDs in the upload log, in order. Jobs plan by them, and prune their scans with them."""
-    if after is not None:
-        uploads = uploads.where(F.col("upload_id") > after)
-    ids = [row.upload_id for row in uploads.select("upload_id").head(MAX_UPLOADS + 1)]
-    if len(ids) > MAX_UPLOADS:
-        raise ValueError(f"More than {MAX_UPLOADS} uploads; process the log in several ranges")
-    return sorted(ids)
+def later_than(uploads: DataFrame, done: int | None) -> DataFrame:
+    """The uploads after the one that a job has ``done``; all if it has done none."""
+    return uploads if done is None else uploads.where(F.col("upload_id") > done)
 
 
-def calendar(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+def listed(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    """An upload log of the given IDs."""
+    return small_table(spark, [{"upload_id": number} for number in ids], "upload_id bigint")
+
+
+def calendar(uploads: DataFrame) -> DataFrame:
     """One row per upload: its ``upload_no`` from 0, ``upload_id`` and ``next_upload_id``."""
-    listed = constant(list(ids), "array<bigint>")
-    upload_no = F.col("id").cast("int")
-    return spark.range(len(ids), numPartitions=1).select(
-        upload_no.alias("upload_no"),
-        F.get(listed, upload_no).alias("upload_id"),
-        F.get(listed, upload_no + 1).alias("next_upload_id"),
+    numbered = number_rows(uploads.select("upload_id").distinct(), "place", ["upload_id"], start=0)
+    following = numbered.selectExpr("place - 1 AS place", "upload_id AS next_upload_id")
+    return numbered.join(following, "place", "left").selectExpr(
+        "int(place) AS upload_no", "upload_id", "next_upload_id"
     )
 
 
@@ -56,16 +55,23 @@ def over_time() -> WindowSpec:
     return Window.partitionBy("id").orderBy("upload_no")
 
 
-def timeline(history: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
+def timeline(history: DataFrame, uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of the given uploads, each beside the same ID's record in the upload before.
 
     Cells are ``new_<column>`` and ``old_<column>``. ``arrives`` says that the preceding upload
     lacks the ID, ``leaves`` that there is a next upload and it lacks the ID, and ``rewritten``
     that the text of some cell is not what it was. The result is partitioned by ID.
     """
-    lines = as_export(history).where(among(ids))
-    line_up = _side_by_side if 0 < len(ids) <= MAX_SIDE_BY_SIDE else _one_after_another
-    return line_up(lines, ids, columns).selectExpr(
+    dates = materialize(calendar(uploads))
+    first, last = dates.agg(F.min("upload_id"), F.max("upload_id")).first()
+    lines = as_export(history).where(F.col("upload_id").between(F.lit(first), F.lit(last)))
+    number, window = F.col("upload_no"), over_time()
+    neighbors = {
+        "before": F.when(F.lag(number).over(window) == number - 1, F.lag("cells").over(window)),
+        "stays": F.lead(number).over(window).eqNullSafe(number + 1),
+    }
+    found = packed_records(lines, columns, by=["upload_id"]).join(dates, "upload_id")
+    return found.withColumns(neighbors).selectExpr(
         "id",
         "upload_id",
         "upload_no",
@@ -78,45 +84,9 @@ def timeline(history: DataFrame, ids: Sequence[int], columns: Sequence[str]) ->
     )
 
 
-def _side_by_side(lines: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """One shuffle: each ID's lines are combined into a row with a slot for every upload."""
-    slots = [
-        F.expr(f"min_by(if(upload_id = {n}, cells, NULL), if(upload_id = {n}, row_no, NULL))")
-        for n in ids
-    ]
-    per_id = (
-        lines.select(typed_cell("id"), *LINE_KEY, F.struct(*columns).alias("cells"))
-        .groupBy("id")
-        .agg(F.when(F.count("id") > 0, F.array(*slots)).alias("slots"))
-    )
-    entries = [
-        f"""struct({at} AS upload_no, get(slots, {at}) AS cells, get(slots, {at - 1}) AS before,
-            get(slots, {at + 1}) IS NOT NULL AS stays)"""
-        for at in range(len(ids))
-    ]
-    found = per_id.selectExpr("id", f"inline(array({', '.join(entries)}))")
-    return found.where("cells IS NOT NULL").join(calendar(lines.sparkSession, ids), "upload_no")
-
-
-def _one_after_another(lines: DataFrame, ids: Sequence[int], columns: Sequence[str]) -> DataFrame:
-    """Two shuffles, for any number of uploads: first the records, then a window over each ID."""
-    number, window = F.col("upload_no"), over_time()
-    follows = F.lag(number).over(window) == number - 1
-    return (
-        packed_records(lines, columns, by=["upload_id"])
-        .join(calendar(lines.sparkSession, ids), "upload_id")
-        .withColumns(
-            {
-                "before": F.when(follows, F.lag("cells").over(window)),
-                "stays": F.lead(number).over(window).eqNullSafe(number + 1),
-            }
-        )
-    )
-
-
 def turning_points(
     history: DataFrame,
-    ids: Sequence[int],
+    uploads: DataFrame,
     columns: Sequence[str] = TRACKED_COLUMNS,
     also: Column | None = None,
 ) -> DataFrame:
@@ -125,12 +95,12 @@ def turning_points(
     The result is a comparison. ``also`` selects further records to keep.
     """
     kept = F.col("leaves") if also is None else F.col("leaves") | also
-    touched = timeline(history, ids, columns).where(F.col("arrives") | F.col("rewritten") | kept)
+    touched = timeline(history, uploads, columns).where(F.expr("arrives OR rewritten") | kept)
     compared = diff.classify(touched, ~F.col("arrives"), F.lit(True))
     return compared.where((F.col("change") != diff.SAME) | kept)
 
 
-def steps(history: DataFrame, ids: Sequence[int]) -> DataFrame:
+def steps(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """What each upload changed: the IDs that are new, removed or changed against its predecessor.
 
     The result is a comparison per ``upload_id``. All uploads are compared in one pass, and the
@@ -140,7 +110,7 @@ def steps(history: DataFrame, ids: Sequence[int]) -> DataFrame:
     events = F.array_compact(
         F.array(F.when(F.col("change") != diff.SAME, False), F.when(F.col("leaves"), True))
     )
-    rows = turning_points(history, ids)
+    rows = turning_points(history, uploads)
     return rows.withColumn("removal", F.explode(events)).selectExpr(
         "if(removal, next_upload_id, upload_id) AS upload_id",
         "id",
@@ -153,6 +123,5 @@ def steps(history: DataFrame, ids: Sequence[int]) -> DataFrame:
 
 def steps_after(history: DataFrame, done: int | None, pending: Sequence[int]) -> DataFrame:
     """The :func:`steps` of the ``pending`` uploads, which follow the upload ``done``."""
-    if done is None:
-        return steps(history, pending)
-    return steps(history, [done, *pending]).where(F.col("upload_id") > done)
+    uploads = listed(history.sparkSession, pending if done is None else [done, *pending])
+    return later_than(steps(history, uploads), done)

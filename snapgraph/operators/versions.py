@@ -1,7 +1,5 @@
 """Compact repeated full exports into versions: one validity interval per state of a record."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from snapgraph.operators.timeline import over_time
 VERSION_KEY = ("id", "version_no")
 
 
-def versions(history: DataFrame, ids: Sequence[int]) -> DataFrame:
+def versions(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """The versions that the given uploads hold, with the loaded cells of their first record.
 
     A version lasts from ``from_upload_id`` until just before ``to_upload_id``, which ended it as
@@ -29,7 +27,7 @@ def versions(history: DataFrame, ids: Sequence[int]) -> DataFrame:
     # With only the records that start a version or leave, a start is followed by what ends it.
     next_end = F.lead(F.when(starts, edit).otherwise(removal)).over(over_time())
     intervals = (
-        timeline.turning_points(history, ids)
+        timeline.turning_points(history, uploads)
         .withColumns(
             {
                 "version_no": F.count_if(starts).over(over_time()).cast("int"),
@@ -50,7 +48,7 @@ def versions(history: DataFrame, ids: Sequence[int]) -> DataFrame:
 
 
 def version_updates(
-    stored: DataFrame, done: int, history: DataFrame, pending: Sequence[int]
+    stored: DataFrame, done: int, history: DataFrame, pending: DataFrame
 ) -> DataFrame:
     """The versions that the ``pending`` uploads close or open in a table current up to ``done``.
 
@@ -58,8 +56,8 @@ def version_updates(
     """
     still_open = stored.where(F.col("to_upload_id").isNull())
     stand_in = as_export(still_open).withColumns({"upload_id": F.lit(done), "row_no": F.lit(0)})
-    lines = union_all([stand_in, as_export(history).where(timeline.among(pending))])
-    found = versions(lines, [done, *pending])
+    lines = union_all([stand_in, timeline.later_than(as_export(history), done)])
+    found = versions(lines, union_all([timeline.listed(stored.sparkSession, [done]), pending]))
 
     latest = stored.groupBy("id").agg(
         F.count("to_upload_id").cast("int").alias("n_closed"),

@@ -1,15 +1,14 @@
 """Read a registry export or a taxonomy, from CSV files or from a table."""
 
 import csv
-import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.columns import HEADERS, TAXONOMY_HEADERS, TRACKED_COLUMNS
+from snapgraph.columns import HEADERS, TAXONOMY_HEADERS
 from snapgraph.functions import csv_text
 from snapgraph.functions.text import quote_name
 from snapgraph.operators.ranking import number_rows
@@ -21,15 +20,9 @@ from snapgraph.sources.sinks import CSV_OPTIONS
 
 Source = DataFrame | Location
 
-# The header must end within this many physical lines, blank ones and quoted breaks included.
-_HEADER_LINES = 1000
-
 # The row numbers set aside for each part of an export; Spark can number no more in one task.
 _ROWS_PER_PART = 2**33
 
-# Agencies put their own acronym into some headers, as in "Main ABC Point of Contact".
-_ACRONYM = re.compile(r"\b[A-Z]{2,} ")
-
 
 def read_export(
     spark: SparkSession, source: Source, headers: Mapping[str, str] | None = None
@@ -68,10 +61,6 @@ def _tidy(header: str) -> str:
 def _column_names(found: Sequence[str], headers: Mapping[str, str]) -> list[str]:
     known = {_tidy(header): column for column, header in headers.items()}
     names = [known.get(_tidy(header), _tidy(header)) for header in found]
-    for place, name in enumerate(names):
-        column = known.get(_ACRONYM.sub("", name, count=1))
-        if column in TRACKED_COLUMNS and column not in names:
-            names[place] = column
     _refuse_repeats(names)
     # Spark ignores case, so an unknown "Status" beside ``status`` gets its place appended.
     spellings = Counter(name.lower() for name in names)
@@ -95,9 +84,16 @@ def _numbered_table(spark: SparkSession, source: Source, position: str) -> DataF
     return materialize(source.select((F.monotonically_increasing_id() + 1).alias(position), "*"))
 
 
+def _leading_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The physical lines of a file, fetched in growing portions as they are asked for."""
+    text, done = spark.read.text(path), 0
+    while fresh := text.head(16 * (done + 1))[done:]:
+        yield from (row.value + "\n" for row in fresh)
+        done += len(fresh)
+
+
 def _read_header(spark: SparkSession, path: str) -> list[str]:
-    lines = (row.value + "\n" for row in spark.read.text(path).head(_HEADER_LINES))
-    for cells in csv.reader(lines):
+    for cells in csv.reader(_leading_lines(spark, path)):
         if len(cells) > 1 or "".join(cells).strip(" \t"):
             return [_tidy(cell) or f"unnamed_{place}" for place, cell in enumerate(cells, 1)]
     raise ValueError(f"'{path}' has no header row")

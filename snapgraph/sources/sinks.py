@@ -89,5 +89,17 @@ def read_by_upload(
     for path in sorted(files.glob(spark, files.join(folder, name, _VERSION, "upload=*"))):
         version, _, upload_id = path.rpartition("/upload=")
         if version in complete and (only is None or int(upload_id) in only):
-            newest[upload_id] = path
+            newest[version.rpartition("/")[0], upload_id] = path
     return spark.read.parquet(*newest.values()) if newest else None
+
+
+def append_by_upload(frame: DataFrame, folder: Location, name: str, batch_no: int) -> DataFrame:
+    """Add a batch of rows, a folder per upload, and read it back. A repeat replaces itself."""
+    return write_by_upload(frame, files.join(folder, name), f"batch_{batch_no}")
+
+
+def read_appended(
+    spark: SparkSession, folder: Location, name: str, only: Collection[int]
+) -> DataFrame | None:
+    """The rows of some uploads from all batches. No other upload's files are opened."""
+    return read_by_upload(spark, files.join(folder, name), "batch_*", only)

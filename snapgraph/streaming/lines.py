@@ -11,10 +11,11 @@ from snapgraph.operators import partner_network
 from snapgraph.operators.frames import unnest
 from snapgraph.operators.registry import load_registry, typed_cell
 from snapgraph.operators.taxonomy import with_category
-from snapgraph.operators.timeline import LINE_KEY, among, upload_ids
+from snapgraph.operators.timeline import LINE_KEY, upload_ids
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
+from snapgraph.sources.sinks import append_by_upload, read_appended
 from snapgraph.streaming import runner
 
 STATE_COLUMNS = ("organizations", "status", "science_fields", "division", "contact")
@@ -76,21 +77,21 @@ def _count_each_line_once(
     """Merge into ``table`` the rows that ``to_rows`` makes of lines not delivered before.
 
     The keys of all lines must be remembered for good. They go into a Parquet table and not into
-    the state store: there they take a few bytes each, and a batch reads only the part for the
-    uploads that it touches.
+    the state store: there they take a few bytes each. A key is written once and never again, and
+    a batch reads only the keys of the uploads that it touches.
     """
-    deliveries = BatchTable(lines.sparkSession, files.join(store, f"{name}_delivered"))
+    ledger = f"{name}_delivered"
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        keys = batch.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
-        deliveries.update(keys, batch_no)
         fresh = batch.distinct()
-        if batch_no > 0:
-            delivered = deliveries.read()
-            arriving = delivered.where(F.col("batch_no") == batch_no).select("upload_id").distinct()
-            earlier = delivered.where((F.col("batch_no") < batch_no) & among(upload_ids(arriving)))
+        delivered = read_appended(lines.sparkSession, store, ledger, only=upload_ids(batch))
+        if delivered is not None:
+            earlier = delivered.where(F.col("batch_no") < batch_no)
             fresh = fresh.join(earlier, list(LINE_KEY), "left_anti")
-        table.update(table.merge(to_rows(fresh)), batch_no)
+        with runner.cached(fresh):
+            keys = fresh.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
+            append_by_upload(keys.hint("rebalance", "upload_id"), store, ledger, batch_no)
+            table.update(table.merge(to_rows(fresh)), batch_no)
 
     return runner.start(name, lines, store, apply_batch, interval)
 
@@ -185,5 +186,8 @@ def track_edit_activity(
         counted = batch.select(week_start, "editor", F.lit(1).alias("n_edits"), "last_edit_at")
         table.update(table.merge(counted), batch_no)
 
-    first_sightings = edits.dropna().dropDuplicates()
-    return runner.start("weekly_edits", first_sightings, store, apply_batch, interval)
+    # Unlike dropDuplicates, an aggregation combines copies before the shuffle. In a stream, the
+    # current time is that of the batch, and is the same when the batch is repeated.
+    seen = edits.dropna().withColumn("batch_time", F.current_timestamp()).groupBy(*edits.columns)
+    new_edits = seen.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new")
+    return runner.start("weekly_edits", new_edits, store, apply_batch, interval)

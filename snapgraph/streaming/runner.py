@@ -46,7 +46,7 @@ def start(
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``apply_batch``, which must be safe to repeat."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", progress_folder(store, name)).start()
 

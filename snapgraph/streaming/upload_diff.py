@@ -1,22 +1,19 @@
 """Diff each complete export, as it arrives, against the one before."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.operators import diff, timeline
-from snapgraph.operators.frames import small_table
+from snapgraph.operators.frames import small_table, union_all
 from snapgraph.operators.timeline import LINE_KEY
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import read_by_upload, write_by_upload
+from snapgraph.sources.sinks import append_by_upload, read_appended, read_by_upload, write_by_upload
 from snapgraph.streaming import runner
 
-logger = logging.getLogger(__name__)
-
 _CHANGES = {
     "upload_id": "bigint",
     "id": "bigint",
@@ -29,46 +26,53 @@ _CHANGES = {
 def track_upload_diffs(
     lines: DataFrame, uploads: DataFrame, store: Location, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each upload's changes and collision alerts to :func:`upload_changes`.
+    """Keep each upload's changes and collision alerts in :func:`upload_changes`.
 
-    Both inputs are streams. A removal shows only in a whole export, so lines are gathered by
-    upload until a row of ``uploads`` says that theirs is complete. An upload's changes are one
-    partition, which a retry replaces; the last export is kept for the next comparison. Uploads
-    must be announced in ID order: one older than the last export is logged and skipped.
+    Both inputs are streams. A removal shows only in a whole export, so lines wait in an inbox
+    until a row of ``uploads`` announces theirs. Whenever an announced upload gets more lines or is
+    announced again, it and its successor are compared anew, and their changes are replaced. The
+    table thus always equals the diff of all that has arrived, in whatever order it came.
     """
     spark = lines.sparkSession
-    last_export = BatchTable(spark, files.join(store, "last_export"))
+    announced = BatchTable(spark, files.join(store, "announced_uploads"))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        done = last_export.last_batch()
-        announced = timeline.upload_ids(batch.dropDuplicates(["upload_id"]))
-        pending = [upload_id for upload_id in announced if done is None or upload_id > done]
-        if pending != announced:
-            logger.warning("Batch %d: uploads up to %d are done, and skipped", batch_no, done)
-        if not pending:
+        arrived = append_by_upload(batch.where("is_line").drop("is_line"), store, "inbox", batch_no)
+        notices = batch.where("NOT is_line").select("upload_id")
+        announced.update(notices, batch_no)
+        touched = arrived.select("upload_id").union(notices).distinct()
+        stale, needed = _to_compare(timeline.calendar(announced.read()), touched)
+        if not stale:
             return
-        arrived = _gather(lines, store).where(timeline.among(pending))
-        exports = arrived if done is None else arrived.unionByName(last_export.read())
-        steps = timeline.steps_after(exports, done, pending)
+
+        exports = read_appended(spark, store, "inbox", only=needed) or arrived.limit(0)
+        steps = timeline.steps(exports, timeline.listed(spark, needed)).where(timeline.among(stale))
         changes = steps.withColumn("collision", diff.is_collision()).select(*_CHANGES)
-        write_by_upload(changes, store, "upload_changes")
-        last_export.replace(arrived.where(timeline.among(pending[-1:])), batch_no=pending[-1])
+        # A row without ID lets an upload that now changes nothing displace its earlier changes.
+        markers = timeline.listed(spark, stale)
+        write_by_upload(union_all([changes, markers]), store, "upload_changes")
 
-    return runner.start("upload_changes", uploads, store, apply_batch, interval)
+    both = union_all(
+        [
+            lines.select(*LINE_KEY, "id", *TRACKED_COLUMNS, F.lit(True).alias("is_line")),
+            uploads.select("upload_id", F.lit(False).alias("is_line")),
+        ]
+    )
+    return runner.start("upload_changes", both, store, apply_batch, interval)
 
 
-def _gather(lines: DataFrame, store: Location) -> DataFrame:
-    """File the lines that have arrived since the last call by upload, and return all of them."""
-    inbox = files.join(store, "inbox")
-    compared = lines.select(*LINE_KEY, "id", *TRACKED_COLUMNS)
-    writer = compared.writeStream.partitionBy("upload_id").trigger(availableNow=True)
-    progress = runner.progress_folder(store, "inbox")
-    writer.start(inbox, format="parquet", checkpointLocation=progress).awaitTermination()
-    return lines.sparkSession.read.schema(compared.schema).parquet(inbox)
+def _to_compare(calendar: DataFrame, touched: DataFrame) -> tuple[list[int], list[int]]:
+    """The touched uploads with their successors, and those with their predecessors as well."""
+    steps = calendar.join(touched, "upload_id", "left_semi").selectExpr(
+        "upload_no", "explode(array(-1, 0, 1)) AS step"
+    )
+    near = steps.selectExpr("upload_no + step AS upload_no", "step").join(calendar, "upload_no")
+    found = near.select("upload_id", "step").collect()
+    return sorted({n for n, step in found if step >= 0}), sorted({n for n, _ in found})
 
 
 def upload_changes(spark: SparkSession, store: Location) -> DataFrame:
     """One row per upload and ID that is new, removed or changed in it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHANGES.items())
-    changes = read_by_upload(spark, store, "upload_changes")
-    return small_table(spark, [], schema) if changes is None else changes
+    changes = read_by_upload(spark, store, "upload_changes") or small_table(spark, [], schema)
+    return changes.where(F.col("id").isNotNull())

@@ -3,7 +3,7 @@ import csv
 import pytest
 
 from snapgraph import explode_column, load_registry, preview, read_export, read_taxonomy
-from snapgraph.columns import HEADERS
+from snapgraph.columns import HEADERS, agency_headers
 from snapgraph.jobs.load import enrich_export, load_export, load_taxonomy
 from snapgraph.operators.registry import as_export
 from snapgraph.sources.sinks import read_result
@@ -90,10 +90,18 @@ def test_other_headers_can_be_named(spark):
     assert tuples_of(export) == [(1, "7", "North")]
 
 
-def test_tracked_headers_may_carry_the_agencys_acronym(spark, tmp_path):
-    header = "GIS ID,Main AGY Point of Contact,AGY Investments,NGO Investments"
-    export = read_export(spark, csv_file(tmp_path, header))
-    assert export.columns == ["row_no", "GIS ID", "contact", "investments", "NGO Investments"]
+def test_headers_match_exactly_unless_the_agency_is_named(spark, tmp_path):
+    others = ["OLD Partnership Organization Name", "NGO Investments"]
+    own = ["Main AGY Point of Contact", "AGY Investments"]
+    path = csv_file(tmp_path, ",".join(others + own))
+    assert read_export(spark, path).columns == ["row_no", *others, *own]
+    named = read_export(spark, path, agency_headers("AGY"))
+    assert named.columns == ["row_no", *others, "contact", "investments"]
+
+
+def test_the_header_may_follow_any_number_of_blank_lines(spark, tmp_path):
+    export = read_export(spark, csv_file(tmp_path, 5000 * "\n" + "ID\n7"))
+    assert tuples_of(export, "id") == [("7",)]
 
 
 def test_short_rows_in_a_file_larger_than_the_read_buffer(spark, tmp_path):

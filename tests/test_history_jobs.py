@@ -1,19 +1,20 @@
 """Jobs that keep tables must end up the same however they are split, stopped or repeated."""
 
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapgraph import load_registry
-from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs import archive, merge, publish
 from snapgraph.jobs.versions import update_versions
 from snapgraph.operators import history, timeline
 from snapgraph.plans import inputs
 from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.sinks import read_by_upload, read_result
-from tests.helpers import export_of, tuples_of
+from snapgraph.sources.tables import SCHEMAS
+from tests.helpers import export_of, frame_of, tuples_of
 from tests.odd_tables import EMPTY_UPLOAD, UPLOAD_IDS
 
 
@@ -35,10 +36,24 @@ def only(frame, upload_id):
     return frame.where(F.col("upload_id") == upload_id)
 
 
-def test_a_long_history_is_lined_up_like_a_short_one(lines, monkeypatch):
-    side_by_side = tuples_of(timeline.timeline(lines, UPLOAD_IDS, TRACKED_COLUMNS))
-    monkeypatch.setattr(timeline, "MAX_SIDE_BY_SIDE", 0)
-    assert tuples_of(timeline.timeline(lines, UPLOAD_IDS, TRACKED_COLUMNS)) == side_by_side
+def test_forty_uploads_agree_with_brute_force(spark):
+    rng = random.Random(4)
+    ids = sorted(rng.sample(range(500), 40))
+    states = [{n: rng.choice("AB") for n in rng.sample(range(9), rng.randrange(9))} for _ in ids]
+    expected = [
+        (upload_id, n, "new" if n not in old else "removed" if n not in new else "changed")
+        for upload_id, old, new in zip(ids, [{}, *states], states, strict=False)
+        for n in sorted(old | new)
+        if old.get(n) != new.get(n)
+    ]
+    rows = [
+        {"upload_id": upload_id, "row_no": n, "id": str(n), "status": status}
+        for upload_id, state in zip(ids, states, strict=True)
+        for n, status in state.items()
+    ]
+    lines = frame_of(spark, rows, SCHEMAS["partnership_history"])
+    steps = timeline.steps(lines, timeline.listed(spark, ids))
+    assert tuples_of(steps, "upload_id", "id", "change") == expected
 
 
 def test_versions_upload_by_upload_equal_versions_at_once(tmp_path, lines, uploads):

@@ -2,17 +2,19 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapgraph.operators import timeline
 from snapgraph.plans import inputs
 from snapgraph.plans.streams import queries
 from snapgraph.sources.tables import read_stream
 from snapgraph.streaming import changelog, lines, runner, upload_diff, uploaded_files
 from tests import brute_force
-from tests.helpers import table_rows, tuples_of
+from tests.helpers import table_rows, taxonomy_of, tuples_of
 from tests.odd_tables import UPLOAD_IDS
 
 HISTORY = "partnership_history"
@@ -114,6 +116,46 @@ def test_upload_diffs_do_not_depend_on_how_uploads_arrive(spark, tmp_path, odd_f
     assert tuples_of(changes) == tuples_of(queries.stream_upload_diff(spark, odd_folder))
 
 
+def test_late_lines_and_late_uploads_amend_the_stored_diffs(spark, tmp_path, odd_folder, crash):
+    history, uploads = (pq.read_table(f"{odd_folder}/{t}.parquet") for t in (HISTORY, "uploads"))
+    is_late, is_held_up = pc.field("row_no") < 20, pc.field("upload_id") == UPLOAD_IDS[2]
+
+    def start():
+        streams = (read_stream(spark, tmp_path / name, name) for name in (HISTORY, "uploads"))
+        return upload_diff.track_upload_diffs(*streams, tmp_path / "store")
+
+    def stored():
+        start().awaitTermination()
+        return tuples_of(upload_diff.upload_changes(spark, tmp_path / "store").drop("collision"))
+
+    def batch_diff(condition):
+        lines, log = inputs.history(spark, odd_folder)
+        steps = timeline.steps(lines, log.where(condition))
+        return tuples_of(steps, "upload_id", "id", "change", "changed_columns")
+
+    deliver(tmp_path / HISTORY, history.filter(~is_late))
+    deliver(tmp_path / "uploads", uploads.filter(~is_held_up))
+    incomplete = stored()
+    deliver(tmp_path / HISTORY, history.filter(is_late))
+    crash(start)
+    assert incomplete != stored() == batch_diff(f"upload_id <> {UPLOAD_IDS[2]}")
+    deliver(tmp_path / "uploads", uploads.filter(pc.field("upload_id").isin(UPLOAD_IDS[2::4])))
+    assert stored() == batch_diff("true")
+
+
+def test_a_delivered_key_is_written_once_however_long_the_stream(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    for number in range(34):
+        again_and_new = {"upload_id": [0, number], "row_no": [1, 1], "science_fields": 2 * ["Silt"]}
+        deliver(inbox, pa.table(again_and_new))
+    arriving = read_stream(spark, inbox, HISTORY, files_per_batch=1)
+    lines.track_coverage(arriving, store).awaitTermination()
+    written = [pq.read_table(file) for file in store.glob("*_delivered/**/*.parquet")]
+    assert sorted(key for part in written for key in part["upload_id"].to_pylist()) == [*range(34)]
+    counts = lines.coverage_counts(store, taxonomy_of(spark))
+    assert tuples_of(counts, "upload_id", "n_mentions") == [(number, 1) for number in range(34)]
+
+
 def test_lines_without_a_valid_id_are_quarantined(spark, tmp_path, odd_folder):
     arriving = read_stream(spark, f"{odd_folder}/{HISTORY}.parquet", HISTORY)
     query = lines.track_registry_state(arriving, tmp_path, interval="1 second")
