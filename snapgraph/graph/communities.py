@@ -14,15 +14,12 @@ from snapgraph.graph.indexed import Graph
 from snapgraph.operators.frames import union_all
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.skew import splittable, with_group_figures
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
-# Merging stops after a pass that brings no more than this share of all modularity gained.
-MIN_GAIN_SHARE = 0.1
 
-
-def communities(graph: Graph) -> DataFrame:
-    """Each node's ``community`` and that community's size."""
-    labels, modularity = merge_divisions(graph)
+def communities(graph: Graph, min_gain_share: float = 0.1) -> DataFrame:
+    """Each node's ``community`` and that community's size; see :func:`merge_divisions`."""
+    labels, modularity = merge_divisions(graph, min_gain_share=min_gain_share)
     moved = materialize(_move_organizations(graph, labels))
     if _modularity(graph, moved) > modularity:
         labels = moved
@@ -32,12 +29,15 @@ def communities(graph: Graph) -> DataFrame:
     return sized.select(*NODE_KEY, "community", "community_size")
 
 
-def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFrame, Fraction]:
+def merge_divisions(
+    graph: Graph, max_passes: int | None = None, min_gain_share: float = 0.1
+) -> tuple[DataFrame, Fraction]:
     """Return ``node``, ``degree`` and ``community``, and the modularity of that grouping.
 
     Every division starts as a community, together with the organizations that it weighs most
     with. Communities are then merged pass by pass; fewer passes leave finer groups. A pass works
-    on the graph between communities, which is far smaller than the network.
+    on the graph between communities, which is far smaller than the network. Merging stops after a
+    pass that brings no more than ``min_gain_share`` of all modularity gained.
     """
     labels = materialize(
         graph.send(graph.nodes.select("node", "degree"), "src <= dst").agg(
@@ -48,16 +48,21 @@ def merge_divisions(graph: Graph, max_passes: int | None = None) -> tuple[DataFr
     per_node = pull.agg(F.sum("weight").alias("weight"))
     between = _add_up(per_node.join(labels.select("node", "community"), "node"))
     modularity = at_start = _modularity(graph, _tallies(between))
+    spent = [labels]
     for _ in count() if max_passes is None else range(max_passes):
-        merges = materialize(_best_merges(graph, between))
+        merges = _best_merges(graph, between)
+        spent.append(merges)
         merged = _add_up(_renamed(_renamed(between, merges, "community"), merges, "other"))
         gain = _modularity(graph, _tallies(merged)) - modularity
+        release(between if gain > 0 else merged)
         if gain > 0:
             labels, between = _renamed(labels, merges, "community"), merged
             modularity += gain
-        if gain <= MIN_GAIN_SHARE * (modularity - at_start):
+        if gain <= min_gain_share * (modularity - at_start):
             break
-    return materialize(labels), modularity
+    labels = materialize(labels)
+    release(between, *spent)
+    return labels, modularity
 
 
 def _add_up(weights: DataFrame) -> DataFrame:
@@ -100,7 +105,9 @@ def _best_merges(graph: Graph, between: DataFrame) -> DataFrame:
         .select("community", F.col("best.other").alias("target"))
     )
     leaving = wishes.select(F.col("community").alias("target"))
-    return wishes.join(leaving, "target", "left_anti").select("community", "target")
+    merges = materialize(wishes.join(leaving, "target", "left_anti").select("community", "target"))
+    release(wishes)
+    return merges
 
 
 def _renamed(frame: DataFrame, merges: DataFrame, column: str) -> DataFrame:

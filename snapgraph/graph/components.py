@@ -8,10 +8,10 @@ chains, and each pass works on a smaller graph than the last.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.graph.indexed import Graph
 from snapgraph.operators.network import NODE_KEY
+from snapgraph.operators.partner_network import DIVISION, ORG
 from snapgraph.operators.skew import splittable, with_group_figures
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
 
 def label_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def label_components(links: DataFrame) -> DataFrame:
     merges = []
     while True:
         merges.append(materialize(_two_hop_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links, superseded = materialize(_contract(links, merges[-1])), links
+        release(superseded)
         if links.isEmpty():
             break
 
@@ -63,15 +64,20 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def islands(graph: Graph) -> DataFrame:
-    """Each node's component, named after its first division, and the component's size."""
-    labels = label_components(graph.arcs.where("src < dst"))
-    is_division = graph.is_division("node")
+def islands(pairs: DataFrame) -> DataFrame:
+    """Each node's component, named after its first division, and the component's size.
+
+    ``pairs`` has a row per linked ``division`` and ``organization``.
+    """
+    ends = (
+        F.struct(F.lit(node_type).alias("node_type"), F.col(column).alias("name"))
+        for node_type, column in [(DIVISION, "division"), (ORG, "organization")]
+    )
+    labels = label_components(pairs.select(*ends).toDF("src", "dst")).select("node.*", "label")
+    is_division = F.col("node_type") == DIVISION
     figures = {
         "component": (F.min, F.when(is_division, F.col("name"))),
         "n_divisions": (F.sum, is_division.cast("int")),
         "n_organizations": (F.sum, (~is_division).cast("int")),
     }
-    return with_group_figures(graph.named(labels), ["label"], figures, ["node"]).select(
-        *NODE_KEY, *figures
-    )
+    return with_group_figures(labels, ["label"], figures, NODE_KEY).select(*NODE_KEY, *figures)

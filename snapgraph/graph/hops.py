@@ -1,7 +1,5 @@
 """Shortest chains of introductions, by breadth-first search."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from snapgraph.graph.indexed import Graph
 from snapgraph.operators.frames import union_all
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.partner_network import DIVISION
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
-_HOPS_PER_CHECKPOINT = 6
+_LEVELS_PER_PRUNING = 4
 _NOBODY = -1
 
 
@@ -21,26 +19,34 @@ def hops_from(graph: Graph, start: str | None = None, node_type: str = DIVISION)
     The default start is the node of highest degree. Among equally near neighbors the smallest
     name is taken. Both columns are null for a node that cannot be reached.
     """
-    origin = materialize(_start(graph, start, node_type))
-    with graph.resident() as resident:
-        found = union_all(_search(resident, origin))
+    found = union_all(_levels(graph, materialize(_start(graph, start, node_type))))
     names = graph.nodes.select(F.col("node").alias("parent"), F.col("name").alias("via"))
     chains = found.join(names, "parent", "left")
     return graph.named(chains, "left").select(*NODE_KEY, "hops", "via")
 
 
-def _search(graph: Graph, origin: DataFrame) -> Iterator[DataFrame]:
-    """Yield the nodes that can be reached, a few levels at a time, until a level is empty."""
-    yield origin
-    reached, depth = origin, 0
-    while not reached.where(F.col("hops") == depth).isEmpty():
-        # A step can only lead back to the level before, so older levels are not carried along.
-        state = reached.where(F.col("hops") >= depth - 1)
-        for level in range(depth, depth + _HOPS_PER_CHECKPOINT):
-            state = _expand(graph, state, level)
-        reached = materialize(state)
-        yield reached.where(F.col("hops") > depth)
-        depth += _HOPS_PER_CHECKPOINT
+def _levels(graph: Graph, origin: DataFrame) -> list[DataFrame]:
+    """The nodes at each distance, until there are none.
+
+    Only the newest level is joined with the arcs, and the arcs into earlier levels are dropped
+    from time to time. After the dense first levels, little is left for a long chain to scan.
+    """
+    arcs, levels = graph.arcs.where("src <> dst").select("src", "dst"), [origin]
+    while not levels[-1].isEmpty():
+        if len(levels) % _LEVELS_PER_PRUNING == 0:
+            settled = union_all(levels[-_LEVELS_PER_PRUNING:]).select(F.col("node").alias("dst"))
+            arcs, superseded = materialize(arcs.join(settled, "dst", "left_anti")), arcs
+            release(superseded)
+        frontier = levels[-1].select(F.col("node").alias("src"), "hops")
+        reached = (
+            arcs.join(frontier, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("parent"))
+        )
+        # Divisions and organizations alternate, so a step can only lead back by one level.
+        behind = levels[max(len(levels) - 2, 0)]
+        levels.append(materialize(reached.join(behind, "node", "left_anti")))
+    return levels
 
 
 def _start(graph: Graph, name: str | None, node_type: str) -> DataFrame:
@@ -50,12 +56,4 @@ def _start(graph: Graph, name: str | None, node_type: str) -> DataFrame:
         if choices.isEmpty():
             raise ValueError(f"The network has no {node_type} named '{name}'")
     chosen = choices.orderBy(F.desc("degree"), "node").limit(1)
-    return chosen.selectExpr("node", "degree", "0 AS hops", f"{_NOBODY}L AS parent")
-
-
-def _expand(graph: Graph, state: DataFrame, level: int) -> DataFrame:
-    """Add the neighbors of the nodes at ``level``. A node that is known already stays as it is."""
-    return graph.send(state, f"src = dst OR hops = {level}").agg(
-        F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
-        F.expr("coalesce(min(if(src = dst, parent, NULL)), min(src)) AS parent"),
-    )
+    return chosen.selectExpr("node", "0 AS hops", f"{_NOBODY}L AS parent")

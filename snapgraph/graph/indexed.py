@@ -13,7 +13,7 @@ from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.partner_network import DIVISION, ORG
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.skew import shard_count
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
 # A hub's arcs are split into shards of about this much weight, which are joined separately.
 DEGREE_PER_SHARD = 100_000
@@ -116,4 +116,5 @@ def partner_graph(registry: DataFrame, degree_per_shard: int = DEGREE_PER_SHARD)
         F.count("*"), F.count_if(F.col("node_type") == DIVISION), F.sum("degree")
     ).first()
     arcs = materialize(between.unionByName(loops))
+    release(pairs)
     return Graph(nodes, arcs, n_nodes, n_divisions, total_degree or 0, degree_per_shard)

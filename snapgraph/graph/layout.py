@@ -1,13 +1,16 @@
 """Force-directed positions for a network too large to settle in a browser.
 
-Springs pull each node toward its neighbors, all nodes repel each other, and gravity keeps
-islands in view. Repulsion is not summed over pairs: nodes are counted on a grid of fixed size,
-and each reads the grid's force field at its own position (the particle-mesh method). An
-iteration therefore costs one join and two aggregations, whatever the number of nodes.
+Springs pull each node toward its neighbors, all nodes repel each other by their degree, and
+gravity keeps islands in view. Repulsion is not summed over pairs: degrees are spread on a grid,
+and each node reads the grid's force field at its own position (the particle-mesh method). An
+iteration therefore costs one join and two aggregations.
+
+All forces derive from one energy, and friction drains it, so the layout comes to rest by itself.
 """
 
+import logging
 import math
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,45 +19,60 @@ from pyspark.sql import functions as F
 
 from snapgraph.graph.indexed import Graph
 from snapgraph.operators.network import NODE_KEY
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
-GRID = 64
+logger = logging.getLogger(__name__)
 
-SPRING, REPULSION, MOMENTUM = 0.7, 0.15, 0.6
+REPULSION, MOMENTUM = 0.2, 0.8
 
 # Without springs, repulsion and gravity would spread the nodes evenly over a disc this wide.
 RADIUS = 0.8
 
 _AXES = ("x", "y")
-_COOLING_ITERATIONS = 4
+_CORNERS = tuple(product((0, 1), repeat=2))
 
-# The share of a full step that nodes take when an earlier layout is only being updated.
-_UPDATE_HEAT = 0.2
+# Nodes start at rest, and need so many iterations to gather the speed that their forces give them.
+_RUN_UP = 5
 
 # Coordinates are summed as multiples of 1 / _TICKS, so that the order of a sum cannot matter.
 _TICKS = 2**20
 
 
-def layout(graph: Graph, iterations: int = 16, previous: DataFrame | None = None) -> DataFrame:
+def layout(
+    graph: Graph,
+    previous: DataFrame | None = None,
+    *,
+    tolerance: float = 0.002,
+    max_iterations: int = 1000,
+    pixels: int = 1024,
+) -> DataFrame:
     """Each node's ``x`` and ``y``, between -1 and 1. The same network gets the same positions.
 
-    Given the ``previous`` layout, known nodes start where they were and all move only gently, so
-    the picture stays familiar from one upload to the next.
+    It iterates until nodes move less than ``tolerance`` on average, and warns if that takes more
+    than ``max_iterations``. The grid has four cells per node, but is no finer than the ``pixels``
+    across the picture. Given the ``previous`` layout, known nodes start where they were, so the
+    picture stays familiar from one upload to the next.
     """
-    full_heat = 1 if previous is None else _UPDATE_HEAT
+    grid = min(max(8, math.ceil(2 * math.sqrt(graph.n_nodes))), pixels)
     with graph.resident() as resident:
         state = materialize(_start(resident, previous))
-        for remaining in range(iterations if graph.n_nodes else 0, 0, -1):
-            heat = full_heat * min(1, remaining / _COOLING_ITERATIONS)
-            state = materialize(_move(resident, state, _force_field(state, graph.n_nodes), heat))
+        for done in count() if graph.n_nodes else ():
+            mass, speed = _survey(graph, state, grid)
+            if done >= _RUN_UP and speed < tolerance:
+                break
+            if done == max_iterations:
+                logger.warning("After %d iterations, nodes still move by %.4f", done, speed)
+                break
+            state, superseded = materialize(_move(resident, state, _force_field(mass))), state
+            release(superseded)
     return graph.named(state).select(*NODE_KEY, "degree", *_AXES)
 
 
 def _start(graph: Graph, previous: DataFrame | None) -> DataFrame:
     """Scatter the divisions by name, and put each organization among its divisions.
 
-    A node also gets a small fixed ``offset`` from where its springs pull it. That keeps apart the
-    nodes that have the same neighbors, which the grid is too coarse to do.
+    A node also gets a small fixed ``offset`` from the point that its springs are fixed to. That
+    keeps apart the nodes that have the same neighbors, which the grid is too coarse to do.
     """
 
     def noise(purpose: str) -> str:
@@ -82,65 +100,84 @@ def _start(graph: Graph, previous: DataFrame | None) -> DataFrame:
 
 
 def _with_spring_targets(graph: Graph, state: DataFrame) -> DataFrame:
-    """Add ``target_x`` and ``target_y``: the weighted mean of the neighbors, plus the offset."""
+    """Add ``target_x`` and ``target_y``: where the node's springs would be in balance."""
     own = [name for name in state.columns if name not in ("node", "degree")]
     received = graph.send(state).agg(
         *(F.expr(f"max(if(src = dst, {name}, NULL)) AS {name}") for name in own),
-        *(F.expr(f"sum(weight * bigint({axis} * {_TICKS})) AS sum_{axis}") for axis in _AXES),
+        *(
+            F.expr(f"sum(weight * bigint(({axis} - offset_{axis}) * {_TICKS})) AS sum_{axis}")
+            for axis in _AXES
+        ),
     )
     return received.selectExpr(
         "*", *(f"sum_{axis} / degree / {_TICKS} + offset_{axis} AS target_{axis}" for axis in _AXES)
     )
 
 
-def _grid_position(axis: str) -> str:
-    return f"least(greatest(({axis} + 1) * {GRID / 2}D, 0D), {GRID - 1e-9}D)"
-
+def _on_grid(state: DataFrame, grid: int) -> DataFrame:
+    """Add each node's ``cell``, and how ``near`` it is to each corner; these four add up to 1."""
+    across, up = (f"least(greatest(({a} + 1) * {grid / 2}D, 0D), {grid - 1e-9}D)" for a in _AXES)
+    return state.selectExpr(
+        "*",
+        f"int({across}) * {grid} + int({up}) AS cell",
+        *(
+            f"abs(({1 - i} - {across} % 1) * ({1 - j} - {up} % 1)) AS near{i}{j}"
+            for i, j in _CORNERS
+        ),
+    )
 
-def _force_field(state: DataFrame, n_nodes: int) -> np.ndarray:
-    """The repulsion at each corner of the grid, as complex numbers. Collects one count per cell."""
-    cells = state.groupBy(*(F.expr(f"int({_grid_position(axis)})") for axis in _AXES)).count()
-    mass = np.zeros((GRID, GRID))
-    for column, row, count in cells.collect():
-        mass[column, row] = count / n_nodes
 
-    distances = (np.arange(1 - GRID, GRID + 1) - 0.5) * 2 / GRID
-    unit_push = 1 / np.conj(distances[:, None] + 1j * distances[None, :])
-    padded = (3 * GRID, 3 * GRID)
+def _survey(graph: Graph, state: DataFrame, grid: int) -> tuple[np.ndarray, float]:
+    """The share of all degree at each grid point, and the mean speed. Collects a row per cell."""
+    cells = (
+        _on_grid(state, grid)
+        .groupBy("cell")
+        .agg(
+            F.expr(f"sum(bigint(hypot(speed_x, speed_y) * {_TICKS}))"),
+            *(F.expr(f"sum(degree * bigint(near{i}{j} * {_TICKS}))") for i, j in _CORNERS),
+        )
+    )
+    cell, speeds, *masses = (column.to_numpy() for column in cells.toArrow().columns)
+    mass = np.zeros((grid + 1, grid + 1))
+    for (i, j), ticks in zip(_CORNERS, masses, strict=True):
+        mass[cell // grid + i, cell % grid + j] += ticks / (_TICKS * graph.total_degree)
+    return mass, speeds.sum() / (_TICKS * graph.n_nodes)
+
+
+def _force_field(mass: np.ndarray) -> np.ndarray:
+    """The repulsion at each grid point, as complex numbers. It fades within a cell's width."""
+    grid = len(mass) - 1
+    distances = np.arange(-grid, grid + 1) * 2 / grid
+    away = distances[:, None] + 1j * distances
+    unit_push = away / (np.abs(away) ** 2 + (2 / grid) ** 2)
+    padded = (3 * grid + 1, 3 * grid + 1)
     convolved = np.fft.ifft2(np.fft.fft2(mass, padded) * np.fft.fft2(unit_push, padded))
-    return convolved[GRID - 1 : 2 * GRID, GRID - 1 : 2 * GRID]
+    return convolved[grid : 2 * grid + 1, grid : 2 * grid + 1]
 
 
-def _move(graph: Graph, state: DataFrame, field: np.ndarray, heat: float) -> DataFrame:
+def _move(graph: Graph, state: DataFrame, field: np.ndarray) -> DataFrame:
     """Advance every node by one step of its forces."""
-    across, up = (_grid_position(axis) for axis in _AXES)
-    placed = _with_spring_targets(graph, state).selectExpr(
-        "*", f"int({across}) * {GRID} + int({up}) AS cell", f"{across} % 1 AS u", f"{up} % 1 AS v"
-    )
 
-    def speed(axis: str) -> str:
-        low = f"push_{axis}00 * (1 - u) + push_{axis}10 * u"
-        high = f"push_{axis}01 * (1 - u) + push_{axis}11 * u"
-        push = f"({low}) * (1 - v) + ({high}) * v - {axis} / {RADIUS**2}D"
-        forces = f"{SPRING} * (target_{axis} - {axis}) + {REPULSION} * ({push})"
-        return f"heat * ({MOMENTUM} * speed_{axis} + {forces})"
+    def moved(axis: str) -> str:
+        push = " + ".join(f"push_{axis}{i}{j} * near{i}{j}" for i, j in _CORNERS)
+        forces = f"target_{axis} - {axis} + {REPULSION} * ({push} - {axis} / {RADIUS**2}D)"
+        return f"least(greatest({axis} + {MOMENTUM} * speed_{axis} + {forces}, -1D), 1D)"
 
-    return placed.join(F.broadcast(_cell_table(state, field, heat)), "cell").selectExpr(
+    placed = _on_grid(_with_spring_targets(graph, state), len(field) - 1)
+    return placed.join(F.broadcast(_cell_table(state, field)), "cell").selectExpr(
         "node",
         "degree",
-        *(f"least(greatest({axis} + {speed(axis)}, -1D), 1D) AS {axis}" for axis in _AXES),
+        *(f"{moved(axis)} AS {axis}" for axis in _AXES),
         *(f"offset_{axis}" for axis in _AXES),
-        *(f"{speed(axis)} AS speed_{axis}" for axis in _AXES),
+        *(f"{moved(axis)} - {axis} AS speed_{axis}" for axis in _AXES),
     )
 
 
-def _cell_table(state: DataFrame, field: np.ndarray, heat: float) -> DataFrame:
-    """One row per grid cell, so always GRID x GRID rows, with the push at its four corners.
-
-    The heat travels here too, so that every iteration has the same plan and is compiled once.
-    """
-    columns = {"cell": np.arange(GRID**2, dtype="int32"), "heat": np.full(GRID**2, float(heat))}
-    for i, j in product((0, 1), repeat=2):
-        corner = field[i : i + GRID, j : j + GRID].ravel()
+def _cell_table(state: DataFrame, field: np.ndarray) -> DataFrame:
+    """One row per grid cell, so at most ``pixels`` squared, with the push at its four corners."""
+    grid = len(field) - 1
+    columns = {"cell": np.arange(grid**2, dtype="int32")}
+    for i, j in _CORNERS:
+        corner = field[i : i + grid, j : j + grid].ravel()
         columns |= {f"push_x{i}{j}": corner.real, f"push_y{i}{j}": corner.imag}
     return state.sparkSession.createDataFrame(pa.table(columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapgraph.graph.indexed import Graph
 from snapgraph.operators.frames import overall
 from snapgraph.operators.network import NODE_KEY
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, release
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -38,6 +38,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> D
 
 def _solve(graph: Graph, state: DataFrame, damping: float, tolerance: float) -> DataFrame:
     shrink_per_step = damping / (1 + math.sqrt(1 - damping**2))
+    stored = state
     for step, overshoot in enumerate(_overshoots(damping), 1):
         side = f"dst {'<' if step % 2 else '>='} {graph.n_divisions}"
         state = _residuals(graph, state, damping, along=f"{side} OR src = dst").selectExpr(
@@ -46,6 +47,8 @@ def _solve(graph: Graph, state: DataFrame, damping: float, tolerance: float) ->
         if step % _STEPS_PER_CHECKPOINT:
             continue
         state = materialize(state)
+        release(stored)
+        stored = state
         # Checking costs as much as a step, so it waits until it has a chance to succeed.
         expected = shrink_per_step**step / (1 - damping)
         if expected < tolerance and _error_bound(graph, state, damping) < tolerance:

@@ -1,12 +1,10 @@
 """Suggest missing labels from text: categories from descriptions, and types from names."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgraph.functions.literals import constant
 from snapgraph.operators.frames import overall, unnest
+from snapgraph.operators.skew import splittable
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.sources.scratch import materialize
 
@@ -15,15 +13,6 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Every fifth labelled example is held out.
 TEST_EVERY = 5
 
-# The model holds a weight per label and word and is sent to every task, so its size is fixed:
-# it chooses among the commonest labels, from as many of the most telling words as then fit.
-MAX_LABELS = 1000
-MAX_WORDS = 2**15
-MAX_WEIGHTS = 2**20
-
-# A word that every text is given, against which even a single telling word can stand out.
-_ANY_TEXT = ""
-
 
 def suggest_categories(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Predict a science category from the description of each row that has at most one."""
@@ -68,64 +57,74 @@ def _split(row_no: str) -> Column:
 
 
 def _label_counts(examples: DataFrame) -> DataFrame:
-    """The labels of the training examples with their counts, commonest first."""
-    counts = examples.where(F.col("split") == TRAIN).groupBy("label").count()
-    return counts.orderBy(F.desc("count"), "label")
+    """Each label with the number of its training examples."""
+    return examples.where(F.col("split") == TRAIN).groupBy("label").agg(F.count("*").alias("size"))
+
+
+def _commonest(labels: DataFrame) -> Column:
+    return overall(labels, F.min(F.struct(-F.col("size"), "label"))["label"])
 
 
-def classify(examples: DataFrame) -> DataFrame:
+def classify(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
     """Replace ``text`` by ``predicted`` in rows with ``label`` and ``split``, by naive Bayes.
 
-    Only training rows are learned from. Without any, the prediction is null.
+    The model is a table with a row per label and telling word used with it, so neither is limited
+    in number. A text is scored against the labels that it shares a word with; if there are none,
+    it gets the commonest. Only training rows are learned from; without any, the result is null.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    examples = materialize(examples.withColumn("words", words).drop("text"))
-    sizes = dict(_label_counts(examples).head(MAX_LABELS))
-    labels = constant(list(sizes), "array<string>")
-    train = (
-        examples.where(F.col("split") == TRAIN)
-        .withColumn("target", F.array_position(labels, F.col("label")).cast("int") - 1)
-        .where("target >= 0")
+    hashed = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    examples = materialize(examples.withColumns({"words": hashed, "text": F.xxhash64("text")}))
+    labels = materialize(_label_counts(examples))
+    usage = materialize(_telling_words(examples.where(F.col("split") == TRAIN), labels))
+    vocabulary = usage.select("word").distinct()
+    room = smoothing * (overall(vocabulary, F.count("*")) + 1)
+    totals = usage.groupBy("label").agg(F.sum("count").alias("total")).join(labels, "label")
+
+    # Decimals add up the same in any order, so ties stay ties.
+    evidence = F.log1p(F.col("count") / smoothing).cast("decimal(18, 12)")
+    score = F.log("size") + F.col("evidence") - F.col("n_words") * F.log(F.col("total") + room)
+    best = (
+        unnest(examples, "words", "word")
+        .select("text", "word")
+        .join(splittable(vocabulary), "word")
+        .distinct()
+        .withColumn("n_words", F.count("*").over(Window.partitionBy("text")))
+        .join(usage.select("word", "label", evidence.alias("evidence")), "word")
+        .groupBy("text", "n_words", "label")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(splittable(totals), "label")
+        .withColumn("score", score)
+        .groupBy("text")
+        .agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("best"))
     )
-    vocabulary = _telling_words(train, list(sizes.values())) if len(sizes) > 1 else []
-    if not vocabulary:
-        return examples.withColumn("predicted", F.get(labels, 0)).drop("words")
-
-    encoder = CountVectorizerModel.from_vocabulary([*vocabulary, _ANY_TEXT], "words", "features")
-
-    def encode(rows: DataFrame) -> DataFrame:
-        return encoder.transform(rows.withColumn("words", F.array_append("words", _ANY_TEXT)))
-
-    learner = NaiveBayes(labelCol="target", smoothing=0.5, probabilityCol="", rawPredictionCol="")
-    scored = learner.fit(encode(train)).transform(encode(examples))
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return scored.withColumn("predicted", predicted).drop("words", "features", "prediction")
+    predicted = F.coalesce("best", _commonest(labels))
+    scored = examples.join(splittable(best), "text", "left").withColumn("predicted", predicted)
+    return scored.drop("text", "words", "best")
 
 
-def _telling_words(train: DataFrame, label_sizes: list[int]) -> list[str]:
-    """The repeated words whose use depends most on the label, by the chi-squared statistic.
+def _telling_words(train: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts per word and label, for the words whose use depends on the label.
 
-    A word must score more than 2 for each further label that uses it. That leaves out the common
-    words, which would only add noise.
+    By the chi-squared statistic, a word must score more than 2 for each further label that uses
+    it. That leaves out the common words, which would only add noise.
     """
-    shares = constant([size / sum(label_sizes) for size in label_sizes], "array<double>")
+    usage = unnest(train, "words", "word").groupBy("word", "label").count()
+    shares = labels.withColumn("share", F.col("size") / overall(labels, F.sum("size")))
     n_texts = F.sum("count")
-    chi_squared = F.sum(F.pow("count", 2) / F.get(shares, "target")) / n_texts - n_texts
-    scores = (
-        unnest(train, F.array_distinct("words"), "word")
-        .groupBy("word", "target")
-        .count()
+    chi_squared = F.sum(F.pow("count", 2) / F.col("share")) / n_texts - n_texts
+    telling = (
+        usage.join(shares, "label")
         .groupBy("word")
-        .agg(chi_squared.alias("score"), n_texts.alias("n_texts"), F.count("*").alias("n_labels"))
-        .where("n_texts > 1 AND score > 2 * (n_labels - 1)")
+        .agg((F.round(chi_squared, 6) > 2 * (F.count("*") - 1)).alias("tells"))
+        .where("tells")
     )
-    n_words = min(MAX_WORDS, MAX_WEIGHTS // len(label_sizes))
-    return [row.word for row in scores.orderBy(F.desc("score"), "word").head(n_words)]
+    return usage.join(telling, "word", "left_semi")
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:
     """Accuracy on the held-out rows, beside that of always guessing the commonest label."""
-    commonest = overall(_label_counts(predictions).limit(1), F.max("label"))
+    commonest = _commonest(_label_counts(predictions))
     held_out = predictions.where(F.col("split") == TEST).withColumn("commonest", commonest)
     figures = held_out.agg(
         F.count("*").alias("n_test"),

@@ -18,16 +18,16 @@ from snapgraph.operators.frames import union_all
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.skew import splittable
 
-# More merging makes communities too broad to say much about one division.
-PEER_MERGE_PASSES = 2
-
 # The community that all divisions are in, whose ranking is by reach alone.
 _EVERYONE = -1
 
 
-def recommend(graph: Graph, k: int = 10) -> DataFrame:
-    """Each division's ``k`` best organizations among those it does not work with yet."""
-    labels, _ = merge_divisions(graph, PEER_MERGE_PASSES)
+def recommend(graph: Graph, k: int = 10, merge_passes: int = 2) -> DataFrame:
+    """Each division's ``k`` best organizations among those it does not work with yet.
+
+    More ``merge_passes`` make broader communities, which say less about one division.
+    """
+    labels, _ = merge_divisions(graph, merge_passes)
     peers = labels.where(graph.is_division("node"))
     support = graph.send(peers, "src < dst", by=["community"]).agg(F.count("*").alias("n_peers"))
     reach = _reach(graph)

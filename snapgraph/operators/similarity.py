@@ -65,7 +65,11 @@ def _is_enough(n_shared: Column, threshold: Fraction) -> Column:
 
 
 def _candidates(partners: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that share a partner early enough in both rankings to still reach the threshold."""
+    """Pairs that can reach the threshold, given how many leading partners they share.
+
+    Up to the last of those, all shared partners have been counted. After it, at most the shorter
+    rest of the two rankings can be shared too.
+    """
     remaining = F.col("size") - F.col("rank") + 1
 
     def leading(role: str, share: Fraction) -> DataFrame:
@@ -85,7 +89,7 @@ def _candidates(partners: DataFrame, threshold: Fraction) -> DataFrame:
     )
     return (
         met.where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where(_is_enough(F.least("small_remaining", "large_remaining"), threshold))
-        .select("small", "large", "small_size", "large_size")
-        .distinct()
+        .groupBy("small", "large", "small_size", "large_size")
+        .agg(F.expr("count(*) - 1 + min(least(small_remaining, large_remaining)) AS at_most"))
+        .where(_is_enough(F.col("at_most"), threshold))
     )

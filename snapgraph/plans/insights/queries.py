@@ -11,7 +11,7 @@ from snapgraph.graph.pagerank import pagerank
 from snapgraph.jobs import predict
 from snapgraph.models.clusters import cluster_divisions
 from snapgraph.operators import names, similarity, sketches
-from snapgraph.operators.partner_network import INPUT_COLUMNS
+from snapgraph.operators.partner_network import INPUT_COLUMNS, pairs
 from snapgraph.plans import inputs
 from snapgraph.sources.scratch import scratch_folder
 from snapgraph.sources.tables import read_table
@@ -23,7 +23,7 @@ def _graph(spark: SparkSession, folder: str) -> Graph:
 
 def partner_components(spark: SparkSession, folder: str) -> DataFrame:
     """Find the islands of the partner network: units that share no partners with the rest."""
-    return islands(_graph(spark, folder))
+    return islands(pairs(inputs.registry(spark, folder, INPUT_COLUMNS)))
 
 
 def partner_influence(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,9 +50,10 @@ def network(request, spark, sample_rows):
     return graph_of(spark, rows, degree_per_shard=25), brute_force.neighbors(rows)
 
 
-def test_components(network):
-    graph, neighbors = network
-    found = by_node(islands(graph))
+def test_components(spark, network):
+    _, neighbors = network
+    pairs = [(a[1], b[1]) for a in neighbors for b in neighbors[a] if a[0] == "division"]
+    found = by_node(islands(frame_of(spark, pairs, "division string, organization string")))
     assert found.keys() == neighbors.keys()
     for node, row in found.items():
         island = brute_force.distances(neighbors, node)
@@ -123,7 +124,7 @@ def test_communities_beat_one_community_per_division(network):
         assert {found[node]["community_size"] for node in members} == {size}
 
 
-@pytest.mark.parametrize("algorithm", [communities, lambda graph: layout(graph, iterations=3)])
+@pytest.mark.parametrize("algorithm", [communities, lambda graph: layout(graph, max_iterations=3)])
 def test_results_do_not_depend_on_partitioning(request, spark, odd_folder, algorithm):
     rows = table_rows(odd_folder, "partnerships")
     expected = tuples_of(algorithm(graph_of(spark, rows)))
@@ -135,9 +136,20 @@ def positions(frame):
     return {node: (row["x"], row["y"]) for node, row in by_node(frame).items()}
 
 
-def test_layout_keeps_neighbors_near_and_nodes_apart_and_updates_gently(spark, sample_rows):
+@pytest.fixture(scope="module")
+def first(spark, sample_rows):
+    return layout(graph_of(spark, sample_rows))
+
+
+def test_further_iterations_barely_move_the_layout(spark, sample_rows, first):
+    at = positions(first)
+    later = positions(layout(graph_of(spark, sample_rows), first, tolerance=0, max_iterations=32))
+    radius = np.mean([math.hypot(*point) for point in at.values()])
+    assert np.mean([math.dist(at[node], later[node]) for node in at]) < 0.1 * radius
+
+
+def test_layout_keeps_neighbors_near_and_nodes_apart_and_updates_gently(spark, sample_rows, first):
     neighbors = brute_force.neighbors(sample_rows)
-    first = layout(graph_of(spark, sample_rows))
     at = positions(first)
     points = np.array(list(at.values()))
     apart = np.linalg.norm(points[:, None] - points, axis=2)
@@ -148,6 +160,6 @@ def test_layout_keeps_neighbors_near_and_nodes_apart_and_updates_gently(spark, s
 
     division = min(neighbors)
     grown = graph_of(spark, [*sample_rows, link(f" {division[1]}", ["newcomer"])])
-    updated = positions(layout(grown, iterations=4, previous=first))
+    updated = positions(layout(grown, previous=first))
     assert np.mean([math.dist(at[node], updated[node]) for node in at]) < 0.02
     assert math.dist(updated["org", "newcomer"], updated[division]) < edge_length

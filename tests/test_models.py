@@ -120,7 +120,7 @@ def test_recommendations_beat_popularity(spark, tmp_path, sample_folder):
 def test_recommendations_are_the_exact_top_of_all_candidates(spark, odd_folder, k):
     network = brute_force.neighbors(table_rows(odd_folder, "partnerships"))
     graph = partner_graph(inputs.registry(spark, odd_folder, INPUT_COLUMNS))
-    labels = graph.named(merge_divisions(graph, recommendations.PEER_MERGE_PASSES)[0])
+    labels = graph.named(merge_divisions(graph, max_passes=2)[0])
     community = dict(tuples_of(labels.where("node_type = 'division'"), "name", "community"))
     expected = []
     for division in sorted(community):
@@ -185,3 +185,10 @@ def test_fewer_profiles_than_clusters(spark):
     registry = registry_of(spark, *({"division": name, "science_fields": "Silt"} for name in "ab"))
     clustered = cluster_divisions(registry, taxonomy_of(spark, ("Water", "Silt")))
     assert tuples_of(clustered, "cluster", "center") == [(0, [0.0, 1.0])] * 2
+
+
+def test_every_one_of_many_labels_can_be_predicted(spark):
+    rows = [(f"the word{n}", f"label {n}", "train") for n in range(1200) for _ in range(1 + n % 3)]
+    rows += [(f"a word{n}, the end", f"label {n}", "test") for n in range(1200)]
+    predictions = classify(frame_of(spark, rows, "text string, label string, split string"))
+    assert tuples_of(predictions, "label", "predicted") == sorted((r[1], r[1]) for r in rows)
