@@ -1,6 +1,6 @@
 """Coverage, network and change analytics for registry exports, on Apache Spark."""
 
-from snapgraph.jobs.report import build_report
+from snapgraph.jobs.report import build_report, read_report
 from snapgraph.jobs.watchdog import run_watchdog
 from snapgraph.operators.diff import compare
 from snapgraph.operators.hierarchy import roll_up
@@ -19,6 +19,7 @@ __all__ = [
     "load_registry",
     "preview",
     "read_export",
+    "read_report",
     "read_result",
     "read_taxonomy",
     "roll_up",

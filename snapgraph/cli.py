@@ -9,12 +9,15 @@ from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapgraph.columns import HEADERS
+from snapgraph.columns import HEADERS, agency_headers
 from snapgraph.jobs import archive, changelog, load, merge, publish, uploaded_files, versions
+from snapgraph.jobs.charts import export_chart_data, export_rollup
+from snapgraph.jobs.list_reports import report_lists
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.jobs.report import build_report
 from snapgraph.jobs.watchdog import run_watchdog
-from snapgraph.operators import hierarchy, history
+from snapgraph.operators import history
+from snapgraph.operators.neighborhood import NODE_TYPES, neighborhoods
 from snapgraph.operators.registry import load_registry
 from snapgraph.plans import inputs
 from snapgraph.plans.catalog import named_queries
@@ -40,6 +43,7 @@ _TABLE_JOBS = {
     "check-files": (uploaded_files.validate_files, [_FILES]),
     "ingest-files": (uploaded_files.ingest_files, [_FILES]),
     "diff-files": (uploaded_files.diff_files, [_FILES]),
+    "list-reports": (report_lists, [_FILES, "taxonomy"]),
 }
 _STREAMS = {
     "upload-diff": (track_upload_diffs, [_HISTORY, _UPLOADS]),
@@ -61,7 +65,8 @@ def _source(spark: SparkSession, text: str) -> Source:
 
 
 def _export(spark: SparkSession, text: str, options: argparse.Namespace) -> DataFrame:
-    return read_export(spark, _source(spark, text), dict(options.header))
+    headers = agency_headers(options.agency) if options.agency else {}
+    return read_export(spark, _source(spark, text), headers | dict(options.header))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -108,8 +113,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 def _rollup(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Count partnerships, or sum a column, along a comma-separated path of columns."""
     registry = load_registry(_export(spark, options.export, options))
-    nodes = hierarchy.roll_up(registry, options.path.split(","), options.value, options.color)
-    return _written(nodes, options.output, "rollup")
+    path = options.path.split(",")
+    return export_rollup(registry, path, options.output, options.value, options.color)
+
+
+def _charts(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Write nested coverage, node labels, adjacency, pair details, hubs and legend as files."""
+    export, taxonomy = _export(spark, options.export, options), _source(spark, options.taxonomy)
+    return export_chart_data(spark, export, taxonomy, options.output)
+
+
+def _neighbors(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Write all that one division, organization, staff member or field is connected to."""
+    registry = load_registry(_export(spark, options.export, options))
+    found = neighborhoods(registry, [(options.name, options.node)])
+    return _written(found, options.output, "neighborhood")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -172,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="An export or a taxonomy is a .csv path, parquet:PATH or table:NAME.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--agency", help="the acronym in headers such as 'ABC Investments'")
     parser.add_argument(
         "--header",
         action="append",
@@ -198,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     add("issue", _issue, "diff", "commit", "output", "--report-url")
     add("report", _report, "export", "output", "--taxonomy", "--previous", "--diff")
     add("rollup", _rollup, "export", "path", "output", "--value", "--color")
+    add("charts", _charts, "export", "taxonomy", "output")
+    add("neighbors", _neighbors, "node", "export", "output", names=NODE_TYPES)
     add("merge", _merge, "export", "store")
     add("as-of", _as_of, "data", "moment", "output")
     for name, (job, _) in _TABLE_JOBS.items():

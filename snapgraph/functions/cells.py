@@ -52,6 +52,7 @@ _TIDY_LIST = quote_text(rf"\A\[{_TIDY_STRING}(?:, ?{_TIDY_STRING})*+\]\z")
 
 _ID = quote_text(r"\A([+-]?[0-9]{1,18})(?:\.0+)?\z")
 _AMOUNT = quote_text(r"\A[0-9]{1,15}(?:\.[0-9]{1,2})?\z")
+_NUMBER = r"\A(?:[+-]?\$?|\$[+-])(?=\.?[0-9])(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]*)(?:\.[0-9]*)?\z"
 _EDIT_TIME = quote_text(r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z")
 
 _SPACE = quote_text(WHITE_SPACE)
@@ -188,6 +189,11 @@ def amount(column: str) -> Column:
     return F.expr(f"try_cast(if({bare} RLIKE {_AMOUNT}, {bare}, NULL) AS decimal(18, 2))")
 
 
+def number_text(text: Column) -> Column:
+    """A number such as ``-$1,250.125`` without its dollar sign and commas; null for other text."""
+    return F.when(text.rlike(_NUMBER), F.translate(text, "$,", ""))
+
+
 def edit_time(column: str) -> Column:
     """The time in a cell written ``M/D/YYYY H:MM``, else null."""
     text = _cleaned(quote_name(column))

@@ -1,10 +1,13 @@
-"""What a job hands back."""
+"""What a job hands back, and how it writes several results at once."""
 
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger("snapgraph.jobs")
 
@@ -26,3 +29,10 @@ def finish(job: str, table: DataFrame, **figures: Any) -> Outcome:
     """Log the figures of a finished job and return its outcome."""
     logger.info("%s finished: %s", job, figures)
     return Outcome(table, figures)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Apply ``work`` to all items at once, so that their small Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [each.result() for each in running]

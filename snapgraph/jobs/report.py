@@ -2,15 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.jobs.outcome import Outcome, finish
+from snapgraph.jobs.outcome import Outcome, finish, side_by_side
 from snapgraph.operators import changelog, coverage, diff, partner_network, staff_network
 from snapgraph.operators.frames import small_table
 from snapgraph.operators.registry import PLAIN_COLUMNS, load_registry
@@ -19,13 +17,14 @@ from snapgraph.sources import files
 from snapgraph.sources.diff_documents import parse_documents, read_diff, refused_documents
 from snapgraph.sources.exports import Source, read_export, read_taxonomy
 from snapgraph.sources.files import Location
-from snapgraph.sources.scratch import materialize
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.scratch import materialize, release
+from snapgraph.sources.sinks import current_version, read_result, write_table
 
 logger = logging.getLogger(__name__)
 
 _INPUT_COLUMNS = {*partner_network.INPUT_COLUMNS, *staff_network.INPUT_COLUMNS, PLAIN_COLUMNS}
-_MANIFEST = "result string, n_rows bigint, total bigint, note string"
+_MANIFEST = "result string, n_rows bigint, total bigint, version string, note string"
+_NETWORKS = {"partner_edges", "partner_nodes", "staff_edges", "staff_nodes"}
 
 
 @dataclass(frozen=True)
@@ -50,15 +49,14 @@ def build_report(
     """Write the six result tables and a ``manifest`` of them, replacing an earlier report.
 
     The changes come from the watchdog's output at ``diff_path``, or else from comparing with the
-    ``previous`` export. A result that lacks its input or fails does not stop the others: the
-    reason is noted in the manifest and takes the table's place, so nothing stale is left.
+    ``previous`` export. A result that lacks its input or fails is left out and does not stop the
+    others; the manifest notes why. The exit code is 1 if anything but a network failed. Read the
+    results with :func:`read_report`, which never mixes two reports.
     """
     incoming = read_export(spark, export)
     registry = load_registry(incoming.select([c for c in incoming.columns if c in _INPUT_COLUMNS]))
     no_taxonomy = _why_absent(spark, taxonomy, "taxonomy")
     lines = None if no_taxonomy else read_taxonomy(spark, taxonomy)
-    if lines is not None and "science_fields" in registry.columns:
-        registry = enrich(registry, lines)
     registry = materialize(registry)
     no_diff = _why_absent(spark, diff_path, "diff")
 
@@ -70,23 +68,39 @@ def build_report(
     def by_field() -> DataFrame:
         return coverage.by_field(registry, lines)
 
+    def staff_nodes() -> DataFrame:
+        return staff_network.nodes(enrich(registry, lines))
+
     n_collisions = f"count_if(warning = '{diff.COLLISION}')"
     results = [
         _Result("coverage", by_field, _sum("n_mentions"), no_taxonomy),
         _Result("partner_edges", lambda: partner_network.edges(registry), _sum("weight")),
         _Result("partner_nodes", lambda: partner_network.nodes(registry), _sum("degree")),
         _Result("staff_edges", lambda: staff_network.edges(registry), obstacle=no_taxonomy),
-        _Result("staff_nodes", lambda: staff_network.nodes(registry), obstacle=no_taxonomy),
+        _Result("staff_nodes", staff_nodes, obstacle=no_taxonomy),
         _Result("changes", changes, n_collisions, no_diff if previous is None else None),
     ]
-    write = inheritable_thread_target(spark)(lambda result: _write(spark, result, output))
-    with ThreadPoolExecutor(len(results)) as pool:
-        entries = list(pool.map(write, results))
+    entries = side_by_side(spark, lambda result: _write(spark, result, output), results)
+    release(registry)
 
     made_at = datetime.now(UTC)
     manifest = small_table(spark, entries, _MANIFEST).withColumn("made_at", F.lit(made_at))
-    notes = {entry["result"]: entry["note"] for entry in entries if "note" in entry}
-    return finish("report", write_table(manifest, output, "manifest"), made_at=made_at, notes=notes)
+    failed = {entry["result"] for entry in entries if entry.get("note", "").startswith("failed")}
+    return finish(
+        "report",
+        write_table(manifest, output, "manifest"),
+        made_at=made_at,
+        notes={entry["result"]: entry["note"] for entry in entries if "note" in entry},
+        exit_code=1 if failed - _NETWORKS else 0,
+    )
+
+
+def read_report(spark: SparkSession, output: Location, result: str) -> DataFrame:
+    """One result of the latest report. Raises ``LookupError``, with the reason, if it has none."""
+    entry = read_result(spark, output, "manifest").where(F.col("result") == result).first()
+    if entry is None or entry.version is None:
+        raise LookupError(f"The report has no {result} ({entry.note if entry else 'unknown'})")
+    return spark.read.parquet(files.join(output, result, entry.version))
 
 
 def _sum(column: str) -> str:
@@ -110,14 +124,13 @@ def _stored_changes(spark: SparkSession, path: Location) -> DataFrame:
 
 def _write(spark: SparkSession, result: _Result, output: Location) -> dict:
     """Write one result and return its manifest entry, with figures from what was written."""
-    note = result.obstacle
-    if note is None:
-        try:
-            written = write_table(result.build(), output, result.name)
-            n_rows, total = written.selectExpr("count(*)", result.total).first()
-            return {"result": result.name, "n_rows": n_rows, "total": total}
-        except Exception as error:
-            logger.exception("The report's %s failed", result.name)
-            note = f"failed: {error}"
-    write_table(small_table(spark, [{"note": note}], "note string"), output, result.name)
-    return {"result": result.name, "note": note}
+    if result.obstacle:
+        return {"result": result.name, "note": result.obstacle}
+    try:
+        written = write_table(result.build(), output, result.name)
+        n_rows, total = written.selectExpr("count(*)", result.total).first()
+    except Exception as error:
+        logger.exception("The report's %s failed", result.name)
+        return {"result": result.name, "note": f"failed: {error}"}
+    version = current_version(spark, files.join(output, result.name)).rpartition("/")[2]
+    return {"result": result.name, "n_rows": n_rows, "total": total, "version": version}

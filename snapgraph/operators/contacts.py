@@ -1,14 +1,15 @@
 """Short labels for staff contacts, and the "find my partnerships" search."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.functions.text import trim
-from snapgraph.operators.frames import unnest
+from snapgraph.operators.ranking import in_chunks, joined_chunks
 from snapgraph.operators.skew import with_group_figures
 from snapgraph.sources.scratch import materialize
 
 _GRAM_LENGTH = 3
+_PROFILE_LISTS = {"ids": "id", "science_fields": "text", "divisions": "text"}
 
 
 def staff_labels(registry: DataFrame) -> DataFrame:
@@ -40,20 +41,36 @@ def search(registry: DataFrame, searches: DataFrame) -> DataFrame:
     """
     contacts = registry.select("contact").where(F.col("contact") != "").distinct()
     matches = materialize(_matches(contacts, searches))
-    # Joined on the contact itself, a busy contact's rows would stay in one task for the grouping.
-    wanted = matches.select(F.xxhash64("contact").alias("hash"))
-    rows = registry.join(wanted, F.xxhash64("contact") == F.col("hash"), "left_semi")
-    profiles = (
-        unnest(rows, "science_fields", "field", position="place", keep_empty=True)
-        .groupBy("contact")
-        .agg(
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
-            F.sort_array(F.collect_set("id")).alias("ids"),
-            F.sort_array(F.collect_set("field")).alias("science_fields"),
-            F.sort_array(F.collect_set("division")).alias("divisions"),
-        )
+    rows = materialize(registry.join(matches, "contact", "left_semi"))
+    lists = (
+        joined_chunks(only=F.col("list") == name)[part].alias(name)
+        for name, part in _PROFILE_LISTS.items()
+    )
+    profiles = profile_chunks(rows).groupBy("contact").agg(*lists)
+    sizes = rows.groupBy("contact").agg(F.count("*").alias("n_rows"))
+    found = matches.join(sizes, "contact").join(profiles, "contact", "left")
+    filled = (F.coalesce(name, F.array()).alias(name) for name in _PROFILE_LISTS)
+    return found.select("search_id", "contact", "n_rows", *filled)
+
+
+def profile_chunks(registry: DataFrame, size: int = 10_000) -> DataFrame:
+    """Each contact's distinct IDs, fields and divisions, in sorted rows of at most ``size``.
+
+    A row belongs to the ``list`` that it names, and its ``items`` have an ``id`` or a ``text``.
+    This form also serves contacts with too many partnerships for one row.
+    """
+
+    def entry(name: str, record_id: Column | None = None, text: Column | None = None) -> Column:
+        value = F.struct(F.lit(record_id).alias("id"), F.lit(text).alias("text"))
+        return F.struct(F.lit(name).alias("list"), value.alias("item"))
+
+    entries = F.concat(
+        F.array(entry("ids", F.col("id")), entry("divisions", text=F.col("division"))),
+        F.transform("science_fields", lambda field: entry("science_fields", text=field)),
     )
-    return matches.join(profiles, "contact").select("search_id", *profiles.columns)
+    values = registry.select("contact", F.inline(entries))
+    present = values.where("item.id IS NOT NULL OR item.text IS NOT NULL").distinct()
+    return in_chunks(present, ["contact", "list"], "item", size)
 
 
 def _matches(contacts: DataFrame, searches: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Roll partnerships up along any path of columns: the data behind an ad-hoc treemap."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,14 @@ from pyspark.sql.types import NumericType
 from snapgraph.functions import cells
 from snapgraph.functions.text import quote_name
 from snapgraph.operators.frames import overall, require_columns
-from snapgraph.operators.registry import explode_column
+from snapgraph.operators.registry import explode_column, items_of
 from snapgraph.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+# A decimal has 38 digits, of which a sum needs ten for itself.
+_EXACT_DIGITS = 28
+
 
 def leaf_rows(registry: DataFrame, path: Sequence[str]) -> DataFrame:
     """Repeat each row once per combination of one item from every path column.
@@ -33,7 +39,9 @@ def roll_up(
     """One row per path prefix, with ``depth``, ``n_leaves``, ``value`` and ``share`` of the root.
 
     ``value`` names the column to sum; without it leaves are counted. ``color`` names a second
-    column, whose value-weighted mean is added. Text columns are read as amounts of money.
+    column, whose mean is added, weighted by the size of the value. Numbers written as text keep
+    their sign and all decimals. Other text counts as empty, and is logged as a warning;
+    :func:`unreadable_numbers` lists it.
     """
     require_columns(registry, [*path, *filter(None, [value, color])])
     measured = registry.withColumn(
@@ -42,8 +50,8 @@ def roll_up(
     parts = {"n_leaves": F.lit(1), "value": F.col("_value")}
     if color:
         measured = measured.withColumn("_color", _number(registry, color).cast("double"))
-        parts["color_sum"] = F.col("_value") * F.col("_color")
-        parts["color_weight"] = F.when(F.col("_color").isNotNull(), F.col("_value"))
+        parts["color_sum"] = F.abs("_value") * F.col("_color")
+        parts["color_weight"] = F.when(F.col("_color").isNotNull(), F.abs("_value"))
 
     # Summing per full path first means that only those sums are copied to every level.
     levels = [F.col(quote_name(column)) for column in path]
@@ -64,7 +72,41 @@ def roll_up(
     return nodes.where(F.col("n_leaves") > 0).select("depth", *levels, *figures)
 
 
+def unreadable_numbers(registry: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Each ``text`` in the columns that is neither empty nor a number, and its ``n_cells``."""
+    texts = (
+        F.struct(F.lit(column), _text(registry, column))
+        for column in dict.fromkeys(columns)
+        if not _is_numeric(registry, column)
+    )
+    stacked = F.array(*texts).cast("array<struct<column_name: string, text: string>>")
+    strays = registry.select(F.inline(stacked)).where(_is_unreadable(F.col("text")))
+    return strays.groupBy("column_name", "text").agg(F.count("*").alias("n_cells"))
+
+
+def _is_numeric(registry: DataFrame, column: str) -> bool:
+    return isinstance(registry.schema[column].dataType, NumericType)
+
+
+def _text(registry: DataFrame, column: str) -> Column:
+    return F.array_join(items_of(registry, column).cast("array<string>"), cells.ITEM_SEPARATOR)
+
+
+def _is_unreadable(text: Column) -> Column:
+    return (text != "") & cells.number_text(text).isNull()
+
+
 def _number(registry: DataFrame, column: str) -> Column:
-    if isinstance(registry.schema[column].dataType, NumericType):
+    """A column's numbers. Text is scanned once, for a decimal type that holds all of it exactly."""
+    if _is_numeric(registry, column):
         return F.col(quote_name(column))
-    return cells.amount(column)
+    text = _text(registry, column)
+    number = cells.number_text(text)
+    widths = (F.max(F.length(F.split_part(number, F.lit("."), F.lit(part)))) for part in (1, 2))
+    whole, decimals, n_unreadable = registry.agg(*widths, F.count_if(_is_unreadable(text))).first()
+    if n_unreadable:
+        logger.warning("%d cells of '%s' are not numbers, and count as empty", n_unreadable, column)
+    if (whole or 0) + (decimals or 0) > _EXACT_DIGITS:
+        logger.warning("The numbers of '%s' are too long to be summed exactly", column)
+        return number.cast("double")
+    return number.cast(f"decimal({_EXACT_DIGITS}, {decimals or 0})")

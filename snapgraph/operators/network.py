@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.operators.frames import union_all
-from snapgraph.operators.ranking import number_rows, top_k
+from snapgraph.operators.ranking import in_chunks, number_rows, top_k
 from snapgraph.sources.scratch import materialize
 
 EDGE_KEY = ("source_type", "source", "target_type", "target")
@@ -32,9 +32,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends, *(name for name in edges.columns if name not in EDGE_KEY))
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Every node with the summed weight of its edges."""
-    return both_ways(edges).groupBy(*NODE_KEY).agg(F.sum("weight").alias("degree"))
+def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every node with the summed weight of its edges; ``by`` tells several networks apart."""
+    return both_ways(edges).groupBy(*by, *NODE_KEY).agg(F.sum("weight").alias("degree"))
+
+
+def adjacency_chunks(edges: DataFrame, size: int = 10_000) -> DataFrame:
+    """Each node's sorted neighbors of each type, in rows of at most ``size`` ``items``."""
+    ends = both_ways(materialize(edges.select(*EDGE_KEY)))
+    return in_chunks(ends, [*NODE_KEY, "neighbor_type"], "neighbor", size)
 
 
 def top_nodes(edges: DataFrame, node_types: Sequence[str], k: int = 5) -> DataFrame:

@@ -1,5 +1,7 @@
 """The weighted network between divisions and their partner organizations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from snapgraph.functions.cells import ITEM_SEPARATOR
 from snapgraph.operators import network
 from snapgraph.operators.frames import is_first_mention, overall, require_columns, unnest
 from snapgraph.operators.network import NODE_KEY
-from snapgraph.operators.ranking import number_rows
+from snapgraph.operators.ranking import joined_chunks, number_rows
 from snapgraph.operators.registry import holds_plain, items_of
 from snapgraph.sources.scratch import materialize
 
@@ -41,22 +43,28 @@ MIN_SIZE, MAX_SIZE = 8, 28
 MIN_WIDTH, MAX_WIDTH = 1, 8
 
 
+def _owned_rows(registry: DataFrame) -> DataFrame:
+    """The rows that have a division. An export without organization types has empty ones."""
+    require_columns(registry, ["division", "organizations"])
+    if "organization_types" not in registry.columns:
+        registry = registry.withColumn("organization_types", F.array().cast("array<string>"))
+    return registry.where(F.col("division").isNotNull())
+
+
 def links(registry: DataFrame) -> DataFrame:
     """One row per organization item of each row that has a division.
 
     A link's ``weight`` is its row's number of organization types, and at least 1.
     """
-    require_columns(registry, ["division", "organizations"])
-    if "organization_types" not in registry.columns:
-        registry = registry.withColumn("organization_types", F.array().cast("array<string>"))
     weight = F.greatest(F.size("organization_types"), F.lit(1)).cast("bigint")
-    owned = registry.where(F.col("division").isNotNull()).withColumn("weight", weight)
+    owned = _owned_rows(registry).withColumn("weight", weight)
     return unnest(owned, "organizations", "organization", position="place")
 
 
-def pairs(registry: DataFrame) -> DataFrame:
+def pairs(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each linked division and organization, with the summed weight of their links."""
-    return links(registry).groupBy("division", "organization").agg(F.sum("weight").alias("weight"))
+    linked = links(registry).groupBy(*by, "division", "organization")
+    return linked.agg(F.sum("weight").alias("weight"))
 
 
 def as_edges(linked: DataFrame, *keep: Column | str) -> DataFrame:
@@ -158,16 +166,18 @@ def _detail(registry: DataFrame, column: str) -> Column:
 def adjacency(registry: DataFrame) -> DataFrame:
     """Each node with all its neighbors in one sorted array.
 
-    A hub makes a long row; :func:`snapgraph.operators.network.ranked_neighbors` does not.
+    The arrays are put together from :func:`snapgraph.operators.network.adjacency_chunks`, which
+    also serves hubs too large for a row.
     """
-    return (
-        network.both_ways(as_edges(pairs(registry)))
-        .groupBy(*NODE_KEY)
-        .agg(
-            F.sort_array(F.collect_list("neighbor")).alias("neighbors"),
-            F.count("*").alias("n_neighbors"),
-        )
-    )
+    chunks = network.adjacency_chunks(as_edges(pairs(registry)))
+    whole = chunks.groupBy(*NODE_KEY).agg(joined_chunks().alias("neighbors"))
+    return whole.withColumn("n_neighbors", F.size("neighbors").cast("bigint"))
+
+
+def top_hubs(registry: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best connected organizations and the ``k`` best connected divisions."""
+    hubs = network.top_nodes(as_edges(links(registry)), [ORG, DIVISION], k)
+    return hubs.withColumnRenamed("degree", "connections")
 
 
 def hub_partners(registry: DataFrame, k: int = 5) -> DataFrame:
@@ -179,7 +189,7 @@ def hub_partners(registry: DataFrame, k: int = 5) -> DataFrame:
 
 def type_legend(registry: DataFrame) -> DataFrame:
     """Each organization type in the network, with its number of links and its class code."""
-    owned = registry.where(F.col("division").isNotNull())
+    owned = _owned_rows(registry)
     counts = (
         unnest(owned.withColumn("n", F.size("organizations")), "organization_types", "type")
         .groupBy(F.col("type").alias("organization_type"))

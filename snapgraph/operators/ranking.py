@@ -72,6 +72,24 @@ def _group_offsets(
     )
 
 
+def in_chunks(frame: DataFrame, keys: Sequence[str], item: str, size: int = 10_000) -> DataFrame:
+    """Each key's values of ``item`` in order, as rows of ``chunk_no`` and up to ``size`` ``items``.
+
+    A huge key is sorted by many tasks, and no row grows with it.
+    """
+    numbered = number_rows(frame.select(*keys, item), "place", [item], within=keys, start=0)
+    return numbered.groupBy(*keys, F.expr(f"place DIV {size} AS chunk_no")).agg(
+        F.sort_array(F.collect_list(item)).alias("items")
+    )
+
+
+def joined_chunks(only: Column | None = None) -> Column:
+    """An aggregate that puts rows of :func:`in_chunks`, or ``only`` some, end to end."""
+    chunk = F.struct("chunk_no", "items")
+    chunks = F.collect_list(chunk if only is None else F.when(only, chunk))
+    return F.flatten(F.sort_array(chunks)["items"])
+
+
 def top_k(frame: DataFrame, score: str, tie_break: str, k: int) -> DataFrame:
     """The ``k`` rows of highest ``score``, with a ``rank`` from 1. Each task sends on only k."""
     best = frame.orderBy(F.desc(score), tie_break).limit(k)

@@ -1,13 +1,23 @@
 """Named queries on the network between divisions and partner organizations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from snapgraph.operators import network, partner_network
-from snapgraph.operators.partner_network import DETAIL_COLUMNS, DIVISION, INPUT_COLUMNS, ORG
+from snapgraph.operators import neighborhood, network, partner_network
+from snapgraph.operators.partner_network import DETAIL_COLUMNS, INPUT_COLUMNS
 from snapgraph.plans import inputs
 from snapgraph.sources.scratch import scratch_folder
 from snapgraph.sources.sinks import write_csv, write_table
 
+# The nodes whose neighborhood is shown unless others are chosen, by type and name.
+_SELECTED_NODES = (
+    ("division", "Hevsolfov Office"),
+    ("org", "Hevsolfov Office"),
+    ("staff", "Virberfos, Hirho@AGY"),
+    ("field", "Silt Mapping"),
+)
+
 
 def partner_network_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Write the weighted edges between divisions and organizations."""
@@ -47,9 +57,7 @@ def partner_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_partner_hubs(spark: SparkSession, folder: str) -> DataFrame:
     """Name the five best connected organizations and the five best connected divisions."""
-    links = partner_network.links(inputs.registry(spark, folder, INPUT_COLUMNS))
-    hubs = network.top_nodes(partner_network.as_edges(links), [ORG, DIVISION])
-    return hubs.withColumnRenamed("degree", "connections")
+    return partner_network.top_hubs(inputs.registry(spark, folder, INPUT_COLUMNS))
 
 
 def hub_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +65,14 @@ def hub_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
     return partner_network.hub_partners(inputs.registry(spark, folder, INPUT_COLUMNS))
 
 
+def node_neighborhood(
+    spark: SparkSession, folder: str, nodes: Sequence[tuple[str, str]] = _SELECTED_NODES
+) -> DataFrame:
+    """Show all that some divisions, organizations, staff or fields are connected to."""
+    registry = inputs.registry(spark, folder, neighborhood.INPUT_COLUMNS)
+    return neighborhood.neighborhoods(registry, nodes)
+
+
 def organization_type_legend(spark: SparkSession, folder: str) -> DataFrame:
     """Build the legend of organization types, with their counts and class codes."""
     return partner_network.type_legend(inputs.registry(spark, folder, INPUT_COLUMNS))

@@ -1,9 +1,11 @@
 """Named queries that load, check and roll up exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapgraph.columns import LIST_COLUMNS, TRACKED_COLUMNS
-from snapgraph.jobs import load, report, uploaded_files
+from snapgraph.functions import cells
+from snapgraph.jobs import charts, list_reports, load, report, uploaded_files
 from snapgraph.operators import audit, hierarchy
 from snapgraph.operators.registry import PLAIN_COLUMNS, list_values, preview
 from snapgraph.plans import inputs
@@ -14,9 +16,11 @@ from snapgraph.sources.tables import read_table
 _ITEM_NAMES = {
     "organization_types": "organization_type",
     "partnership_types": "partnership_type",
+    "programs": "program",
     "investments": "investment",
     "science_fields": "field",
 }
+_AMOUNTS = ("contract_amount", "contract_amount_v2")
 
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +40,17 @@ def report_build(spark: SparkSession, folder: str) -> DataFrame:
     previous, export = inputs.both_exports(spark, folder)
     taxonomy, output = inputs.taxonomy(spark, folder), scratch_folder(spark)
     outcome = report.build_report(spark, export, output, taxonomy=taxonomy, previous=previous)
+    if outcome.exit_code:
+        raise RuntimeError(f"The report is incomplete: {outcome.figures['notes']}")
     return outcome.table.select("result", "n_rows", "total")
 
 
+def chart_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six data sets behind the charts as files, and give the size and total of each."""
+    export, taxonomy = read_table(spark, folder, inputs.CURRENT), inputs.taxonomy(spark, folder)
+    return charts.export_chart_data(spark, export, taxonomy, scratch_folder(spark)).table
+
+
 def list_cell_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the empty, proper, broken and plain cells of each list column."""
     return audit.list_cell_audit(inputs.registry(spark, folder, LIST_COLUMNS))
@@ -75,8 +87,23 @@ def rollup_partnership_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_contract_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Sum contract amounts by division, then status, colored by the revised amount."""
-    path, measures = ["division", "status"], ["contract_amount", "contract_amount_v2"]
-    return hierarchy.roll_up(inputs.registry(spark, folder, [*path, *measures]), path, *measures)
+    path = ["division", "status"]
+    return hierarchy.roll_up(_with_amounts(spark, folder, path), path, *_AMOUNTS)
+
+
+def rollup_numeric_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum what contract revisions added or cut, by program and investment, colored by ratio."""
+    path, (original, revised) = ["programs", "investments"], map(F.col, _AMOUNTS)
+    ratio = F.when(original > 0, revised.cast("double") / original)
+    registry = _with_amounts(spark, folder, path)
+    measured = registry.withColumns({"revision": revised - original, "ratio": ratio})
+    outcome = charts.export_rollup(measured, path, scratch_folder(spark), "revision", "ratio")
+    return outcome.table.withColumnsRenamed(_ITEM_NAMES)
+
+
+def _with_amounts(spark: SparkSession, folder: str, path: list[str]) -> DataFrame:
+    registry = inputs.registry(spark, folder, [*path, *_AMOUNTS])
+    return registry.withColumns({name: cells.amount(name) for name in _AMOUNTS})
 
 
 def csv_upload_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +122,9 @@ def csv_upload_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ID watchdog on every uploaded CSV file against its list's previous one."""
     upload_files = read_table(spark, folder, "upload_files")
     return uploaded_files.diff_files(upload_files, scratch_folder(spark)).table
+
+
+def list_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate every uploaded CSV file, and build each list's report from its last that passed."""
+    uploaded, taxonomy = read_table(spark, folder, "upload_files"), inputs.taxonomy(spark, folder)
+    return list_reports.report_lists(uploaded, taxonomy, scratch_folder(spark)).table

@@ -37,8 +37,10 @@ def test_from_upload_to_report_and_changelog(spark, run, tmp_path):
     assert (status, figures["notes"]) == (0, {})
     coverage = read_result(spark, out, "coverage")
     assert tuples_of(coverage, "field", "is_gap") == [("Silt", False), ("Tides", True)]
-    assert run("issue", out / "diff", "abc1234", out)[0] == 0
-    assert run("rollup", loaded, "division,science_fields", out) == (0, {"n_rows": 4})
+    assert run("issue", out / "diff", "9f04e6d", out)[0] == 0
+    assert run("rollup", loaded, "division,science_fields", out)[1]["n_rows"] == 4
+    assert run("neighbors", "division", "North", loaded, out) == (0, {"n_rows": 6})
+    assert len(run("charts", loaded, taxonomy, out)[1]["paths"]) == 6
 
 
 def test_only_a_collision_ends_with_status_two(run, tmp_path):

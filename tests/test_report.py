@@ -1,14 +1,18 @@
 import csv
 import json
+from decimal import Decimal
 
 import pytest
 
-from snapgraph import build_report, enrich, load_registry, roll_up, run_watchdog
+from snapgraph import build_report, enrich, load_registry, read_report, roll_up, run_watchdog
+from snapgraph.jobs.charts import export_chart_data, export_rollup
 from snapgraph.operators import coverage, partner_network, staff_network
 from snapgraph.operators.hierarchy import leaf_rows
+from snapgraph.plans.registry.queries import rollup_numeric_measure
 from snapgraph.sources.sinks import read_result, write_csv, write_json
 from snapgraph.sources.tables import read_table
-from tests.helpers import export_of, registry_of, taxonomy_of, tuples_of
+from tests import brute_force, odd_tables
+from tests.helpers import export_of, frame_of, registry_of, taxonomy_of, tuples_of
 
 ROWS = [
     {
@@ -56,7 +60,17 @@ def test_missing_inputs_are_noted_and_leave_nothing_stale(spark, tmp_path, taxon
     assert set(notes) == {"coverage", "staff_edges", "staff_nodes", "changes"}
     assert "gone.csv" in notes["coverage"]
     assert figures(outcome)["partner_edges"] == [3, 5]
-    assert tuples_of(read_result(spark, tmp_path, "coverage")) == [(notes["coverage"],)]
+    assert outcome.exit_code == 0 and read_report(spark, tmp_path, "partner_edges").count() == 3
+    with pytest.raises(LookupError, match="gone.csv"):
+        read_report(spark, tmp_path, "coverage")
+    assert [path.name for path in tmp_path.glob("coverage/v*")] == ["v000001"]
+
+
+def test_a_failure_outside_the_networks_fails_the_report(spark, tmp_path, taxonomy):
+    export = export_of(spark, *ROWS)
+    outcome = build_report(spark, export, tmp_path, taxonomy=taxonomy, previous=export.drop("id"))
+    assert (outcome.exit_code, set(outcome.figures["notes"])) == (1, {"changes"})
+    assert not (tmp_path / "changes").exists()
 
 
 def test_a_failing_network_does_not_stop_the_other_results(spark, tmp_path, taxonomy):
@@ -64,16 +78,23 @@ def test_a_failing_network_does_not_stop_the_other_results(spark, tmp_path, taxo
     outcome = build_report(spark, export, tmp_path, taxonomy=taxonomy, previous=export)
     assert set(outcome.figures["notes"]) == {"partner_edges", "partner_nodes"}
     assert "organizations" in outcome.figures["notes"]["partner_edges"]
-    assert figures(outcome)["staff_edges"] == [3, None]
+    assert figures(outcome)["staff_edges"] == [3, None] and outcome.exit_code == 0
 
 
 @pytest.mark.parametrize("unmapped", ["Uncategorized", None])
-def test_a_taxonomy_too_large_to_inline_enriches_alike(spark, odd_folder, unmapped):
-    registry = load_registry(read_table(spark, odd_folder, "partnerships"))
-    lines = read_table(spark, odd_folder, "taxonomy")
-    inlined = enrich(registry, lines, unmapped=unmapped)
-    joined = enrich(registry, lines, unmapped=unmapped, max_inline_fields=0)
-    assert tuples_of(joined) == tuples_of(inlined)
+def test_enrichment_ignores_unused_fields_and_repeated_row_numbers(spark, odd_folder, unmapped):
+    lines = read_table(spark, odd_folder, "partnership_history").select("row_no", "science_fields")
+    category_of = dict(zip(odd_tables.FIELDS, ["Water", "Sky", "Water"], strict=False))
+    entries = [(category, field) for field, category in category_of.items()]
+    taxonomy = taxonomy_of(spark, *entries, *(("Idle", f"unused {n}") for n in range(2500)))
+
+    expected = []
+    for row_no, cell in tuples_of(lines):
+        fields = brute_force.value(cell)
+        found = dict.fromkeys(filter(None, (category_of.get(field, unmapped) for field in fields)))
+        expected.append((row_no, list(found) if fields and isinstance(fields, list) else None))
+    twice = enrich(enrich(load_registry(lines), taxonomy), taxonomy, unmapped=unmapped)
+    assert sorted(tuples_of(twice, "row_no", "categories"), key=repr) == sorted(expected, key=repr)
 
 
 def test_plain_text_can_be_enriched_too(spark, taxonomy):
@@ -140,3 +161,43 @@ def test_unknown_columns_are_refused_by_name(spark):
         leaf_rows(registry, ["status", "colour"])
     with pytest.raises(ValueError, match="budget"):
         roll_up(registry, ["status"], value="budget")
+
+
+def test_numbers_in_text_keep_sign_and_decimals_and_other_text_is_reported(spark, tmp_path):
+    rows = [("A", "-5", "0.125"), ("A", " $1,000.0625", "2"), ("B", "tbd", "1,5"), ("B", "NA", "")]
+    registry = load_registry(frame_of(spark, rows, "unit string, cost string, score string"))
+    outcome = export_rollup(registry, ["unit"], tmp_path, value="cost", color="score")
+    color = pytest.approx((5 * 0.125 + 1000.0625 * 2) / 1005.0625)
+    assert tuples_of(outcome.table.where("depth = 1"), "unit", "value", "color") == [
+        ("A", Decimal("995.0625"), color),
+        ("B", 0, None),
+    ]
+    assert outcome.figures == {"n_rows": 3, "n_unreadable": 2}
+    strays = read_result(spark, tmp_path, "rollup_unreadable")
+    assert tuples_of(strays) == [("cost", "tbd", 1), ("score", "1,5", 1)]
+
+
+def test_rolling_up_contract_revisions(spark, tmp_path):
+    columns = ("programs", "investments", "contract_amount", "contract_amount_v2")
+    rows = [("P", "Staff", "$400", "100"), ("P", "Staff", "100", "200"), ("P", "Data", "0", "50.5")]
+    rows += [("P", "Data", "7", None), ("P", None, "1", "9")]
+    cells = [dict(zip(columns, row, strict=True)) for row in rows]
+    nodes = rollup_numeric_measure(spark, odd_tables.write(tmp_path, {"partnerships": cells}))
+    assert dict(nodes.dtypes)["value"] == "decimal(38,2)"
+    assert tuples_of(nodes) == [
+        (0, None, None, 4, -149.5, 1.0, 0.6875),
+        (1, "P", None, 4, -149.5, 1.0, 0.6875),
+        (2, "P", "Data", 2, 50.5, 50.5 / -149.5, None),
+        (2, "P", "Staff", 2, -200, 200 / 149.5, 0.6875),
+    ]
+
+
+def test_chart_files_stay_where_the_caller_wants_them(spark, tmp_path, taxonomy):
+    names = ['The "Open" Lab, Ltd', "Coopérative", "a|b", "two\nlines"]
+    export_chart_data(spark, export_of(spark, *ROWS), taxonomy, tmp_path / "charts")
+    export = export_of(spark, {"division": "North", "organizations": names})
+    outcome = export_chart_data(spark, export, taxonomy, tmp_path / "charts")
+    assert ("node_label_table", 5, 8) in tuples_of(outcome.table)
+    parts = (tmp_path / outcome.figures["paths"]["partner_adjacency"]).glob("part-*")
+    nodes = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    assert [node["neighbors"] for node in nodes if node["name"] == "North"] == [sorted(names)]

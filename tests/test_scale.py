@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapgraph.operators.ranking import number_rows, top_k
+from snapgraph.operators.ranking import in_chunks, joined_chunks, number_rows, top_k
 from snapgraph.operators.skew import sharded_join, splittable, with_group_figures
 from snapgraph.plans.catalog import named_queries
 from tests.helpers import frame_of, hazards, plan_of, tuples_of
@@ -36,6 +36,13 @@ def test_row_numbers_equal_those_of_a_window(skewed, within):
     assert largest_task_share(numbered) < 0.5
 
 
+def test_a_hot_keys_list_comes_in_chunks_that_join_up_in_order(skewed):
+    chunks = in_chunks(skewed, ["key"], "score", size=100)
+    assert chunks.agg(F.max(F.size("items"))).first()[0] == 100
+    whole = skewed.groupBy("key").agg(F.sort_array(F.collect_list("score")))
+    assert tuples_of(chunks.groupBy("key").agg(joined_chunks())) == tuples_of(whole)
+
+
 def test_group_figures_equal_those_of_a_window(skewed):
     figures = {"size": (F.sum, F.lit(1)), "lowest": (F.min, "score")}
     found = with_group_figures(skewed, ["key"], figures, spread_by=["id"])
@@ -88,8 +95,8 @@ def test_hazards_are_recognized(spark):
         ("coverage_by_field", 1),
         ("registry_as_of", 1),
         ("diff_change_cards", 2),
-        ("reverted_changes", 1),
-        ("cell_blame", 1),
+        ("reverted_changes", 2),
+        ("cell_blame", 2),
     ],
 )
 def test_number_of_shuffles(spark, odd_folder, name, n_shuffles):

@@ -1,13 +1,15 @@
 """The CSV jobs are held against Python's own CSV reader."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
 from snapgraph.columns import HEADERS, LIST_COLUMNS, TRACKED_COLUMNS
+from snapgraph.jobs.changelog import outbox
+from snapgraph.jobs.list_reports import report_lists
 from snapgraph.jobs.uploaded_files import (
     diff_files,
     ingest_files,
@@ -16,7 +18,7 @@ from snapgraph.jobs.uploaded_files import (
 )
 from snapgraph.plans.registry import queries
 from snapgraph.plans.streams.queries import stream_csv_ingest
-from snapgraph.sources.tables import SCHEMAS
+from snapgraph.sources.tables import SCHEMAS, read_table
 from snapgraph.sources.upload_files import read_upload_folder
 from snapgraph.streaming.lines import STATE_COLUMNS
 from tests import brute_force
@@ -135,6 +137,63 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     assert tuples_of(quarantine, "file_id", "verdict", "csv_text") == [(2, "malformed", 'ID\n"4')]
 
 
+def test_a_corrected_file_leaves_the_quarantine(spark, tmp_path):
+    ingest_files(files_of(spark, 'ID\n"1', None), tmp_path)
+    outcome = ingest_files(files_of(spark, "ID\n1"), tmp_path)
+    assert tuples_of(outcome.table, "file_id", "id") == [(0, 1)]
+    assert tuples_of(quarantined_files(spark, tmp_path).read(), "file_id") == [(1,)]
+
+
+def gate(old, new):
+    """Whether the rows of a file change anything against those before, and whether they collide."""
+    old, new = brute_force.first_per_id(old), brute_force.first_per_id(new)
+    changed = {
+        name
+        for key in old.keys() & new.keys()
+        for name in (old[key].keys() & new[key].keys()) - {"id"}
+        if brute_force.meaning(old[key][name]) != brute_force.meaning(new[key][name])
+    }
+    return bool(changed) or old.keys() != new.keys(), "organizations" in changed
+
+
+def report_figures(rows, fields):
+    rows = [defaultdict(lambda: None, row) for row in rows]
+    mentions = Counter(item for row in rows for item in brute_force.items(row["science_fields"]))
+    staff_edges = set()
+    for row in rows:
+        listed = brute_force.value(row["science_fields"])
+        contact, division = (brute_force.clean(row[name]) for name in ("contact", "division"))
+        if None not in (contact, division) and isinstance(listed, list) and listed:
+            staff_edges |= {(0, field, contact) for field in listed} | {(1, contact, division)}
+    counts = [mentions[field] for field in fields]
+    n_partner_edges = sum(map(len, brute_force.neighbors(rows).values())) // 2
+    return sum(counts), counts.count(0), n_partner_edges, len(staff_edges)
+
+
+def test_list_reports_also_when_run_again(spark, tmp_path, folder):
+    lines = table_rows(folder, "taxonomy")
+    levels = [[brute_force.clean(line[level]) for level in ("category", "field")] for line in lines]
+    fields = [field for category, field in levels if category and field]
+    lists = defaultdict(list)
+    for file in table_rows(folder, "upload_files"):
+        verdict, header, rows = brute_force.read_file(file)
+        if verdict == "ok" and "ID" in header:
+            lists[file["list_name"]].append((file["uploaded_at"], file["file_id"], rows))
+
+    expected = []
+    for name, files in lists.items():
+        _, file_ids, contents = zip(*sorted(files), strict=True)
+        gates = [gate(old, new) for old, new in pairwise([[], *contents])]
+        live = max(at for at, (_, blocked) in enumerate(gates) if not blocked)
+        counts = gates.count((True, True)), gates.count((True, False))
+        expected.append((name, file_ids[live], *counts, *report_figures(contents[live], fields)))
+
+    tables = [read_table(spark, folder, table) for table in ("upload_files", "taxonomy")]
+    for _ in range(2):
+        assert tuples_of(report_lists(*tables, tmp_path).table) == sorted(expected)
+    assert outbox(spark, tmp_path).read().count() == sum(row[3] for row in expected)
+
+
 def test_every_compared_file_gets_a_document(spark, tmp_path):
     header = "ID,Partnership Organization Name\n"
     texts = [header + "1,A", header + "1, A", "Notes\nno id here", header + "1,B\n2,C"]
