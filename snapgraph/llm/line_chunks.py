@@ -93,7 +93,9 @@ def _without_copies(docs: DataFrame, window: int, radius: int) -> DataFrame:
         return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
 
     shortened = F.when(F.col("removed").isNotNull(), let(F.split("text", "\n"), rejoin))
-    return documents.wrap(docs).join(removed, "row", "left").withColumn("shortened", shortened)
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares a sort.
+    joined = documents.wrap(docs).join(removed.hint("shuffle_hash"), "row", "left")
+    return joined.withColumn("shortened", shortened)
 
 
 def _numbers(items: Column) -> Column:
