@@ -78,9 +78,9 @@ def table_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def run_sql(folder, statement):
+def run_sql(folder, statement, tables=TABLES):
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = connection.execute(statement)
         names = [column[0] for column in result.description]
