@@ -62,3 +62,5 @@ def slices(
         cuts = np.flatnonzero(np.diff(starts // text_bytes, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would keep what the slice needed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()

@@ -10,8 +10,8 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from snapgraph.llm.support import buffers, cluster
 _REMEMBERED_CHUNKS = 1 << 20
 _REMEMBERED_CHUNK_BYTES = 32
 
-_CHUNKS_AT_ONCE = 1 << 14
+_CHUNKS_AT_ONCE = 1 << 11
 
 _STOPS = frozenset(".,:;!?)")
 _LETTER, _STOP, _SPACE = 1, 2, 3
@@ -37,6 +37,8 @@ _KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
 # Patterns whose matches hold no white space, and no stop after a letter.
 _WORD_PATTERNS = frozenset([r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"])
 
+_encoders: WeakKeyDictionary[Broadcast, "ChunkEncoder"] = WeakKeyDictionary()
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in ``folder``, by default that of the variable ``TOKENIZER_DIR``."""
@@ -52,12 +54,13 @@ def share(spark: SparkSession, path: str | Path) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def in_this_worker(kind: Callable[[str], "ChunkEncoder"], file: Broadcast) -> "ChunkEncoder":
-    """The worker's encoder for a shared file. It lasts over the tasks of one query."""
+    """The worker's encoder for a shared file. It is freed when the worker turns to other work."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return kind(file.value)
+    if file not in _encoders:
+        _encoders[file] = kind(file.value)
+    return _encoders[file]
 
 
 class ChunkEncoder:
