@@ -25,7 +25,7 @@ from snapgraph.llm.support import buffers, cluster
 _REMEMBERED_CHUNKS = 1 << 20
 _REMEMBERED_CHUNK_BYTES = 32
 
-_CHUNKS_AT_ONCE = 1 << 11
+_CHUNKS_AT_ONCE = 1 << 16
 
 _STOPS = frozenset(".,:;!?)")
 _LETTER, _STOP, _SPACE = 1, 2, 3
