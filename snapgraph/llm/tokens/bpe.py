@@ -1,13 +1,14 @@
 """Encode and decode texts with a byte-level BPE file of the ``tokenizers`` library.
 
-The file's own rules split a text into words, so that Unicode classes agree with the library's in
-every version. Merging (:mod:`merges`) and decoding are done here, on whole batches. Nothing is
+A *plain* word, Latin letters after at most one space, becomes symbols by array lookups. All other
+text is split into words by the file's own rules, so that Unicode classes agree with the library's
+in every version. Merging (:mod:`merges`) and decoding are done here, on whole batches. Nothing is
 shuffled.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,8 @@ from snapgraph.llm.support import buffers, documents
 from snapgraph.llm.tokens import vocabulary
 from snapgraph.llm.tokens.merges import MergeTable
 
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+
 
 def encode(docs: DataFrame, tokenizer: str | Path, *, decoded: bool = False) -> DataFrame:
     """For each row ``doc_id`` and ``ids``, as the library gives without adding special tokens.
@@ -62,6 +65,14 @@ def decode(encoded: DataFrame, tokenizer: str | Path) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, text string")
 
 
+def fastest_encoder(file: str) -> vocabulary.ChunkEncoder:
+    """A :class:`Codec` if that supports the file, or else the library; the IDs are the same."""
+    try:
+        return Codec(file)
+    except ValueError:
+        return vocabulary.ChunkEncoder(file)
+
+
 def _bytes_of_letters() -> dict[int, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as such, the rest as U+0100 onward."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,6 +94,9 @@ class Codec(vocabulary.ChunkEncoder):
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         n_ids = max(*ids.values(), *self._special.values()) + 1
 
+        if any(chr(letter) + end not in ids for letter in letters for end in ("", word_end)):
+            raise ValueError("The vocabulary lacks a token for some byte")
+        self._letter_of_byte = np.array(sorted(letters, key=letters.get), np.uint16)
         self._symbol, self._last_symbol = np.zeros((2, max(letters) + 1), np.int64)
         for letter in letters:
             self._symbol[letter] = ids[chr(letter)]
@@ -100,27 +114,71 @@ class Codec(vocabulary.ChunkEncoder):
             spellings[number] = token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
 
-    def encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
-        """Split the chunks into words, and merge the symbols of all words in one flat array."""
-        normalizer, split = self.library.normalizer, self.library.pre_tokenizer.pre_tokenize_str
+        self._lowers_case = self._split("A") == ["a"]
+        self._drops_space = self._split(" a") == ["a"]
+        self._plain_word = self._plain_word_pattern()
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Split the chunks into words, and merge the symbols of all words in flat arrays."""
+        if self._plain_word is None:
+            return self._encode_by_rules(chunks)
+        texts = chunks.view(pa.string())
+        plain = pc.match_substring_regex(texts, self._plain_word).to_numpy(False)
+        encoded = pa.concat_arrays(
+            [self._encode_plain(texts.filter(plain)), self._encode_by_rules(chunks.filter(~plain))]
+        )
+        return encoded.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text without special tokens, in the vocabulary's letters."""
+        if self.library.normalizer is not None:
+            text = self.library.normalizer.normalize_str(text)
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _plain_word_pattern(self) -> str | None:
+        """What the file's rules are known to leave as one word and to change in case at most."""
+
+        def spelt(text: str) -> str:
+            return "".join(map(chr, self._letter_of_byte[list(text.encode())]))
+
+        if not self._cuts_after_words or any(map(str.isalpha, self._special)):
+            return None
+        cased = zip(_LATIN_LETTERS, self._cased(pa.array(_LATIN_LETTERS)).to_pylist(), strict=True)
+        letters = "".join(one for one, result in cased if self._split(one) == [spelt(result)])
+        return rf"\A ?[{letters}]+\z" if letters else None
+
+    def _cased(self, words: pa.Array) -> pa.Array:
+        return pc.utf8_lower(words) if self._lowers_case else words
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        words = pc.ascii_ltrim(words, " ") if self._drops_space else words
+        data, bounds = buffers.from_binary(self._cased(words))
+        ids, bounds = self._merges.apply(self._symbols(self._letter_of_byte[data], bounds), bounds)
+        return buffers.to_binary(ids.astype(np.uint32), bounds)
+
+    def _encode_by_rules(self, chunks: pa.Array) -> pa.Array:
         words, specials, chunk_bounds = [], {}, [0]
-        for chunk in chunks:
-            for place, part in enumerate(self._special_pattern.split(chunk)):
+        for chunk in chunks.to_numpy(False):
+            parts = self._special_pattern.split(chunk.decode(errors="replace"))
+            for place, part in enumerate(parts):
                 if place % 2:
                     specials[len(words)] = self._special[part]
                     words.append("?")  # a word of one symbol, which the special token replaces
                 elif part:
-                    part = normalizer.normalize_str(part) if normalizer is not None else part
-                    words.extend([word for word, _ in split(part)])
+                    words.extend(self._split(part))
             chunk_bounds.append(len(words))
 
         bounds = buffers.bounds_of(list(map(len, words)))
-        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        symbols = self._symbol[letters]
-        symbols[bounds[1:] - 1] = self._last_symbol[letters[bounds[1:] - 1]]
+        symbols = self._symbols(np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), bounds)
         symbols[bounds[list(specials)]] = list(specials.values())
         ids, bounds = self._merges.apply(symbols, bounds)
-        return buffers.to_binary(ids.astype(np.uint32), bounds[chunk_bounds]).to_pylist()
+        return buffers.to_binary(ids.astype(np.uint32), bounds[chunk_bounds])
+
+    def _symbols(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The IDs of single letters; the last of each word may have one of its own."""
+        symbols = self._symbol[letters]
+        symbols[bounds[1:] - 1] = self._last_symbol[letters[bounds[1:] - 1]]
+        return symbols
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of each run of IDs."""

@@ -1,6 +1,7 @@
 """Byte pair encoding of many words at once, in rounds of array operations."""
 
 import numpy as np
+import pyarrow as pa
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -40,7 +41,7 @@ class MergeTable:
         symbols = symbols.astype(np.int64)
         opens = np.zeros(len(symbols) + 1, bool)
         pairs = symbols[:-1] * self._n_ids + symbols[1:]
-        opens[1:-1] = self._seams[np.searchsorted(self._seams, pairs)] != pairs
+        opens[1:-1] = self._seams[_search(self._seams, pairs)] != pairs
         opens[bounds] = True
 
         # ``ranks[i]`` is the rank of the pair that starts at symbol ``i``.
@@ -71,10 +72,16 @@ class MergeTable:
     def _rank_pairs(self, ranks: np.ndarray, symbols: np.ndarray, at: np.ndarray) -> None:
         """Look up the pairs that start ``at``, by binary search."""
         keys = symbols[at] * self._n_ids + symbols[at + 1]
-        found = np.searchsorted(self._keys, keys)
+        found = _search(self._keys, keys)
         ranks[at] = np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)
 
 
+def _search(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Binary search for ``keys``. Few of them differ, and each of those is searched once."""
+    distinct = pa.array(keys).dictionary_encode()
+    return np.searchsorted(ordered, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+
+
 def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     """Of pairs that start at consecutive places, as in ``aaaa``, every other one from the left."""
     first_of_run = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.llm.support import buffers, cluster, documents
-from snapgraph.llm.tokens import vocabulary
+from snapgraph.llm.tokens import bpe, vocabulary
 from snapgraph.llm.tokens.bin_slack import Recipe, plan_bins
 from snapgraph.operators.ranking import number_rows
 from snapgraph.sources.scratch import release
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id:
     file = vocabulary.share(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.in_this_worker(vocabulary.ChunkEncoder, file)
+        encoder = vocabulary.in_this_worker(bpe.fastest_encoder, file)
         for batch in buffers.slices(batches, 2 * buffers.SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1

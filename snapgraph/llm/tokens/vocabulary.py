@@ -1,15 +1,16 @@
 """Tokenizer files, and encoding that handles each distinct word once.
 
-Running text repeats its words so often that looking their IDs up is many times faster than
-encoding them again. So texts are cut into *chunks*, a word with the spaces before it, wherever
-the tokenizer itself would cut, and each Python worker remembers the chunks that it has met.
+Running text repeats its words so often that copying their IDs is many times faster than encoding
+them again. So texts are cut into *chunks*, a word with the spaces before it, wherever the tokenizer
+itself would cut, and only the distinct chunks of a batch are encoded. Nothing is carried from one
+batch to the next, so a worker's memory does not grow with the corpus's vocabulary.
 """
 
 import json
 import os
 import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -21,10 +22,6 @@ from tokenizers import Tokenizer
 
 from snapgraph.llm.support import buffers, cluster
 
-# What a worker remembers, some 150 MB at most. Other chunks are encoded each time they come.
-_REMEMBERED_CHUNKS = 1 << 20
-_REMEMBERED_CHUNK_BYTES = 32
-
 _CHUNKS_AT_ONCE = 1 << 16
 
 _STOPS = frozenset(".,:;!?)")
@@ -33,6 +30,7 @@ _KIND_OF_BYTE = np.zeros(256, np.uint8)
 _KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
 _KIND_OF_BYTE[list(map(ord, _STOPS))] = _STOP
 _KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
+_ACCENTED_ENDINGS = [one.encode()[1] for one in map(chr, range(0xC0, 0x100)) if one.isalpha()]
 
 # Patterns whose matches hold no white space, and no stop after a letter.
 _WORD_PATTERNS = frozenset([r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"])
@@ -71,49 +69,50 @@ class ChunkEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self._cuts_after_words = _cuts_after_words(json.loads(file))
-        self._remembered: dict[bytes, bytes] = {}
 
-    def encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
-        """The IDs of each chunk, as unsigned 32-bit numbers."""
-        encodings = self.library.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """For each chunk of UTF-8 bytes, its IDs as unsigned 32-bit numbers."""
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_pylist()]
+        encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([array("I", each.ids).tobytes() for each in encodings], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts, and their bounds."""
         data, offsets = buffers.from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_after_words:
-            is_cut[_ends_of_words(data)] = True
+            is_cut[_edges_of_words(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = buffers.to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(chunks.dictionary.to_numpy(False)), pa.large_binary())
+        parts = [
+            self.encode_chunks(chunks.dictionary.slice(first, _CHUNKS_AT_ONCE))
+            for first in range(0, len(chunks.dictionary), _CHUNKS_AT_ONCE)
+        ]
+        encoded = pa.chunked_array(parts, pa.binary()).cast(pa.large_binary()).combine_chunks()
         ids, chunk_bounds = buffers.from_binary(encoded.take(chunks.indices), np.uint32)
         return ids, chunk_bounds[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _CHUNKS_AT_ONCE):
-            some = missing[first : first + _CHUNKS_AT_ONCE]
-            fresh = chunks[some]
-            has_room = len(self._remembered) < _REMEMBERED_CHUNKS
-            found = self.encode_chunks([chunk.decode(errors="replace") for chunk in fresh])
-            for at, chunk, ids in zip(some, fresh, found, strict=True):
-                encoded[at] = ids
-                if has_room and len(chunk) <= _REMEMBERED_CHUNK_BYTES:
-                    self._remembered[chunk] = ids
-        return encoded
-
-
-def _ends_of_words(data: np.ndarray) -> np.ndarray:
-    """The places where white space surely starts, or where a stop follows an ASCII letter."""
+
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    """The kind of each byte. Both bytes of the letters from À to ÿ count as a letter."""
     kinds = _KIND_OF_BYTE[data]
+    first = np.flatnonzero(data[:-1] == 0xC3)
+    first = first[np.isin(data[first + 1], _ACCENTED_ENDINGS)]
+    kinds[first] = kinds[first + 1] = _LETTER
+    return kinds
+
+
+def _edges_of_words(data: np.ndarray) -> np.ndarray:
+    """Where white space surely starts, a stop follows a letter, or a letter a lone line break."""
+    kinds = _kinds_of(data)
     at = np.flatnonzero(kinds[1:] >= _STOP) + 1
     # In UTF-8, all other white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
     two_back, three_back = data.take(at - 2, mode="clip"), data.take(at - 3, mode="clip")
     after_word = (data[at - 1] > 0x20) & (two_back != 0xC2) & (three_back >> 2 != 0xE0 >> 2)
-    return at[(kinds[at - 1] == _LETTER) | (after_word & (kinds[at] == _SPACE))]
+    ends = at[(kinds[at - 1] == _LETTER) | (after_word & (kinds[at] == _SPACE))]
+    new_lines = ends[data[ends] == ord("\n")] + 1
+    return np.append(ends, new_lines[kinds.take(new_lines, mode="clip") == _LETTER])
 
 
 def _cuts_after_words(file: dict) -> bool:
@@ -125,7 +124,7 @@ def _cuts_after_words(file: dict) -> bool:
     def keeps_words_apart(step: dict) -> bool:
         if step["type"] == "Replace":
             return (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " ")
-        return step["type"] in ("NFC", "NFD", "Lowercase")
+        return step["type"] in ("NFC", "Lowercase")
 
     def splits_words(step: dict) -> bool:
         if step["type"] == "Split":
@@ -137,7 +136,8 @@ def _cuts_after_words(file: dict) -> bool:
 
     def is_one_word(token: dict) -> bool:
         content = token["content"]
-        looks_around = token["rstrip"] or token["single_word"]
+        takes_line_break = token["lstrip"] and content[:1].isalpha()
+        looks_around = takes_line_break or token["rstrip"] or token["single_word"]
         return content.split() == [content] and _STOPS.isdisjoint(content) and not looks_around
 
     splitters = steps(file["pre_tokenizer"], "pretokenizers")

@@ -47,6 +47,45 @@ def test_ids_are_those_of_the_library(name, encoder):
     assert own_ids(own, texts[:2000]) + own_ids(own, texts[2000:]) == library_ids(file, texts)
 
 
+def latin_texts():
+    """Made-up lines of words in all Latin letters, with the signs that lie among those."""
+    chance = random.Random(2)
+    signs = [*map(chr, range(0x41, 0x250)), *40 * "aeT×÷é", *60 * " \n.,"]
+    return ["".join(chance.choices(signs, k=chance.randrange(40))) for _ in range(5000)]
+
+
+def with_word_as_token(settings):
+    token = {"content": "ae", "id": settings["model"]["vocab"]["ae"]}
+    settings["added_tokens"].append(settings["added_tokens"][-1] | token)
+
+
+def with_token_that_takes_spaces(settings):
+    with_word_as_token(settings)
+    settings["added_tokens"][-1]["lstrip"] = True
+
+
+def with_decomposed_accents(settings):
+    settings["normalizer"] = {"type": "NFD"}
+
+
+@pytest.mark.parametrize(
+    "change", [None, with_word_as_token, with_token_that_takes_spaces, with_decomposed_accents]
+)
+@pytest.mark.parametrize("name", FILES)
+def test_plain_words_follow_the_rules_of_the_file(name, change):
+    settings = json.loads(tokenizer_path(name).read_text("utf-8"))
+    if change:
+        change(settings)
+    file, texts = json.dumps(settings), latin_texts()
+    assert own_ids(bpe.fastest_encoder(file), texts) == library_ids(file, texts)
+
+
+@pytest.mark.parametrize("texts", [[""], ["plain"], ["!?"], ["\n"], ["é"], ["end\n", "start"]])
+def test_batches_with_one_kind_of_chunk(texts):
+    file = tokenizer_path(queries.PACKING_TOKENIZER).read_text("utf-8")
+    assert own_ids(bpe.Codec(file), texts) == library_ids(file, texts)
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     settings = json.loads(tokenizer_path(queries.BYTE_TOKENIZER).read_text("utf-8"))
     settings["pre_tokenizer"]["add_prefix_space"] = True
