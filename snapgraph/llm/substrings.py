@@ -3,26 +3,30 @@
 A window of words can only repeat if both of its halves do. So all short windows are counted over
 the corpus, those made of two repeated halves are counted at twice the length, and so on up to
 the full window. A block of documents in which no candidate survives asks nothing further. Longer
-repeats need no level of their own, since they are covered by their windows.
+repeats are covered by their windows, so removal needs no further level;
+:func:`repeats_by_length` doubles on until no candidate is left anywhere.
 
 The shorter levels only rule windows out, and cost four bytes of shuffle per candidate. The last
 level decides, by two independent 64-bit hashes.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from snapgraph.llm.support import buffers, census, documents
+from snapgraph.llm.support import buffers, census, cluster, documents
 from snapgraph.llm.support.words import MULTIPLIERS, Words, window_hashes, words_left
 
 _RESULT = (
     f"row {documents.ROW_KEY}, n_words bigint, n_removed bigint, "
     "spans array<struct<start: bigint, end: bigint>>, text string"
 )
+_PASSAGE = f"row {documents.ROW_KEY}, n_words bigint, text string"
 
 
 def remove_repeated_passages(
@@ -42,6 +46,33 @@ def remove_repeated_passages(
     numbers from 0, end exclusive) and the ``text`` that is left, in its own spacing. A null text
     has no words and comes back empty. Repeated rows are copies like any other.
     """
+    return _with_repeats(docs, window, shortest, block_bytes, _cut, _RESULT)
+
+
+def repeats_by_length(
+    docs: DataFrame, window: int = 50, *, shortest: int = 8, block_bytes: int = buffers.SLICE_BYTES
+) -> DataFrame:
+    """The passages that ``window``, twice that, four times that and so on would each remove.
+
+    This tells boilerplate from copied documents, and helps to choose a window. Each level searches
+    only the passages of the one before, and the last is that which finds none.
+
+    Returns for each passage and level ``doc_id``, ``n_words``, ``text`` and ``window``. Null, empty
+    and unique texts have no rows. Repeated rows are copies, and each has passages of its own.
+    """
+    levels = []
+    while not levels or not docs.isEmpty():
+        found = _with_repeats(docs, window, shortest, block_bytes, _passages, _PASSAGE)
+        docs = cluster.checkpointed(found.withColumn("window", F.lit(window).cast("bigint")))
+        levels.append(docs)
+        window = shortest = 2 * window
+    return reduce(DataFrame.union, levels)
+
+
+def _with_repeats(
+    docs: DataFrame, window: int, shortest: int, block_bytes: int, report: Callable, schema: str
+) -> DataFrame:
+    """Double up to ``window``, and ``report`` on each block, given the last level's answers."""
     if window < 1 or shortest < 1:
         raise ValueError("window and shortest must be at least one word")
     layout = census.Census.of(docs, block_bytes)
@@ -49,8 +80,8 @@ def remove_repeated_passages(
     for shorter, length in pairwise([None, *level_lengths(window, shortest)]):
         ask = partial(_ask, layout, shorter, length, length == window)
         answers = census.answer(layout.each_block(docs, answers, ask, census.MESSAGE))
-    cut = layout.each_block(docs, answers, partial(_cut, window), _RESULT)
-    return cut.select(documents.id_in("row").alias("doc_id"), *cut.columns[1:])
+    rows = layout.each_block(docs, answers, partial(report, window), schema)
+    return rows.select(documents.id_in("row").alias("doc_id"), *rows.columns[1:])
 
 
 def level_lengths(window: int, shortest: int) -> list[int]:
@@ -97,18 +128,33 @@ def _repeated_starts(words: Words, length: int, answers: pa.Table) -> np.ndarray
     return asked[census.counts(window_hashes(words.hashes, length)[asked], answers) > 1]
 
 
-def _cut(window: int, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Merge the block's repeated windows into spans, and take those out of the texts."""
-    words = Words(docs["text"])
+def _spans(words: Words, window: int, answers: pa.Table) -> tuple[np.ndarray, ...]:
+    """Merge repeated windows that touch into spans: their texts, first words and ends."""
     repeated = _repeated_starts(words, window, answers)
     owner = np.searchsorted(words.bounds, repeated, side="right") - 1
     opens = (np.diff(repeated, prepend=0) > window) | (np.diff(owner, prepend=-1) > 0)
-    starts, ends = repeated[opens], repeated[np.roll(opens, -1)] + window
+    return owner[opens], repeated[opens], repeated[np.roll(opens, -1)] + window
+
+
+def _passages(window: int, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """The block's repeated spans, each as a text."""
+    words = Words(docs["text"])
+    owner, starts, ends = _spans(words, window, answers)
+    edges = np.column_stack([words.starts[starts], words.ends[ends - 1]]).ravel()
+    gaps_and_spans = buffers.to_binary(words.data, np.append(0, edges))
+    texts = gaps_and_spans.take(np.arange(1, len(edges), 2)).view(pa.string())
+    return pa.table({"row": docs["row"].take(owner), "n_words": ends - starts, "text": texts})
+
+
+def _cut(window: int, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Take the block's repeated spans out of its texts."""
+    words = Words(docs["text"])
+    owner, starts, ends = _spans(words, window, answers)
     span_bounds = np.searchsorted(starts, words.bounds)
 
     # A span takes the spaces after it along, up to the next word or the end of its text.
     next_word = np.append(words.starts, len(words.data))[ends]
-    cut_from, cut_to = words.starts[starts], np.minimum(next_word, words.text_ends[owner[opens]])
+    cut_from, cut_to = words.starts[starts], np.minimum(next_word, words.text_ends[owner])
     change = np.zeros(len(words.data), np.int8)
     for at, step in ((words.text_starts, 1), (words.text_ends, -1), (cut_from, -1), (cut_to, 1)):
         change[at] += step
@@ -116,7 +162,7 @@ def _cut(window: int, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table
     kept_bounds = buffers.bounds_of(words.text_ends - words.text_starts)
     kept_bounds -= buffers.bounds_of(cut_to - cut_from)[span_bounds]
 
-    first_word = words.bounds[owner[opens]]
+    first_word = words.bounds[owner]
     spans = pa.StructArray.from_arrays([starts - first_word, ends - first_word], ["start", "end"])
     return pa.table(
         {

@@ -11,6 +11,9 @@ A Spark row per hash would shuffle several times the corpus. Instead, documents
 
 Blocks and buckets grow in number with the corpus, not in size. Both follow from content alone,
 so a task that runs again after a failure sends exactly the same rows.
+
+The more buckets there are, the fewer hashes share a row. With blocks of 4 MB that is about a
+hundred at 30 GB, and one from some terabytes on; larger blocks put that point off quadratically.
 """
 
 from collections.abc import Callable

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from snapgraph.llm import queries
-from snapgraph.llm.substrings import level_lengths, remove_repeated_passages
+from snapgraph.llm.substrings import level_lengths, remove_repeated_passages, repeats_by_length
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, edited, in_order, prose, run_sql, words
 
@@ -62,7 +62,29 @@ def test_spans_count_from_the_start_of_their_own_document(spark):
     assert collected(cut.select("spans").distinct()) == [([{"start": 1, "end": 4}],)]
 
 
+def test_doubling_goes_on_until_nothing_repeats(spark):
+    chance = random.Random(5)
+    passage = prose(chance, 45)
+    texts = [prose(chance, 9) + passage[n : 45 - n] + prose(chance, 4) for n in range(0, 24, 2)]
+    texts += [passage[:12] + prose(chance, 3) + passage[:12], ["echo"] * 21]
+    rows = [(n, chance.choice([" ", "\n"]).join(text)) for n, text in enumerate(texts)] + ODD_ROWS
+
+    found = repeats_by_length(docs_of(spark, rows).selectExpr("*", "1 AS window"), 5, shortest=2)
+    covered = Counter()
+    for doc_id, n_words, text, window in collected(found):
+        assert len(words(text)) == n_words and text in dict(rows)[doc_id]
+        covered[doc_id, window] += n_words
+    assert covered == {
+        (doc_id, window): n_removed
+        for window in (5, 10, 20, 40, 80)
+        for doc_id, _, n_removed, _ in brute_force(rows, window)
+        if n_removed
+    }
+    assert max(window for _, window in covered) == 40
+
+
 def test_an_empty_table(spark):
+    assert collected(repeats_by_length(docs_of(spark, []))) == []
     assert collected(remove_repeated_passages(docs_of(spark, []))) == []
 
 
