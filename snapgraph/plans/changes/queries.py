@@ -19,7 +19,7 @@ def _comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_documents(read_table(spark, folder, "diff_documents").dropDuplicates(["doc_id"]))
+    return read_table(spark, folder, "diff_documents")
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,19 +80,19 @@ def orphan_reassignments(spark: SparkSession, folder: str) -> DataFrame:
 
 def diff_banner(spark: SparkSession, folder: str) -> DataFrame:
     """Give the banner figures and warnings of each stored diff document."""
-    return changelog.banners(_documents(spark, folder))
+    return changelog.banners(parse_documents(_documents(spark, folder))).distinct()
 
 
 def changelog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the diff documents into readable before-and-after rows."""
-    return changelog.change_rows(_documents(spark, folder))
+    return changelog.change_rows(parse_documents(_documents(spark, folder).distinct()))
 
 
 def changelog_id_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index the changelog by partnership: how often and when each ID was mentioned."""
-    return changelog.id_index(_documents(spark, folder))
+    return changelog.id_index(parse_documents(_documents(spark, folder)))
 
 
 def changelog_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Write an issue with title, labels and body for each diff document that reports anything."""
-    return write_issues(read_table(spark, folder, "diff_documents"), scratch_folder(spark)).table
+    return write_issues(_documents(spark, folder), scratch_folder(spark)).table

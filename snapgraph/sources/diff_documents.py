@@ -19,9 +19,6 @@ _SHAPE = """struct<
 
 DOCUMENT_SCHEMA = _SHAPE.format(id="bigint", text="string")
 
-# IDs may be written 7.0, which the reader refuses for a bigint. A double would lose digits.
-_WRITTEN_SCHEMA = _SHAPE.format(id="decimal(19, 0)", text="string")
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
@@ -70,7 +67,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The state is ``absent``, ``invalid`` or ``ok``. Sections are null unless it is ok; in a valid
     document a missing section is an empty one.
     """
-    typed = F.from_json("diff_json", _WRITTEN_SCHEMA).cast(DOCUMENT_SCHEMA)
+    typed = F.get("envelope.documents", 0).cast(DOCUMENT_SCHEMA)
     valid = F.col("document").isNotNull()
     state = F.when(valid, "ok").when(F.col("diff_json").isNull(), "absent").otherwise("invalid")
     return (

@@ -8,7 +8,7 @@ from snapgraph.jobs.changelog import quarantined_documents
 from snapgraph.operators import changelog
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
-from snapgraph.sources.diff_documents import parse_documents, refused_documents
+from snapgraph.sources.diff_documents import SECTIONS, parse_documents, refused_documents
 from snapgraph.sources.files import Location
 from snapgraph.streaming import runner
 
@@ -27,13 +27,23 @@ def label_counts(spark: SparkSession, store: Location) -> BatchTable:
 def track_labels(
     documents: DataFrame, store: Location, interval: str | None = None
 ) -> StreamingQuery:
-    """Count each document into :func:`label_counts` once, however often it is delivered."""
+    """Count each document into :func:`label_counts` once, however often it is delivered.
+
+    A valid document is reduced to its counts where it is read. Only refused ones, which the
+    quarantine keeps whole, take their text through the shuffle.
+    """
     spark = documents.sparkSession
+    summaries = (
+        changelog.with_labels(parse_documents(documents))
+        .withColumn("diff_json", F.when(F.col("state") != "ok", F.col("diff_json")))
+        .drop(*SECTIONS)
+    )
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        with runner.cached(parse_documents(batch)) as parsed:
-            quarantined_documents(spark, store).update(refused_documents(parsed), batch_no)
-            labelled = changelog.reportable(parsed).select(
+        with runner.cached(batch):
+            refused = refused_documents(batch).select(*documents.columns, "state")
+            quarantined_documents(spark, store).update(refused, batch_no)
+            labelled = batch.select(
                 "*",
                 F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
                 F.explode("labels").alias("label"),
@@ -41,5 +51,5 @@ def track_labels(
             )
             label_counts(spark, store).update(_add_up(labelled), batch_no)
 
-    first_deliveries = documents.dropDuplicates(["doc_id"])
+    first_deliveries = summaries.dropDuplicates(["doc_id"])
     return runner.start("label_counts", first_deliveries, store, apply_batch, interval)
