@@ -14,6 +14,7 @@ LICENSES = {
     "Unlicense": ("public_domain",),
     "0BSD": ("permissive",),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache License, Version 2.0"),
+    "Artistic-1.0-Perl": ("permissive",),
     "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
     "CC-BY-3.0": ("permissive", "Creative Commons Attribution 3.0"),
@@ -24,11 +25,15 @@ LICENSES = {
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
     "CC-BY-SA-3.0": ("copyleft", "Creative Commons Attribution-ShareAlike 3.0"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
     "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": ("copyleft", "GPLv1", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU GPL v2", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU GPL v3", "GNU General Public License, version 3"),
+    "LGPL-2.0": ("copyleft", "LGPLv2", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-NC-ND-4.0": ("restricted",),
@@ -40,15 +45,30 @@ LICENSES = {
 # The canonical SHA-256 digests of the full texts of the long licenses.
 DIGESTS = {
     "Apache-2.0": "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589",
+    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
     "CC0-1.0": "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188",
+    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
     "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0": "652eeefe4542a613bbc824b2d3125883eeb0dba3f1a7500aaf53e3f42c7a7609",
     "GPL-2.0": "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5",
     "GPL-3.0": "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00",
+    "LGPL-2.0": "29707cf9e35d2c823e79cc5767a98cd6b33ca3b39982078cfb16747790f527f6",
     "LGPL-2.1": "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f",
     "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "bc8c9b3acd20fb0f96ee31abb6bbca1cf1384ddc17f02bf59632d5ce77da42b9",
     "MPL-2.0": "5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200",
 }
 
+# The same for copies that stop at "END OF TERMS AND CONDITIONS".
+DIGESTS_WITHOUT_APPENDIX = {
+    "Apache-2.0": "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde",
+    "GPL-1.0": "0fd74e6f24738ca0c19c7a9868b74d7ce88749df0e6c8637712f9464fa5bf2aa",
+    "GPL-2.0": "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119",
+    "GPL-3.0": "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+    "LGPL-2.0": "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93",
+    "LGPL-2.1": "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
+}
+
 # The parts of a one-line statement such as "This work is licensed under the MIT License".
 _SUBJECTS = ("work", "software", "project", "file", "code", "article")
 _VERBS = ("licensed", "released", "distributed", "available")

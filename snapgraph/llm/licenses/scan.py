@@ -1,8 +1,9 @@
 """Hash-join canonical texts to a catalog of license digests.
 
 The canonical form ignores what the SPDX matching guidelines call immaterial: case, spacing,
-punctuation and comment marks, copyright lines, a title, and equivalent spellings. Anything else
-must be the same, so a license with one word changed is not mistaken for the original.
+punctuation and comment marks, copyright lines, a title, the holder's name in a disclaimer, and
+equivalent spellings. Anything else must be the same, so a license with one word changed is not
+mistaken for the original.
 
 Each document is looked up as a whole, and so is each of its paragraphs and lines, which finds
 the notices in headers and footers. Only the matches and one key per document are shuffled.
@@ -42,6 +43,13 @@ _HEADING = (
     "^(?:(?:the)?(?:mit|isc|bsd(?:[023]|zero)clause|bsd)license(?:mit)?)?"
     "(?:allrightsreserved)?(?=permission|redistribution)"
 )
+# The squeezed words between which the short licenses name their holder.
+_AROUND_HOLDER = (
+    ("neitherthenameof", "northenamesofitscontributors"),
+    ("softwareisprovidedby", "asisandanyexpress"),
+    ("innoeventshall", "beliableforany"),
+)
+_HOLDER_LETTERS = 80
 
 # A catalog of up to so many digests, about 100 bytes each, is broadcast.
 _BROADCAST_ROWS = 200_000
@@ -66,7 +74,8 @@ def default_catalog(spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(pa.Table.from_pylist(rows))
 
     spelt_out = catalog_of(frame(known.known_texts(), "text"))
-    return spelt_out.unionByName(frame(known.DIGESTS.items(), "digest"))
+    digests = [*known.DIGESTS.items(), *known.DIGESTS_WITHOUT_APPENDIX.items()]
+    return spelt_out.unionByName(frame(digests, "digest"))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -121,7 +130,10 @@ def _canonical_lines(text: Column | str) -> Column:
 
 def _squeeze(lines: Column) -> Column:
     """Canonical lines as one string, so that it does not matter where they break."""
-    return F.regexp_replace(F.replace(lines, F.lit("\n")), _HEADING, "")
+    text = F.regexp_replace(F.replace(lines, F.lit("\n")), _HEADING, "")
+    for before, after in _AROUND_HOLDER:
+        text = F.regexp_replace(text, f"{before}.{{1,{_HOLDER_LETTERS}}}?{after}", before + after)
+    return text
 
 
 def _digests(lines: Column) -> Column:
