@@ -21,6 +21,8 @@ from snapgraph.operators.ranking import number_rows
 from snapgraph.sources.scratch import release
 
 _SLOT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+# A plan of up to so many slots, 48 bytes each, is broadcast, so that no length is a hot join key.
+_BROADCAST_SLOTS = 500_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -72,7 +74,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(stored.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity)))
+    plan = _slots(plan_bins(histogram, capacity))
+    slots = pieces.sparkSession.createDataFrame(plan)
+    if len(plan) <= _BROADCAST_SLOTS:
+        slots = F.broadcast(slots)
 
     order = [F.asc_nulls_last("doc_id"), "piece", "row"]
     ranked = number_rows(stored, "rank", order, within=["length"], start=0)

@@ -11,7 +11,7 @@ from snapgraph.llm import queries
 from snapgraph.llm.tokens import packing
 from snapgraph.llm.tokens.bin_slack import fullest_combination, plan_bins
 from snapgraph.llm.tokens.vocabulary import tokenizer_path
-from tests.helpers import rows_of, table_rows
+from tests.helpers import plan_of, rows_of, table_rows
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, in_order, prose
 
 
@@ -54,7 +54,10 @@ def test_the_plan_beats_greedy_filling_and_does_not_grow_with_the_counts():
     assert sum(recipe.bins for recipe in recipes) == 2 * billion
 
 
-def test_sequences_hold_every_piece_once(spark, like_a_cluster):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_sequences_hold_every_piece_once(spark, like_a_cluster, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(packing, "_BROADCAST_SLOTS", 0)
     chance = random.Random(2)
     rows = [(n, " ".join(prose(chance, chance.randrange(30)))) for n in range(150)]
     rows += [(n, "a hot length") for n in range(200, 300)] + ODD_ROWS
@@ -63,6 +66,7 @@ def test_sequences_hold_every_piece_once(spark, like_a_cluster):
     pieces = packing.token_pieces(docs, tokenizer_path(queries.PACKING_TOKENIZER), 64, end_id=1)
     packed = packing.pack(pieces.selectExpr("*", "'x' AS rank", "'y' AS row", "-1 AS offset"), 64)
     assert collected(packed, *pieces.columns) == in_order(expected_pieces(rows, 64))
+    assert ("BroadcastHashJoin [length" in plan_of(packed)) == broadcast
 
     placed = rows_of(packed)
     sizes = sequence_sizes(placed)
