@@ -40,7 +40,8 @@ class JaccardJoin:
     empty set and links with nothing. Repeated rows are copies like any other.
 
     Any threshold gives exact results, but below about 0.7 the sketches rule little out. A task
-    holds ``block_bytes`` of text, or up to twice ``tile_shingles`` shingles, on average.
+    holds ``block_bytes`` of text, or up to twice ``tile_shingles`` shingles, on average. For
+    ``fan_out``, see :mod:`census`.
     """
 
     def __init__(
@@ -51,15 +52,16 @@ class JaccardJoin:
         *,
         block_bytes: int = buffers.SLICE_BYTES,
         tile_shingles: int = 1 << 20,
+        fan_out: int = census.FAN_OUT,
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
         self._similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator())
         self._tile_shingles = tile_shingles
 
-        layout = census.Census.of(docs, block_bytes)
+        layout = census.Census.of(docs, block_bytes, fan_out)
         ask = partial(_ask, layout, self._similarity)
-        answers = census.answer(layout.each_block(docs, None, ask, census.MESSAGE))
+        answers = layout.answer(layout.each_block(docs, None, ask, census.MESSAGE))
         sketch = partial(_sketch, self._similarity)
         sketched = cluster.checkpointed(layout.each_block(docs, answers, sketch, _SKETCHED))
 

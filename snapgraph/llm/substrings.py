@@ -35,18 +35,21 @@ def remove_repeated_passages(
     *,
     shortest: int = 8,
     block_bytes: int = buffers.SLICE_BYTES,
+    fan_out: int = census.FAN_OUT,
 ) -> DataFrame:
     """Cut every word covered by ``window`` consecutive words that also start anywhere else.
 
     All occurrences go, also those within one document, so there are no ties to break. Words are
     compared unchanged, whatever the spaces between them, and always on the input. Doubling begins
-    at ``shortest`` words or somewhat more; that affects the cost only.
+    at ``shortest`` words or somewhat more. Like ``block_bytes`` and ``fan_out``, which lay out
+    the :mod:`census`, that affects the cost only.
 
     Returns for each row ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (word
     numbers from 0, end exclusive) and the ``text`` that is left, in its own spacing. A null text
     has no words and comes back empty. Repeated rows are copies like any other.
     """
-    return _with_repeats(docs, window, shortest, block_bytes, _cut, _RESULT)
+    layout = census.Census.of(docs, block_bytes, fan_out)
+    return _with_repeats(docs, window, shortest, layout, _cut, _RESULT)
 
 
 def repeats_by_length(
@@ -62,7 +65,8 @@ def repeats_by_length(
     """
     levels = []
     while not levels or not docs.isEmpty():
-        found = _with_repeats(docs, window, shortest, block_bytes, _passages, _PASSAGE)
+        layout = census.Census.of(docs, block_bytes)
+        found = _with_repeats(docs, window, shortest, layout, _passages, _PASSAGE)
         docs = cluster.checkpointed(found.withColumn("window", F.lit(window).cast("bigint")))
         levels.append(docs)
         window = shortest = 2 * window
@@ -70,16 +74,20 @@ def repeats_by_length(
 
 
 def _with_repeats(
-    docs: DataFrame, window: int, shortest: int, block_bytes: int, report: Callable, schema: str
+    docs: DataFrame,
+    window: int,
+    shortest: int,
+    layout: census.Census,
+    report: Callable,
+    schema: str,
 ) -> DataFrame:
     """Double up to ``window``, and ``report`` on each block, given the last level's answers."""
     if window < 1 or shortest < 1:
         raise ValueError("window and shortest must be at least one word")
-    layout = census.Census.of(docs, block_bytes)
     answers = None
     for shorter, length in pairwise([None, *level_lengths(window, shortest)]):
         ask = partial(_ask, layout, shorter, length, length == window)
-        answers = census.answer(layout.each_block(docs, answers, ask, census.MESSAGE))
+        answers = layout.answer(layout.each_block(docs, answers, ask, census.MESSAGE))
     rows = layout.each_block(docs, answers, partial(report, window), schema)
     return rows.select(documents.id_in("row").alias("doc_id"), *rows.columns[1:])
 

@@ -3,21 +3,25 @@
 A Spark row per hash would shuffle several times the corpus. Instead, documents are dealt into
 *blocks* of a few megabytes, and the range of hashes into as many *buckets*:
 
-1. Each block sends each bucket one row, with its distinct hashes there and their counts
+1. Each block packs its distinct hashes and their counts into one row per range of buckets
    (:meth:`Census.questions`). However hot a hash is, a block sends it once.
-2. Each bucket adds the counts up, and returns them in the order asked (:func:`answer`).
+2. Each bucket adds the counts up, and returns them in the order asked (:meth:`Census.answer`).
 3. Each block, cogrouped with its answers, computes its hashes again and reads off their counts
    (:func:`counts`).
 
-Blocks and buckets grow in number with the corpus, not in size. Both follow from content alone,
-so a task that runs again after a failure sends exactly the same rows.
+If every block wrote to every bucket, the rows would grow with the square of the corpus. So the
+sum is a tree aggregation: a *relay* merges what some blocks send to one range of buckets, and
+passes it on to narrower ranges. No group sends or receives more than ``fan_out`` rows. With the
+defaults that takes one hop up to 34 GB, and two up to 280 TB.
 
-The more buckets there are, the fewer hashes share a row. With blocks of 4 MB that is about a
-hundred at 30 GB, and one from some terabytes on; larger blocks put that point off quadratically.
+Blocks, relays and buckets grow in number with the corpus, not in size. All follow from content
+alone, so a task that runs again after a failure sends exactly the same rows.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,10 @@ from pyspark.sql import functions as F
 
 from snapgraph.llm.support import buffers, cluster, documents
 
-MESSAGE = "block bigint, bucket bigint, keys binary, counts binary"
+MESSAGE = "sender bigint, receiver bigint, buckets binary, keys binary, counts binary"
+
+# A block of 4 MB then still packs about a hundred hashes into a row.
+FAN_OUT = 8192
 
 # Counts travel in two bytes, so this one stands for itself and for all higher ones.
 MANY = np.iinfo(np.uint16).max
@@ -35,17 +42,33 @@ MANY = np.iinfo(np.uint16).max
 
 @dataclass(frozen=True)
 class Census:
-    """The division of one corpus into ``size`` blocks and ``size`` buckets."""
+    """The division of one corpus into ``fan_out ** hops`` blocks, and as many buckets."""
 
-    size: int
+    fan_out: int
+    hops: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int) -> "Census":
+    def of(cls, docs: DataFrame, block_bytes: int, fan_out: int = FAN_OUT) -> "Census":
         """Measure the corpus, so that a block holds ``block_bytes`` of text or less on average."""
         cluster.ship_library(docs.sparkSession)
         row_bytes = F.octet_length(documents.text()) + 32
         total = docs.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(max(-(-total // block_bytes), cluster.shuffle_partitions(docs.sparkSession)))
+        blocks = max(-(-total // block_bytes), cluster.shuffle_partitions(docs.sparkSession))
+        return cls.with_blocks(blocks, fan_out)
+
+    @classmethod
+    def with_blocks(cls, blocks: int, fan_out: int = FAN_OUT) -> "Census":
+        """At least so many blocks, in the fewest hops that need no more than ``fan_out``."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = next(hops for hops in count(1) if fan_out**hops >= blocks)
+        root = math.floor(blocks ** (1 / hops))
+        return cls(next(width for width in count(root) if width**hops >= blocks), hops)
+
+    @property
+    def size(self) -> int:
+        """The number of blocks, of buckets, and of relays at each hop between them."""
+        return self.fan_out**self.hops
 
     def each_block(
         self,
@@ -68,7 +91,7 @@ class Census:
 
         if answers is None:
             return blocks.groupBy("block").applyInArrow(lambda k, t: run(k, t, None), schema)
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(run, schema)
 
     def questions(
         self, block: int, hashes: np.ndarray, second_hashes: np.ndarray | None = None
@@ -79,59 +102,126 @@ class Census:
         ten thousand come back too high, and none too low. For true counts, give independent
         ``second_hashes`` of the same things; these are sent whole instead.
         """
-        distinct, inverse, own = np.unique(hashes, return_inverse=True, return_counts=True)
         if second_hashes is None:
+            distinct, own = np.unique(hashes, return_counts=True)
             keys = distinct.astype(np.uint32)
         else:
+            distinct, inverse, own = np.unique(hashes, return_inverse=True, return_counts=True)
             keys = np.empty_like(distinct)
             keys[inverse] = second_hashes
         half = np.uint64(32)
-        bucket = ((distinct >> half) * np.uint64(self.size) >> half).astype(np.int64)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        bounds = np.append(starts, len(keys))
-        return pa.table(
-            {
-                "block": np.full(len(starts), block),
-                "bucket": bucket[starts],
-                "keys": buffers.to_binary(keys, bounds),
-                "counts": buffers.to_binary(np.minimum(own, MANY).astype(np.uint16), bounds),
-            }
-        )
+        buckets = ((distinct >> half) * np.uint64(self.size) >> half).astype(np.uint32)
+        return _messages(block, self.size // self.fan_out, buckets, keys, own)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Turn each question into a message with the counts of its keys over all blocks."""
+        return self._answer(questions, self.size // self.fan_out)
+
+    def _answer(self, questions: DataFrame, reach: int) -> DataFrame:
+        """Answer questions whose receivers each stand for ``reach`` buckets."""
+        if reach == 1:
+            return questions.groupBy("receiver").applyInArrow(_add_up, MESSAGE)
+        narrower = reach // self.fan_out
+        relays = questions.groupBy("receiver")
+        onward = relays.applyInArrow(lambda asked: _pass_on(asked, narrower), MESSAGE)
+        answers = self._answer(onward, narrower)
+        # Fresh column references, as the answers descend from the questions.
+        asked_again = questions.toDF(*questions.columns).groupBy("receiver")
+        return asked_again.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, MESSAGE)
+
+
+def counts(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """How often the corpus has each of ``hashes``, which must be those that were asked for."""
+    return _totals(answers)[np.unique(hashes, return_inverse=True)[1]]
 
 
 def note_to_self(block: int, note: bytes) -> pa.Table:
     """A message that comes back unchanged among the answers; see :func:`read_note`."""
-    return pa.table({"block": [block], "bucket": [-1 - block], "keys": [note], "counts": [b""]})
+    return _table([block], [-1 - block], keys=[note])
 
 
 def read_note(answers: pa.Table) -> bytes:
     """The note that a block sent along with its questions."""
-    return answers.filter(pc.field("bucket") < 0)["keys"][0].as_py()
+    return answers.filter(pc.field("receiver") < 0)["keys"][0].as_py()
+
+
+def _messages(
+    sender: int, reach: int, buckets: np.ndarray, keys: np.ndarray, own: np.ndarray
+) -> pa.Table:
+    """Pack keys, in the order of their ``buckets``, into one message per ``reach`` buckets.
+
+    A range of that many buckets has as many receivers, which share the senders between them.
+    """
+    receivers = buckets.astype(np.int64) // reach * reach + sender % reach
+    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    bounds = np.append(starts, len(keys))
+    parts = {"keys": keys, "counts": _saturated(own)}
+    if reach > 1:
+        parts["buckets"] = buckets
+    packed = {name: buffers.to_binary(part, bounds) for name, part in parts.items()}
+    return _table(np.full(len(starts), sender), receivers[starts], **packed)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """A bucket's answers."""
+    keys, own = _unpack(asked)
+    _, inverse = np.unique(keys, return_inverse=True)
+    return _reply(asked, _saturated(np.bincount(inverse, own))[inverse])
+
+
+def _pass_on(asked: pa.Table, reach: int) -> pa.Table:
+    """A relay's questions: each key that it was asked for once, with the sum of its counts."""
+    keys, own = _unpack(asked)
+    buckets, keys, inverse = _distinct(asked, keys)
+    return _messages(asked["receiver"][0].as_py(), reach, buckets, keys, np.bincount(inverse, own))
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's answers, given those to its own questions."""
+    keys, _ = _unpack(asked)
+    *_, inverse = _distinct(asked, keys)
+    return _reply(asked, _totals(answers)[inverse])
+
+
+def _distinct(asked: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A relay's distinct buckets and keys, ascending, and the place of each key among them."""
+    buckets, _ = buffers.from_binary(asked["buckets"], np.uint32)
+    order = np.lexsort((keys, buckets))
+    buckets, keys = buckets[order], keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = (keys[1:] != keys[:-1]) | (buckets[1:] != buckets[:-1])
+    inverse = np.empty_like(order)
+    inverse[order] = np.cumsum(is_new) - 1
+    return buckets[is_new], keys[is_new], inverse
+
+
+def _unpack(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of some questions. A note has neither."""
+    own, _ = buffers.from_binary(asked["counts"], np.uint16)
+    if not len(own):
+        return np.empty(0, np.uint32), own
+    keys, _ = buffers.from_binary(asked["keys"])
+    return keys.view(f"u{len(keys) // len(own)}"), own
 
 
-def answer(questions: DataFrame) -> DataFrame:
-    """Turn each question into a message with the counts of its keys over all blocks."""
-    return questions.groupBy("bucket").applyInArrow(_answer_bucket, MESSAGE)
+def _reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Put ``totals`` in the place of the keys and counts that were sent; return a note as it is."""
+    if not len(totals):
+        return asked
+    _, bounds = buffers.from_binary(asked["counts"], np.uint16)
+    return _table(asked["sender"], asked["receiver"], counts=buffers.to_binary(totals, bounds))
 
 
-def _answer_bucket(asked: pa.Table) -> pa.Table:
-    own, bounds = buffers.from_binary(asked["counts"], np.uint16)
-    if not len(own):
-        return asked
-    keys, _ = buffers.from_binary(asked["keys"])
-    _, inverse = np.unique(keys.view(f"u{len(keys) // len(own)}"), return_inverse=True)
-    totals = np.minimum(np.bincount(inverse, own), MANY).astype(np.uint16)
-    return pa.table(
-        {
-            "block": asked["block"],
-            "bucket": asked["bucket"],
-            "keys": pa.repeat(b"", len(asked)),
-            "counts": buffers.to_binary(totals[inverse], bounds),
-        }
-    )
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The counts that came back to one sender, in the order of its questions."""
+    return buffers.from_binary(answers.sort_by("receiver")["counts"], np.uint16)[0]
 
 
-def counts(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """How often the corpus has each of ``hashes``, which must be those that were asked for."""
-    totals, _ = buffers.from_binary(answers.sort_by("bucket")["counts"], np.uint16)
-    return totals[np.unique(hashes, return_inverse=True)[1]]
+def _saturated(numbers: np.ndarray) -> np.ndarray:
+    return np.minimum(numbers, MANY).astype(np.uint16)
+
+
+def _table(senders, receivers, **parts) -> pa.Table:
+    """Messages with the given parts, and the others empty."""
+    empty = dict.fromkeys(("buckets", "keys", "counts"), pa.repeat(b"", len(senders)))
+    return pa.table({"sender": senders, "receiver": receivers} | empty | parts)
