@@ -6,10 +6,15 @@ compression", 2010). A cut thus depends on the few lines around it and not on th
 copies of a passage are cut alike wherever they stand. Chunks with a repeated hash are compared
 byte for byte, and all but the first of each are removed.
 
-Everything is built-in Spark. The first and last lines of an embedded passage can fall into a
-chunk with their surroundings, and then stay; so does a single repeated line.
+A footer of two or three lines is too short to decide its own cuts, and becomes a chunk in only
+some of its documents. So the repeated chunks of up to average length are also looked up between
+the cuts, and go wherever they stand.
+
+Everything is built-in Spark. The first and last lines of a passage with few copies can fall into
+a chunk with their surroundings every time, and then stay; so does a single repeated line.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -31,17 +36,19 @@ def chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be at least one line")
-    found = let(F.split(documents.text(), "\n"), lambda lines: _chunk(lines, window, radius))
-    # An inner explode would have Spark chunk every text again in a not-empty filter.
-    rows = docs.select(documents.row_key(), "text").select("row", F.inline_outer(found))
+    rows = _from_lines(docs, lambda lines: _chunk(lines, window, radius))
     return rows.where("worded_lines > 1").drop("worded_lines")
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """The chunks that an earlier one equals: ``row``, ``first``, ``last`` and ``original_id``."""
-    hashed = chunks(docs, window, radius).withColumn("hash", F.xxhash64("text"))
+    """The later copies of repeated chunks: ``row``, ``first``, ``last`` and ``original_id``."""
+    hashed = chunks(docs, window, radius).withColumn("hash", F.xxhash64("text")).drop("text")
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = cluster.checkpointed(hashed.join(splittable(repeated), "hash", "left_semi"))
+    average = 2 * radius + 1
+    longer = hashed.where(F.col("last") - F.col("first") >= average)
+    runs = longer.unionByName(_short_runs(docs, average))
+    matches = runs.join(splittable(repeated), "hash", "left_semi")
+    suspects = cluster.checkpointed(_with_text(matches, docs))
 
     place = F.struct("row", "first")
     originals = suspects.groupBy("hash", "text").agg(F.min(place).alias("original"))
@@ -80,13 +87,48 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1) ->
     return documents.unwrap(left, F.col("shortened"))
 
 
+def _short_runs(docs: DataFrame, longest: int) -> DataFrame:
+    """Every run of two to ``longest`` lines: ``row``, ``first``, ``last`` and ``hash``."""
+
+    def runs(lines: Column, length: int) -> Column:
+        def run(first: Column) -> Column:
+            text = F.concat_ws("\n", *(F.get(lines, first + step) for step in range(length)))
+            last, text_hash = first + length - 1, F.xxhash64(text)
+            return F.struct(first.alias("first"), last.alias("last"), text_hash.alias("hash"))
+
+        return F.transform(F.filter(_numbers(lines), lambda at: at + length <= F.size(lines)), run)
+
+    lengths = range(2, longest + 1)
+    found = _from_lines(docs, lambda lines: F.concat(*(runs(lines, n) for n in lengths)))
+    return found.where("first IS NOT NULL")
+
+
+def _with_text(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give runs of lines their ``text``, from their documents."""
+    wanted = runs.groupBy("row").agg(F.collect_set(F.struct("first", "last", "hash")).alias("runs"))
+
+    def spell_out(lines: Column) -> Column:
+        def text(run: Column) -> Column:
+            return F.array_join(_between(lines, run["first"], run["last"]), "\n")
+
+        return F.transform("runs", lambda run: run.withField("text", text(run)))
+
+    texts = docs.select(documents.row_key(), documents.text())
+    joined = texts.join(wanted.hint("shuffle_hash"), "row")
+    return joined.select("row", F.inline_outer(let(F.split("text", "\n"), spell_out)))
+
+
+def _from_lines(docs: DataFrame, find: Callable[[Column], Column]) -> DataFrame:
+    """A row, with the document's ``row`` key, for each struct that ``find`` makes of its lines."""
+    found = let(F.split(documents.text(), "\n"), find)
+    # An inner explode would have Spark go through every text again in a not-empty filter.
+    return docs.select(documents.row_key(), "text").select("row", F.inline_outer(found))
+
+
 def _without_copies(docs: DataFrame, window: int, radius: int) -> DataFrame:
     """Wrapped documents with their ``removed`` lines and ``shortened`` text, or two nulls."""
-    removed = (
-        repeated_chunks(docs, window, radius)
-        .groupBy("row")
-        .agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("removed"))
-    )
+    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
+    removed = repeated_chunks(docs, window, radius).groupBy("row").agg(numbers.alias("removed"))
 
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(_numbers(lines), F.col("removed"))
@@ -102,11 +144,15 @@ def _numbers(items: Column) -> Column:
     return F.transform(items, lambda _, at: at)
 
 
+def _between(lines: Column, first: Column, last: Column) -> Column:
+    return F.transform(F.sequence(first, last), lambda at: F.get(lines, at))
+
+
 def _chunk(lines: Column, window: int, radius: int) -> Column:
     """Cut an array of lines into an array of chunks."""
 
     def between(first: Column, last: Column) -> Column:
-        own = F.transform(F.sequence(first, last), lambda at: F.get(lines, at))
+        own = _between(lines, first, last)
         return F.struct(
             first.alias("first"),
             last.alias("last"),

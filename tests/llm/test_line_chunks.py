@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -17,9 +18,16 @@ def first_copies_only(docs, rows):
     seen, removed = set(), set()
     chunks = collected(line_chunks.chunks(docs), "row.doc_id", "first", "last")
     lines = {doc_id: text.split("\n") for doc_id, text in rows}
-    for doc_id, first, last in sorted(chunks):
+    times_cut = Counter(tuple(lines[doc_id][first : last + 1]) for doc_id, first, last in chunks)
+    short_runs = {
+        (doc_id, first, first + length - 1)
+        for doc_id, own in lines.items()
+        for length in (2, 3)
+        for first in range(len(own) - length + 1)
+    }
+    for doc_id, first, last in sorted(short_runs.union(chunks)):
         chunk = tuple(lines[doc_id][first : last + 1])
-        if chunk in seen:
+        if chunk in seen and times_cut[chunk] > 1:
             removed |= {(doc_id, at) for at in range(first, last + 1)}
         seen.add(chunk)
     for doc_id, own in lines.items():
@@ -50,6 +58,15 @@ def test_a_shifted_passage_stays_only_where_it_comes_first(spark, like_a_cluster
     assert all(set(own[n]) <= set(text.split("\n")) for n, _, _, text in found[:30])
 
 
+def test_short_boilerplate_goes_also_where_no_cut_sets_it_apart(spark):
+    chance = random.Random(3)
+    notice, footer = some_lines(chance, 2), some_lines(chance, 3)
+    own = [some_lines(chance, 8) for _ in range(100)]
+    rows = [(n, "\n".join(lines[:4] + notice + lines[4:] + footer)) for n, lines in enumerate(own)]
+    found = sorted(collected(line_chunks.dedup_lines(docs_of(spark, rows)), "doc_id", "text"))
+    assert found == [rows[0], *enumerate(map("\n".join, own[1:]), 1)]
+
+
 def test_chunks_with_equal_hashes_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("bigint"))
     docs = docs_of(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
