@@ -6,12 +6,12 @@ compression", 2010). A cut thus depends on the few lines around it and not on th
 copies of a passage are cut alike wherever they stand. Chunks with a repeated hash are compared
 byte for byte, and all but the first of each are removed.
 
-A footer of two or three lines is too short to decide its own cuts, and becomes a chunk in only
-some of its documents. So the repeated chunks of up to average length are also looked up between
-the cuts, and go wherever they stand.
+A short passage, or the end of a long one, does not decide its own cuts, and can fall into a chunk
+with its surroundings every time. So every two successive lines with a word are counted and
+compared as well, wherever the cuts are. Such pairs cover any passage with two or more of these
+lines, also a stretch of equal lines, in which no hash is lower than its neighbors.
 
-Everything is built-in Spark. The first and last lines of a passage with few copies can fall into
-a chunk with their surroundings every time, and then stay; so does a single repeated line.
+Everything is built-in Spark. A single repeated line stays.
 """
 
 from collections.abc import Callable
@@ -41,12 +41,15 @@ def chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """The later copies of repeated chunks: ``row``, ``first``, ``last`` and ``original_id``."""
+    """The later copies of chunks and short runs: ``row``, ``first``, ``last``, ``original_id``.
+
+    Copies may overlap.
+    """
     hashed = chunks(docs, window, radius).withColumn("hash", F.xxhash64("text")).drop("text")
-    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     average = 2 * radius + 1
     longer = hashed.where(F.col("last") - F.col("first") >= average)
     runs = longer.unionByName(_short_runs(docs, average))
+    repeated = runs.groupBy("hash").count().where("count > 1").select("hash")
     matches = runs.join(splittable(repeated), "hash", "left_semi")
     suspects = cluster.checkpointed(_with_text(matches, docs))
 
@@ -87,20 +90,32 @@ def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1) ->
     return documents.unwrap(left, F.col("shortened"))
 
 
-def _short_runs(docs: DataFrame, longest: int) -> DataFrame:
-    """Every run of two to ``longest`` lines: ``row``, ``first``, ``last`` and ``hash``."""
-
-    def runs(lines: Column, length: int) -> Column:
-        def run(first: Column) -> Column:
-            text = F.concat_ws("\n", *(F.get(lines, first + step) for step in range(length)))
-            last, text_hash = first + length - 1, F.xxhash64(text)
-            return F.struct(first.alias("first"), last.alias("last"), text_hash.alias("hash"))
+def _short_runs(docs: DataFrame, padded_length: int) -> DataFrame:
+    """The runs in which just two lines have a word: ``row``, ``first``, ``last`` and ``hash``.
 
-        return F.transform(F.filter(_numbers(lines), lambda at: at + length <= F.size(lines)), run)
-
-    lengths = range(2, longest + 1)
-    found = _from_lines(docs, lambda lines: F.concat(*(runs(lines, n) for n in lengths)))
-    return found.where("first IS NOT NULL")
+    Any number of blank lines may stand between the two. They also come with the blank lines
+    around them, in every way that makes up to ``padded_length`` lines.
+    """
+    spare = padded_length - 2
+    pads = [(before, total - before) for total in range(spare + 1) for before in range(total + 1)]
+
+    def padded(lines: Column, worded: Column, before: int, after: int) -> Column:
+        def run(line: Column, at: Column) -> Column:
+            first, last = line - before, F.get(worded, at + 1) + after
+            fits = first > F.coalesce(F.get(worded, at - 1), F.lit(-1))
+            fits &= last < F.coalesce(F.get(worded, at + 2), F.size(lines))
+            if before or after:
+                fits &= last - first < padded_length
+            text_hash = F.xxhash64(F.array_join(_between(lines, first, last), "\n")).alias("hash")
+            return F.when(fits, F.struct(first.alias("first"), last.alias("last"), text_hash))
+
+        return F.transform(worded, run)
+
+    def runs(lines: Column) -> Column:
+        worded = F.filter(_numbers(lines), lambda at: F.get(lines, at).rlike(WORD))
+        return let(worded, lambda own: F.concat(*(padded(lines, own, *pad) for pad in pads)))
+
+    return _from_lines(docs, runs).where("first IS NOT NULL")
 
 
 def _with_text(runs: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 import re
-from collections import Counter
+from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
 from snapgraph.llm import line_chunks, queries
+from snapgraph.llm.support.documents import WORD
 from tests.helpers import plan_of, rows_of, table_rows
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, in_order, prose
 
@@ -18,16 +19,18 @@ def first_copies_only(docs, rows):
     seen, removed = set(), set()
     chunks = collected(line_chunks.chunks(docs), "row.doc_id", "first", "last")
     lines = {doc_id: text.split("\n") for doc_id, text in rows}
-    times_cut = Counter(tuple(lines[doc_id][first : last + 1]) for doc_id, first, last in chunks)
     short_runs = {
         (doc_id, first, first + length - 1)
         for doc_id, own in lines.items()
         for length in (2, 3)
         for first in range(len(own) - length + 1)
     }
+    for doc_id, own in lines.items():
+        worded = [at for at, line in enumerate(own) if re.search(WORD, line)]
+        short_runs |= {(doc_id, *pair) for pair in pairwise(worded)}
     for doc_id, first, last in sorted(short_runs.union(chunks)):
         chunk = tuple(lines[doc_id][first : last + 1])
-        if chunk in seen and times_cut[chunk] > 1:
+        if chunk in seen and sum(bool(re.search(WORD, line)) for line in chunk) > 1:
             removed |= {(doc_id, at) for at in range(first, last + 1)}
         seen.add(chunk)
     for doc_id, own in lines.items():
@@ -67,6 +70,36 @@ def test_short_boilerplate_goes_also_where_no_cut_sets_it_apart(spark):
     assert found == [rows[0], *enumerate(map("\n".join, own[1:]), 1)]
 
 
+def test_a_passage_with_one_copy_goes_whole_whatever_its_length_and_spacing(spark):
+    chance = random.Random(4)
+    rows, expected = [], []
+    for n in range(56):
+        passage = ("\n" * (1 + n % 4)).join(some_lines(chance, 2 + n % 7))
+        one, other = some_lines(chance, 6), some_lines(chance, 6)
+        rows.append((2 * n, "\n".join([*one[:3], passage, *one[3:]])))
+        rows.append((2 * n + 1, "\n".join([*other[: n % 3 * 3], passage, *other[n % 3 * 3 :]])))
+        expected += [rows[-2], (2 * n + 1, "\n".join(other))]
+    found = line_chunks.dedup_lines(docs_of(spark, rows))
+    assert sorted(collected(found, "doc_id", "text")) == expected
+
+
+def test_the_words_left_agree_with_a_comparison_of_all_runs(spark):
+    chance = random.Random(5)
+    choices = [*"abcdefghijkl", *6 * [""], " "]
+    texts = [chance.choices(choices, k=chance.randint(1, 20)) for _ in range(60)]
+    seen, expected = set(), []
+    for lines in texts:
+        gone = set()
+        for first, end in combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[first:end])
+            if run in seen and len(run.split()) > 1:
+                gone.update(range(first, end))
+            seen.add(run)
+        expected.append(" ".join(lines[at] for at in range(len(lines)) if at not in gone).split())
+    found = line_chunks.dedup_lines(docs_of(spark, enumerate(map("\n".join, texts))))
+    assert [text.split() for _, text in sorted(collected(found, "doc_id", "text"))] == expected
+
+
 def test_chunks_with_equal_hashes_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("bigint"))
     docs = docs_of(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
