@@ -100,6 +100,16 @@ def test_the_words_left_agree_with_a_comparison_of_all_runs(spark):
     assert [text.split() for _, text in sorted(collected(found, "doc_id", "text"))] == expected
 
 
+def test_a_stretch_of_equal_lines_shrinks_to_its_first(spark):
+    counts = (3, 4, 181)
+    rows = [(n, "\n".join([f"head {n}", *n * [f"echo {n}"], f"tail {n}"])) for n in (2, *counts)]
+    found = line_chunks.dedup_lines(docs_of(spark, rows))
+    assert sorted(collected(found, "doc_id", "n_removed_lines", "text")) == [
+        (2, 0, rows[0][1]),
+        *((n, n - 1, f"head {n}\necho {n}\ntail {n}") for n in counts),
+    ]
+
+
 def test_chunks_with_equal_hashes_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("bigint"))
     docs = docs_of(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
