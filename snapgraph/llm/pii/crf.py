@@ -41,7 +41,7 @@ class SemiMarkovCrf:
         bonus = np.maximum(self.transitions, 0)
         hopeless = -(bonus.max(axis=0) + bonus.max(axis=1))
         segments: list[Segment] = []
-        for starts, ends, features in tokens.candidates():
+        for starts, ends, features in tokens.promising(self.weights, hopeless):
             scores = self.scores(features)
             at, kind = np.nonzero(scores > hopeless)
             columns = (ends[at], starts[at], kind, scores[at, kind])

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from snapgraph.llm.pii import crf
 from snapgraph.llm.pii.examples import make_examples
-from snapgraph.llm.pii.features import TRIGGER
-from snapgraph.llm.pii.patterns import find_patterns
+from snapgraph.llm.pii.patterns import IN_EVERY_MATCH, find_patterns
 from snapgraph.llm.pii.spans import KINDS, Span, replace_spans
 from snapgraph.llm.support import buffers, cluster, documents
 
 _DEFAULT_EXAMPLES = 8000
-# The model makes Python objects for each token, so it takes less text at a time than usual.
+# The model keeps many scores for each token, so it takes less text at a time than usual.
 _SLICE_BYTES = 1 << 19
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
@@ -81,21 +80,21 @@ def _findings(docs: DataFrame, model: crf.SemiMarkovCrf | None) -> Column:
 
 
 def _search(texts: pa.Array, model: crf.SemiMarkovCrf) -> pa.Array:
-    """Search the lines that could hold something. No match or entity crosses a line break."""
+    """Search every line. No match or entity crosses a line break."""
     split = pc.split_pattern(texts, "\n")
     lines, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
     offsets = buffers.bounds_of(pc.utf8_length(lines).to_numpy() + 1)[:-1]
     offsets -= offsets[split.offsets.to_numpy()[owner]]
-    chosen = np.flatnonzero(pc.match_substring_regex(lines, TRIGGER))
-    owner, offsets = owner[chosen].tolist(), offsets[chosen].tolist()
-    lines = lines.take(chosen).to_pylist()
+    may_match = np.flatnonzero(pc.match_substring_regex(lines, IN_EVERY_MATCH)).tolist()
+    lines, owner, offsets = lines.to_pylist(), owner.tolist(), offsets.tolist()
 
     entities = defaultdict(list)
     for number, span in model.find(lines):
         entities[number].append(span)
     found = defaultdict(list)
-    for number, (line, doc, offset) in enumerate(zip(lines, owner, offsets, strict=True)):
-        for (kind, start, end), by_pattern in _combine(line, entities[number]):
+    for number in sorted({*may_match, *entities}):
+        doc, offset = owner[number], offsets[number]
+        for (kind, start, end), by_pattern in _combine(lines[number], entities[number]):
             found[doc].append((Span(kind, offset + start, offset + end), by_pattern))
 
     spans, redacted = [[] for _ in range(len(texts))], [None] * len(texts)

@@ -1,17 +1,20 @@
 """Candidate segments of lines, and features of each segment as a whole.
 
 A token is a run of letters and digits, or one other character. A segment is up to ``MAX_TOKENS``
-tokens of one line. It is a candidate if it holds a digit, an at sign or something like an access
-key, or closely follows a cue word; plain prose thus costs one search for ``TRIGGER`` and no more.
+tokens of one line, and every segment is a candidate. To keep plain prose cheap, a model can ask for
+only those that its own weights do not prove hopeless.
 """
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from snapgraph.llm.support import buffers
 from snapgraph.llm.support.words import MULTIPLIERS, scramble
@@ -25,7 +28,7 @@ _CUES = {
     "name": "name",
     "secret": "apikey bearer key passwd password secret token",
 }
-# Words that say what a number near them is, but call for no search by themselves.
+# Words that say what a number near them is.
 _HINTS = {
     "phone": "call fax mobile phone tel",
     "harmless": "build checksum commit invoice isbn order release section sha version",
@@ -42,19 +45,16 @@ _LITERAL_WORDS = frozenset(["at", "dot", "is"])
 # How the access keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza")
 
-TRIGGER = "|".join(
-    [
-        "[0-9@]",
-        r"(?i:[\[(]at[\])])",
-        f"(?i:(?:^|[^a-z])(?:{'|'.join(' '.join(_CUES.values()).split())})[^a-z])",
-        *KEY_PREFIXES,
-    ]
-)
-
-_TOKEN = re.compile(r"(?i)[^\W_]+|[\[(](?:at|dot)[\])]|\S")
+_SPELT_MARK = re.compile(r"[\[(](?i:at|dot)[\])]")
 _MARKS = ".-_@:+()/,"
 _EDGE, _NUMBER, _LOWER, _TITLE, _UPPER, _MIXED, _KEY, _OTHER, _FIRST_MARK = range(9)
+_N_FAMILIES = _FIRST_MARK + len(_MARKS)
+_MOST_DIGITS, _MOST_WIDTH = 24, 10
+_PLACE_FACTORS = scramble(np.arange(1, MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _TOKENS_AT_ONCE = 4096
+_BOUNDS_AT_ONCE = 1 << 16
+# A bound adds weights up in another order than a score does.
+_ROUNDING = 1e-3
 
 
 class _Token(NamedTuple):
@@ -89,6 +89,45 @@ def _describe(token: str) -> _Token:
     return _Token(family, crc32(shape.encode()), digits, large, _CUE_OF_WORD.get(lower, 0))
 
 
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether it is a letter or digit, and whether it is white space."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalnum(characters), np.strings.isspace(characters)
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The starts and ends of a text's tokens, in code points, and the tokens."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word, is_space = (table.take(codes) for table in _character_tables())
+    goes_on = np.zeros(len(codes) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    for mark in _SPELT_MARK.finditer(text):
+        goes_on[mark.start() + 1 : mark.end()] = True
+    start = np.flatnonzero(~(is_space | goes_on[:-1]))
+    end = np.flatnonzero(~(is_space | goes_on[1:])) + 1
+
+    encoded = np.frombuffer(text.encode(), np.uint8)
+    byte_of = np.flatnonzero(np.append(encoded & 0xC0 != 0x80, True))
+    bounds = byte_of[np.append(0, np.stack([start, end], axis=1))]
+    gaps_and_tokens = buffers.to_binary(encoded, bounds).view(pa.string())
+    return start, end, gaps_and_tokens.take(np.arange(1, len(gaps_and_tokens), 2))
+
+
+def _describe_all(tokens: pa.Array) -> tuple[list[_Token], np.ndarray]:
+    """Some descriptions, and the number of each token's. Ordinary words share a stand-in."""
+    distinct = tokens.dictionary_encode()
+    words = distinct.dictionary
+    is_special = pc.is_in(pc.ascii_lower(words), pa.array([*_CUE_OF_WORD, *_LITERAL_WORDS]))
+    is_word = pc.and_(pc.ascii_is_alpha(words), pc.greater(pc.binary_length(words), 1))
+    is_ordinary = pc.and_not(is_word, is_special)
+    for has_case, stand_in in ((pc.ascii_is_lower, "word"), (pc.ascii_is_title, "Word")):
+        words = pc.if_else(pc.and_(is_ordinary, has_case(words)), stand_in, words)
+    alike = words.dictionary_encode()
+    descriptions = [_describe(token) for token in alike.dictionary.to_pylist()]
+    return descriptions, alike.indices.take(distinct.indices).to_numpy()
+
+
 class Candidates(NamedTuple):
     """Segments from token ``starts`` up to ``ends``, and a row of ``features`` for each."""
 
@@ -104,16 +143,29 @@ class Tokens:
     """
 
     def __init__(self, lines: Sequence[str]):
-        edges = 2 * [(-1, -2, -1, *_LINE_EDGE)]
-        rows = list(edges)
-        for number, line in enumerate(lines):
-            rows += [(number, *m.span(), *_describe(m[0])) for m in _TOKEN.finditer(line)] + edges
-        self.line, self.start, self.end, *described = np.array(rows, np.int64).T
-        self._family, self._shape, digits, large, cue = described
+        start, end, tokens = _split("\n".join(lines))
+        descriptions, numbers = _describe_all(tokens)
+        offsets = buffers.bounds_of([len(line) + 1 for line in lines])
+        line = buffers.owners(np.searchsorted(start, offsets))
+        place = np.arange(len(line) + 2 * len(lines) + 2)
+        own_place = place[: len(line)] + 2 * line + 2
+
+        def with_edges(values: np.ndarray, edge: int) -> np.ndarray:
+            spread = np.full(len(place), edge, np.int64)
+            spread[own_place] = values
+            return spread
+
+        self.line = with_edges(line, -1)
+        self.start = with_edges(start - offsets[line], -2)
+        self.end = with_edges(end - offsets[line], -1)
+        table = np.array([*descriptions, _LINE_EDGE], np.int64).T
+        self._family, self._shape, digits, large, cue = table.take(with_edges(numbers, -1), axis=1)
         self._attached = self.start == np.roll(self.end, 1)
+        # All that the inner features of a segment know of a token, in 16 bits.
+        outline = np.minimum(digits, _MOST_DIGITS) * _N_FAMILIES + self._family
+        self._outline = 4 * outline + 2 * large + self._attached
 
         # The nearest cue before each token on its line, and how far back it is.
-        place = np.arange(len(rows))
         stop = np.maximum.accumulate(np.where((cue > 0) | (self.line < 0), place, 0))
         self._cue_distance = place - np.append(0, stop[:-1])
         self._cue = np.where(self._cue_distance <= _CUE_REACH, cue[place - self._cue_distance], 0)
@@ -124,22 +176,72 @@ class Tokens:
             "digits": digits,
             "large": large,
             "at_signs": is_at_sign,
-            "signs": (digits > 0) | is_at_sign | (self._family == _KEY),
             "words": np.isin(self._family, (_LOWER, _TITLE, _UPPER)),
             "spaces": ~self._attached,
         }
         self._totals = {name: buffers.bounds_of(amount) for name, amount in amounts.items()}
 
     def candidates(self) -> Iterator[Candidates]:
-        """All candidate segments, some thousands at a time."""
-        for first in range(0, len(self.line), _TOKENS_AT_ONCE):
-            starts = np.arange(first, min(first + _TOKENS_AT_ONCE, len(self.line)))[:, None]
-            ends = np.minimum(starts + np.arange(1, MAX_TOKENS + 1), len(self.line))
-            is_cued = (self._cue[starts] > 0) & (self._cue[starts] <= len(_CUES))
-            has_sign = self._sum("signs", starts, ends) > 0
-            chosen = (self._sum("edges", starts, ends) == 0) & (is_cued | has_sign)
-            some = chosen.any(axis=1)
-            yield self._describe_segments(starts[some], ends[some], chosen[some])
+        """All segments, some thousands at a time."""
+        for low in range(0, len(self.line), _TOKENS_AT_ONCE):
+            starts, ends = self._grid(np.arange(low, min(low + _TOKENS_AT_ONCE, len(self.line))))
+            yield self._describe_segments(starts, ends, self._sum("edges", starts, ends) == 0)
+
+    def promising(self, weights: np.ndarray, floor: np.ndarray) -> Iterator[Candidates]:
+        """All segments but those that, by these weights, cannot score above any kind's floor."""
+        stop = len(self.line) - 2
+        for low in range(2, stop, _BOUNDS_AT_ONCE):
+            chosen = self._may_beat(low, min(low + _BOUNDS_AT_ONCE, stop), weights, floor)
+            rows = np.flatnonzero(chosen.any(axis=1))
+            for at in range(0, len(rows), _TOKENS_AT_ONCE):
+                some = rows[at : at + _TOKENS_AT_ONCE]
+                yield self._describe_segments(*self._grid(low + some), chosen[some])
+
+    def _may_beat(self, low: int, high: int, weights: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        """For these starts and each length, whether an upper bound of a score is above its floor.
+
+        Opening and closing features are weighed per token, and inner ones once for all segments
+        of the same cue and outline. Shapes and width count with the most that they could weigh.
+        """
+
+        def weigh(features: list[np.ndarray]) -> np.ndarray:
+            return sum(weights.take(column, axis=0) for column in features)
+
+        first, reach = np.arange(low, high), np.arange(low, high + MAX_TOKENS - 1)
+        sizes = np.arange(1, 5)[:, None]
+        opening = weigh(self._opening(first, sizes[:2]))
+        closing = weigh(self._closing(np.minimum(reach, len(self.line) - 3), sizes))
+        widths = np.arange(_MOST_WIDTH + 1)[:, None, None]
+        slack = weigh([_extent(widths, sizes, np.arange(_N_FAMILIES))]).max(axis=0)
+        slack += weights.max() - floor + _ROUNDING
+
+        reach = np.minimum(reach, len(self.line) - 1)
+        family, attached, outline = self._family[reach], self._attached[reach], self._outline[reach]
+        codes = (2 * family + attached + 1).astype(np.uint64)
+        # Segments that are alike so far form a group, which each further token splits.
+        group, member = _groups(self._cue[first] << 16 | outline[: len(first)])
+        families = (codes[member] - attached[member]) * _PLACE_FACTORS[0]
+        present = 1 << family[member]
+        chosen = np.zeros((MAX_TOKENS, len(first)), bool)
+        for step in range(MAX_TOKENS):
+            last = slice(step, step + len(first))
+            if step:
+                parent, (group, member) = group, _groups(group << 16 | outline[last])
+                families = families[parent[member]] + codes[member + step] * _PLACE_FACTORS[step]
+                present = present[parent[member]] | 1 << family[member + step]
+            end = np.minimum(first[member] + step + 1, len(self.line))
+            inner = weigh(self._inner(first[member], end, families, present))
+            inner += slack[min(step, 3)].take(family[member], axis=0)
+            inner[(present & 1 << _EDGE) > 0] = -np.inf
+            bound = inner.take(group, axis=0)
+            bound += opening[min(step, 1)]
+            bound += closing[min(step, 3), last]
+            chosen[step, np.flatnonzero(bound > 0) // weights.shape[1]] = True
+        return chosen.T
+
+    def _grid(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = first[:, None]
+        return starts, np.minimum(starts + np.arange(1, MAX_TOKENS + 1), len(self.line))
 
     def _sum(self, amount: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._totals[amount][ends] - self._totals[amount][starts]
@@ -155,47 +257,78 @@ class Tokens:
         present = np.bitwise_or.accumulate(1 << family[ends - 1], axis=1)[chosen]
 
         first, end = np.broadcast_to(starts, ends.shape)[chosen], ends[chosen]
-        last = end - 1
-        digits = np.minimum(self._sum("digits", first, end), 24)
+        last, size = end - 1, np.minimum(end - first, 4)
+        width = np.minimum((self.end[last] - self.start[first]) // 4, _MOST_WIDTH)
+        features = [
+            _feature(1, shapes),
+            _extent(width, size, family[first]),
+            *self._inner(first, end, families, present),
+            *self._opening(first, size),
+            *self._closing(last, size),
+        ]
+        return Candidates(first, end, np.stack(features, axis=1))
+
+    def _inner(
+        self, first: np.ndarray, end: np.ndarray, families: np.ndarray, present: np.ndarray
+    ) -> list[np.ndarray]:
+        """The features that depend only on a segment's cue and the outlines of its tokens."""
+        digits = np.minimum(self._sum("digits", first, end), _MOST_DIGITS)
         words = np.minimum(self._sum("words", first, end), 3)
         spaces = np.minimum(self._sum("spaces", first + 1, end), 5)
         at_signs = np.minimum(self._sum("at_signs", first, end), 2)
-        width = np.minimum((self.end[last] - self.start[first]) // 4, 10)
-        cue = self._cue[first]
-        cue_distance = self._cue_distance[first] * (cue > 0)
+        return [
+            _feature(0, np.zeros_like(first)),
+            _feature(2, families),
+            _feature(3, families, self._sum("large", first, end) > 0),
+            _feature(4, present, spaces > 0),
+            _feature(5, present, digits),
+            _feature(6, digits, words > 0),
+            _feature(7, spaces, words, at_signs, digits > 0),
+            _feature(15, self._cue[first], families),
+        ]
+
+    def _opening(self, first: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+        """The features of where a segment starts. Its ``size`` counts up to four tokens."""
+        family, shape, attached, cue = self._family, self._shape, self._attached, self._cue[first]
         # What goes on without a space beyond the neighboring token, as in ``1.2.3.4.5``.
-        further_left = family[first - 2] * (attached[first] & attached[first - 1])
-        further_right = family[end + 1] * (attached[end] & attached[end + 1])
-        templates = [
-            (np.zeros_like(first),),
-            (shapes,),
-            (families,),
-            (families, self._sum("large", first, end) > 0),
-            (present, spaces > 0),
-            (present, digits),
-            (digits, words > 0),
-            (spaces, words, at_signs, digits > 0),
-            (width, np.minimum(end - first, 4), family[first]),
-            (shape[first], (end - first > 1) * (2 * shape[first + 1] + attached[first + 1])),
-            (shape[last], (end - first > 1) * (2 * shape[last - 1] + attached[last])),
-            (family[first], attached[first] * family[first - 1], further_left),
-            (family[last], attached[end] * family[end], further_right),
-            (family[last], family[end], attached[end], np.minimum(end - first, 4)),
-            (cue, cue_distance, (cue > 0) * shape[first - 1]),
-            (cue, families),
+        further = family[first - 2] * (attached[first] & attached[first - 1])
+        return [
+            _feature(11, family[first], attached[first] * family[first - 1], further),
+            _feature(14, cue, (cue > 0) * self._cue_distance[first], (cue > 0) * shape[first - 1]),
+            _feature(9, shape[first], (size > 1) * (2 * shape[first + 1] + attached[first + 1])),
         ]
-        features = [_feature(number, parts) for number, parts in enumerate(templates)]
-        return Candidates(first, end, np.stack(features, axis=1))
+
+    def _closing(self, last: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+        """The same for where it ends."""
+        family, shape, attached, end = self._family, self._shape, self._attached, last + 1
+        further = family[end + 1] * (attached[end] & attached[end + 1])
+        return [
+            _feature(12, family[last], attached[end] * family[end], further),
+            _feature(10, shape[last], (size > 1) * (2 * shape[last - 1] + attached[last])),
+            _feature(13, family[last], family[end], attached[end], size),
+        ]
+
+
+def _extent(width: np.ndarray, size: np.ndarray, family: np.ndarray) -> np.ndarray:
+    return _feature(8, width, size, family)
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key's group of equals, and the place of one member of each group."""
+    encoded = pa.array(keys).dictionary_encode()
+    group = encoded.indices.to_numpy().astype(np.int64)
+    member = np.empty(len(encoded.dictionary), np.int64)
+    member[group] = np.arange(len(keys))
+    return group, member
 
 
 def _running_hash(codes: np.ndarray) -> np.ndarray:
     """For each cell, a hash of its row up to there."""
-    weights = scramble(np.arange(1, codes.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-    return np.cumsum((codes + 1).astype(np.uint64) * weights, axis=1)
+    return np.cumsum((codes + 1).astype(np.uint64) * _PLACE_FACTORS, axis=1)
 
 
-def _feature(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
-    value = np.full(len(parts[0]), template + 1, np.uint64)
+def _feature(template: int, *parts: np.ndarray) -> np.ndarray:
+    value = np.full(1, template + 1, np.uint64)
     for part in parts:
         value = value * MULTIPLIERS[0] + part.astype(np.uint64)
-    return (scramble(value) % np.uint64(N_FEATURES)).astype(np.int32)
+    return (scramble(value) & np.uint64(N_FEATURES - 1)).astype(np.int32)

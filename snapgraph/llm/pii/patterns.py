@@ -10,6 +10,9 @@ from collections.abc import Iterator
 
 from snapgraph.llm.pii.spans import Span
 
+# Every match holds one of these characters.
+IN_EVERY_MATCH = "[0-9@]"
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from snapgraph.llm import pii, queries
-from snapgraph.llm.pii import crf
+from snapgraph.llm.pii import crf, features
 from snapgraph.llm.pii.examples import make_examples
 from snapgraph.llm.pii.patterns import find_patterns
 from tests.helpers import rows_of, table_rows
@@ -130,6 +130,49 @@ def test_a_model_can_be_trained_on_ones_own_lines(spark):
     assert collected(redacted) == [(1, "badge [SSN] of 20")]
 
 
+def test_a_trained_model_finds_entities_without_a_digit_or_a_cue(spark):
+    rows = []
+    for first, last in product(("Ann", "Bob", "Carla", "Dieter"), ("Roe", "Poe", "Sample")):
+        name, mail = f"{first} {last}", f"{first} at {last} dot org".lower()
+        rows.append((f"{name} wrote back", [("name", 0, len(name))]))
+        rows += [(f"ask {mail} today", [("email", 4, 4 + len(mail))]), ("We met at noon", [])]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    model = pii.train(spark.createDataFrame(10 * rows, schema))
+    docs = docs_of(spark, [(1, "Jane Doe wrote\nThey left at dawn\nask jo at example dot org now")])
+    redacted = pii.redact(docs, model)
+    assert collected(redacted) == [(1, "[NAME] wrote\nThey left at dawn\nask [EMAIL] now")]
+
+
+def test_only_hopeless_segments_go_unscored(monkeypatch):
+    monkeypatch.setattr(features, "_BOUNDS_AT_ONCE", 1000)
+    tokens = features.Tokens([line for line, _ in make_examples(300, seed=7)])
+    trained = pii.default_model()
+    noise = np.random.default_rng(1).uniform(-1, 0.5, trained.weights.shape).astype(np.float32)
+    floor = np.linspace(-1, 0, len(pii.KINDS))
+
+    def above_floor(model, candidates):
+        starts, ends, rows = map(np.concatenate, zip(*candidates))
+        good = (model.scores(rows) > floor).any(axis=1)
+        return set(zip(starts[good], ends[good]))
+
+    for weights in (trained.weights, noise, np.zeros_like(noise)):
+        model = crf.SemiMarkovCrf(weights, trained.transitions)
+        expected = above_floor(model, tokens.candidates())
+        assert above_floor(model, tokens.promising(weights, floor)) == expected != set()
+
+
+def test_tokens_agree_with_their_definition():
+    chance = random.Random(2)
+    parts = [*"aZ7é٣😀_.[( \t\0\x1c\xa0", "[at]", "(DOT]", " Dr", " is ", "ab", "señor", "AKIA"]
+    for _ in range(300):
+        text = "".join(chance.choices(parts, k=chance.randrange(30)))
+        matches = list(re.finditer(r"(?i)[^\W_]+|[\[(](?:at|dot)[\])]|\S", text))
+        start, end, tokens = features._split(text)
+        descriptions, numbers = features._describe_all(tokens)
+        assert list(zip(start, end)) == [match.span() for match in matches]
+        assert [descriptions[n] for n in numbers] == [features._describe(m[0]) for m in matches]
+
+
 def test_the_query_on_the_sample(spark, sample_folder):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_folder, "documents")}
     added = 0
