@@ -69,6 +69,15 @@ DIGESTS_WITHOUT_APPENDIX = {
     "LGPL-2.1": "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
 }
 
+# The same for the plain-text legal codes of Creative Commons. That of CC-BY-SA-3.0 is in use in two
+# printings, one with lettered clauses and one with numbered ones.
+LEGAL_CODE_DIGESTS = (
+    ("CC-BY-3.0", "0d86d90f2afa63ab23e1c8ea7696d1cbed8328f462b8cfa11576ca7518383f47"),
+    ("CC-BY-SA-3.0", "207bdc3698fc13ddb38e8149101e754ae593f5328d2f0fd4d7d603db9e0f277b"),
+    ("CC-BY-SA-3.0", "5370b7560400bfb3a59125aa43d7e4a507b5c90920d019e8bed2b0f4c35091c2"),
+    ("CC-BY-SA-4.0", "28ec47dbe30aa0a0adb0ec5512914c7120d37fb2205400db3a61437f977d1009"),
+)
+
 # The parts of a one-line statement such as "This work is licensed under the MIT License".
 _SUBJECTS = ("work", "software", "project", "file", "code", "article")
 _VERBS = ("licensed", "released", "distributed", "available")
@@ -129,6 +138,21 @@ _BSD_CLAUSES = (
     permission.""",
 )
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -158,6 +182,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for count, bullet in product((2, 3), ("{}.", "*")):
         clauses = [f"{bullet.format(n)} {text}" for n, text in enumerate(_BSD_CLAUSES[:count], 1)]
         yield f"BSD-{count}-Clause", _BSD.format(clauses="\n\n".join(clauses))
+    yield "Zlib", ZLIB
     yield "Apache-2.0", _APACHE_NOTICE
     yield "MPL-2.0", _MOZILLA_NOTICE
     for (name, (family, version)), what in product(_GNU_VERSIONS.items(), ("program", "library")):

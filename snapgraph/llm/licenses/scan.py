@@ -40,8 +40,8 @@ _COPYRIGHT_LINE = (
 )
 # What may stand before the terms of a short license, once it is squeezed.
 _HEADING = (
-    "^(?:(?:the)?(?:mit|isc|bsd(?:[023]|zero)clause|bsd)license(?:mit)?)?"
-    "(?:allrightsreserved)?(?=permission|redistribution)"
+    "^(?:(?:the)?(?:mit|isc|zlib|bsd(?:[023]|zero)clause|bsd)license(?:mit)?)?"
+    "(?:allrightsreserved)?(?=permission|redistribution|thissoftwareisprovidedasis)"
 )
 # The squeezed words between which the short licenses name their holder.
 _AROUND_HOLDER = (
@@ -75,6 +75,7 @@ def default_catalog(spark: SparkSession) -> DataFrame:
 
     spelt_out = catalog_of(frame(known.known_texts(), "text"))
     digests = [*known.DIGESTS.items(), *known.DIGESTS_WITHOUT_APPENDIX.items()]
+    digests += known.LEGAL_CODE_DIGESTS
     return spelt_out.unionByName(frame(digests, "digest"))
 
 
