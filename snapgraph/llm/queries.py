@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.llm import (
+    alignment,
     jaccard,
     language_model,
     licenses,
@@ -27,6 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,3 +180,22 @@ def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document without the runs of lines that an earlier one has too."""
     return line_chunks.dedup_lines(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and say how usual its links are."""
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.align(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    figures = aligned.selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "bigint(size(link_a)) AS n_links",
+        "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+        "pairs",
+        "pair_links",
+    )
+    return alignment.with_support(figures).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
