@@ -10,12 +10,23 @@ from typing import NoReturn
 from pyspark.sql import DataFrame, SparkSession
 
 from snapgraph.columns import HEADERS, agency_headers
-from snapgraph.jobs import archive, changelog, load, merge, publish, uploaded_files, versions
+from snapgraph.jobs import (
+    archive,
+    changelog,
+    edge_index,
+    list_charts,
+    load,
+    merge,
+    publish,
+    snapshots,
+    uploaded_files,
+    versions,
+)
 from snapgraph.jobs.charts import export_chart_data, export_rollup
 from snapgraph.jobs.list_reports import report_lists
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.jobs.report import build_report
-from snapgraph.jobs.watchdog import run_watchdog
+from snapgraph.jobs.watchdog import run_watchdog, write_diff
 from snapgraph.operators import history
 from snapgraph.operators.neighborhood import NODE_TYPES, neighborhoods
 from snapgraph.operators.registry import load_registry
@@ -23,7 +34,7 @@ from snapgraph.plans import inputs
 from snapgraph.plans.catalog import named_queries
 from snapgraph.session import build_session
 from snapgraph.sources.exports import Source, read_export
-from snapgraph.sources.sinks import current_version, write_table
+from snapgraph.sources.sinks import current_version, write_counted
 from snapgraph.sources.tables import read_stream, read_table, table_path
 from snapgraph.streaming import lines
 from snapgraph.streaming.changelog import track_labels
@@ -43,7 +54,10 @@ _TABLE_JOBS = {
     "check-files": (uploaded_files.validate_files, [_FILES]),
     "ingest-files": (uploaded_files.ingest_files, [_FILES]),
     "diff-files": (uploaded_files.diff_files, [_FILES]),
+    "collisions": (uploaded_files.follow_collisions, [_FILES]),
     "list-reports": (report_lists, [_FILES, "taxonomy"]),
+    "partner-charts": (list_charts.chart_partners, [_FILES]),
+    "staff-charts": (list_charts.chart_staff, [_FILES, "taxonomy"]),
 }
 _STREAMS = {
     "upload-diff": (track_upload_diffs, [_HISTORY, _UPLOADS]),
@@ -66,7 +80,8 @@ def _source(spark: SparkSession, text: str) -> Source:
 
 def _export(spark: SparkSession, text: str, options: argparse.Namespace) -> DataFrame:
     headers = agency_headers(options.agency) if options.agency else {}
-    return read_export(spark, _source(spark, text), headers | dict(options.header))
+    headers |= dict(options.header)
+    return read_export(spark, _source(spark, text), headers, python_lists=options.python_lists)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -91,6 +106,19 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return run_watchdog(spark, old, new, options.output)
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Store an export under a label, bucketed by ID for later comparisons."""
+    export = _export(spark, options.export, options)
+    n_buckets = int(options.buckets or snapshots.N_BUCKETS)
+    return snapshots.store_snapshot(spark, export, options.store, options.label, n_buckets)
+
+
+def _diff_snapshots(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """As diff, for the labels of two stored snapshots, which are not shuffled."""
+    comparison = snapshots.compare_snapshots(spark, options.store, options.old, options.new)
+    return write_diff(comparison, options.output)
+
+
 def _issue(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Write the changelog issue for a stored diff to an outbox."""
     return changelog.announce_diff(
@@ -130,6 +158,18 @@ def _neighbors(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return _written(found, options.output, "neighborhood")
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Store both networks as an index by node."""
+    registry = load_registry(_export(spark, options.export, options))
+    return edge_index.build_edge_index(registry, options.store)
+
+
+def _look_up(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """As neighbors, but from a stored index, of which only a small part is read."""
+    found = edge_index.look_up_neighborhoods(spark, options.store, [(options.name, options.node)])
+    return _written(found, options.output, "neighborhood")
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Merge an export into a stored registry, which the first export starts."""
     started = merge.stored_registry(spark, options.store).exists()
@@ -166,8 +206,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> Outcome | None:
 
 
 def _written(frame: DataFrame, output: str, name: str) -> Outcome:
-    table = write_table(frame, output, name)
-    return finish(name, table, n_rows=table.count())
+    table, figures = write_counted(frame, output, name)
+    return finish(name, table, **figures)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -199,6 +239,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN=HEADER",
         help="the CSV header of a column that exports label differently; may be repeated",
     )
+    parser.add_argument(
+        "--python-lists", action="store_true", help="read cells such as ['a',] and [1, 2] as lists"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Command, *arguments: str, names=None, about=None) -> None:
@@ -214,11 +257,15 @@ def _parser() -> argparse.ArgumentParser:
     add("taxonomy", _taxonomy, "taxonomy", "output")
     add("enrich", _enrich, "export", "taxonomy", "output")
     add("diff", _diff, "old", "new", "output")
+    add("snapshot", _snapshot, "export", "store", "label", "--buckets")
+    add("diff-snapshots", _diff_snapshots, "store", "old", "new", "output")
     add("issue", _issue, "diff", "commit", "output", "--report-url")
     add("report", _report, "export", "output", "--taxonomy", "--previous", "--diff")
     add("rollup", _rollup, "export", "path", "output", "--value", "--color")
     add("charts", _charts, "export", "taxonomy", "output")
     add("neighbors", _neighbors, "node", "export", "output", names=NODE_TYPES)
+    add("index", _index, "export", "store")
+    add("look-up", _look_up, "node", "store", "output", names=NODE_TYPES)
     add("merge", _merge, "export", "store")
     add("as-of", _as_of, "data", "moment", "output")
     for name, (job, _) in _TABLE_JOBS.items():

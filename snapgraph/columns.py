@@ -16,6 +16,9 @@ TRACKED_COLUMNS = (*LIST_COLUMNS, "division", "contact")
 # When this column changes, the ID may have been handed to a different partnership.
 IDENTITY_COLUMN = "organizations"
 
+# What a contract was first worth, and what it is worth after its revision.
+AMOUNT_COLUMNS = ("contract_amount", "contract_amount_v2")
+
 # CSV header of each column. Readers take overrides for exports that are labelled differently.
 HEADERS = {
     "id": "ID",

@@ -40,10 +40,11 @@ NULL_TOKENS = (
 
 ITEM_SEPARATOR = ", "
 
-_GAP = r"[ \t\r\n]*"
+GAP = r"[ \t\r\n]*"
 _ESCAPE = r"""\\["'\\/bfnrt]|\\u[0-9a-fA-F]{4}"""
-_STRING = rf"""(?:"(?:[^"\\\r\n]+|{_ESCAPE})*+"|'(?:[^'\\\r\n]+|{_ESCAPE})*+')"""
-_LIST = quote_text(rf"\A\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*+)?\]\z")
+STRING = rf"""(?:"(?:[^"\\\r\n]+|{_ESCAPE})*+"|'(?:[^'\\\r\n]+|{_ESCAPE})*+')"""
+LIST = rf"\A\[{GAP}(?:{STRING}{GAP}(?:,{GAP}{STRING}{GAP})*+)?\]\z"
+_LIST = quote_text(LIST)
 
 # Most lists are double-quoted, with no escapes, padding or empty items. Their items can be cut
 # straight out of the text, which is several times faster than starting a JSON parser.
@@ -52,7 +53,8 @@ _TIDY_LIST = quote_text(rf"\A\[{_TIDY_STRING}(?:, ?{_TIDY_STRING})*+\]\z")
 
 _ID = quote_text(r"\A([+-]?[0-9]{1,18})(?:\.0+)?\z")
 _AMOUNT = quote_text(r"\A[0-9]{1,15}(?:\.[0-9]{1,2})?\z")
-_NUMBER = r"\A(?:[+-]?\$?|\$[+-])(?=\.?[0-9])(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]*)(?:\.[0-9]*)?\z"
+_DECIMAL = r"(?=\.?[0-9])(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]*)(?:\.[0-9]*)?"
+_NUMBER = rf"\A(?:[+-]?\$?|\$[+-]){_DECIMAL}(?:[eE][+-]?[0-9]{{1,3}})?\z"
 _EDIT_TIME = quote_text(r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z")
 
 _SPACE = quote_text(WHITE_SPACE)
@@ -123,10 +125,11 @@ def items(column: str, *, cleaned: bool = False) -> Column:
     return F.expr(_items(quote_name(column), cleaned))
 
 
-def is_plain(column: str) -> Column:
-    """Whether a cell holds text that is not a list. Never null."""
+def is_plain(column: str, *, cleaned: bool = False) -> Column:
+    """Whether a cell holds text that is not a list. Never null. ``cleaned`` is as for items."""
     cell = quote_name(column)
-    plain = f"exists(array({_cleaned(cell)}), cell -> cell <> '' AND NOT cell RLIKE {_LIST})"
+    text = cell if cleaned else _cleaned(cell)
+    plain = f"exists(array({text}), cell -> cell <> '' AND NOT cell RLIKE {_LIST})"
     return F.expr(f"if({cell} RLIKE {_TIDY_LIST}, false, coalesce({plain}, false))")
 
 
@@ -159,6 +162,12 @@ def fingerprint(*columns: str) -> Column:
     return F.unhex(F.sha2(F.to_json(meanings(*columns)), 256))
 
 
+def text_digest(*columns: str) -> Column:
+    """128 bits of a SHA-256 digest of cells as they are written. No cell is cleaned or parsed."""
+    sized = (f"coalesce(octet_length({cell}), -1), {cell}" for cell in map(quote_name, columns))
+    return F.expr(f"unhex(left(sha2(concat_ws(' ', {', '.join(sized)}), 256), 32))")
+
+
 def differ(left: str, right: str) -> Column:
     """Whether two cells mean different things. Cells with identical text are never parsed."""
     return F.expr(_differ(quote_name(left), quote_name(right)))
@@ -190,7 +199,7 @@ def amount(column: str) -> Column:
 
 
 def number_text(text: Column) -> Column:
-    """A number such as ``-$1,250.125`` without its dollar sign and commas; null for other text."""
+    """A number such as ``-$1,250.125`` or ``1.5E9``, without dollar sign and commas; else null."""
     return F.when(text.rlike(_NUMBER), F.translate(text, "$,", ""))
 
 

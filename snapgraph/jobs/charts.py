@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.columns import AMOUNT_COLUMNS
+from snapgraph.functions import cells
 from snapgraph.jobs.outcome import Outcome, finish, side_by_side
 from snapgraph.operators import coverage, hierarchy, partner_network
 from snapgraph.operators.frames import small_table
@@ -14,7 +16,7 @@ from snapgraph.operators.registry import PLAIN_COLUMNS, load_registry
 from snapgraph.sources.exports import Source, read_export, read_taxonomy
 from snapgraph.sources.files import Location
 from snapgraph.sources.scratch import materialize, release
-from snapgraph.sources.sinks import CSV_OPTIONS, write_csv, write_json, write_table
+from snapgraph.sources.sinks import CSV_OPTIONS, write_counted, write_csv, write_json
 
 _INPUT_COLUMNS = {*INPUT_COLUMNS, *DETAIL_COLUMNS, PLAIN_COLUMNS}
 
@@ -76,13 +78,27 @@ def export_rollup(
     output: Location,
     value: str | None = None,
     color: str | None = None,
+    amounts: Sequence[str] = (),
 ) -> Outcome:
     """Write a treemap's nodes as ``rollup``; see :func:`snapgraph.operators.hierarchy.roll_up`.
 
-    The cells of ``value`` and ``color`` that are neither empty nor a number are counted, and
-    written as ``rollup_unreadable``.
+    The cells of ``value`` and ``color`` that are neither empty nor a finite number are counted, and
+    written as ``rollup_unreadable``. If those columns were worked out from sums of money,
+    ``amounts`` names the text columns that hold them, whose unreadable cells are reported too.
     """
-    nodes = write_table(hierarchy.roll_up(registry, path, value, color), output, "rollup")
-    strays = hierarchy.unreadable_numbers(registry, filter(None, [value, color]))
-    n_unreadable = write_table(strays, output, "rollup_unreadable").agg(F.sum("n_cells")).first()[0]
-    return finish("rollup", nodes, n_rows=nodes.count(), n_unreadable=n_unreadable or 0)
+    rolled_up = hierarchy.roll_up(registry, path, value, color)
+    nodes, figures = write_counted(rolled_up, output, "rollup")
+    strays = hierarchy.unreadable_numbers(registry, filter(None, [value, color]), amounts)
+    _, unreadable = write_counted(strays, output, "rollup_unreadable", n_cells=F.sum("n_cells"))
+    return finish("rollup", nodes, **figures, n_unreadable=unreadable["n_cells"] or 0)
+
+
+def export_revisions(registry: DataFrame, path: Sequence[str], output: Location) -> Outcome:
+    """Roll up what contract revisions added or cut, colored by revised over original amount.
+
+    A row that lacks either amount adds nothing, and its cell is reported unless it is empty.
+    """
+    original, revised = map(cells.amount, AMOUNT_COLUMNS)
+    ratio = F.when(original > 0, revised.cast("double") / original)
+    measured = registry.withColumns({"revision": revised - original, "ratio": ratio})
+    return export_rollup(measured, path, output, "revision", "ratio", AMOUNT_COLUMNS)

@@ -10,16 +10,25 @@ from snapgraph.operators.registry import PLAIN_COLUMNS, load_registry
 from snapgraph.operators.taxonomy import enrich, entries, flag_uncategorized, lookup
 from snapgraph.sources.exports import Source, read_export, read_taxonomy
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.sinks import write_counted, write_table
 
 
 def load_export(
-    spark: SparkSession, export: Source, output: Location, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    export: Source,
+    output: Location,
+    headers: Mapping[str, str] | None = None,
+    *,
+    python_lists: bool = False,
 ) -> Outcome:
-    """Write an export, given as a CSV path or a table, as the normalized table ``registry``."""
-    registry = write_table(load_registry(read_export(spark, export, headers)), output, "registry")
+    """Write an export, given as a CSV path or a table, as the normalized table ``registry``.
+
+    The options are those of :func:`snapgraph.read_export`.
+    """
+    loaded = load_registry(read_export(spark, export, headers, python_lists=python_lists))
+    registry, figures = write_counted(loaded, output, "registry")
     n_columns = len(set(registry.columns) - {"row_no", PLAIN_COLUMNS})
-    return finish("load", registry, n_rows=registry.count(), n_columns=n_columns)
+    return finish("load", registry, **figures, n_columns=n_columns)
 
 
 def load_taxonomy(spark: SparkSession, taxonomy: Source, output: Location) -> Outcome:
@@ -27,8 +36,8 @@ def load_taxonomy(spark: SparkSession, taxonomy: Source, output: Location) -> Ou
     lines = read_taxonomy(spark, taxonomy)
     table = write_table(lookup(lines), output, "taxonomy_lookup")
     incomplete = lines.join(entries(lines), "line_no", "left_anti")
-    dropped = write_table(incomplete, output, "taxonomy_dropped")
-    return finish("taxonomy", table, n_lines_dropped=dropped.count())
+    _, dropped = write_counted(incomplete, output, "taxonomy_dropped")
+    return finish("taxonomy", table, n_lines_dropped=dropped["n_rows"])
 
 
 def enrich_export(
@@ -36,6 +45,6 @@ def enrich_export(
 ) -> Outcome:
     """Write the registry with its science categories as ``enriched``."""
     registry = enrich(load_registry(read_export(spark, export)), read_taxonomy(spark, taxonomy))
-    table = write_table(flag_uncategorized(registry), output, "enriched")
-    n_rows, n_uncategorized = table.agg(F.count("*"), F.count_if("uncategorized")).first()
-    return finish("enrich", table, n_rows=n_rows, n_uncategorized=n_uncategorized)
+    flagged, count = flag_uncategorized(registry), F.count_if("uncategorized")
+    table, figures = write_counted(flagged, output, "enriched", n_uncategorized=count)
+    return finish("enrich", table, **figures)

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import diff
+from snapgraph.operators.frames import observed
 from snapgraph.operators.ranking import number_rows
 from snapgraph.sources.exports import Source, read_export
 from snapgraph.sources.files import Location
@@ -26,9 +27,16 @@ def run_watchdog(
     either export lacks are reported as ``not_compared``.
     """
     comparison = diff.compare(read_export(spark, old), read_export(spark, new))
-    found = materialize(diff.differing(comparison))
-    digest = F.hex(F.coalesce(F.bit_xor(F.xxhash64(*found.columns)), F.lit(0))).alias("diff_id")
-    summary = diff.publish_gate(found, digest).drop("n_unchanged").first().asDict()
+    return write_diff(comparison, output, ids_per_part)
+
+
+def write_diff(comparison: DataFrame, output: Location, ids_per_part: int = 10_000) -> Outcome:
+    """As :func:`run_watchdog`, for any comparison, such as that of two stored snapshots."""
+    spark, differing = comparison.sparkSession, diff.differing(comparison)
+    digest = F.hex(F.coalesce(F.bit_xor(F.xxhash64(*differing.columns)), F.lit(0)))
+    counted, seen = observed(differing, digest.alias("diff_id"), *diff.gate_counts())
+    found = materialize(counted)
+    summary = diff.with_verdict(_one_row(spark, seen.get)).drop("n_unchanged").first().asDict()
     n_ids = summary["n_new"] + summary["n_removed"] + summary["n_changed"]
     summary["n_parts"] = max(math.ceil(n_ids / ids_per_part), 1)
 
@@ -38,8 +46,12 @@ def run_watchdog(
         F.lit(summary["diff_id"]).alias("diff_id"), F.col("id").alias("part_no")
     )
     write_json(diff.document_for_each(parts, dealt, "part_no"), output, "diff")
-    figures = (F.lit(value).alias(name) for name, value in summary.items())
-    write_json(spark.range(1, numPartitions=1).select(*figures), output, "diff_summary")
+    write_json(_one_row(spark, summary), output, "diff_summary")
 
     skipped = [name for name in TRACKED_COLUMNS if name not in diff.compared_columns(found)]
     return finish("watchdog", diff.differences(found), **summary, not_compared=skipped)
+
+
+def _one_row(spark: SparkSession, figures: dict) -> DataFrame:
+    values = (F.lit(value).alias(name) for name, value in figures.items())
+    return spark.range(1, numPartitions=1).select(*values)

@@ -31,12 +31,22 @@ def compare(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
     Each side is shuffled once, by ID. With ``by``, many pairs of exports are compared at a time.
     """
+    return compare_records(tracked_records(old, by), tracked_records(new, by), by)
+
+
+def tracked_records(export: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The records of an export, with the tracked columns that it has."""
+    require_columns(export, ["id"], "Exports are compared by ID.")
+    return records(as_export(export), [n for n in TRACKED_COLUMNS if n in export.columns], by)
+
+
+def compare_records(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The comparison of two results of :func:`tracked_records`. It keeps their partitioning."""
     tracked = [name for name in TRACKED_COLUMNS if name in old.columns and name in new.columns]
 
-    def side(export: DataFrame, prefix: str) -> DataFrame:
-        require_columns(export, ["id"], "Exports are compared by ID.")
-        found = records(as_export(export), tracked, by)
-        return found.withColumnsRenamed({n: f"{prefix}_{n}" for n in [*tracked, "n_rows"]})
+    def side(found: DataFrame, prefix: str) -> DataFrame:
+        renamed = (F.col(name).alias(f"{prefix}_{name}") for name in [*tracked, "n_rows"])
+        return found.select(*by, "id", *renamed)
 
     paired = side(old, "old").join(side(new, "new"), [*by, "id"], "full")
     return classify(paired, F.col("old_n_rows").isNotNull(), F.col("new_n_rows").isNotNull())
@@ -87,14 +97,22 @@ def change_counts() -> list[Column]:
     return [*counts, F.count_if(is_collision()).alias("n_collisions")]
 
 
-def publish_gate(comparison: DataFrame, *aggregates: Column) -> DataFrame:
-    """Sum a comparison up in one row. Collisions block publishing; orphans only warn."""
-    counts = comparison.agg(
-        *aggregates,
+def gate_counts() -> list[Column]:
+    """The aggregates over a comparison that :func:`with_verdict` goes by."""
+    return [
         *change_counts(),
         F.count_if(F.col("change") == SAME).alias("n_unchanged"),
         F.coalesce(F.sum(F.size("changed_columns")), F.lit(0)).alias("n_field_changes"),
-    )
+    ]
+
+
+def publish_gate(comparison: DataFrame) -> DataFrame:
+    """Sum a comparison up in one row. Collisions block publishing; orphans only warn."""
+    return with_verdict(comparison.agg(*gate_counts()))
+
+
+def with_verdict(counts: DataFrame) -> DataFrame:
+    """Add to a row of :func:`gate_counts` what follows from them."""
     blocked = F.col("n_collisions") > 0
     return counts.withColumns(
         {

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.functions.literals import constant
@@ -61,6 +61,17 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
     return frame.agg(aggregate).scalar()
 
 
+def observed(frame: DataFrame, *named: Column, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The frame, set to take some aggregates while it is written, and where to ``get`` them then.
+
+    That spares a second scan. Write the frame whole, once and with no shuffle on top: Spark counts
+    a task of the last stage once, however often it has to be repeated.
+    """
+    observation = Observation()
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    return frame.observe(observation, *named, *aggregates), observation
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A frame of a job's own bookkeeping rows, built without starting Python workers."""
     values = constant(rows, f"array<struct<{schema}>>")

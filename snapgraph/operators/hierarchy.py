@@ -1,22 +1,19 @@
 """Roll partnerships up along any path of columns: the data behind an ad-hoc treemap."""
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql import types as T
 
-from snapgraph.functions import cells
+from snapgraph.functions import cells, fixed_point
 from snapgraph.functions.text import quote_name
-from snapgraph.operators.frames import overall, require_columns
+from snapgraph.operators.frames import computed_once, overall, require_columns, unnest
 from snapgraph.operators.registry import explode_column, items_of
 from snapgraph.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-# A decimal has 38 digits, of which a sum needs ten for itself.
-_EXACT_DIGITS = 28
+# The type of sums of numbers that were written as text, whatever those numbers are.
+TEXT_SUM_TYPE = T.DecimalType(38, 18)
 
 
 def leaf_rows(registry: DataFrame, path: Sequence[str]) -> DataFrame:
@@ -38,75 +35,108 @@ def roll_up(
 ) -> DataFrame:
     """One row per path prefix, with ``depth``, ``n_leaves``, ``value`` and ``share`` of the root.
 
-    ``value`` names the column to sum; without it leaves are counted. ``color`` names a second
-    column, whose mean is added, weighted by the size of the value. Numbers written as text keep
-    their sign and all decimals. Other text counts as empty, and is logged as a warning;
-    :func:`unreadable_numbers` lists it.
+    ``value`` names the column to sum, numeric or text; without it leaves are counted. ``color``
+    names a second column, whose mean is added, weighted by the size of the value.
+
+    Sums are exact, and a node's sum depends on its own leaves alone. ``exact_value`` has all its
+    digits, as text. ``value`` is the same number in the widest type of the column's kind, or
+    :data:`TEXT_SUM_TYPE`; it is null, and never rounded, where that type cannot hold it.
+    Floating-point cells count as the decimals that they print as, and their sum is rounded once.
+
+    Other text, NaN and infinities count as empty; :func:`unreadable_numbers` lists them.
     """
     require_columns(registry, [*path, *filter(None, [value, color])])
-    measured = registry.withColumn(
-        "_value", F.coalesce(_number(registry, value), F.lit(0)) if value else F.lit(1)
-    )
-    parts = {"n_leaves": F.lit(1), "value": F.col("_value")}
+    measured, figures, weight = registry, {"n_leaves": F.lit(1)}, F.lit(1.0)
+    if value:
+        measured = measured.withColumn("_value", computed_once(_number(registry, value)))
+        weight = F.abs(F.col("_value").cast("double"))
     if color:
-        measured = measured.withColumn("_color", _number(registry, color).cast("double"))
-        parts["color_sum"] = F.abs("_value") * F.col("_color")
-        parts["color_weight"] = F.when(F.col("_color").isNotNull(), F.abs("_value"))
-
-    # Summing per full path first means that only those sums are copied to every level.
-    levels = [F.col(quote_name(column)) for column in path]
-    per_path = (
-        leaf_rows(measured, path)
-        .groupBy(*levels)
-        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
-    )
+        shade = _number(registry, color).cast("double")
+        measured = measured.withColumns({"_weight": weight, "_color": shade})
+        figures["color_sum"] = F.col("_weight") * F.col("_color")
+        figures["color_weight"] = F.when(F.col("_color").isNotNull(), F.col("_weight"))
+
+    if value:
+        nodes = materialize(_with_exact_sums(measured, path, figures))
+        total, sum_type = F.col("exact_value"), _sum_type(registry.schema[value].dataType)
+        shown = [fixed_point.held_by(total, sum_type).alias("value"), total]
+    else:
+        nodes = materialize(_sum_per_prefix(leaf_rows(measured, path), path, figures))
+        total = F.col("n_leaves")
+        shown = [total.alias("value")]
+
+    root = overall(nodes.where(F.col("depth") == 0), F.max(total.cast("double")))
+    shown.append(_ratio(total.cast("double"), root).alias("share"))
+    if color:
+        shown.append(_ratio(F.col("color_sum"), F.col("color_weight")).alias("color"))
+    return nodes.where("n_leaves > 0").select("depth", *map(quote_name, path), "n_leaves", *shown)
+
+
+def _sum_per_prefix(
+    leaves: DataFrame, path: Sequence[str], figures: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Sum per full path first, so that only those sums are copied to every level."""
+    keys = [F.col(quote_name(column)) for column in [*by, *path]]
+    per_path = leaves.groupBy(*keys).agg(*(F.sum(f).alias(name) for name, f in figures.items()))
+    prefixes = [keys[:end] for end in range(len(by), len(keys) + 1)]
     depth = (len(path) - F.bit_count(F.grouping_id())).alias("depth")
-    nodes = materialize(
-        per_path.rollup(*levels).agg(depth, *(F.sum(name).alias(name) for name in parts))
+    return per_path.groupingSets(prefixes, *keys).agg(depth, *(F.sum(n).alias(n) for n in figures))
+
+
+def _with_exact_sums(
+    measured: DataFrame, path: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """Sum ``_value`` place by place. A leaf's other figures travel with its first part."""
+    parts = fixed_point.parts(F.col("_value"))
+    rows = unnest(measured, parts, "_part", position="_part_no", keep_empty=True)
+    leaves = leaf_rows(rows.withColumn("_place", F.col("_part.place")), path)
+    is_first = F.coalesce("_part_no", F.lit(0)) == 0
+    once = {name: F.when(is_first, figure) for name, figure in figures.items()}
+    per_place = _sum_per_prefix(leaves, path, {**once, "_total": F.col("_part.part")}, ["_place"])
+
+    totals = F.collect_list(F.when(F.col("_place").isNotNull(), F.struct("_place", "_total")))
+    nodes = per_place.groupBy("depth", *map(quote_name, path)).agg(
+        totals.alias("exact_value"), *(F.sum(name).alias(name) for name in figures)
     )
+    return nodes.withColumn("exact_value", fixed_point.written(F.col("exact_value")))
 
-    root = overall(nodes.where(F.col("depth") == 0), F.max("value").cast("double"))
-    figures = ["n_leaves", "value", F.try_divide(F.col("value"), root).alias("share")]
-    if color:
-        figures.append(F.try_divide("color_sum", "color_weight").alias("color"))
-    return nodes.where(F.col("n_leaves") > 0).select("depth", *levels, *figures)
 
+def _sum_type(measure: T.DataType) -> T.DataType:
+    if isinstance(measure, T.IntegralType):
+        return T.LongType()
+    if isinstance(measure, T.DecimalType):
+        return T.DecimalType(38, measure.scale)
+    return T.DoubleType() if isinstance(measure, T.NumericType) else TEXT_SUM_TYPE
 
-def unreadable_numbers(registry: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Each ``text`` in the columns that is neither empty nor a number, and its ``n_cells``."""
-    texts = (
-        F.struct(F.lit(column), _text(registry, column))
-        for column in dict.fromkeys(columns)
-        if not _is_numeric(registry, column)
-    )
-    stacked = F.array(*texts).cast("array<struct<column_name: string, text: string>>")
-    strays = registry.select(F.inline(stacked)).where(_is_unreadable(F.col("text")))
-    return strays.groupBy("column_name", "text").agg(F.count("*").alias("n_cells"))
 
+def _ratio(part: Column, whole: Column) -> Column:
+    """Null if ``whole`` is 0, or if both lie beyond the range of doubles."""
+    return F.nanvl(F.try_divide(part, whole), F.lit(None))
 
-def _is_numeric(registry: DataFrame, column: str) -> bool:
-    return isinstance(registry.schema[column].dataType, NumericType)
 
+def unreadable_numbers(
+    registry: DataFrame, columns: Iterable[str], amounts: Iterable[str] = ()
+) -> DataFrame:
+    """Each ``text`` in the columns that is neither empty nor a finite number, and its ``n_cells``.
 
-def _text(registry: DataFrame, column: str) -> Column:
-    return F.array_join(items_of(registry, column).cast("array<string>"), cells.ITEM_SEPARATOR)
+    ``amounts`` names further text columns, whose cells must be sums of money.
+    """
+    readings = {column: _number(registry, column) for column in columns}
+    readings |= {column: cells.amount(column) for column in amounts}
+    found = (
+        F.struct(F.lit(column), F.when(reading.isNull(), _text(registry, column)))
+        for column, reading in readings.items()
+    )
+    stacked = F.array(*found).cast("array<struct<column_name: string, text: string>>")
+    strays = registry.select(F.inline(stacked)).where(F.col("text") != "")
+    return strays.groupBy("column_name", "text").agg(F.count("*").alias("n_cells"))
 
 
-def _is_unreadable(text: Column) -> Column:
-    return (text != "") & cells.number_text(text).isNull()
+def _text(registry: DataFrame, column: str) -> Column:
+    if isinstance(registry.schema[column].dataType, T.NumericType):
+        return F.col(quote_name(column)).cast("string")
+    return F.array_join(items_of(registry, column).cast("array<string>"), cells.ITEM_SEPARATOR)
 
 
 def _number(registry: DataFrame, column: str) -> Column:
-    """A column's numbers. Text is scanned once, for a decimal type that holds all of it exactly."""
-    if _is_numeric(registry, column):
-        return F.col(quote_name(column))
-    text = _text(registry, column)
-    number = cells.number_text(text)
-    widths = (F.max(F.length(F.split_part(number, F.lit("."), F.lit(part)))) for part in (1, 2))
-    whole, decimals, n_unreadable = registry.agg(*widths, F.count_if(_is_unreadable(text))).first()
-    if n_unreadable:
-        logger.warning("%d cells of '%s' are not numbers, and count as empty", n_unreadable, column)
-    if (whole or 0) + (decimals or 0) > _EXACT_DIGITS:
-        logger.warning("The numbers of '%s' are too long to be summed exactly", column)
-        return number.cast("double")
-    return number.cast(f"decimal({_EXACT_DIGITS}, {decimals or 0})")
+    return cells.number_text(_text(registry, column))

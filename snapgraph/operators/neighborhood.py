@@ -1,8 +1,8 @@
 """What a chosen node is connected to, across the partner and the staff network."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.operators import network, partner_network, staff_network
@@ -14,37 +14,59 @@ from snapgraph.sources.scratch import materialize
 
 INPUT_COLUMNS = (*partner_network.INPUT_COLUMNS, "contact", "science_fields")
 NODE_TYPES = (partner_network.DIVISION, partner_network.ORG, STAFF, staff_network.FIELD)
+END_KEY = (*NODE_KEY, "neighbor_type", "neighbor")
+
+# Nodes are given as a table of ``node_type`` and ``name``, or as such pairs.
+Nodes = DataFrame | Iterable[tuple[str, str]]
 
 _NEIGHBORS_PER_SHARD = 4096
 
 
-def neighborhoods(registry: DataFrame, nodes: DataFrame | Iterable[tuple[str, str]]) -> DataFrame:
+def edge_ends(registry: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Each edge of both networks with its ``weight``, as seen from either end or ``of`` some nodes.
+
+    The links of other nodes are dropped before any are added up.
+    """
+    partner_links = partner_network.as_edges(partner_network.links(registry))
+    ends = network.both_ways(union_all([partner_links, staff_network.links(registry)]))
+    if of is not None:
+        ends = ends.join(of, list(NODE_KEY), "left_semi")
+    is_unweighted = F.lit(STAFF).isin(F.col("node_type"), F.col("neighbor_type"))
+    weight = F.when(is_unweighted, 1).otherwise(F.sum("weight"))
+    return ends.groupBy(*END_KEY).agg(weight.alias("weight"))
+
+
+def neighborhoods(registry: DataFrame, nodes: Nodes) -> DataFrame:
     """One row per chosen node and neighbor, with their ``hops`` and ``weight``.
 
-    ``nodes`` gives ``node_type`` and ``name``; an unknown node has no neighbors. Fields and
-    divisions are two hops apart if they share staff, and then weigh as much as they share.
+    An unknown node has no neighbors. Fields and divisions are two hops apart if they share staff,
+    and then weigh as much as they share. This reads the registry; for many lookups in a row,
+    :mod:`snapgraph.jobs.edge_index` stores the edges once.
     """
-    if not isinstance(nodes, DataFrame):
-        rows = [dict(zip(NODE_KEY, node, strict=True)) for node in nodes]
-        nodes = small_table(registry.sparkSession, rows, "node_type string, name string")
+    return follow(registry.sparkSession, nodes, lambda of: materialize(edge_ends(registry, of)))
 
-    def around(edges: DataFrame) -> DataFrame:
-        return network.both_ways(edges).join(nodes, list(NODE_KEY), "left_semi")
 
-    staff_edges = materialize(staff_network.distinct_edges(registry))
-    to_staff = around(staff_edges).where(F.col("neighbor_type") == STAFF)
-    from_staff = network.both_ways(staff_edges).where(F.col("node_type") == STAFF)
+def follow(
+    spark: SparkSession, nodes: Nodes, ends_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The :func:`neighborhoods`, from the :func:`edge_ends` of the nodes and then of their staff.
+
+    What ``ends_of`` returns is read more than once.
+    """
+    if not isinstance(nodes, DataFrame):
+        rows = [dict(zip(NODE_KEY, node, strict=True)) for node in nodes]
+        nodes = small_table(spark, rows, "node_type string, name string")
+    direct = ends_of(nodes.select(*NODE_KEY))
+    to_staff = direct.where(F.col("neighbor_type") == STAFF)
+    from_staff = ends_of(to_staff.select("neighbor_type", "neighbor").distinct().toDF(*NODE_KEY))
     through_staff = sharded_join(
         from_staff.drop("node_type").withColumnRenamed("name", "contact"),
         to_staff.select(*NODE_KEY, F.col("neighbor").alias("contact")),
         key="contact",
         spread_by="neighbor",
         rows_per_shard=_NEIGHBORS_PER_SHARD,
-    ).where("neighbor_type <> node_type")
-
-    partner_links = partner_network.as_edges(partner_network.links(registry))
-    direct = around(union_all([partner_links, staff_edges])).withColumn("hops", F.lit(1))
-    paths = union_all([direct, through_staff.withColumn("hops", F.lit(2))])
-    return paths.groupBy(*NODE_KEY, "neighbor_type", "neighbor", "hops").agg(
-        F.sum("weight").alias("weight")
+    )
+    shared = through_staff.where("neighbor_type <> node_type").groupBy(*END_KEY).count()
+    return direct.selectExpr(*END_KEY, "1 AS hops", "weight").union(
+        shared.selectExpr(*END_KEY, "2 AS hops", "count")
     )

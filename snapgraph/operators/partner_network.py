@@ -1,4 +1,7 @@
-"""The weighted network between divisions and their partner organizations."""
+"""The weighted network between divisions and their partner organizations.
+
+Where a function takes ``by``, it builds one network per value of those columns, all at once.
+"""
 
 from collections.abc import Sequence
 
@@ -11,6 +14,7 @@ from snapgraph.operators.frames import is_first_mention, overall, require_column
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.operators.ranking import joined_chunks, number_rows
 from snapgraph.operators.registry import holds_plain, items_of
+from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import materialize
 
 INPUT_COLUMNS = ("row_no", "id", "division", "organizations", "organization_types")
@@ -79,36 +83,43 @@ def as_edges(linked: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def edges(registry: DataFrame) -> DataFrame:
+def _with_span(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Add ``span``: how far the highest value in a row's network is above 1, and at least 1."""
+    span = F.greatest(F.max(column) - 1, F.lit(1))
+    if not by:
+        return rows.withColumn("span", overall(rows, span))
+    return rows.join(splittable(rows.groupBy(*by).agg(span.alias("span"))), list(by))
+
+
+def edges(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The pairs, numbered by division and organization and scaled to a display width."""
-    numbered = number_rows(pairs(registry), "edge_no", ["division", "organization"], start=0)
-    span = F.greatest(overall(numbered, F.max("weight")) - 1, F.lit(1))
-    return numbered.withColumn(
-        "width", MIN_WIDTH + (MAX_WIDTH - MIN_WIDTH) * (F.col("weight") - 1) / span
-    )
+    order = ["division", "organization"]
+    numbered = number_rows(pairs(registry, by), "edge_no", order, within=by, start=0)
+    width = MIN_WIDTH + (MAX_WIDTH - MIN_WIDTH) * (F.col("weight") - 1) / F.col("span")
+    return _with_span(numbered, "weight", by).withColumn("width", width).drop("span")
 
 
-def nodes(registry: DataFrame) -> DataFrame:
+def nodes(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every linked division and organization, with degree and display size.
 
     An organization has the first type that the export gives it; a division has a class code.
     """
     first_type = F.get("organization_types", 0).alias("first_type")
     per_type = (
-        network.both_ways(as_edges(links(registry), "row_no", first_type))
-        .groupBy(*NODE_KEY, "first_type")
+        network.both_ways(as_edges(links(registry), *by, "row_no", first_type))
+        .groupBy(*by, *NODE_KEY, "first_type")
         .agg(F.sum("weight").alias("weight"), F.min("row_no").alias("row_no"))
     )
     typed_row = F.when(F.col("first_type").isNotNull(), F.col("row_no"))
-    per_node = per_type.groupBy(*NODE_KEY).agg(
+    per_node = per_type.groupBy(*by, *NODE_KEY).agg(
         F.sum("weight").alias("degree"), F.min_by("first_type", typed_row).alias("first_type")
     )
     # Divisions sort before organizations, so a division's number is its rank among divisions.
-    numbered = number_rows(per_node, "number", NODE_KEY, start=0)
-    span = F.greatest(overall(numbered, F.max("degree")) - 1, F.lit(1))
+    numbered = number_rows(per_node, "number", NODE_KEY, within=by, start=0)
     size = F.expr(f"{MIN_SIZE} + ({MAX_SIZE - MIN_SIZE} * (degree - 1)) DIV span")
     is_org = F.col("node_type") == ORG
-    return numbered.withColumn("span", span).select(
+    return _with_span(numbered, "degree", by).select(
+        *by,
         *NODE_KEY,
         "degree",
         size.cast("int").alias("size"),
@@ -187,19 +198,18 @@ def hub_partners(registry: DataFrame, k: int = 5) -> DataFrame:
     return network.ranked_neighbors(weighed, of=hubs).drop("neighbor_type")
 
 
-def type_legend(registry: DataFrame) -> DataFrame:
+def type_legend(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each organization type in the network, with its number of links and its class code."""
     owned = _owned_rows(registry)
     counts = (
         unnest(owned.withColumn("n", F.size("organizations")), "organization_types", "type")
-        .groupBy(F.col("type").alias("organization_type"))
+        .groupBy(*by, F.col("type").alias("organization_type"))
         .agg(F.sum("n").alias("n_links"))
         .where(F.col("n_links") > 0)
     )
     known_place = F.array_position(F.lit(list(KNOWN_TYPES)), F.col("organization_type"))
-    ranked = number_rows(
-        counts.withColumn("known", known_place > 0), "rank", ["known", "organization_type"], start=0
-    )
+    marked = counts.withColumn("known", known_place > 0)
+    ranked = number_rows(marked, "rank", ["known", "organization_type"], within=by, start=0)
     spare_code = len(KNOWN_TYPES) + F.col("rank") % SPARE_TYPE_CLASSES
     class_code = F.when(F.col("known"), known_place - 1).otherwise(spare_code)
     return ranked.withColumn("class_code", class_code.cast("int")).drop("rank")

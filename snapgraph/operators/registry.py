@@ -8,8 +8,10 @@ from pyspark.sql.types import ArrayType
 
 from snapgraph.columns import LIST_COLUMNS
 from snapgraph.functions import cells
+from snapgraph.functions.binding import let
+from snapgraph.functions.python_lists import as_ordinary_list
 from snapgraph.functions.text import names_where, quote_name
-from snapgraph.operators.frames import overall, require_columns, unnest
+from snapgraph.operators.frames import computed_once, overall, require_columns, unnest
 
 PLAIN_COLUMNS = "plain_columns"
 
@@ -30,15 +32,41 @@ def is_loaded(frame: DataFrame) -> bool:
     return PLAIN_COLUMNS in frame.columns
 
 
-def load_registry(export: DataFrame) -> DataFrame:
+def with_python_lists(export: DataFrame) -> DataFrame:
+    """Rewrite list cells such as ``['a',]`` and ``[1, None]`` as ordinary lists; keep all others."""
+    rewritten = {
+        name: F.coalesce(let(cells.clean(name), as_ordinary_list), name)
+        for name, kind in export.dtypes
+        if name in LIST_COLUMNS and kind == "string"
+    }
+    return export.withColumns(rewritten)
+
+
+def parse_python_lists(frame: DataFrame, column: str) -> DataFrame:
+    """Add ``is_list`` and ``items`` for a column of cleaned text that may hold Python lists.
+
+    Null and ``''`` are empty lists. Any malformed text is plain, and is its own one item.
+    """
+    text = F.col(quote_name(column))
+    rewritten = frame.withColumn("_text", computed_once(F.coalesce(as_ordinary_list(text), text)))
+    readings = {
+        "is_list": ~cells.is_plain("_text", cleaned=True),
+        "items": cells.items("_text", cleaned=True),
+    }
+    return rewritten.withColumns(readings).drop("_text")
+
+
+def load_registry(export: DataFrame, *, python_lists: bool = False) -> DataFrame:
     """Clean every text cell, read the ID as a number and the list columns as arrays.
 
     All rows stay, and absent columns are tolerated. Arrays are never null; plain text in a list
     column is one item, and ``plain_columns`` names the columns where that happened. This is a
-    single projection, without a shuffle.
+    single projection, without a shuffle. ``python_lists`` applies :func:`with_python_lists` first.
     """
     if is_loaded(export):
         return export
+    if python_lists:
+        export = with_python_lists(export)
     values = [
         typed_cell(name) if kind == "string" else F.col(quote_name(name))
         for name, kind in export.dtypes

@@ -123,7 +123,7 @@ def lineages(history: DataFrame, uploads: DataFrame) -> DataFrame:
     content, and no third ID that it removed or added had that content.
     """
     is_later = F.col("upload_id") > overall(uploads, F.min("upload_id"))
-    steps = timeline.steps(history, uploads).where(is_later)
+    steps = timeline.steps(history, uploads, whole_records=True).where(is_later)
     new_id = F.when(F.col("is_new"), F.col("id"))
     old_id = F.when(~F.col("is_new"), F.col("id"))
     links = (

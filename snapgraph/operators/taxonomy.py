@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from snapgraph.functions import cells
 from snapgraph.functions.spelling import match_text
+from snapgraph.functions.text import quote_name
 from snapgraph.operators.frames import computed_once, is_first_mention, require_columns, unnest
+from snapgraph.operators.lookup import look_up_each
 from snapgraph.operators.registry import listed_items
 from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import materialize
@@ -56,21 +58,14 @@ def enrich(
     The column is null where the cell is empty, and unless ``plain_as_list`` where it is plain
     text. A field that the taxonomy lacks gives ``unmapped``, or nothing if that is None.
 
-    Categories are worked out once per distinct list and joined back by the list itself. Spark
-    broadcasts either side of those joins where its measured size allows.
+    Fields are looked up where the rows are, so the registry is never shuffled.
     """
     require_columns(registry, ["science_fields"])
     fields = F.col("science_fields")
     fields = F.when(F.size(fields) > 0, fields) if plain_as_list else listed_items("science_fields")
-    keyed = registry.drop(name).withColumn("_fields", computed_once(fields))
-    mentions = unnest(keyed.select("_fields").distinct(), "_fields", "field", position="place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "category")))
-    per_list = (
-        with_category(mentions, taxonomy, unmapped)
-        .groupBy("_fields")
-        .agg(F.array_distinct(F.array_compact(in_order["category"])).alias(name))
-    )
-    return keyed.join(materialize(per_list), "_fields", "left").drop("_fields")
+    found = look_up_each(registry, fields, lookup(taxonomy).select("field", "category"), name)
+    named = F.transform(quote_name(name), lambda category: F.coalesce(category, F.lit(unmapped)))
+    return found.withColumn(name, F.array_distinct(F.array_compact(named)))
 
 
 def flag_uncategorized(enriched: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from snapgraph.columns import TRACKED_COLUMNS
+from snapgraph.functions import cells
 from snapgraph.operators import diff
-from snapgraph.operators.frames import small_table
+from snapgraph.operators.bloom import likely_among
+from snapgraph.operators.frames import observed, small_table, union_all
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.registry import as_export, packed_records
 from snapgraph.sources.scratch import materialize
@@ -62,9 +64,18 @@ def timeline(history: DataFrame, uploads: DataFrame, columns: Sequence[str]) ->
     lacks the ID, ``leaves`` that there is a next upload and it lacks the ID, and ``rewritten``
     that the text of some cell is not what it was. The result is partitioned by ID.
     """
-    dates = materialize(calendar(uploads))
-    first, last = dates.agg(F.min("upload_id"), F.max("upload_id")).first()
-    lines = as_export(history).where(F.col("upload_id").between(F.lit(first), F.lit(last)))
+    return _line_up(*_dated(history, uploads), columns)
+
+
+def _dated(history: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines from the first of the uploads to the last, as text, and their :func:`calendar`."""
+    dates, span = observed(calendar(uploads), first=F.min("upload_id"), last=F.max("upload_id"))
+    dates = materialize(dates)
+    within = F.col("upload_id").between(F.lit(span.get["first"]), F.lit(span.get["last"]))
+    return as_export(history).where(within), dates
+
+
+def _line_up(lines: DataFrame, dates: DataFrame, columns: Sequence[str]) -> DataFrame:
     number, window = F.col("upload_no"), over_time()
     neighbors = {
         "before": F.when(F.lag(number).over(window) == number - 1, F.lag("cells").over(window)),
@@ -100,24 +111,68 @@ def turning_points(
     return compared.where((F.col("change") != diff.SAME) | kept)
 
 
-def steps(history: DataFrame, uploads: DataFrame) -> DataFrame:
+def steps(history: DataFrame, uploads: DataFrame, whole_records: bool = False) -> DataFrame:
     """What each upload changed: the IDs that are new, removed or changed against its predecessor.
 
-    The result is a comparison per ``upload_id``. All uploads are compared in one pass, and the
-    records of the first are all new.
+    The result is a comparison per ``upload_id``, and the records of the first are all new. The
+    cells of new and removed IDs are null, unless ``whole_records`` is asked for.
+
+    Most records stay as they are from upload to upload. So all uploads are lined up by a digest of
+    each line, and cells are fetched and compared only where the digests differ.
     """
-    # A record can make two rows: its own, and its removal by the next upload.
-    events = F.array_compact(
-        F.array(F.when(F.col("change") != diff.SAME, False), F.when(F.col("leaves"), True))
-    )
-    rows = turning_points(history, uploads)
-    return rows.withColumn("removal", F.explode(events)).selectExpr(
-        "if(removal, next_upload_id, upload_id) AS upload_id",
+    lines, dates = _dated(history, uploads)
+    events = materialize(_events(lines, dates))
+    needs_cells = F.lit(whole_records) | F.expr("old_line IS NOT NULL AND new_line IS NOT NULL")
+    fetched = _with_cells(events.where(needs_cells), lines)
+    compared = diff.differing(diff.classify(fetched, F.col("in_old"), F.col("in_new")))
+    came_or_went = events.where(~needs_cells).selectExpr(
+        "upload_id",
         "id",
-        f"if(removal, '{diff.REMOVED}', change) AS change",
-        "if(removal, array(), changed_columns) AS changed_columns",
-        *(f"if(removal, new_{name}, old_{name}) AS old_{name}" for name in TRACKED_COLUMNS),
-        *(f"if(removal, NULL, new_{name}) AS new_{name}" for name in TRACKED_COLUMNS),
+        f"if(old_line IS NULL, '{diff.NEW}', '{diff.REMOVED}') AS change",
+        "array() AS changed_columns",
+    )
+    return union_all([came_or_went, compared.drop("in_old", "in_new")])
+
+
+def _events(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """The IDs that each upload added, removed or rewrote, with the keys of the lines to compare."""
+    digests = lines.select(*LINE_KEY, "id", cells.text_digest(*TRACKED_COLUMNS).alias("digest"))
+    old, new = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in LINE_KEY)) for side in diff.SIDES
+    )
+
+    def event(upload_id: str, old_line: Column, new_line: Column) -> Column:
+        keys = old_line.alias("old_line"), new_line.alias("new_line")
+        return F.struct(F.col(upload_id).alias("upload_id"), *keys)
+
+    # A record can make two events: its own, and its removal by the next upload.
+    own = event("upload_id", F.when(~F.col("arrives"), old), new)
+    removal = event("next_upload_id", new, F.lit(None))
+    differs = ~F.col("old_digest").eqNullSafe(F.col("new_digest"))
+    both = F.array_compact(F.array(F.when(differs, own), F.when(F.col("leaves"), removal)))
+    seen = _line_up(digests, dates, [*LINE_KEY, "digest"])
+    return seen.where(differs | F.col("leaves")).select("id", F.inline(both))
+
+
+def _with_cells(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch the lines of the events. Next to no other lines leave the tasks that read them."""
+    requests = events.selectExpr(
+        "upload_id AS step", "id", "stack(2, 'old', old_line, 'new', new_line) AS (side, line)"
+    )
+    requests = requests.where("line IS NOT NULL").select("step", "id", "side", "line.*")
+    texts = lines.select(*LINE_KEY, F.struct(*TRACKED_COLUMNS).alias("cells"))
+    found = likely_among(texts, requests, LINE_KEY).dropDuplicates(list(LINE_KEY))
+    sides = (F.expr(f"first(if(side = '{side}', cells, NULL), true) {side}") for side in diff.SIDES)
+    return (
+        found.join(requests, list(LINE_KEY))
+        .groupBy("step", "id")
+        .agg(*sides)
+        .selectExpr(
+            "step AS upload_id",
+            "id",
+            *(f"{side} IS NOT NULL AS in_{side}" for side in diff.SIDES),
+            *(f"{side}.{name} AS {side}_{name}" for side in diff.SIDES for name in TRACKED_COLUMNS),
+        )
     )
 
 

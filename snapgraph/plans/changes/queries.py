@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapgraph.jobs import merge
+from snapgraph.jobs import merge, snapshots
 from snapgraph.jobs.changelog import write_issues
 from snapgraph.jobs.watchdog import run_watchdog
 from snapgraph.operators import changelog, diff, renumbering
@@ -27,6 +27,14 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return run_watchdog(spark, *inputs.both_exports(spark, folder), scratch_folder(spark)).table
 
 
+def stored_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both exports bucketed by ID, and list the IDs that differ without shuffling again."""
+    store, n_buckets = scratch_folder(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, export in zip(diff.SIDES, inputs.both_exports(spark, folder), strict=True):
+        snapshots.store_snapshot(spark, export, store, name, n_buckets)
+    return diff.differences(snapshots.compare_snapshots(spark, store, *diff.SIDES))
+
+
 def registry_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store the previous export, merge the incoming one into it, and read the result back."""
     previous, incoming = inputs.both_exports(spark, folder)

@@ -1,3 +1 @@
-SELECT id, change, changed_columns,
-    CASE WHEN change = 'removed' THEN 'orphan' WHEN collision THEN 'collision' END AS warning
-FROM comparison WHERE change IS NOT NULL
+SELECT * FROM differences

@@ -2,10 +2,41 @@
 -- A cell becomes a struct of its cleaned text, its items, whether it is plain, its display text,
 -- and a key that is equal for equal cells.
 WITH RECURSIVE
+file_tables AS (
+    SELECT file_id, list_name, uploaded_at,
+        [[if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell)
+          FOR cell IN regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1)]
+         FOR line IN regexp_extract_all(ltrim(csv_text, chr(65279)), '(?:[^"\r\n]|"[^"]*")+')
+         IF regexp_matches(line, '[^ \t]')] AS rows,
+        [trim(regexp_replace(cell, '[\pZ\t-\r\x1c-\x1f\x85]+', ' ', 'g'), ' ')
+         FOR cell IN rows[1]] AS header,
+        [name FOR name IN header IF name <> ''] AS names
+    FROM upload_files
+    WHERE lower(file_name) LIKE '%.csv' AND len(regexp_extract_all(csv_text, '"')) % 2 = 0
+),
+usable_files AS (
+    SELECT *, list_contains(header, 'Partnership Organization Name') AS has_organizations,
+        row_number() OVER (PARTITION BY list_name ORDER BY uploaded_at, file_id) AS file_no
+    FROM file_tables
+    WHERE list_contains(header, 'ID') AND len(names) = len(list_distinct(names))
+        AND list_max([len(cells) FOR cells IN rows]) = len(header)
+),
+file_lines AS (
+    SELECT file_id AS upload_id, row_no, cells[list_position(header, 'ID')] AS id,
+        cells[list_position(header, 'Partnership Organization Name')] AS organizations,
+        cells[list_position(header, 'Organization Type')] AS organization_types,
+        cells[list_position(header, 'Science and Technology Fields')] AS science_fields,
+        cells[list_position(header, 'Division/ Office/ Branch')] AS division,
+        cells[list_position(header, 'Main Point of Contact')] AS contact
+    FROM (SELECT file_id, header, unnest(rows[2:]) AS cells,
+              generate_subscripts(rows[2:], 1) AS row_no
+          FROM usable_files)
+),
 raw_lines AS (
     SELECT 'new' AS source, * FROM partnerships
     UNION ALL BY NAME SELECT 'old' AS source, * FROM partnerships_prev
     UNION ALL BY NAME SELECT DISTINCT 'history' AS source, * FROM partnership_history
+    UNION ALL BY NAME SELECT 'file' AS source, * FROM file_lines
     UNION ALL BY NAME SELECT 'taxonomy' AS source, line_no AS row_no, category, field FROM taxonomy
     UNION ALL BY NAME
     SELECT 'draft' AS source, line_no AS row_no, category, field FROM taxonomy_draft
@@ -114,6 +145,28 @@ shown_categories AS (
     JOIN staff_mentions leader ON leader.row_no = first_row_no AND leader.place = 1
     LEFT JOIN lookup ON lookup.field = leader.field
 ),
+edge_ends AS (
+    WITH edges AS (
+        SELECT 'division' AS a_type, division AS a, 'org' AS b_type, organization AS b, weight
+        FROM pairs
+        UNION SELECT 'staff', contact, 'division', division, 1 FROM staff_mentions
+        UNION SELECT 'staff', contact, 'field', field, 1 FROM staff_mentions
+    )
+    SELECT a_type AS node_type, a AS name, b_type AS neighbor_type, b AS neighbor, weight FROM edges
+    UNION ALL SELECT b_type, b, a_type, a, weight FROM edges
+),
+selected_neighborhoods AS (
+    WITH near AS (
+        FROM edge_ends WHERE (node_type, name) IN (
+            ('division', 'Hevsolfov Office'), ('org', 'Hevsolfov Office'),
+            ('staff', 'Virberfos, Hirho@AGY'), ('field', 'Silt Mapping'))
+    )
+    SELECT node_type, name, neighbor_type, neighbor, 1 AS hops, weight FROM near
+    UNION ALL SELECT near.node_type, near.name, far.neighbor_type, far.neighbor, 2, count(*)
+    FROM near JOIN edge_ends far ON (far.node_type, far.name) = (near.neighbor_type, near.neighbor)
+    WHERE far.node_type = 'staff' AND far.neighbor_type <> near.node_type
+    GROUP BY near.node_type, near.name, far.neighbor_type, far.neighbor
+),
 
 -- The two exports, compared.
 export_records AS (
@@ -136,6 +189,28 @@ comparison AS (
         list_contains(changed_columns, 'organizations') AS collision
     FROM export_sides
 ),
+differences AS (
+    SELECT id, change, changed_columns,
+        CASE WHEN change = 'removed' THEN 'orphan' WHEN collision THEN 'collision' END AS warning
+    FROM comparison WHERE change IS NOT NULL
+),
+
+-- Every uploaded file, gated against the one before it in its list.
+file_records AS (
+    SELECT file_id, list_name, file_no, id,
+        if(has_organizations, organizations.key, NULL) AS identity
+    FROM lines JOIN usable_files ON file_id = upload_id WHERE source = 'file' AND id IS NOT NULL
+    QUALIFY row_no = min(row_no) OVER (PARTITION BY file_id, id)
+),
+file_collisions AS (
+    SELECT b.file_id, id, a.identity AS old_identity, b.identity AS new_identity
+    FROM file_records a JOIN file_records b USING (list_name, id)
+    WHERE b.file_no = a.file_no + 1 AND a.identity <> b.identity
+),
+published_files AS (FROM usable_files ANTI JOIN file_collisions USING (file_id)),
+live_files AS (
+    SELECT list_name, arg_max(file_id, file_no) AS file_id FROM published_files GROUP BY list_name
+),
 
 -- Every upload, compared with its predecessor.
 calendar AS (

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapgraph.jobs import edge_index
 from snapgraph.operators import neighborhood, network, partner_network
 from snapgraph.operators.partner_network import DETAIL_COLUMNS, INPUT_COLUMNS
 from snapgraph.plans import inputs
@@ -73,6 +74,15 @@ def node_neighborhood(
     return neighborhood.neighborhoods(registry, nodes)
 
 
+def indexed_neighborhood(
+    spark: SparkSession, folder: str, nodes: Sequence[tuple[str, str]] = _SELECTED_NODES
+) -> DataFrame:
+    """Store both networks as an index by node, and look some nodes' neighborhoods up in it."""
+    store = scratch_folder(spark)
+    edge_index.build_edge_index(inputs.registry(spark, folder, neighborhood.INPUT_COLUMNS), store)
+    return edge_index.look_up_neighborhoods(spark, store, nodes)
+
+
 def organization_type_legend(spark: SparkSession, folder: str) -> DataFrame:
     """Build the legend of organization types, with their counts and class codes."""
     return partner_network.type_legend(inputs.registry(spark, folder, INPUT_COLUMNS))

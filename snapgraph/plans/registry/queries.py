@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgraph.columns import LIST_COLUMNS, TRACKED_COLUMNS
+from snapgraph.columns import AMOUNT_COLUMNS, LIST_COLUMNS, TRACKED_COLUMNS
 from snapgraph.functions import cells
-from snapgraph.jobs import charts, list_reports, load, report, uploaded_files
+from snapgraph.jobs import charts, list_charts, list_reports, load, report, uploaded_files
 from snapgraph.operators import audit, hierarchy
 from snapgraph.operators.registry import PLAIN_COLUMNS, list_values, preview
 from snapgraph.plans import inputs
@@ -20,7 +20,6 @@ _ITEM_NAMES = {
     "investments": "investment",
     "science_fields": "field",
 }
-_AMOUNTS = ("contract_amount", "contract_amount_v2")
 
 
 def registry_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,22 +87,29 @@ def rollup_partnership_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rollup_contract_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Sum contract amounts by division, then status, colored by the revised amount."""
     path = ["division", "status"]
-    return hierarchy.roll_up(_with_amounts(spark, folder, path), path, *_AMOUNTS)
+    registry = inputs.registry(spark, folder, [*path, *AMOUNT_COLUMNS])
+    measured = registry.withColumns({name: cells.amount(name) for name in AMOUNT_COLUMNS})
+    return hierarchy.roll_up(measured, path, *AMOUNT_COLUMNS).drop("exact_value")
 
 
 def rollup_numeric_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Sum what contract revisions added or cut, by program and investment, colored by ratio."""
-    path, (original, revised) = ["programs", "investments"], map(F.col, _AMOUNTS)
-    ratio = F.when(original > 0, revised.cast("double") / original)
-    registry = _with_amounts(spark, folder, path)
-    measured = registry.withColumns({"revision": revised - original, "ratio": ratio})
-    outcome = charts.export_rollup(measured, path, scratch_folder(spark), "revision", "ratio")
-    return outcome.table.withColumnsRenamed(_ITEM_NAMES)
+    path = ["programs", "investments"]
+    registry = inputs.registry(spark, folder, [*path, *AMOUNT_COLUMNS])
+    outcome = charts.export_revisions(registry, path, scratch_folder(spark))
+    return outcome.table.drop("exact_value").withColumnsRenamed(_ITEM_NAMES)
 
 
-def _with_amounts(spark: SparkSession, folder: str, path: list[str]) -> DataFrame:
-    registry = inputs.registry(spark, folder, [*path, *_AMOUNTS])
-    return registry.withColumns({name: cells.amount(name) for name in _AMOUNTS})
+def rollup_written_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum contract amounts by division as they are written, whatever their sign and length."""
+    registry = inputs.registry(spark, folder, ["division", "contract_amount"])
+    return hierarchy.roll_up(registry, ["division"], "contract_amount")
+
+
+def unreadable_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """List the texts in the amount columns that are no sum of money, and so are in no total."""
+    registry = inputs.registry(spark, folder, AMOUNT_COLUMNS)
+    return hierarchy.unreadable_numbers(registry, [], amounts=AMOUNT_COLUMNS)
 
 
 def csv_upload_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +134,21 @@ def list_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Gate every uploaded CSV file, and build each list's report from its last that passed."""
     uploaded, taxonomy = read_table(spark, folder, "upload_files"), inputs.taxonomy(spark, folder)
     return list_reports.report_lists(uploaded, taxonomy, scratch_folder(spark)).table
+
+
+def list_partner_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every list's chart of divisions and organizations, and give its classed nodes."""
+    upload_files = read_table(spark, folder, "upload_files")
+    return list_charts.chart_partners(upload_files, scratch_folder(spark)).table
+
+
+def list_staff_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every list's chart of fields, staff and divisions, and give its placed nodes."""
+    uploaded, taxonomy = read_table(spark, folder, "upload_files"), inputs.taxonomy(spark, folder)
+    return list_charts.chart_staff(uploaded, taxonomy, scratch_folder(spark)).table
+
+
+def collision_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of each collision that blocked a file whether it was mended or reached the readers."""
+    upload_files = read_table(spark, folder, "upload_files")
+    return uploaded_files.follow_collisions(upload_files, scratch_folder(spark)).table

@@ -7,6 +7,7 @@ repeated batch replaces itself.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,9 +53,9 @@ class BatchTable:
         """Whether the table has a complete batch."""
         return self.last_batch() is not None
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        folders = self._current().values()
+    def read(self, last: int | None = None) -> DataFrame:
+        """The table's current rows. Whoever knows the number of the ``last`` batch saves a search."""
+        folders = self._current(last).values()
         if not folders:
             raise FileNotFoundError(f"No table has been written to '{self.path}'")
         rows = self.spark.read.parquet(*folders)
@@ -65,8 +66,8 @@ class BatchTable:
     def update(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Merge ``rows`` into the table as one change; by default under the next free number."""
         batch_no = self._write(rows, _UPDATE, batch_no)
-        if len(self._current()) > self.compact_after:
-            self._write(self.read(), _FULL, batch_no)
+        if len(self._current(batch_no)) > self.compact_after:
+            self._write(self.read(batch_no), _FULL, batch_no)
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until all new ones are there."""
@@ -80,15 +81,27 @@ class BatchTable:
         write_table(numbered, self.path, f"{kind}_{batch_no}")
         return batch_no
 
-    def _current(self) -> dict[int, str]:
-        """The complete folders that make up the table, by batch number."""
-        found = {_FULL: {}, _UPDATE: {}}
-        batches = files.join(self.path, f"{{{_FULL},{_UPDATE}}}_*")
-        for path in complete_versions(self.spark, batches):
-            kind, number = path.split("/")[-2].split("_")
-            found[kind][int(number)] = path
-        if not found[_FULL]:
-            return found[_UPDATE]
-        base = max(found[_FULL])
-        later = {number: path for number, path in found[_UPDATE].items() if number > base}
-        return {base: found[_FULL][base], **later}
+    def _current(self, last: int | None = None) -> dict[int, str]:
+        """The complete folders that make up the table, by batch number.
+
+        From a known ``last`` batch this counts down to the latest full copy, and so lists nothing
+        that grows with the table's age. Only a gap in the numbers makes it list all batches.
+        """
+        found = {}
+        for number in self._begun() if last is None else count(last, -1):
+            if full := self._folder(_FULL, number):
+                return {number: full, **found}
+            if update := self._folder(_UPDATE, number):
+                found[number] = update
+            elif last is not None:
+                return self._current()
+        return found
+
+    def _folder(self, kind: str, batch_no: int) -> str | None:
+        attempts = complete_versions(self.spark, files.join(self.path, f"{kind}_{batch_no}"))
+        return max(attempts, default=None)
+
+    def _begun(self) -> list[int]:
+        """The numbers of all batches, complete or not, from the highest down."""
+        folders = files.glob(self.spark, files.join(self.path, f"{{{_FULL},{_UPDATE}}}_*"))
+        return sorted({int(folder.rpartition("_")[2]) for folder in folders}, reverse=True)

@@ -11,34 +11,41 @@ from pyspark.sql import functions as F
 from snapgraph.columns import HEADERS, TAXONOMY_HEADERS
 from snapgraph.functions import csv_text
 from snapgraph.functions.text import quote_name
-from snapgraph.operators.ranking import number_rows
-from snapgraph.operators.registry import is_loaded
+from snapgraph.operators.frames import computed_once, observed
+from snapgraph.operators.registry import is_loaded, with_python_lists
 from snapgraph.sources import files
+from snapgraph.sources.csv_records import read_records
 from snapgraph.sources.files import Location
 from snapgraph.sources.scratch import materialize
 from snapgraph.sources.sinks import CSV_OPTIONS
 
 Source = DataFrame | Location
 
-# The row numbers set aside for each part of an export; Spark can number no more in one task.
-_ROWS_PER_PART = 2**33
+# The row numbers set aside for each part of an export.
+_ROWS_PER_PART = 2**40
 
 
 def read_export(
-    spark: SparkSession, source: Source, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: Source,
+    headers: Mapping[str, str] | None = None,
+    *,
+    python_lists: bool = False,
 ) -> DataFrame:
     """Return an export as ``row_no`` and text cells under the library's column names.
 
     ``source`` is a table, or a path ending in ``.csv``: a file, a folder of parts or a pattern.
     ``headers`` names the header of any column that is not labelled in the usual way. Unknown
-    columns pass through, and a registry that is loaded already is returned as it is.
+    columns pass through, and a registry that is loaded already is returned as it is. With
+    ``python_lists``, cells such as ``['a',]`` and ``[1, 2]`` are lists and not plain text.
     """
     if isinstance(source, DataFrame) and is_loaded(source):
         return source
     table = _numbered_table(spark, source, "row_no")
     names = _column_names(table.columns, {**HEADERS, **(headers or {})})
     typed = [F.col(quote_name(n)).cast("bigint" if n == "row_no" else "string") for n in names]
-    return table.toDF(*names).select(typed)
+    export = table.toDF(*names).select(typed)
+    return with_python_lists(export) if python_lists else export
 
 
 def read_taxonomy(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,8 +109,8 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
 def _read_csv(spark: SparkSession, path: str, position: str) -> DataFrame:
     """Read every cell as text and number the rows in file order.
 
-    Quoted line breaks make a CSV file unsplittable, so a large export should come in parts that
-    each repeat the header. Parts follow each other by name.
+    A large file is read by many tasks. An export may also come in parts that each repeat the
+    header, and follow each other by name.
     """
     if not path.rstrip("/").lower().endswith(".csv"):
         raise ValueError(f"Expected a path ending in .csv, not '{path}'")
@@ -112,35 +119,27 @@ def _read_csv(spark: SparkSession, path: str, position: str) -> DataFrame:
     header = _read_header(spark, path)
     _refuse_repeats(header)
     cells = [f"cell_{place}" for place in range(len(header))]
-    lines = _read_lines(spark, path, cells)
-
-    starts = lines.groupBy("file").agg(F.min("place").alias("start"))
-    parts = number_rows(starts, "part_no", ["file"], start=0)
-    placed = lines.join(parts, "file").withColumn("place", F.col("place") - F.col("start"))
-    if placed.where("place = 0").select(cells).distinct().count() > 1:
-        raise ValueError(f"The parts of '{path}' have different headers")
-    number = F.col("part_no") * _ROWS_PER_PART + F.col("place")
-    return placed.where("place > 0").select(number, *cells).toDF(position, *header)
-
-
-def _read_lines(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
-    """The non-blank lines, headers included. Short rows are padded; long ones fail the read."""
-    schema = ", ".join(f"{name} string" for name in [*cells, "misfit"])
-    reader = spark.read.options(columnNameOfCorruptRecord="misfit", **CSV_OPTIONS)
-    lines = reader.schema(schema).csv(path).withColumn("file", F.col("_metadata.file_path"))
-
-    misfit = F.rtrim(F.col("misfit"), F.lit("\r\n"))
-    too_long = F.size(csv_text.raw_cells(misfit)) > len(cells)
-    problem = F.format_string("A row of '%s' is longer than the header: %s", "file", misfit)
-    keep = F.when(too_long, F.raise_error(problem)).otherwise(
-        misfit.isNull() | misfit.rlike(r"[^ \t\r\n]")
-    )
-    # The reader takes the first line break for the line ending, even one inside a quoted header.
-    texts = [F.rtrim(F.col(cell), F.lit("\r")).alias(cell) for cell in cells]
-    place = F.monotonically_increasing_id().alias("place")
+    header_digest = F.when(F.col("record_no") == 0, F.sha2(F.to_json(F.array(*cells)), 256))
+    differ = F.min(header_digest) != F.max(header_digest)
+    rows, seen = observed(_split_cells(read_records(spark, path), cells), headers_differ=differ)
     try:
-        return materialize(lines.where(keep).select(*texts, "file", place))
+        rows = materialize(rows)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise ValueError(error.getMessageParameters()["errorMessage"]) from None
+    if seen.get["headers_differ"]:
+        raise ValueError(f"The parts of '{path}' have different headers")
+    number = F.col("part_no") * _ROWS_PER_PART + F.col("record_no")
+    return rows.where("record_no > 0").select(number, *cells).toDF(position, *header)
+
+
+def _split_cells(records: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The cells of each record. Short rows are padded; long ones fail the job."""
+    schema = ", ".join(f"{name} string" for name in [*cells, "misfit"])
+    options = {"columnNameOfCorruptRecord": "misfit", **CSV_OPTIONS}
+    parsed = records.withColumn("row", computed_once(F.from_csv("text", schema, options)))
+    too_long = F.size(csv_text.raw_cells(F.col("row.misfit"))) > len(cells)
+    problem = F.format_string("A row of '%s' is longer than the header: %s", "file", "text")
+    checked = parsed.where(F.when(too_long, F.raise_error(problem)).otherwise(True))
+    return checked.select("part_no", "record_no", "row.*").drop("misfit")

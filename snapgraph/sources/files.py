@@ -1,5 +1,6 @@
 """Look at paths through Hadoop, so that HDFS and object stores work like local folders."""
 
+from contextlib import closing
 from os import PathLike
 from uuid import uuid4
 
@@ -36,6 +37,27 @@ def is_folder(spark: SparkSession, location: Location) -> bool:
     return file_system.isDirectory(path)
 
 
+def qualified(spark: SparkSession, location: Location) -> str:
+    """A path from its scheme on. A catalog would take a relative one to be in the warehouse."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def head(spark: SparkSession, location: Location, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, path = _locate(spark, location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec = codecs.getCodec(path)
+    with closing(file_system.open(path)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+
+
+def touch(spark: SparkSession, location: Location) -> None:
+    """Make an empty file, and the folders above it. The file must not exist."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, False).close()
+
+
 class TemporaryFolder:
     """A new folder in ``parent``. It is removed when this application ends."""
 

@@ -18,12 +18,21 @@ _tables: WeakKeyDictionary[DataFrame, tuple[files.TemporaryFolder, str]] = WeakK
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it has none, its warehouse: under every master."""
-    return (
-        spark.conf.get(CHECKPOINT_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The session's checkpoint folder or, if it has none, its warehouse.
+
+    Spark's default warehouse is on the driver's own disk. On a cluster, each executor would write
+    to a folder of that name on its own machine, so such a warehouse is refused there.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise ValueError(
+            f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach; "
+            f"the warehouse '{warehouse}' is on one machine"
+        )
+    return warehouse
 
 
 def _application_folder(spark: SparkSession) -> files.TemporaryFolder:

@@ -7,9 +7,10 @@ nothing is ever deleted. A result has one writer at a time.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.operators.frames import observed
 from snapgraph.sources import files
 from snapgraph.sources.files import Location
 
@@ -36,7 +37,8 @@ def current_version(spark: SparkSession, path: Location) -> str:
     return max(complete_versions(spark, path), default=str(path))
 
 
-def _next_version(spark: SparkSession, folder: Location, name: str) -> str:
+def next_version(spark: SparkSession, folder: Location, name: str) -> str:
+    """The folder for a result's next version, after all that were begun."""
     started = files.glob(spark, files.join(folder, name, _VERSION))
     number = max((int(path[-_DIGITS:]) for path in started), default=0) + 1
     return files.join(folder, name, f"v{number:0{_DIGITS}}")
@@ -49,11 +51,19 @@ def _writer(frame: DataFrame) -> DataFrameWriter:
 
 def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    path = _next_version(frame.sparkSession, folder, name)
+    path = next_version(frame.sparkSession, folder, name)
     _writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_counted(
+    frame: DataFrame, folder: Location, name: str, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """As :func:`write_table`, with ``n_rows`` and other aggregates taken during the write."""
+    counted, seen = observed(frame, n_rows=F.count("*"), **figures)
+    return write_table(counted, folder, name), seen.get
+
+
 def read_result(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     """The current version of a table that a job wrote."""
     return spark.read.parquet(current_version(spark, files.join(folder, name)))
@@ -61,21 +71,21 @@ def read_result(spark: SparkSession, folder: Location, name: str) -> DataFrame:
 
 def write_json(frame: DataFrame, folder: Location, name: str) -> str:
     """Write one JSON object per line and return the path. Part files keep the frame's order."""
-    path = _next_version(frame.sparkSession, folder, name)
+    path = next_version(frame.sparkSession, folder, name)
     _writer(frame).json(path, ignoreNullFields=False)
     return path
 
 
 def write_csv(frame: DataFrame, folder: Location, name: str) -> str:
     """Write CSV part files, each with a header, and return the path."""
-    path = _next_version(frame.sparkSession, folder, name)
+    path = next_version(frame.sparkSession, folder, name)
     _writer(frame).options(header="true", **CSV_OPTIONS).csv(path)
     return path
 
 
 def write_by_upload(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     """Replace the uploads that ``frame`` has rows for, a folder each, and read those rows back."""
-    path = _next_version(frame.sparkSession, folder, name)
+    path = next_version(frame.sparkSession, folder, name)
     _writer(frame.withColumn("upload", F.col("upload_id"))).partitionBy("upload").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).drop("upload")
 
@@ -91,15 +101,3 @@ def read_by_upload(
         if version in complete and (only is None or int(upload_id) in only):
             newest[version.rpartition("/")[0], upload_id] = path
     return spark.read.parquet(*newest.values()) if newest else None
-
-
-def append_by_upload(frame: DataFrame, folder: Location, name: str, batch_no: int) -> DataFrame:
-    """Add a batch of rows, a folder per upload, and read it back. A repeat replaces itself."""
-    return write_by_upload(frame, files.join(folder, name), f"batch_{batch_no}")
-
-
-def read_appended(
-    spark: SparkSession, folder: Location, name: str, only: Collection[int]
-) -> DataFrame | None:
-    """The rows of some uploads from all batches. No other upload's files are opened."""
-    return read_by_upload(spark, files.join(folder, name), "batch_*", only)

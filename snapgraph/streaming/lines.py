@@ -11,12 +11,13 @@ from snapgraph.operators import partner_network
 from snapgraph.operators.frames import unnest
 from snapgraph.operators.registry import load_registry, typed_cell
 from snapgraph.operators.taxonomy import with_category
-from snapgraph.operators.timeline import LINE_KEY, upload_ids
+from snapgraph.operators.timeline import LINE_KEY
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import append_by_upload, read_appended
+from snapgraph.sources.upload_table import UploadTable
 from snapgraph.streaming import runner
+from snapgraph.streaming.deliveries import Deliveries
 
 STATE_COLUMNS = ("organizations", "status", "science_fields", "division", "contact")
 
@@ -76,21 +77,14 @@ def _count_each_line_once(
 ) -> StreamingQuery:
     """Merge into ``table`` the rows that ``to_rows`` makes of lines not delivered before.
 
-    The keys of all lines must be remembered for good. They go into a Parquet table and not into
-    the state store: there they take a few bytes each. A key is written once and never again, and
-    a batch reads only the keys of the uploads that it touches.
+    All lines must be remembered for good. In the state store each would be an entry; in the
+    bitmaps of :class:`Deliveries` it is a bit.
     """
-    ledger = f"{name}_delivered"
+    deliveries = Deliveries(UploadTable(lines.sparkSession, files.join(store, f"{name}_delivered")))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        fresh = batch.distinct()
-        delivered = read_appended(lines.sparkSession, store, ledger, only=upload_ids(batch))
-        if delivered is not None:
-            earlier = delivered.where(F.col("batch_no") < batch_no)
-            fresh = fresh.join(earlier, list(LINE_KEY), "left_anti")
-        with runner.cached(fresh):
-            keys = fresh.select(*LINE_KEY, F.lit(batch_no).cast("bigint").alias("batch_no"))
-            append_by_upload(keys.hint("rebalance", "upload_id"), store, ledger, batch_no)
+        with runner.cached(deliveries.unseen(batch, batch_no)) as fresh:
+            deliveries.record(fresh, batch_no)
             table.update(table.merge(to_rows(fresh)), batch_no)
 
     return runner.start(name, lines, store, apply_batch, interval)

@@ -11,7 +11,7 @@ from snapgraph.operators.timeline import LINE_KEY
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import append_by_upload, read_appended, read_by_upload, write_by_upload
+from snapgraph.sources.upload_table import UploadTable
 from snapgraph.streaming import runner
 
 _CHANGES = {
@@ -35,22 +35,23 @@ def track_upload_diffs(
     """
     spark = lines.sparkSession
     announced = BatchTable(spark, files.join(store, "announced_uploads"))
+    inbox = UploadTable(spark, files.join(store, "inbox"))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = append_by_upload(batch.where("is_line").drop("is_line"), store, "inbox", batch_no)
-        notices = batch.where("NOT is_line").select("upload_id")
-        announced.update(notices, batch_no)
-        touched = arrived.select("upload_id").union(notices).distinct()
-        stale, needed = _to_compare(timeline.calendar(announced.read()), touched)
+        arrived = batch.where("is_line").drop("is_line")
+        inbox.write(arrived, batch_no)
+        announced.update(batch.where("NOT is_line").select("upload_id"), batch_no)
+        touched = batch.select("upload_id").distinct()
+        stale, needed = _to_compare(timeline.calendar(announced.read(batch_no)), touched)
         if not stale:
             return
 
-        exports = read_appended(spark, store, "inbox", only=needed) or arrived.limit(0)
+        exports = inbox.read(only=needed) or arrived.limit(0)
         steps = timeline.steps(exports, timeline.listed(spark, needed)).where(timeline.among(stale))
         changes = steps.withColumn("collision", diff.is_collision()).select(*_CHANGES)
         # A row without ID lets an upload that now changes nothing displace its earlier changes.
         markers = timeline.listed(spark, stale)
-        write_by_upload(union_all([changes, markers]), store, "upload_changes")
+        _changes(spark, store).write(union_all([changes, markers]), batch_no)
 
     both = union_all(
         [
@@ -71,8 +72,12 @@ def _to_compare(calendar: DataFrame, touched: DataFrame) -> tuple[list[int], lis
     return sorted({n for n, step in found if step >= 0}), sorted({n for n, _ in found})
 
 
+def _changes(spark: SparkSession, store: Location) -> UploadTable:
+    return UploadTable(spark, files.join(store, "upload_changes"), replaces=True)
+
+
 def upload_changes(spark: SparkSession, store: Location) -> DataFrame:
     """One row per upload and ID that is new, removed or changed in it."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHANGES.items())
-    changes = read_by_upload(spark, store, "upload_changes") or small_table(spark, [], schema)
+    changes = _changes(spark, store).read() or small_table(spark, [], schema)
     return changes.where(F.col("id").isNotNull())
