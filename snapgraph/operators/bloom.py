@@ -17,10 +17,8 @@ _BITS_PER_KEY = 4
 _KEYS_PER_WORD = 4
 
 
-def likely_among(
-    frame: DataFrame, wanted: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS
-) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, and some others. ``frame`` is not shuffled.
+def might_hold(wanted: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS) -> Column:
+    """A condition, never null, that holds for rows whose ``key`` is in ``wanted``, and few others.
 
     The key must have the same types on both sides. ``wanted`` is read twice. If it has more keys
     than ``max_words`` can tell apart, more of the others pass, but no wanted row is ever lost.
@@ -32,8 +30,8 @@ def likely_among(
     one = F.lit(1).cast("bigint")
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
 
-    blank = frame.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id)", "0L")
+    blank = wanted.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id)", "0L")
     marks = wanted.select(word_no.alias("word_no"), bits.alias("bits")).union(blank)
     words = marks.groupBy("word_no").agg(F.bit_or("bits").alias("word"))
     in_order = overall(words, F.sort_array(F.collect_list(F.struct("word_no", "word")))["word"])
-    return frame.where(F.get(in_order, word_no).bitwiseAND(bits).eqNullSafe(bits))
+    return F.get(in_order, word_no).bitwiseAND(bits).eqNullSafe(bits)

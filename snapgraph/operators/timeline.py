@@ -9,7 +9,7 @@ from pyspark.sql.window import WindowSpec
 from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.functions import cells
 from snapgraph.operators import diff
-from snapgraph.operators.bloom import likely_among
+from snapgraph.operators.bloom import might_hold
 from snapgraph.operators.frames import observed, small_table, union_all
 from snapgraph.operators.ranking import number_rows
 from snapgraph.operators.registry import as_export, packed_records
@@ -161,7 +161,7 @@ def _with_cells(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
     requests = requests.where("line IS NOT NULL").select("step", "id", "side", "line.*")
     texts = lines.select(*LINE_KEY, F.struct(*TRACKED_COLUMNS).alias("cells"))
-    found = likely_among(texts, requests, LINE_KEY).dropDuplicates(list(LINE_KEY))
+    found = texts.where(might_hold(requests, LINE_KEY)).dropDuplicates(list(LINE_KEY))
     sides = (F.expr(f"first(if(side = '{side}', cells, NULL), true) {side}") for side in diff.SIDES)
     return (
         found.join(requests, list(LINE_KEY))

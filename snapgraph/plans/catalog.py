@@ -22,12 +22,17 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def with_shared_tables(select: str) -> str:
+    """A DuckDB statement, after the common table expressions that all statements may use."""
+    shared = (resources.files(__package__) / "cleaned_tables.sql").read_text(encoding="utf-8")
+    return f"{shared}\nSELECT * FROM (\n{select})"
+
+
 def sql_statements() -> dict[str, str]:
     """For each query that SQL can state, a DuckDB statement over views named after the tables."""
     root = resources.files(__package__)
-    shared = (root / "cleaned_tables.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}\nSELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_shared_tables(file.read_text("utf-8"))
         for area in AREAS
         for file in sorted((root / area).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql")

@@ -1,4 +1,6 @@
+import json
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,11 +9,33 @@ from snapgraph.session import build_session
 from tests import odd_tables
 from tests.helpers import LIKE_A_CLUSTER
 
+# Tests read only what tasks did. These events repeat whole plans, and would fill the disk.
+UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, event_folder):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_folder.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -39,6 +63,24 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def task_metrics(spark, event_folder):
+    """A context that gives a list, and fills it with the metrics of all tasks run meanwhile."""
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+
+    @contextmanager
+    def measure():
+        bus.waitUntilEmpty()
+        with next(event_folder.glob("local-*")).open() as log:
+            log.seek(0, os.SEEK_END)
+            yield (tasks := [])
+            bus.waitUntilEmpty()
+            ends = (line for line in log if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+            tasks += filter(None, (json.loads(line).get("Task Metrics") for line in ends))
+
+    return measure
+
+
 @pytest.fixture
 def like_a_cluster(configure):
     configure(LIKE_A_CLUSTER)

@@ -61,3 +61,16 @@ def test_commands_on_a_data_folder(run, tmp_path, odd_folder):
     assert run("versions", odd_folder, tmp_path) == (0, {"n_uploads": 8})
     assert run("stream", "edit-activity", odd_folder, tmp_path) == (0, None)
     assert (tmp_path / "weekly_edits").is_dir()
+
+
+def test_stored_snapshots_and_the_edge_index(run, tmp_path):
+    old, new, store = tmp_path / "old.csv", tmp_path / "new.csv", tmp_path / "store"
+    old.write_text(HEADER + "1,['Reed Trust'],North\n")
+    new.write_text(HEADER + "1,\"['Reed Trust',]\",South\n")
+    for export in (old, new):
+        stored = run("--python-lists", "snapshot", export, store, export.stem, "--buckets", 2)
+        assert stored == (0, {"n_records": 1, "n_buckets": 2})
+    status, figures = run("diff-snapshots", store, "old", "new", tmp_path)
+    assert (status, figures["headline"]) == (0, "~1 updated")
+    assert run("index", old, store)[1]["n_ends"] == 2
+    assert run("look-up", "org", "Reed Trust", store, tmp_path) == (0, {"n_rows": 1})

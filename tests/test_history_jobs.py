@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapgraph import load_registry
+from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs import archive, merge, publish
 from snapgraph.jobs.versions import update_versions
 from snapgraph.operators import history, timeline
@@ -152,3 +153,39 @@ def test_the_moment_of_a_restore_is_inclusive_and_may_have_a_zone(lines, uploads
     assert history.as_of(lines, uploads, east - timedelta(seconds=1)).isEmpty()
     latest = history.as_of(lines, uploads, datetime(2100, 1, 1))
     assert set(tuples_of(latest, "upload_id")) == {(UPLOAD_IDS[-1],)}
+
+
+def test_the_change_feed_shuffles_only_the_lines_that_changed(
+    spark, tmp_path, like_a_cluster, task_metrics
+):
+    noise = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(row_no, '/', n), 256)))"
+    cells = {name: "string(NULL)" for name in TRACKED_COLUMNS}
+    cells |= {"programs": noise, "status": "if(row_no % 100 = upload_id, 'Closed', 'Open')"}
+    spark.range(20_000).selectExpr("id DIV 2000 AS upload_id", "id % 2000 AS row_no").selectExpr(
+        "*", "string(row_no) AS id", *(f"{text} AS {name}" for name, text in cells.items())
+    ).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+
+    with task_metrics() as tasks:
+        feed = history.change_feed(lines, timeline.listed(spark, range(10)))
+        counts = tuples_of(feed.groupBy("change", "new_value").count())
+    assert counts == [("changed", "Closed", 180), ("changed", "Open", 180), ("new", None, 2000)]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 20_000 * 8 * 64 / 3
+
+
+def test_text_that_moves_between_cells_is_a_change(spark):
+    cells = [("A", None), (None, "A"), ("A 1", "B"), ("A", "1 B"), ("A ", "1 B")]
+    rows = [
+        {"upload_id": number, "row_no": 9 - number, "id": "1", "status": status, "investments": other}
+        for number, (status, other) in enumerate(cells)
+    ]
+    lines = frame_of(spark, rows + rows, SCHEMAS["partnership_history"])
+    steps = timeline.steps(lines, timeline.listed(spark, range(6)), whole_records=True)
+    assert tuples_of(steps, "upload_id", "change", "old_status", "new_status") == [
+        (0, "new", None, "A"),
+        (1, "changed", "A", None),
+        (2, "changed", None, "A 1"),
+        (3, "changed", "A 1", "A"),
+        (5, "removed", "A ", None),
+    ]

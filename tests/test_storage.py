@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.scratch import materialize, release, shared_folder
-from snapgraph.sources.sinks import read_result, write_table
+from snapgraph.sources.sinks import read_result, write_counted, write_table
+from snapgraph.sources.upload_table import UploadTable
 from tests.helpers import frame_of, tuples_of
 
 
@@ -78,6 +79,64 @@ def test_the_shared_folder_follows_one_rule_under_every_master(master):
     assert resolved({}) == "hdfs:/warehouse"
 
 
+def test_a_warehouse_on_one_machine_is_refused_on_a_cluster():
+    def resolved(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
+        return shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+    assert resolved("local[2]") == "file:/home/spark-warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        resolved("yarn")
+
+
+def test_an_update_lists_no_more_as_the_table_ages(spark, tmp_path, monkeypatch):
+    n_listed, glob = [], files.glob
+
+    def counting_glob(session, pattern):
+        n_listed[-1] += len(found := glob(session, pattern))
+        return found
+
+    monkeypatch.setattr(files, "glob", counting_glob)
+    table = BatchTable(spark, str(tmp_path), newest_wins(["key"]), compact_after=3)
+    for batch_no in range(16):
+        n_listed.append(0)
+        table.update(pairs(spark, (1, str(batch_no))), batch_no)
+    assert n_listed[13:] == n_listed[4:7]
+    assert tuples_of(table.read(15)) == tuples_of(table.read()) == [(1, "15")]
+
+
+@pytest.mark.parametrize(("replaces", "kept"), [(False, ["a", "c"]), (True, ["c"])])
+def test_batches_of_uploads_count_whole_and_once(spark, tmp_path, monkeypatch, replaces, kept):
+    def write(batch_no, *rows):
+        table.write(frame_of(spark, rows, "upload_id bigint, value string"), batch_no)
+
+    def stop_before_marking(session, path):
+        if path.endswith("_SUCCESS"):
+            raise InterruptedError
+        touch(session, path)
+
+    table, touch = UploadTable(spark, str(tmp_path), replaces), files.touch
+    assert table.read() is None
+    write(9, (1, "a"), (2, "other"))
+    write(10, (1, "b"))
+    write(10, (1, "c"))
+    monkeypatch.setattr(files, "touch", stop_before_marking)
+    with pytest.raises(InterruptedError):
+        write(11, (1, "unfinished"))
+    assert tuples_of(table.read(only=[1, 3])) == [(1, value) for value in kept]
+    assert tuples_of(table.read(before=10)) == [(1, "a"), (2, "other")]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_figures_are_taken_during_the_write(spark, tmp_path, task_metrics, n_rows):
+    rows = write_table(spark.range(n_rows), tmp_path, "input")
+    with task_metrics() as tasks:
+        _, figures = write_counted(rows, tmp_path, "copy", n_odd=F.count_if(F.col("id") % 2 == 1))
+    assert figures == {"n_rows": n_rows, "n_odd": n_rows / 2}
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == n_rows
+
+
 def test_release_frees_only_what_materialize_wrote(spark, tmp_path):
     result = write_table(pairs(spark, (1, "result")), tmp_path, "table")
     first = materialize(result)

@@ -1,6 +1,7 @@
 """A stream must give the same table whatever the arrival order, batches, repeats and restarts."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 from snapgraph.operators import timeline
 from snapgraph.plans import inputs
 from snapgraph.plans.streams import queries
+from snapgraph.sources import files
 from snapgraph.sources.tables import read_stream
+from snapgraph.sources.upload_table import UploadTable
 from snapgraph.streaming import changelog, lines, runner, upload_diff, uploaded_files
+from snapgraph.streaming.deliveries import Deliveries
 from tests import brute_force
-from tests.helpers import table_rows, taxonomy_of, tuples_of
+from tests.helpers import frame_of, plan_of, table_rows, taxonomy_of, tuples_of
 from tests.odd_tables import UPLOAD_IDS
 
 HISTORY = "partnership_history"
@@ -156,6 +160,44 @@ def test_a_delivered_key_is_written_once_however_long_the_stream(spark, tmp_path
     assert tuples_of(counts, "upload_id", "n_mentions") == [(number, 1) for number in range(34)]
 
 
+@pytest.mark.parametrize(("max_broadcast", "join"), [(99, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_bitmaps_tell_every_row_number_apart(spark, tmp_path, max_broadcast, join):
+    edges = (0, 8, 32768, -32768, 2**40, 2**63 - 4, 4 - 2**63)
+    keys = [(upload, edge + step) for upload in (-1, 5) for edge in edges for step in range(-4, 4)]
+    deliveries, seen = Deliveries(UploadTable(spark, str(tmp_path)), max_broadcast), set()
+    for batch_no in range(4):
+        arriving = random.Random(batch_no).choices(keys, k=70)
+        batch = frame_of(spark, arriving, "upload_id bigint, row_no bigint")
+        for _attempt in range(2):
+            fresh = deliveries.unseen(batch, batch_no)
+            assert tuples_of(fresh) == sorted(set(arriving) - seen)
+            deliveries.record(fresh, batch_no)
+        seen |= set(arriving)
+    assert join in plan_of(fresh)
+
+
+def test_a_batch_lists_no_folder_of_uploads_that_it_does_not_need(spark, tmp_path, monkeypatch):
+    listed, glob = [], files.glob
+
+    def noting_glob(session, pattern):
+        listed.extend(found := glob(session, pattern))
+        return found
+
+    monkeypatch.setattr(files, "glob", noting_glob)
+    for upload_id in (1, 2, 3, 4, 4):
+        listed.clear()
+        deliver(tmp_path / HISTORY, pa.table({"upload_id": [upload_id], "row_no": [1], "id": ["7"]}))
+        deliver(tmp_path / "uploads", pa.table({"upload_id": [upload_id]}))
+        streams = [read_stream(spark, tmp_path / name, name) for name in (HISTORY, "uploads")]
+        upload_diff.track_upload_diffs(*streams, tmp_path / "store").awaitTermination()
+        lines.track_coverage(streams[0], tmp_path / "store").awaitTermination()
+    assert set(re.findall(r"(\w+)/rows/upload=(\d+)", " ".join(listed))) == {
+        ("inbox", "3"),
+        ("inbox", "4"),
+        ("field_counts_delivered", "4"),
+    }
+
+
 def test_lines_without_a_valid_id_are_quarantined(spark, tmp_path, odd_folder):
     arriving = read_stream(spark, f"{odd_folder}/{HISTORY}.parquet", HISTORY)
     query = lines.track_registry_state(arriving, tmp_path, interval="1 second")
