@@ -48,7 +48,7 @@ def store_snapshot(
 
 
 def open_snapshot(spark: SparkSession, store: Location, name: str) -> DataFrame:
-    """A stored snapshot: each record's ``id``, its tracked cells as text, and its ID's ``n_rows``."""
+    """A stored snapshot: each record's ``id``, tracked cells as text, and its ID's ``n_rows``."""
     folder = files.join(store, name)
     if not complete_versions(spark, files.join(folder, "layout")):
         raise FileNotFoundError(f"'{store}' has no snapshot '{name}'")

@@ -33,7 +33,7 @@ def is_loaded(frame: DataFrame) -> bool:
 
 
 def with_python_lists(export: DataFrame) -> DataFrame:
-    """Rewrite list cells such as ``['a',]`` and ``[1, None]`` as ordinary lists; keep all others."""
+    """Rewrite list cells such as ``['a',]`` and ``[1, None]`` as ordinary lists; keep the rest."""
     rewritten = {
         name: F.coalesce(let(cells.clean(name), as_ordinary_list), name)
         for name, kind in export.dtypes

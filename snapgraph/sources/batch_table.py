@@ -54,7 +54,7 @@ class BatchTable:
         return self.last_batch() is not None
 
     def read(self, last: int | None = None) -> DataFrame:
-        """The table's current rows. Whoever knows the number of the ``last`` batch saves a search."""
+        """The table's current rows. Giving the number of the ``last`` batch saves a search."""
         folders = self._current(last).values()
         if not folders:
             raise FileNotFoundError(f"No table has been written to '{self.path}'")

@@ -177,8 +177,8 @@ def test_the_change_feed_shuffles_only_the_lines_that_changed(
 def test_text_that_moves_between_cells_is_a_change(spark):
     cells = [("A", None), (None, "A"), ("A 1", "B"), ("A", "1 B"), ("A ", "1 B")]
     rows = [
-        {"upload_id": number, "row_no": 9 - number, "id": "1", "status": status, "investments": other}
-        for number, (status, other) in enumerate(cells)
+        {"upload_id": n, "row_no": 9 - n, "id": "1", "status": status, "investments": other}
+        for n, (status, other) in enumerate(cells)
     ]
     lines = frame_of(spark, rows + rows, SCHEMAS["partnership_history"])
     steps = timeline.steps(lines, timeline.listed(spark, range(6)), whole_records=True)

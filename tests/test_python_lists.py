@@ -29,7 +29,8 @@ def python_items(text):
 def test_lists_read_as_in_python(spark):
     rng = random.Random(3)
     lists = [[one] for one in ELEMENTS] + [rng.choices(ELEMENTS, k=4) for _ in range(200)]
-    texts = ["[" + rng.choice([",", " ,\n"]).join(each) + rng.choice(["]", ", ]"]) for each in lists]
+    commas, ends = [",", " ,\n"], ["]", ", ]"]
+    texts = ["[" + rng.choice(commas).join(each) + rng.choice(ends) for each in lists]
     assert parsed(spark, texts) == [(True, python_items(text)) for text in texts]
 
 

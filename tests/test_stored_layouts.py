@@ -1,4 +1,4 @@
-"""The edge index and bucketed snapshots must give the same rows as a scan, and read or move less."""
+"""The edge index and bucketed snapshots must give the rows of a scan, and read or move less."""
 
 import re
 
@@ -72,6 +72,7 @@ def test_snapshots_may_differ_in_buckets_and_columns_or_be_empty(spark, tmp_path
     comparison = compare_snapshots(spark, tmp_path, "old", "new")
     assert tuples_of(comparison, "id", "changed_columns") == [(1, ["status"]), (2, [])]
     assert store_snapshot(spark, export_of(spark), tmp_path, "new", 3).figures["n_records"] == 0
-    assert tuples_of(compare_snapshots(spark, tmp_path, "old", "new"), "change") == [("removed",)] * 2
+    comparison = compare_snapshots(spark, tmp_path, "old", "new")
+    assert tuples_of(comparison, "id", "change") == [(1, "removed"), (2, "removed")]
     with pytest.raises(FileNotFoundError, match="no snapshot 'other'"):
         open_snapshot(spark, tmp_path, "other")

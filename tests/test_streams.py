@@ -160,7 +160,7 @@ def test_a_delivered_key_is_written_once_however_long_the_stream(spark, tmp_path
     assert tuples_of(counts, "upload_id", "n_mentions") == [(number, 1) for number in range(34)]
 
 
-@pytest.mark.parametrize(("max_broadcast", "join"), [(99, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize(("max_broadcast", "join"), [(99, "BroadcastHash"), (1, "SortMerge")])
 def test_bitmaps_tell_every_row_number_apart(spark, tmp_path, max_broadcast, join):
     edges = (0, 8, 32768, -32768, 2**40, 2**63 - 4, 4 - 2**63)
     keys = [(upload, edge + step) for upload in (-1, 5) for edge in edges for step in range(-4, 4)]
@@ -186,8 +186,9 @@ def test_a_batch_lists_no_folder_of_uploads_that_it_does_not_need(spark, tmp_pat
     monkeypatch.setattr(files, "glob", noting_glob)
     for upload_id in (1, 2, 3, 4, 4):
         listed.clear()
-        deliver(tmp_path / HISTORY, pa.table({"upload_id": [upload_id], "row_no": [1], "id": ["7"]}))
-        deliver(tmp_path / "uploads", pa.table({"upload_id": [upload_id]}))
+        line = pa.table({"upload_id": [upload_id], "row_no": [1], "id": ["7"]})
+        deliver(tmp_path / HISTORY, line)
+        deliver(tmp_path / "uploads", line.select(["upload_id"]))
         streams = [read_stream(spark, tmp_path / name, name) for name in (HISTORY, "uploads")]
         upload_diff.track_upload_diffs(*streams, tmp_path / "store").awaitTermination()
         lines.track_coverage(streams[0], tmp_path / "store").awaitTermination()
