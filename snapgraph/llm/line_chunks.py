@@ -7,9 +7,10 @@ copies of a passage are cut alike wherever they stand. Chunks with a repeated ha
 byte for byte, and all but the first of each are removed.
 
 A short passage, or the end of a long one, does not decide its own cuts, and can fall into a chunk
-with its surroundings every time. So every two successive lines with a word are counted and
-compared as well, wherever the cuts are. Such pairs cover any passage with two or more of these
-lines, also a stretch of equal lines, in which no hash is lower than its neighbors.
+with its surroundings every time. So what the chunks leave is gleaned afterwards: every two
+successive lines with a word, unless a removed chunk holds them, are counted and compared in the
+same way. Such pairs cover any passage with two or more of these lines, also a stretch of equal
+lines, in which no hash is lower than its neighbors.
 
 Everything is built-in Spark. A single repeated line stays.
 """
@@ -21,8 +22,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.functions.binding import let
 from snapgraph.llm.support import cluster, documents
-from snapgraph.llm.support.documents import WORD, let
+from snapgraph.llm.support.documents import WORD
+from snapgraph.operators.bloom import might_hold
+from snapgraph.operators.frames import computed_once, union_all
 from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import release
 
@@ -41,16 +45,25 @@ def chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """The later copies of chunks and short runs: ``row``, ``first``, ``last``, ``original_id``.
+    """The later copies of chunks, and then of the short runs that none of those holds.
 
-    Copies may overlap.
+    Gives ``row``, ``first``, ``last``, ``original_id`` and ``is_chunk``. A short run may overlap
+    other runs, and the end of a chunk.
     """
     hashed = chunks(docs, window, radius).withColumn("hash", F.xxhash64("text")).drop("text")
-    average = 2 * radius + 1
-    longer = hashed.where(F.col("last") - F.col("first") >= average)
-    runs = longer.unionByName(_short_runs(docs, average))
+    whole = _later_copies(hashed, docs)
+
+    held = whole.selectExpr("row AS owner", "explode(sequence(first, last)) AS line", "last AS end")
+    is_held = F.expr("row = owner AND first = line AND last <= end")
+    left = _short_runs(docs, 2 * radius + 1).join(held.hint("merge"), is_held, "left_anti")
+    gleaned = _later_copies(left, docs)
+    return whole.selectExpr("*", "true AS is_chunk").union(gleaned.selectExpr("*", "false"))
+
+
+def _later_copies(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of hashed runs of lines, those whose bytes equal an earlier one's."""
     repeated = runs.groupBy("hash").count().where("count > 1").select("hash")
-    matches = runs.join(splittable(repeated), "hash", "left_semi")
+    matches = cluster.checkpointed(runs.join(splittable(repeated), "hash", "left_semi"))
     suspects = cluster.checkpointed(_with_text(matches, docs))
 
     place = F.struct("row", "first")
@@ -60,34 +73,42 @@ def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFr
         .where(place != F.col("original"))
         .select("row", "first", "last", documents.id_in("original.row").alias("original_id"))
     )
-    release(suspects)
+    release(matches, suspects)
     return copies
 
 
 def dedup_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """For each row ``doc_id``, ``n_lines``, ``n_removed_lines`` and the ``text`` that is left.
 
-    Lines end at ``\\n`` and are compared unchanged. The first copy of a chunk is that in the
-    first document, at the first line. Rows that agree in ID and text count as one document and
-    get the same result. A null text comes back empty.
+    ``n_chunk_lines`` says how many of the removed lines went in whole chunks. Lines end at ``\\n``
+    and are compared unchanged. The first copy of a chunk is that in the first document, at the
+    first line. Rows that agree in ID and text count as one document and get the same result. A
+    null text comes back empty, other columns are not read, and a long text takes linear time.
     """
+
+    def count(lines: str) -> Column:
+        return F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint")
+
     return _without_copies(docs, window, radius).select(
         documents.id_in("row").alias("doc_id"),
         F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed_lines"),
+        count("removed").alias("n_removed_lines"),
         F.coalesce("shortened", "text").alias("text"),
+        count("removed_in_chunks").alias("n_chunk_lines"),
     )
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """The documents with their texts as :func:`dedup_lines` leaves them.
+def remove_repeated_lines(
+    docs: DataFrame, window: int = 2, radius: int = 1, min_words: int = 1
+) -> DataFrame:
+    """The documents, with all their columns, and their texts as :func:`dedup_lines` leaves them.
 
-    A document that loses all of its words is dropped. One that loses nothing stays as it is,
-    also if its text is null or empty.
+    A document that is cut down to fewer than ``min_words`` words is dropped. One that loses
+    nothing stays as it is, also if its text is short, null or empty.
     """
     cut = _without_copies(docs, window, radius)
-    left = cut.where(F.coalesce(F.col("shortened").rlike(WORD), F.lit(True)))
-    return documents.unwrap(left, F.col("shortened"))
+    is_long_enough = F.regexp_count("shortened", F.lit(WORD)) >= min_words
+    return documents.unwrap(cut.where(F.coalesce(is_long_enough, F.lit(True))), F.col("shortened"))
 
 
 def _short_runs(docs: DataFrame, padded_length: int) -> DataFrame:
@@ -129,10 +150,15 @@ def _with_text(runs: DataFrame, docs: DataFrame) -> DataFrame:
         return F.transform("runs", lambda run: run.withField("text", text(run)))
 
     texts = docs.select(documents.row_key(), documents.text())
-    joined = texts.join(wanted.hint("shuffle_hash"), "row")
+    joined = texts.where(_may_own(runs)).join(wanted.hint("merge"), "row")
     return joined.select("row", F.inline_outer(let(F.split("text", "\n"), spell_out)))
 
 
+def _may_own(runs: DataFrame) -> Column:
+    """Whether a document may have one of the runs. All others need not be shuffled to them."""
+    return might_hold(cluster.checkpointed(runs.select("row").distinct()), ["row"])
+
+
 def _from_lines(docs: DataFrame, find: Callable[[Column], Column]) -> DataFrame:
     """A row, with the document's ``row`` key, for each struct that ``find`` makes of its lines."""
     found = let(F.split(documents.text(), "\n"), find)
@@ -141,18 +167,28 @@ def _from_lines(docs: DataFrame, find: Callable[[Column], Column]) -> DataFrame:
 
 
 def _without_copies(docs: DataFrame, window: int, radius: int) -> DataFrame:
-    """Wrapped documents with their ``removed`` lines and ``shortened`` text, or two nulls."""
-    numbers = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    removed = repeated_chunks(docs, window, radius).groupBy("row").agg(numbers.alias("removed"))
+    """Wrapped documents with their ``removed`` lines and ``shortened`` text, or with nulls."""
+
+    def lines_where(condition: Column) -> Column:
+        runs = F.collect_set(F.when(condition, F.sequence("first", "last")))
+        return F.array_distinct(F.flatten(runs))
+
+    copies = repeated_chunks(docs, window, radius)
+    removed = copies.groupBy("row").agg(
+        lines_where(F.lit(True)).alias("removed"),
+        lines_where(F.col("is_chunk")).alias("removed_in_chunks"),
+    )
 
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(_numbers(lines), F.col("removed"))
         return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
 
     shortened = F.when(F.col("removed").isNotNull(), let(F.split("text", "\n"), rejoin))
-    # The removals grow with the corpus, so they are never broadcast. Hashing them spares a sort.
-    joined = documents.wrap(docs).join(removed.hint("shuffle_hash"), "row", "left")
-    return joined.withColumn("shortened", shortened)
+    wrapped, may_lose = documents.wrap(docs), _may_own(copies)
+    # The removals grow with the corpus, so they are neither broadcast nor held in a hash table.
+    joined = wrapped.where(may_lose).join(removed.hint("merge"), "row", "left")
+    cut = joined.withColumn("shortened", computed_once(shortened))
+    return union_all([cut, wrapped.where(~may_lose)])
 
 
 def _numbers(items: Column) -> Column:

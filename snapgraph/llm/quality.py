@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.functions.binding import let
 from snapgraph.llm.support import documents
-from snapgraph.llm.support.documents import SPACES, WORD, let
+from snapgraph.llm.support.documents import SPACES, WORD
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,11 @@ class Rule:
         return F.coalesce(outside, F.lit(False))
 
 
+MIN_WORDS = 50
+
 # What no document passes without: some length, and less than half of it repeated.
 BASE_RULES = (
-    Rule("too_short", "n_words", at_least=50),
+    Rule("too_short", "n_words", at_least=MIN_WORDS),
     Rule("repeated_words", "n_repeat_words", "n_words", at_most=0.5),
 )
 RULES = (

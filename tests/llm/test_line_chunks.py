@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations, pairwise
 
+import xxhash
 from pyspark.sql import functions as F
 
 from snapgraph.llm import line_chunks, queries
@@ -14,28 +15,39 @@ def some_lines(chance, count):
     return [" ".join(prose(chance, 6)) for _ in range(count)]
 
 
-def first_copies_only(docs, rows):
-    """The expected result, given where the chunks lie."""
-    seen, removed = set(), set()
-    chunks = collected(line_chunks.chunks(docs), "row.doc_id", "first", "last")
+def chunks_of(lines):
+    """The first and last line of each chunk: a cut comes before each local minimum of the hash."""
+    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
+    earlier = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
+    rolled = [((own ^ before) + 2**63) % 2**64 for own, before in zip(hashes, earlier)]
+    cuts = [at for at in range(2, len(lines) - 1) if rolled[at - 1] > rolled[at] < rolled[at + 1]]
+    return [(first, end - 1) for first, end in pairwise([0, *cuts, len(lines)])]
+
+
+def short_runs_of(lines):
+    worded = [at for at, line in enumerate(lines) if re.search(WORD, line)]
+    close = {(at, at + step) for step in (1, 2) for at in range(len(lines) - step)}
+    return sorted(close.union(pairwise(worded)))
+
+
+def later_copies(lines, runs_of):
+    seen, removed = set(), {doc_id: set() for doc_id in lines}
+    for doc_id, own in sorted(lines.items()):
+        for first, last in runs_of(own):
+            run = tuple(own[first : last + 1])
+            if run in seen and sum(bool(re.search(WORD, line)) for line in run) > 1:
+                removed[doc_id].update(range(first, last + 1))
+            seen.add(run)
+    return removed
+
+
+def first_copies_only(rows):
     lines = {doc_id: text.split("\n") for doc_id, text in rows}
-    short_runs = {
-        (doc_id, first, first + length - 1)
-        for doc_id, own in lines.items()
-        for length in (2, 3)
-        for first in range(len(own) - length + 1)
-    }
-    for doc_id, own in lines.items():
-        worded = [at for at, line in enumerate(own) if re.search(WORD, line)]
-        short_runs |= {(doc_id, *pair) for pair in pairwise(worded)}
-    for doc_id, first, last in sorted(short_runs.union(chunks)):
-        chunk = tuple(lines[doc_id][first : last + 1])
-        if chunk in seen and sum(bool(re.search(WORD, line)) for line in chunk) > 1:
-            removed |= {(doc_id, at) for at in range(first, last + 1)}
-        seen.add(chunk)
+    in_chunks, in_short_runs = later_copies(lines, chunks_of), later_copies(lines, short_runs_of)
     for doc_id, own in lines.items():
-        kept = [line for at, line in enumerate(own) if (doc_id, at) not in removed]
-        yield doc_id, len(own), len(own) - len(kept), "\n".join(kept)
+        removed = in_chunks[doc_id] | in_short_runs[doc_id]
+        kept = [line for at, line in enumerate(own) if at not in removed]
+        yield doc_id, len(own), len(removed), "\n".join(kept), len(in_chunks[doc_id])
 
 
 def test_chunks_tile_a_long_text_and_do_not_move_with_it(spark):
@@ -56,9 +68,9 @@ def test_a_shifted_passage_stays_only_where_it_comes_first(spark, like_a_cluster
     rows.append((30, "\n".join(3 * some_lines(chance, 20))))
     docs = docs_of(spark, rows)
     found = sorted(collected(line_chunks.dedup_lines(docs)))
-    assert found == sorted(first_copies_only(docs, rows))
-    assert found[0][2] == 0 and all(removed >= 25 for _, _, removed, _ in found[1:])
-    assert all(set(own[n]) <= set(text.split("\n")) for n, _, _, text in found[:30])
+    assert found == sorted(first_copies_only(rows))
+    assert found[0][2] == 0 and all(in_chunks >= 25 for *_, in_chunks in found[1:])
+    assert all(set(own[n]) <= set(text.split("\n")) for n, _, _, text, _ in found[:30])
 
 
 def test_short_boilerplate_goes_also_where_no_cut_sets_it_apart(spark):
@@ -129,6 +141,6 @@ def test_odd_rows_single_lines_and_other_columns_stay(spark):
 def test_the_query_on_the_sample(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_folder, "documents")]
     found = queries.deduplicated_lines(spark, sample_folder)
-    assert collected(found) == in_order(first_copies_only(docs_of(spark, rows), rows))
-    assert any(row["n_removed_lines"] for row in rows_of(found))
+    assert collected(found) == in_order(first_copies_only(rows))
+    assert any(row["n_chunk_lines"] for row in rows_of(found))
     assert not re.search("Python|Arrow", plan_of(found))
