@@ -78,10 +78,39 @@ LEGAL_CODE_DIGESTS = (
     ("CC-BY-SA-4.0", "28ec47dbe30aa0a0adb0ec5512914c7120d37fb2205400db3a61437f977d1009"),
 )
 
+# The first and last words of the texts that are looked for within longer ones.
+FRAMES = (
+    ("Permission is hereby granted", "other dealings in the Software"),
+    ("Permission is hereby granted", "subject to the following conditions"),
+    ("Permission to use, copy, modify", "performance of this software"),
+    ("Redistribution and use in source", "possibility of such damage"),
+    ("This software is provided 'as-is'", "from any source distribution"),
+    ("Licensed under the Apache License", "a copy of the License at"),
+    ("This program is free software", "any later version"),
+    ("This library is free software", "any later version"),
+    ("This Source Code Form is subject", "mozilla.org/MPL/2.0/"),
+    ("Apache License Version 2.0, January 2004", "END OF TERMS AND CONDITIONS"),
+    ("GNU General Public License Version 2, June 1991", "END OF TERMS AND CONDITIONS"),
+    ("GNU General Public License Version 3, 29 June 2007", "END OF TERMS AND CONDITIONS"),
+    ("GNU Lesser General Public License Version 2.1, February", "END OF TERMS AND CONDITIONS"),
+)
+
 # The parts of a one-line statement such as "This work is licensed under the MIT License".
 _SUBJECTS = ("work", "software", "project", "file", "code", "article")
 _VERBS = ("licensed", "released", "distributed", "available")
 
+# The words with which a known text can begin. They end a copyright statement on the same line.
+OPENINGS = (
+    "all rights reserved",
+    "permission",
+    "redistribution",
+    "spdx-license-identifier",
+    "this is free",
+    "this source code",
+    *(f"this {subject} is" for subject in (*_SUBJECTS, "library", "program")),
+    *(f"{verb} under" for verb in _VERBS),
+)
+
 # The published wording of the short licenses, and of the notices that stand for long ones.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without

@@ -1,21 +1,25 @@
 """Hash-join canonical texts to a catalog of license digests.
 
 The canonical form ignores what the SPDX matching guidelines call immaterial: case, spacing,
-punctuation and comment marks, copyright lines, a title, the holder's name in a disclaimer, and
-equivalent spellings. Anything else must be the same, so a license with one word changed is not
+punctuation and comment marks, copyright statements, a title, the holder's name in a disclaimer,
+and equivalent spellings. Anything else must be the same, so a license with one word changed is not
 mistaken for the original.
 
-Each document is looked up as a whole, and so is each of its paragraphs and lines, which finds
-the notices in headers and footers. Only the matches and one key per document are shuffled.
+Each document is looked up as a whole. So is each of its paragraphs and lines, and each stretch from
+the first to the last words of a known text, which finds the licenses that head source files. Only
+the matches and one key per document are shuffled.
 """
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapgraph.functions.binding import let
 from snapgraph.llm.licenses import known
 from snapgraph.llm.support import documents
-from snapgraph.llm.support.documents import let
+from snapgraph.operators.bloom import might_hold
 from snapgraph.sources.scratch import materialize
 
 # Spellings that count as equal, each with the one that is kept.
@@ -34,22 +38,25 @@ EQUIVALENT_SPELLINGS = {
     "©": "(c)",
 }
 
-_COPYRIGHT_LINE = (
+_COPYRIGHT_STATEMENT = (
     r"(?dm)^[^\p{L}\p{N}(\n]*+"
-    r"(?:copyright[ \t:]*+(?:\(c\)|[0-9]{4}|[<\[{])|\(c\)[ \t]*+(?:copyright|[0-9]{4})).*"
+    r"(?:copyright[ \t:]*+(?:\(c\)|[0-9]{4}|[<\[{])|\(c\)[ \t]*+(?:copyright|[0-9]{4}))"
+    rf"(?:(?!\b(?:{'|'.join(known.OPENINGS)})\b).)*+"
 )
-# What may stand before the terms of a short license, once it is squeezed.
+# What may stand before the terms of a short license, or before a notice, once it is squeezed.
 _HEADING = (
-    "^(?:(?:the)?(?:mit|isc|zlib|bsd(?:[023]|zero)clause|bsd)license(?:mit)?)?"
+    "^(?:(?:(?:the)?(?:mit|isc|zlib|bsd(?:[023]|zero)clause|bsd)license(?:mit)?)?"
     "(?:allrightsreserved)?(?=permission|redistribution|thissoftwareisprovidedasis)"
+    "|allrightsreserved(?=.))"
 )
-# The squeezed words between which the short licenses name their holder.
+# The words between which the short licenses name their holder.
 _AROUND_HOLDER = (
-    ("neitherthenameof", "northenamesofitscontributors"),
-    ("softwareisprovidedby", "asisandanyexpress"),
-    ("innoeventshall", "beliableforany"),
+    ("neither the name of", "nor the names of its contributors"),
+    ("software is provided by", "as is and any express"),
+    ("in no event shall", "be liable for any"),
 )
-_HOLDER_LETTERS = 80
+# A holder is a name, of any length. These words belong to terms, which must not hide in its place.
+_WORDS_OF_TERMS = "except|must|neither|no|nor|not|only|prohibited|provided|shall|this|unless"
 
 # A catalog of up to so many digests, about 100 bytes each, is broadcast.
 _BROADCAST_ROWS = 200_000
@@ -87,17 +94,20 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     can be grouped. A document without a match, such as a null or empty one, has no licenses and
     a null category. Repeated rows get the same result, and a digest that the catalog gives to
     several licenses reports them all. "All rights reserved" counts only where nothing is granted,
-    since it also heads many open licenses.
+    since it also heads many open licenses. Other columns are not read, and a long text takes
+    linear time.
     """
     catalog = default_catalog(docs.sparkSession) if catalog is None else catalog
     catalog = materialize(catalog.select("digest", "license", "category").distinct())
-    if catalog.count() <= _BROADCAST_ROWS:
-        catalog = F.broadcast(catalog)
-
     units = docs.select(documents.row_key(), documents.text()).select(
         "row", F.posexplode_outer(let(_canonical_lines("text"), _digests)).alias("unit", "digest")
     )
     is_whole, is_known = F.col("unit") == 0, F.col("license").isNotNull()
+    if catalog.count() <= _BROADCAST_ROWS:
+        catalog = F.broadcast(catalog)
+    else:
+        units = units.where(is_whole | might_hold(catalog, ["digest"]))
+
     is_grant = F.col("license") != known.RESERVED
     strictness = F.array_position(F.lit(list(known.CATEGORIES)), F.col("category"))
     found = F.sort_array(F.collect_set("license"))
@@ -122,22 +132,42 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 
 def _canonical_lines(text: Column | str) -> Column:
-    """The text as lines of lower-case letters and digits; copyright lines become empty."""
+    """The text as lines of lower-case letters and digits, without copyright and holders."""
     text = F.lower(text)
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", "")
+    text = let(F.regexp_replace(text, _COPYRIGHT_STATEMENT, ""), _without_holders)
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+
+
+def _without_holders(text: Column) -> Column:
+    word, gap, unnamed = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++", text
+    for before, after in _AROUND_HOLDER:
+        place = rf"({before} )(?:(?!(?:{after}|{_WORDS_OF_TERMS}) ){word} )*+(?={after})"
+        unnamed = F.regexp_replace(unnamed, place.replace(" ", gap), "$1")
+    return F.when(text.contains("liable"), unnamed).otherwise(text)
 
 
 def _squeeze(lines: Column) -> Column:
     """Canonical lines as one string, so that it does not matter where they break."""
-    text = F.regexp_replace(F.replace(lines, F.lit("\n")), _HEADING, "")
-    for before, after in _AROUND_HOLDER:
-        text = F.regexp_replace(text, f"{before}.{{1,{_HOLDER_LETTERS}}}?{after}", before + after)
-    return text
+    return F.regexp_replace(F.replace(lines, F.lit("\n")), _HEADING, "")
+
+
+def _framed(squeezed: Column) -> Column:
+    """Each stretch from the first words of a known text to its last words, with neither between."""
+
+    def between(first: str, last: str) -> Column:
+        tails = F.filter(F.split(squeezed, first), lambda tail, at: (at > 0) & tail.contains(last))
+        inner = F.transform(tails, lambda tail: F.substring_index(tail, last, 1))
+        stretches = F.transform(inner, lambda text: F.concat(F.lit(first), text, F.lit(last)))
+        return F.when(squeezed.contains(first), stretches).otherwise(F.array())
+
+    frames = ([re.sub("[^a-z0-9]", "", words.lower()) for words in ends] for ends in known.FRAMES)
+    return F.concat(*(between(*frame) for frame in frames))
 
 
 def _digests(lines: Column) -> Column:
-    """The digest of the whole text, and then those of its paragraphs and lines."""
-    units = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"))
+    """The digest of the whole text, then those of its paragraphs, lines and framed stretches."""
+    framed = let(F.replace(lines, F.lit("\n")), _framed)
+    units = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"), framed)
     return F.transform(F.array_distinct(units), lambda unit: F.sha2(_squeeze(unit), 256))
