@@ -7,7 +7,8 @@
    neighbor, form a *cell*.
 4. Within a cell, folded sketches rule pairs out, and the shingle sets decide on the rest.
 
-Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
+Hashes only choose the candidates. Links are verified on the shingles' words, and equal sets are
+known by a cryptographic digest of them.
 """
 
 from fractions import Fraction
@@ -15,20 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.graph.components import label_components
 from snapgraph.llm.jaccard import tiles
-from snapgraph.llm.jaccard.sketches import Segments, Similarity, shingle_sets
+from snapgraph.llm.jaccard.sketches import Segments, ShingleSets, Similarity
 from snapgraph.llm.support import buffers, census, cluster, documents
 from snapgraph.operators.skew import splittable
 from snapgraph.sources.scratch import release
 
 _SKETCHED = (
-    f"row {documents.ROW_KEY}, n_shingles bigint, digest binary, shingles binary, "
-    "probes array<bigint>"
+    f"row {documents.ROW_KEY}, n_shingles bigint, digest binary, text string, probes array<bigint>"
 )
 
 
@@ -37,7 +37,8 @@ class JaccardJoin:
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased.
     With fewer words, all of them make one shingle. A null text, or one without words, has an
-    empty set and links with nothing. Repeated rows are copies like any other.
+    empty set and links with nothing. Repeated rows are copies like any other, and other columns
+    are not read. A long text is shingled whole, in about 30 times its size.
 
     Any threshold gives exact results, but below about 0.7 the sketches rule little out. A task
     holds ``block_bytes`` of text, or up to twice ``tile_shingles`` shingles, on average. For
@@ -68,8 +69,8 @@ class JaccardJoin:
         self._alone = sketched.where("digest IS NULL").select("row", "n_shingles")
         suspects = sketched.where("digest IS NOT NULL")
         self._suspects = suspects.select("row", "n_shingles", "digest")
-        same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "probes"))
-        distinct = suspects.groupBy("digest").agg(F.min("row").alias("first"), *same_for_all)
+        of_any_one = (F.first(name).alias(name) for name in ("n_shingles", "text", "probes"))
+        distinct = suspects.groupBy("digest").agg(F.min("row").alias("first"), *of_any_one)
         self._sets = cluster.numbered(distinct, "set")
         self._members = _cells(self._sets, tile_shingles)
 
@@ -180,26 +181,23 @@ def _ask(
     layout: census.Census, similarity: Similarity, block: int, docs: pa.Table, answers: None
 ) -> pa.Table:
     """Ask how common each segment of the block's sketches is."""
-    sets = shingle_sets(docs["text"], similarity.shingle_words)
-    return layout.questions(block, Segments(*sets, similarity).keys)
+    sets = ShingleSets(docs["text"], similarity.shingle_words)
+    return layout.questions(block, Segments(sets.hashes, sets.bounds, similarity).keys)
 
 
 def _sketch(similarity: Similarity, block: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Give every document its size, and those that may have a partner their set and probes."""
-    shingles, bounds = shingle_sets(docs["text"], similarity.shingle_words)
-    segments = Segments(shingles, bounds, similarity)
+    sets = ShingleSets(docs["text"], similarity.shingle_words)
+    segments = Segments(sets.hashes, sets.bounds, similarity)
     probes, owner = segments.probes(census.counts(segments.keys, answers))
     n_probes = np.bincount(owner, minlength=len(docs))
-    sets = [
-        shingles[bounds[doc] : bounds[doc + 1]].tobytes() if count else None
-        for doc, count in enumerate(n_probes)
-    ]
+    digests = [sets.digest(doc) if count else None for doc, count in enumerate(n_probes)]
     return pa.table(
         {
             "row": docs["row"],
-            "n_shingles": np.diff(bounds),
-            "digest": pa.array([s and xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-            "shingles": pa.array(sets, pa.binary()),
+            "n_shingles": np.diff(sets.bounds),
+            "digest": pa.array(digests, pa.binary()),
+            "text": pc.if_else(n_probes > 0, docs["text"], None),
             "probes": buffers.to_lists(probes.view(np.int64), buffers.bounds_of(n_probes)),
         }
     )

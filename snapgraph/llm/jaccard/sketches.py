@@ -15,19 +15,21 @@ power of two to the next, and a pair meets in the band of its smaller set.
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from snapgraph.llm.support import buffers
-from snapgraph.llm.support.words import Words, scramble, window_hashes, words_left
+from snapgraph.llm.support.words import Words, scramble, window_hashes, window_numbers, words_left
 
 # Spare segments let a set pass over those that boilerplate has made common.
 _SEGMENTS_PER_DIFFERENCE = 2
 # At this width, bits that cancel hide about 6% of the largest difference allowed.
 _FOLDED_BITS_PER_DIFFERENCE = 16
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -51,25 +53,47 @@ class Similarity:
         return size * self.threshold.denominator // self.threshold.numerator
 
 
-def shingle_sets(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, ascending, and their bounds.
+class ShingleSets:
+    """The distinct shingles of some texts. Those of text ``t`` span ``bounds[t:t + 2]``.
 
     A to Z are lower-cased. A text with fewer than ``length`` words has all of them as one shingle.
+    Among these texts, two shingles have equal ``numbers`` just if they have the same words, and
+    each text's numbers ascend.
     """
-    words = Words(pc.ascii_lower(texts))
-    sizes = np.diff(words.bounds)
-    filling = np.where(sizes > 0, np.maximum(length - sizes, 0), 0)
-    hashes = np.insert(words.hashes, np.repeat(words.bounds[1:], filling), 0)
-    whole = np.flatnonzero(words_left(buffers.bounds_of(sizes + filling)) >= length)
-    shingles = window_hashes(hashes, length)[whole]
-    bounds = buffers.bounds_of(np.maximum(sizes + filling - length + 1, 0))
-
-    for start, end in pairwise(bounds):
-        shingles[start:end].sort()
-    is_new = np.ones(len(shingles) + 1, bool)
-    is_new[1:-1] = shingles[1:] != shingles[:-1]
-    is_new[bounds] = True
-    return shingles[is_new[:-1]], buffers.bounds_of(is_new[:-1])[bounds]
+
+    def __init__(self, texts: pa.ChunkedArray, length: int):
+        self._words, self._length = Words(pc.ascii_lower(texts)), length
+        sizes = np.diff(self._words.bounds)
+        filling = np.where(sizes > 0, np.maximum(length - sizes, 0), 0)
+        self._filled_at = np.repeat(self._words.bounds[1:], filling)
+        encoded = self._words.spaced.dictionary_encode()
+        self._spellings = pa.concat_arrays([pa.array([b" "]), encoded.dictionary])
+        self._word_numbers = np.insert(encoded.indices.to_numpy() + 1, self._filled_at, 0)
+
+        filled_bounds = buffers.bounds_of(sizes + filling)
+        starts = np.flatnonzero(words_left(filled_bounds) >= length)
+        keys = buffers.owners(filled_bounds)[starts] << 32
+        keys |= window_numbers(self._word_numbers, length)[starts]
+        keys, first = np.unique(keys, return_index=True)
+        self._starts = starts[first]
+        self.numbers = keys.astype(np.uint32)
+        self.bounds = np.searchsorted(keys >> 32, np.arange(len(sizes) + 1))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each shingle, the same in all tasks. Two that collide flip the same bit."""
+        of_words = np.insert(self._words.hashes, self._filled_at, 0)
+        return window_hashes(of_words, self._length)[self._starts]
+
+    def digest(self, text: int) -> bytes:
+        """128 bits of the SHA-256 digest of a text's shingles, spelt out in order of their hash."""
+        own = slice(self.bounds[text], self.bounds[text + 1])
+        starts, state = self._starts[own][np.argsort(self.hashes[own])], sha256()
+        for first in range(0, len(starts), _SHINGLES_AT_ONCE):
+            places = starts[first : first + _SHINGLES_AT_ONCE, None] + np.arange(self._length)
+            spelt = self._spellings.take(self._word_numbers[places.ravel()])
+            state.update(buffers.from_binary(spelt)[0])
+        return state.digest()[:16]
 
 
 class Segments:
@@ -98,10 +122,9 @@ class Segments:
         bits = shingles[own]
         high = (bits >> np.uint64(33)).astype(np.int64)
         segment = np.repeat(self.bounds[:-1], size) + (high * np.repeat(segments, size) >> 31)
-        firsts = np.flatnonzero(np.diff(segment, prepend=-1))
         names = buffers.places(self.bounds) * 64 + np.repeat(band, segments)
         self.keys = scramble(names.astype(np.uint64))
-        self.keys[segment[firsts]] ^= np.bitwise_xor.reduceat(bits, firsts)
+        np.bitwise_xor.at(self.keys, segment, bits)
         self.keys = scramble(self.keys)
 
     def probes(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

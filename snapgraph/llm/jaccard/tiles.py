@@ -11,19 +11,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.jaccard.sketches import Similarity, folded_sketches
-from snapgraph.llm.support import buffers
+from snapgraph.llm.jaccard.sketches import ShingleSets, Similarity, folded_sketches
+from snapgraph.llm.support.words import scramble
 from snapgraph.operators.skew import splittable
 
-# A set takes at least the room of so many shingles, which also bounds the pairs in a task.
+# A set takes at least the room of so many shingles.
 _LEAST_WEIGHT = 256
+# The work in a tile can grow with the square of its sets, however short they are.
+_MOST_SETS = 384
 # One in so many members of a cell's first tile is copied to all its other tiles.
 _MEMBERS_PER_ANCHOR = 16
 
 
 def tiles_needed(tile_shingles: int, among: Column | None = None) -> Column:
     """An aggregate: how many tiles the members of a cell fill, or those ``among`` them."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    weight = F.greatest("n_shingles", F.lit(max(_LEAST_WEIGHT, tile_shingles // _MOST_SETS)))
     counted = weight if among is None else F.when(among, weight).otherwise(0)
     return F.ceil(F.sum(F.least(counted, F.lit(tile_shingles))) / tile_shingles)
 
@@ -75,7 +77,7 @@ def _each_task(
 ) -> DataFrame:
     return (
         tiles.select("cell", "left", "right", "tile", "set", "label")
-        .join(sets.select("set", "shingles"), "set")
+        .join(sets.select("set", "text"), "set")
         .groupBy("cell", "left", "right")
         .applyInArrow(lambda members: report(_Comparison(members, similarity)), schema)
     )
@@ -86,9 +88,10 @@ class _Comparison:
 
     def __init__(self, members: pa.Table, similarity: Similarity):
         self.similarity = similarity
-        self.shingles, self.bounds = buffers.from_binary(members["shingles"], np.uint64)
-        self.sizes = np.diff(self.bounds)
-        self.sketches = folded_sketches(self.shingles, self.bounds, similarity)
+        sets = ShingleSets(members["text"], similarity.shingle_words)
+        self.shingles, self.bounds, self.sizes = sets.numbers, sets.bounds, np.diff(sets.bounds)
+        bits = scramble(sets.numbers.astype(np.uint64))
+        self.sketches = folded_sketches(bits, sets.bounds, similarity)
         self.labels = members["label"].to_numpy().copy()
         tile = members["tile"].to_numpy()
         self.on_left = tile == members["left"].to_numpy()

@@ -7,7 +7,7 @@ repeats are covered by their windows, so removal needs no further level;
 :func:`repeats_by_length` doubles on until no candidate is left anywhere.
 
 The shorter levels only rule windows out, and cost four bytes of shuffle per candidate. The last
-level decides, by two independent 64-bit hashes.
+level decides, by 128 bits of the SHA-256 digest of each surviving window's bytes.
 """
 
 from collections.abc import Callable
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.llm.support import buffers, census, cluster, documents
-from snapgraph.llm.support.words import MULTIPLIERS, Words, window_hashes, words_left
+from snapgraph.llm.support.words import Words, window_hashes, words_left
 
 _RESULT = (
     f"row {documents.ROW_KEY}, n_words bigint, n_removed bigint, "
@@ -46,7 +46,8 @@ def remove_repeated_passages(
 
     Returns for each row ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (word
     numbers from 0, end exclusive) and the ``text`` that is left, in its own spacing. A null text
-    has no words and comes back empty. Repeated rows are copies like any other.
+    has no words and comes back empty. Repeated rows are copies like any other, and other columns
+    are not read. A long text is searched whole, in about 30 times its size.
     """
     layout = census.Census.of(docs, block_bytes, fan_out)
     return _with_repeats(docs, window, shortest, layout, _cut, _RESULT)
@@ -114,31 +115,34 @@ def _ask(
     candidate = words_left(words.bounds) >= length
     if shorter:
         repeats = np.zeros(len(words) + length - shorter, bool)
-        repeats[_repeated_starts(words, shorter, answers)] = True
+        repeats[_repeated_starts(words, shorter, False, answers)] = True
         candidate &= repeats[: len(words)] & repeats[length - shorter :]
     starts = np.flatnonzero(candidate)
-    hashes = [
-        window_hashes(words.hashes, length, multiplier)[starts]
-        for multiplier in MULTIPLIERS[: 1 + decisive]
-    ]
-    questions = layout.questions(block, *hashes)
+    questions = layout.questions(block, _keys(words, starts, length, decisive))
     if not len(starts):
         return questions
     note = census.note_to_self(block, np.packbits(candidate).tobytes())
     return pa.concat_tables([questions, note])
 
 
-def _repeated_starts(words: Words, length: int, answers: pa.Table) -> np.ndarray:
+def _keys(words: Words, starts: np.ndarray, length: int, decisive: bool) -> np.ndarray:
+    """What the windows of a level are counted by."""
+    if decisive:
+        return words.window_digests(starts, length)
+    return window_hashes(words.hashes, length)[starts]
+
+
+def _repeated_starts(words: Words, length: int, decisive: bool, answers: pa.Table) -> np.ndarray:
     """The first words of the windows that were asked for and found more than once."""
     if not len(answers):
         return np.empty(0, np.int64)
     asked = np.flatnonzero(np.unpackbits(np.frombuffer(census.read_note(answers), np.uint8)))
-    return asked[census.counts(window_hashes(words.hashes, length)[asked], answers) > 1]
+    return asked[census.counts(_keys(words, asked, length, decisive), answers) > 1]
 
 
 def _spans(words: Words, window: int, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """Merge repeated windows that touch into spans: their texts, first words and ends."""
-    repeated = _repeated_starts(words, window, answers)
+    repeated = _repeated_starts(words, window, True, answers)
     owner = np.searchsorted(words.bounds, repeated, side="right") - 1
     opens = (np.diff(repeated, prepend=0) > window) | (np.diff(owner, prepend=-1) > 0)
     return owner[opens], repeated[opens], repeated[np.roll(opens, -1)] + window

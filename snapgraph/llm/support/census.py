@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgraph.llm.support import buffers, cluster, documents
+from snapgraph.llm.support.words import DIGEST
 
 MESSAGE = "sender bigint, receiver bigint, buckets binary, keys binary, counts binary"
 
@@ -86,31 +87,26 @@ class Census:
         blocks = docs.select(documents.row_key(), documents.text()).select("*", block)
 
         def run(key: tuple, rows: pa.Table, told: pa.Table | None) -> pa.Table:
-            order = np.lexsort([part.to_numpy() for part in rows["row"].flatten()])
-            return task(key[0].as_py(), rows.take(order), told)
+            return task(key[0].as_py(), documents.in_row_order(rows), told)
 
         if answers is None:
             return blocks.groupBy("block").applyInArrow(lambda k, t: run(k, t, None), schema)
         return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(run, schema)
 
-    def questions(
-        self, block: int, hashes: np.ndarray, second_hashes: np.ndarray | None = None
-    ) -> pa.Table:
-        """The messages that ask for the counts of ``hashes``.
+    def questions(self, block: int, hashes: np.ndarray) -> pa.Table:
+        """The messages that ask for the counts of 64-bit ``hashes``, or of digests.
 
         The high half of a hash picks the bucket, and the low half is sent. So a few counts in
-        ten thousand come back too high, and none too low. For true counts, give independent
-        ``second_hashes`` of the same things; these are sent whole instead.
+        ten thousand come back too high, and none too low. Digests are sent whole, and get their
+        true counts.
         """
-        if second_hashes is None:
-            distinct, own = np.unique(hashes, return_counts=True)
-            keys = distinct.astype(np.uint32)
-        else:
-            distinct, inverse, own = np.unique(hashes, return_inverse=True, return_counts=True)
-            keys = np.empty_like(distinct)
-            keys[inverse] = second_hashes
+        distinct, own = np.unique(hashes, return_counts=True)
         half = np.uint64(32)
-        buckets = ((distinct >> half) * np.uint64(self.size) >> half).astype(np.uint32)
+        if hashes.dtype == DIGEST:
+            keys, leading = distinct, distinct.view(">u8")[::2]
+        else:
+            keys, leading = distinct.astype(np.uint32), distinct
+        buckets = ((leading >> half) * np.uint64(self.size) >> half).astype(np.uint32)
         return _messages(block, self.size // self.fan_out, buckets, keys, own)
 
     def answer(self, questions: DataFrame) -> DataFrame:
@@ -201,7 +197,7 @@ def _unpack(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     if not len(own):
         return np.empty(0, np.uint32), own
     keys, _ = buffers.from_binary(asked["keys"])
-    return keys.view(f"u{len(keys) // len(own)}"), own
+    return keys.view(DIGEST if len(keys) == len(own) * DIGEST.itemsize else np.uint32), own
 
 
 def _reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:

@@ -1,7 +1,11 @@
 """Getting code to the executors, and results off them."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -14,6 +18,11 @@ from snapgraph.sources.scratch import materialize
 _LIBRARY = Path(__file__).resolve().parents[2]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the writes under way, and what the setting was before the first of them.
+_writes: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+_lock = Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library, installed there or not."""
@@ -36,13 +45,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
     Spark would keep those, some as large as the corpus, until its next garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of writes that overlap in time, the first changes the setting and the last restores it."""
+    with _lock:
+        _setting_before.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _writes[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _lock:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                del _writes[spark]
+                spark.conf.set(_FREE_SHUFFLES, _setting_before.pop(spark))
 
 
 def numbered(frame: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Column expressions over documents."""
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,11 @@ def row_key() -> Column:
     ).alias("row")
 
 
+def in_row_order(rows: pa.Table) -> pa.Table:
+    """Rows by their :func:`row_key`, and so in the same order however they arrived."""
+    return rows.take(np.lexsort([part.to_numpy() for part in rows["row"].flatten()]))
+
+
 def id_in(key: str) -> Column:
     """The ``doc_id`` that a column of row keys stands for."""
     return F.when(~F.col(key)["unnamed"], F.col(key)["doc_id"])
@@ -57,12 +62,3 @@ def unwrap(wrapped: DataFrame, new_text: Column) -> DataFrame:
         length = F.length(new_text).cast(fields["n_chars"].dataType)
         edited = edited.withField("n_chars", F.coalesce(length, doc["n_chars"]))
     return wrapped.select(edited.alias("doc")).select("doc.*")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark evaluates an expression anew wherever a lambda function uses it, which makes indexing
-    into a derived array quadratic. A lambda's own argument is evaluated only once.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

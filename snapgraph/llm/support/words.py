@@ -1,6 +1,11 @@
-"""The words of many texts at once, and 64-bit hashes of words and of runs of words."""
+"""The words of many texts at once, and ways to tell runs of them apart.
+
+Hashes are fast, but two words can be made to share one, so they only ever rule matches out. A match
+is decided by exact numbers within a task, or by cryptographic digests between tasks.
+"""
 
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +14,14 @@ import xxhash
 
 from snapgraph.llm.support import buffers
 
-# Two odd multipliers, each of which gives a window hash of its own.
-MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# The first 128 bits of a SHA-256 digest.
+DIGEST = np.dtype("S16")
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _USUAL_WORD_BYTES = 32
+_DIGESTS_AT_ONCE = 1 << 16
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -26,18 +34,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(
-    hashes: np.ndarray, length: int, multiplier: np.uint64 = MULTIPLIERS[0]
-) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive hashes, built up by doubling."""
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = scramble(hashes[:-step] * multiplier + hashes[step:])
-        covered += step
+    for step in _doubling_steps(length):
+        hashes = scramble(hashes[:-step] * MULTIPLIER + hashes[step:])
     return hashes
 
 
+def window_numbers(numbers: np.ndarray, length: int) -> np.ndarray:
+    """A number for every ``length`` consecutive 32-bit numbers, equal just for equal windows."""
+    for step in _doubling_steps(length):
+        halves = numbers[:-step].astype(np.int64) << 32 | numbers[step:]
+        numbers = pa.array(halves).dictionary_encode().indices.to_numpy()
+    return numbers
+
+
+def _doubling_steps(length: int) -> list[int]:
+    return [min(1 << level, length - (1 << level)) for level in range((length - 1).bit_length())]
+
+
 class Words:
     """Where the words of some texts lie in their UTF-8 ``data``. No text may be null.
 
@@ -65,7 +80,7 @@ class Words:
         """A hash of each word's bytes."""
         eight_bytes = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = lengths.astype(np.uint64) * MULTIPLIERS[0]
+        hashes = lengths.astype(np.uint64) * MULTIPLIER
         unfinished = np.arange(len(self))
         for done in range(0, _USUAL_WORD_BYTES, 8):
             left = lengths[unfinished] - done
@@ -76,6 +91,24 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    @cached_property
+    def spaced(self) -> pa.Array:
+        """Each word with one space after it. Equal runs of words are equal bytes here."""
+        data, kept = self.data.copy(), self.in_word.copy()
+        data[self.ends], kept[self.ends] = 0x20, True
+        return buffers.to_binary(data[kept], buffers.bounds_of(self.ends - self.starts + 1))
+
+    def window_digests(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The :data:`DIGEST` of the ``length`` words from each of ``starts`` on."""
+        data, bounds = buffers.from_binary(self.spaced)
+        text, digests = memoryview(data), np.empty(len(starts), DIGEST)
+        for first in range(0, len(starts), _DIGESTS_AT_ONCE):
+            some = slice(first, first + _DIGESTS_AT_ONCE)
+            spans = zip(bounds[starts[some]].tolist(), bounds[starts[some] + length].tolist())
+            whole = b"".join([sha256(text[start:end]).digest() for start, end in spans])
+            digests[some] = np.frombuffer(whole, DIGEST)[::2]
+        return digests
+
 
 def words_left(bounds: np.ndarray) -> np.ndarray:
     """For each word, how many its text has from there on, itself included."""

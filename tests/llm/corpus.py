@@ -24,6 +24,9 @@ ODD_ROWS = [
     (-5, "x" * 5000),
 ]
 
+# Two words that were made to have the same fast hash.
+COLLIDING_WORDS = ("aaaaaaaa7977zz99", "luqcvs2dqy04odwm")
+
 
 def docs_of(spark, rows, partitions=3):
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)

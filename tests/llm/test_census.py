@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapgraph.llm import jaccard, substrings
 from snapgraph.llm.support import buffers, census
-from snapgraph.llm.support.words import Words, scramble
+from snapgraph.llm.support.words import Words
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, edited, in_order, prose, words
 
 
@@ -21,10 +21,14 @@ def rows_with_copies():
     return [*enumerate(map(" ".join, originals + copies)), *ODD_ROWS]
 
 
+def word_digests(texts):
+    found = Words(texts)
+    return found.window_digests(np.arange(len(found)), 1)
+
+
 def word_questions(layout, docs):
     def ask(block, rows, _):
-        hashes = Words(rows["text"]).hashes
-        return layout.questions(block, hashes, scramble(hashes))
+        return layout.questions(block, word_digests(rows["text"]))
 
     return layout.each_block(docs, None, ask, census.MESSAGE)
 
@@ -38,7 +42,7 @@ def test_word_counts_match_a_plain_count(spark, fan_out, hops):
 
     def read_off(block, rows, answers):
         found = Words(rows["text"])
-        totals = census.counts(found.hashes, answers).astype(np.int64)
+        totals = census.counts(word_digests(rows["text"]), answers).astype(np.int64)
         return pa.table({"text": rows["text"], "totals": buffers.to_lists(totals, found.bounds)})
 
     answers = layout.answer(word_questions(layout, docs))

@@ -6,8 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from snapgraph.llm import queries
 from snapgraph.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups, sketches
+from snapgraph.llm.support.words import Words
+from tests.helpers import table_rows
 from tests.llm.corpus import (
+    COLLIDING_WORDS,
     ODD_ROWS,
     collected,
     docs_of,
@@ -29,7 +33,7 @@ def links(sets, threshold):
     return [
         (i, j, len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if a and b and len(a & b) >= Fraction(str(threshold)) * len(a | b)
+        if not a.isdisjoint(b) and len(a & b) >= Fraction(str(threshold)) * len(a | b)
     ]
 
 
@@ -69,7 +73,8 @@ def corpus(seed):
 def test_partners_always_share_a_probe_and_pass_the_hamming_bound(threshold):
     texts = [text for _, text in corpus(seed=2)]
     similarity = sketches.Similarity(2, Fraction(str(threshold)))
-    hashed = sketches.shingle_sets(pa.chunked_array([texts]), 2)
+    shingled = sketches.ShingleSets(pa.chunked_array([texts]), 2)
+    hashed = shingled.hashes, shingled.bounds
     segments = sketches.Segments(*hashed, similarity)
     _, inverse, counts = np.unique(segments.keys, return_inverse=True, return_counts=True)
     probes, owner = segments.probes(counts[inverse])
@@ -113,3 +118,20 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert collected(near_duplicate_groups(docs_of(spark, []))) == []
+
+
+def test_words_with_equal_hashes_stay_apart(spark):
+    one, other = COLLIDING_WORDS
+    assert len(set(Words(pa.array(COLLIDING_WORDS)).hashes)) == 1
+    texts = [one, other, f"{one} {other}", f"{other} {one}", f"a b {one} c", f"a b {other} c", one]
+    rows = list(enumerate(texts))
+    for length in (1, 3):
+        groups = near_duplicate_groups(docs_of(spark, rows), length, 0.9)
+        assert collected(groups, "doc_id", "n_shingles", "component_id") == [
+            row[:3] for row in brute_force(rows, length, 0.9)
+        ]
+
+
+def test_the_query_on_the_sample(spark, sample_folder):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_folder, "documents")]
+    assert collected(queries.near_duplicates(spark, sample_folder)) == brute_force(rows, 3, 0.9)

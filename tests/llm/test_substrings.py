@@ -6,7 +6,17 @@ import pytest
 from snapgraph.llm import queries
 from snapgraph.llm.substrings import level_lengths, remove_repeated_passages, repeats_by_length
 from tests.helpers import plan_of
-from tests.llm.corpus import ODD_ROWS, collected, docs_of, edited, in_order, prose, run_sql, words
+from tests.llm.corpus import (
+    COLLIDING_WORDS,
+    ODD_ROWS,
+    collected,
+    docs_of,
+    edited,
+    in_order,
+    prose,
+    run_sql,
+    words,
+)
 
 
 def brute_force(rows, window):
@@ -56,6 +66,13 @@ def test_the_rest_keeps_its_spacing_and_windows_stay_within_a_document(spark):
     ]
 
 
+def test_windows_with_equal_hashes_stay_apart(spark):
+    shared = prose(random.Random(1), 34)
+    one, other = (" ".join([*shared[:9], word, *shared[9:]]) for word in COLLIDING_WORDS)
+    cut = remove_repeated_passages(docs_of(spark, [(1, one), (2, other), (3, other)]), 35)
+    assert collected(cut, "doc_id", "n_removed") == [(1, 0), (2, 35), (3, 35)]
+
+
 def test_spans_count_from_the_start_of_their_own_document(spark):
     rows = [(n, f"own{n} a b c") for n in range(40)]
     cut = remove_repeated_passages(docs_of(spark, rows), 3)
