@@ -14,6 +14,7 @@ import numpy as np
 
 from snapgraph.llm.pii.features import MAX_TOKENS, N_FEATURES, Candidates, Tokens
 from snapgraph.llm.pii.spans import KINDS, Span
+from snapgraph.llm.pii.windows import WINDOW_CHARACTERS, Window, windows
 
 # A line, and the entities in it.
 Example = tuple[str, Sequence[Span]]
@@ -34,21 +35,35 @@ class SemiMarkovCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def find(self, lines: Sequence[str]) -> Iterator[tuple[int, Span]]:
+    def find(
+        self, lines: Sequence[str], window_size: int = WINDOW_CHARACTERS
+    ) -> Iterator[tuple[int, Span]]:
         """The entities of the best labelling of each line, with the number of their line."""
-        tokens = Tokens(lines)
+        places = {}
+        for window in windows(lines, window_size):
+            places.update(self._segments(window))
+        for segment in best_labelling(list(places), self.transitions):
+            line, start, end = places[segment]
+            yield line, Span(KINDS[segment[2]], start, end)
+
+    def _segments(self, window: Window) -> Iterator[tuple[Segment, tuple[int, int, int]]]:
+        """The window's segments that may be chosen, each with its line, start and end."""
         # A segment that loses against plain tokens even with the best neighbors is never chosen.
         bonus = np.maximum(self.transitions, 0)
         hopeless = -(bonus.max(axis=0) + bonus.max(axis=1))
-        segments: list[Segment] = []
+        tokens, own, first_line, first_token, first_character = window
         for starts, ends, features in tokens.promising(self.weights, hopeless):
             scores = self.scores(features)
-            at, kind = np.nonzero(scores > hopeless)
-            columns = (ends[at], starts[at], kind, scores[at, kind])
-            segments += zip(*(column.tolist() for column in columns), strict=True)
-        for end, start, kind, _ in best_labelling(segments, self.transitions):
-            span = Span(KINDS[kind], int(tokens.start[start]), int(tokens.end[end - 1]))
-            yield int(tokens.line[start]), span
+            is_own = (starts >= own.start) & (starts < own.stop)
+            at, kind = np.nonzero((scores > hopeless) & is_own[:, None])
+            first, end = starts[at], ends[at]
+            segments = (end + first_token, first + first_token, kind, scores[at, kind])
+            places = (
+                tokens.line[first] + first_line,
+                tokens.start[first] + first_character,
+                tokens.end[end - 1] + first_character,
+            )
+            yield from zip(*(zip(*(c.tolist() for c in columns)) for columns in (segments, places)))
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""

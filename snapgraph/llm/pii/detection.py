@@ -16,9 +16,7 @@ from snapgraph.llm.pii.patterns import IN_EVERY_MATCH, find_patterns
 from snapgraph.llm.pii.spans import KINDS, Span, replace_spans
 from snapgraph.llm.support import buffers, cluster, documents
 
-_DEFAULT_EXAMPLES = 8000
-# The model keeps many scores for each token, so it takes less text at a time than usual.
-_SLICE_BYTES = 1 << 19
+_DEFAULT_EXAMPLES = 12_000
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPAN_TYPE = pa.struct(
@@ -52,7 +50,8 @@ def find_personal_data(docs: DataFrame, model: crf.SemiMarkovCrf | None = None)
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and ``by_pattern``.
     All matches of the patterns are there. The model adds its entities, unless matches cover them
-    already. A null or empty text has no spans, and each row is searched on its own.
+    already. A null or empty text has no spans, each row is searched on its own, and other columns
+    are not read. A long text, also one of a single line, is scored in windows of bounded size.
     """
     return docs.select(documents.doc_id(), _findings(docs, model)["spans"].alias("spans"))
 
@@ -73,7 +72,7 @@ def _findings(docs: DataFrame, model: crf.SemiMarkovCrf | None) -> Column:
 
     @F.arrow_udf(f"struct<spans: {_SPANS}, redacted: string>")
     def findings(texts: pa.Array) -> pa.Array:
-        parts = buffers.slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+        parts = buffers.slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_search(part["text"], shared.value) for part in parts])
 
     return findings(documents.text())

@@ -8,6 +8,7 @@ import random
 import string
 
 from snapgraph.llm.pii.crf import Example
+from snapgraph.llm.pii.given_names import GIVEN_NAMES
 from snapgraph.llm.pii.spans import Span
 
 # What the signs in a form stand for. ``w`` and ``W`` are a word and a capitalized word, and ``o``
@@ -16,6 +17,7 @@ _SIGNS = {
     "9": string.digits,
     "1": "123456789",
     "A": string.ascii_uppercase,
+    "G": sorted(map(str.capitalize, GIVEN_NAMES)),
     "K": string.ascii_uppercase + string.digits,
     "h": "0123456789abcdef",
     "x": string.ascii_letters + 2 * string.digits,
@@ -34,7 +36,7 @@ FORMS = {
     ),
     "card": (
         "9" * 16, "9" * 16, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999",
-        "9999-999999-99999",
+        "9999-999999-99999", "{37}" + "9" * 13,
     ),
     "phone": (
         "(999) 999-9999", "999-999-9999", "999.999.9999", "+1 (999) 999-9999", "+1-999-999-9999",
@@ -44,27 +46,37 @@ FORMS = {
     "ssn": ("999-99-9999",),
     "iban": (
         "AA99 9999 9999 9999 9999 99", "AA" + "9" * 20, "AA99 AAAA 9999 9999 9999 99",
-        "AA99AAAA" + "9" * 14, "AA99 9999 9999 9999 9999 9999",
+        "AA99AAAA" + "9" * 14, "AA99 9999 9999 9999 9999 9999", "AA99 9999 9999 9999",
+        "AA99 9999 9999 9999 9999", "AA99 9999 9999 9999 9999 9", "AA99AAAA" + "9" * 10,
+        "AA99 9999 9999 9999 9999 9999 999",
     ),
     "secret": (
         "h" * 32, "h" * 40, "h" * 64, "x" * 11 + "9", "x" * 23 + "9", "x" * 40, "w_9" + "x" * 31,
         "W1999", "w19",
     ),
-    "name": ("W", "W W", "W W", "W A. W", "W W-W"),
+    "name": ("W", "W W", "W W", "W A. W", "W W-W", "G", "G W", "G A. W"),
 }
 
 # Secrets that their prefix gives away wherever they stand.
 KEY_FORMS = ("{AKIA}" + "K" * 16, "{ASIA}" + "K" * 16, "{AIza}" + "x" * 35, "{ghp_}9" + "x" * 35)
 
+# The same for names that begin with a common given name.
+FULL_NAME_FORMS = ("G W", "G W", "G W", "G G", "G A. W", "G W-W", "G G W")
+
+# After a word for it and a colon or the like, anything is a password.
+PASSWORD_FORMS = ("w", "ww", "Ww", "w9w9w", "W9w9w", "W1999")
+_PASSWORD_SETTINGS = ("password: *", "Password: *", "pwd=*", 'passphrase = "*"', "password=*")
+
 # What must lead up to some kinds and may lead up to others; ``*`` marks the place of the data.
 _SETTINGS = {
     "secret": (
         'token = "*"', "token: *", "api_key=*", "API_KEY = '*'", '"secret": "*"', "secret = *",
         "password: *", 'password = "*"', "password is *", "Bearer *", "apikey *", "passwd=*",
+        "token is *",
     ),
     "name": (
         "Mr. *", "Mrs. *", "Ms *", "Dr. *", "Prof. *", "Herr *", "Frau *", "Madame *", "Señor *",
-        "my name is *", "Name: *",
+        "my name is *", "Dear *", "Hi *", "Regards, *",
     ),
     "phone": ("*", "*", "*", "Tel: *", "call *", "phone *", "fax: *"),
 }
@@ -81,6 +93,8 @@ HARMLESS_FORMS = (
     "{commit} " + "h" * 40, "{checksum} " + "h" * 32, "{key} w w", "{the key is} w", "{key} W",
     "{secret} w", "{token} w.", "{password} w", "{password}. W w", "{name} w W", "{name is} w",
     "{name}. W w", "19 {ms} w", "{name} = w", "{key} = w", "{token} 19", "{secret} w 1999",
+    "{Name}: W W", "{name}: W", "{Dear} w", "{hello} w", "{password is} w", "{token is} w", "W W",
+    "G w", "{key}: w",
 )
 
 _SYLLABLES = "a an be co de en er fa gé he in jo ka li mü ne ñu or pa qui re st th un vo".split()
@@ -101,10 +115,8 @@ def _example(chance: random.Random) -> Example:
         if chance.random() < 0.45:
             line += fill(chance.choice(HARMLESS_FORMS), chance)
         else:
-            kind = chance.choice([*FORMS, "email", "phone", "secret", "secret"])
-            forms, settings = FORMS[kind], _SETTINGS.get(kind, ("*",))
-            if kind == "secret" and chance.random() < 0.3:
-                forms, settings = KEY_FORMS, ("*", "*", chance.choice(settings))
+            kind = chance.choice([*FORMS, "email", "phone", "secret", "secret", "name", "name"])
+            forms, settings = _way_of_writing(kind, chance)
             before, after = chance.choice(settings).split("*")
             value = fill(chance.choice(forms), chance)
             spans.append(Span(kind, len(line + before), len(line + before + value)))
@@ -113,6 +125,18 @@ def _example(chance: random.Random) -> Example:
     return (line.upper() if chance.random() < 0.04 else line), spans
 
 
+def _way_of_writing(kind: str, chance: random.Random) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Some forms of a kind, and the settings that they can be told in."""
+    settings, lot = _SETTINGS.get(kind, ("*",)), chance.random()
+    if kind == "secret" and lot < 0.25:
+        return KEY_FORMS, ("*", "*", chance.choice(settings))
+    if kind == "secret" and lot < 0.45:
+        return PASSWORD_FORMS, _PASSWORD_SETTINGS
+    if kind == "name" and lot < 0.4:
+        return FULL_NAME_FORMS, ("*", "*", "*", "*", "Name: *")
+    return FORMS[kind], settings
+
+
 def fill(form: str, chance: random.Random) -> str:
     """A random value of the given form."""
     parts = form.replace("}", "{").split("{")

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from snapgraph.llm.pii.given_names import GIVEN_NAMES
 from snapgraph.llm.support import buffers
-from snapgraph.llm.support.words import MULTIPLIERS, scramble
+from snapgraph.llm.support.words import MULTIPLIER, scramble
 
 MAX_TOKENS = 16
 N_FEATURES = 1 << 18
@@ -25,12 +26,14 @@ N_FEATURES = 1 << 18
 # Words that announce personal data.
 _CUES = {
     "title": "dr frau herr madame monsieur mr mrs ms prof señor señora",
+    "greeting": "attn dear hello hi regards sincerely",
     "name": "name",
-    "secret": "apikey bearer key passwd password secret token",
+    "secret": "apikey bearer key secret token",
+    "password": "contraseña passphrase passwd password passwort pwd",
 }
 # Words that say what a number near them is.
 _HINTS = {
-    "phone": "call fax mobile phone tel",
+    "phone": "call dial fax mobile phone tel telefon telephone",
     "harmless": "build checksum commit invoice isbn order release section sha version",
 }
 _CUE_OF_WORD = {
@@ -47,7 +50,7 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza")
 
 _SPELT_MARK = re.compile(r"[\[(](?i:at|dot)[\])]")
 _MARKS = ".-_@:+()/,"
-_EDGE, _NUMBER, _LOWER, _TITLE, _UPPER, _MIXED, _KEY, _OTHER, _FIRST_MARK = range(9)
+_EDGE, _NUMBER, _LOWER, _TITLE, _GIVEN_NAME, _UPPER, _MIXED, _KEY, _OTHER, _FIRST_MARK = range(10)
 _N_FAMILIES = _FIRST_MARK + len(_MARKS)
 _MOST_DIGITS, _MOST_WIDTH = 24, 10
 _PLACE_FACTORS = scramble(np.arange(1, MAX_TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -82,6 +85,8 @@ def _describe(token: str) -> _Token:
     elif digits:
         country_first = token[:2].isupper() and token[:2].isalpha() and token[2:4].isdigit()
         family, shape = _MIXED, f"mixed {min(len(token) // 4, 5)} {country_first}"
+    elif token[0].isupper() and lower in GIVEN_NAMES:
+        family, shape = _GIVEN_NAME, "given name"
     else:
         family = _LOWER if token.islower() else _TITLE if token.istitle() else _UPPER
         shape = lower if lower in _LITERAL_WORDS else f"word {family} {len(token) == 1}"
@@ -118,7 +123,8 @@ def _describe_all(tokens: pa.Array) -> tuple[list[_Token], np.ndarray]:
     """Some descriptions, and the number of each token's. Ordinary words share a stand-in."""
     distinct = tokens.dictionary_encode()
     words = distinct.dictionary
-    is_special = pc.is_in(pc.ascii_lower(words), pa.array([*_CUE_OF_WORD, *_LITERAL_WORDS]))
+    special = pa.array([*_CUE_OF_WORD, *_LITERAL_WORDS, *GIVEN_NAMES])
+    is_special = pc.is_in(pc.ascii_lower(words), special)
     is_word = pc.and_(pc.ascii_is_alpha(words), pc.greater(pc.binary_length(words), 1))
     is_ordinary = pc.and_not(is_word, is_special)
     for has_case, stand_in in ((pc.ascii_is_lower, "word"), (pc.ascii_is_title, "Word")):
@@ -176,7 +182,7 @@ class Tokens:
             "digits": digits,
             "large": large,
             "at_signs": is_at_sign,
-            "words": np.isin(self._family, (_LOWER, _TITLE, _UPPER)),
+            "words": np.isin(self._family, (_LOWER, _TITLE, _GIVEN_NAME, _UPPER)),
             "spaces": ~self._attached,
         }
         self._totals = {name: buffers.bounds_of(amount) for name, amount in amounts.items()}
@@ -330,5 +336,5 @@ def _running_hash(codes: np.ndarray) -> np.ndarray:
 def _feature(template: int, *parts: np.ndarray) -> np.ndarray:
     value = np.full(1, template + 1, np.uint64)
     for part in parts:
-        value = value * MULTIPLIERS[0] + part.astype(np.uint64)
+        value = value * MULTIPLIER + part.astype(np.uint64)
     return (scramble(value) & np.uint64(N_FEATURES - 1)).astype(np.int32)

@@ -14,6 +14,7 @@ from snapgraph.llm.pii.examples import make_examples
 from snapgraph.llm.pii.patterns import find_patterns
 from tests.helpers import rows_of, table_rows
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, in_order
+from tests.llm.labelled_lines import labelled_lines
 
 
 def passes_luhn(digits):
@@ -87,6 +88,25 @@ def test_held_out_accuracy():
     assert len(true & found) >= 0.95 * max(len(true), len(found))
 
 
+def test_accuracy_on_lines_that_no_generator_made(spark):
+    lines, labels = zip(*labelled_lines())
+    true = {(number, *span) for number, spans in enumerate(labels) for span in spans}
+    spans = pii.find_personal_data(docs_of(spark, enumerate(lines)))
+    found = set(collected(spans.selectExpr("doc_id", "inline(spans)").drop("by_pattern")))
+    for kind in pii.KINDS:
+        wanted = {entity for entity in true if entity[1] == kind}
+        assert len(wanted & found) >= 0.9 * len(wanted), kind
+    assert len(true & found) >= 0.95 * len(found)
+
+
+@pytest.mark.parametrize("window_size", [40, 700, 5000])
+def test_entities_do_not_depend_on_the_windows(window_size):
+    short = [line for line, _ in make_examples(400, seed=5)]
+    lines = [*short[:50], " ".join(short[50:300]), "", "x" * 9000 + " ".join(short[300:]), short[0]]
+    model = pii.default_model()
+    assert list(model.find(lines, window_size)) == list(model.find(lines))
+
+
 def test_redaction_of_hand_written_lines(spark):
     cases = {
         "Mail jo.doe@example.org, or call (202) 555-0143.": "Mail [EMAIL], or call [PHONE].",
