@@ -30,8 +30,9 @@ class Settings:
     ``common_tokens`` and ``ending_classes`` make up the symbols. The token just before counts
     with its symbol; each entry of ``earlier_symbols`` adds one more token back, of which only so
     many symbols, the commonest, are told apart. That keeps the contexts few enough to compute Z
-    for each of them once. Every training text is used in one of ``rounds`` rounds, after each of
-    which the tasks' models are averaged. ``smoothing`` is added to the count of every token.
+    for each of them once. Training texts are dealt into shards of about ``shard_bytes``. Each
+    shard is used in one of up to ``rounds`` rounds, after each of which the shards' models are
+    averaged. ``smoothing`` is added to the count of every token.
     """
 
     common_tokens: int = 8192
@@ -40,7 +41,8 @@ class Settings:
     dimensions: int = 16
     noise_samples: int = 16
     learning_rate: float = 0.15
-    rounds: int = 3
+    shard_bytes: int = 4 << 20
+    rounds: int = 6
     smoothing: float = 0.1
     seed: int = 0
 

@@ -30,7 +30,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text and its end, and ``perplexity`` follows
     from it. ``base_score`` is the same under smoothed counts alone, with one unknown token.
     ``n_known`` counts the tokens seen in training. A null or empty text has only its end token,
-    and each row is scored on its own.
+    each row is scored on its own, and other columns are not read. A long text is scored whole, in
+    about 20 times its size.
     """
     settings = model.lookup.network.settings
     shared = docs.sparkSession.sparkContext.broadcast(model.lookup)

@@ -6,6 +6,7 @@ say something of their language and their role in a sentence.
 """
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,23 @@ from snapgraph.llm.support import buffers
 from snapgraph.llm.support.words import Words
 
 _ENDING_BYTES = 3
+_MAX_TOKEN_BYTES = 32
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts, as byte strings, and their bounds."""
+    """The tokens of all texts, as byte strings of bounded length, and their bounds.
+
+    A long token is stood for by a space, which no word has, its digest and its ending. So it is
+    counted, kept in memory and given a symbol like any other.
+    """
     words = Words(pc.ascii_lower(texts))
     lengths = np.insert(words.ends - words.starts, words.bounds[1:], 0)
     tokens = buffers.to_binary(words.data[words.in_word], buffers.bounds_of(lengths))
+    is_long = lengths > _MAX_TOKEN_BYTES
+    if is_long.any():
+        long_ones = tokens.filter(is_long).to_pylist()
+        stand_ins = [b" " + sha256(t).digest()[:16] + t[-_ENDING_BYTES:] for t in long_ones]
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(stand_ins))
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 

@@ -1,31 +1,34 @@
 """Train the language model on all texts of a corpus.
 
 Spark counts every token. The network is then trained by iterative parameter mixing (McDonald,
-Hall and Mann, 2010): each task continues the current model on its own texts, and the results are
-averaged. Only arrays of a fixed size are collected; the counts stay in a table.
+Hall and Mann, 2010): each shard of a round continues the current model on its own texts, and the
+results are averaged. Shards follow from the texts' content and are equally large in any corpus, so
+neither the partitioning nor the size of the cluster decides how far the model moves.
+
+Only arrays of a fixed size are collected; the counts stay in a table.
 """
 
 import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.llm.language_model.network import Network, Settings
 from snapgraph.llm.language_model.symbols import Alphabet, endings, tokenize
 from snapgraph.llm.support import buffers, cluster, documents
+from snapgraph.sources.scratch import release
 
-# Tokens longer than this are never held in memory on behalf of the whole corpus.
-_FREQUENT_TOKEN_BYTES = 32
-# Each round takes about so many times the texts of the one before. Small early rounds let the
-# tasks agree on what the dimensions mean before they learn much apart.
-_ROUND_GROWTH = 4
+# What a shard adds to a weight is a multiple of this. Such doubles add up alike in any order.
+_QUANTUM = 2.0**-30
+# The weights are cut into so many parts, each of which is added up by a task of its own.
+_PARTS = 64
 _CONTEXTS_PER_TASK = 8192
 
 
@@ -55,13 +58,13 @@ def train(
     """Learn from every token of ``docs``. Repeated rows count each time.
 
     The tokens that make up more than one in ``max_frequent`` are kept in memory, so there are
-    fewer than that many; the network's common tokens are taken from them. Counts never depend on
-    how ``docs`` is partitioned, but the weights do, slightly. An empty table gives a model that
-    knows no token.
+    fewer than that many; the network's common tokens are the commonest of them. The model does
+    not depend on how ``docs`` is ordered or partitioned. Other columns are not read, and an empty
+    table gives a model that knows no token.
     """
     spark = docs.sparkSession
     cluster.ship_library(spark)
-    texts = docs.select(documents.doc_id(), documents.text())
+    texts = docs.select(documents.row_key(), documents.text())
     counts = cluster.checkpointed(_count_tokens(texts, settings.ending_classes))
 
     tokens, distinct = np.zeros((2, settings.ending_classes), np.int64)
@@ -70,7 +73,6 @@ def train(
     n_tokens = int(tokens.sum())
     frequent = (
         counts.where(F.col("n") > n_tokens // max_frequent)
-        .where(F.octet_length("token") <= _FREQUENT_TOKEN_BYTES)
         .toArrow()
         .sort_by([("n", "descending"), ("token", "ascending")])
     )
@@ -84,10 +86,7 @@ def train(
     masses = np.concatenate([own, shared])
 
     network = Network(masses / masses.sum(), settings)
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUND_GROWTH ** max(settings.rounds - 1, 0)))
-    for number in range(settings.rounds):
-        end = _ROUND_GROWTH**number
-        _train_round(network, alphabet, texts.where(lot.between(end // _ROUND_GROWTH, end - 1)))
+    _train_network(network, alphabet, texts, n_tokens)
     lookup = Lookup(alphabet, network, _normalize(spark, network), frequent.select(["token", "n"]))
     return LanguageModel(counts.select("token", "n"), n_tokens, int(distinct.sum()), lookup)
 
@@ -103,47 +102,65 @@ def _count_tokens(texts: DataFrame, ending_classes: int) -> DataFrame:
     return counted.groupBy("token", "ending").agg(F.sum("n").alias("n"))
 
 
-def _train_round(network: Network, alphabet: Alphabet, texts: DataFrame) -> None:
-    """Move the weights by the mean of what the tasks learn, weighted by their tokens.
+def _train_network(network: Network, alphabet: Alphabet, texts: DataFrame, n_tokens: int) -> None:
+    """Take the shards in rounds that grow geometrically, from one shard to most of them.
 
-    The changes are cut into parts, and each part is added up by a task of its own.
+    Small early rounds let the shards agree on what the dimensions mean before they learn apart.
     """
+    settings = network.settings
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    n_shards = math.ceil(n_bytes / settings.shard_bytes)
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(n_shards)))
+    ends = np.unique(np.ceil(np.geomspace(n_shards, 1, settings.rounds))).astype(int).tolist()
+    # The early rounds' texts are set aside, so that they do not each scan the whole corpus.
+    early = cluster.checkpointed(sharded.where(F.col("shard") < max(ends[:-1], default=0)))
+    for start, end in pairwise([0, *ends]):
+        own = (sharded if end == n_shards else early).where(F.col("shard").between(start, end - 1))
+        _train_round(network, alphabet, own, n_tokens * (end - start) / n_shards)
+    release(early)
+
+
+def _train_round(
+    network: Network, alphabet: Alphabet, texts: DataFrame, expected_tokens: float
+) -> None:
+    """Move the weights by the mean of what the shards learn, weighted by their tokens."""
     spark, seed = texts.sparkSession, network.settings.seed
     shared = spark.sparkContext.broadcast((network, alphabet))
-    n_parts = min(cluster.shuffle_partitions(spark), len(network.weights))
-    part_bounds = np.linspace(0, network.weights.size, n_parts + 1).astype(np.int64)
+    part_bounds = np.linspace(0, network.weights.size, _PARTS + 1).astype(np.int64)
     schema = "part bigint, tokens bigint, change binary"
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(shard: tuple, rows: pa.Table) -> pa.Table:
         start, alphabet = shared.value
-        own, seen = copy.deepcopy(start), 0
-        for batch in buffers.slices(batches):
+        own, random, seen = copy.deepcopy(start), np.random.default_rng([seed, shard[0].as_py()]), 0
+        in_order = documents.in_row_order(rows).combine_chunks()
+        for batch in buffers.slices(in_order.to_batches()):
             tokens, bounds = tokenize(batch["text"])
             symbols = alphabet.symbols(tokens)
             seen += len(symbols)
-            random = np.random.default_rng([seed, TaskContext.get().partitionId(), seen])
             own.learn(symbols, own.contexts(symbols, bounds), random)
-        if seen:
-            change = buffers.to_binary((own.weights - start.weights).ravel(), part_bounds)
-            parts = {"part": np.arange(n_parts), "tokens": np.full(n_parts, seen), "change": change}
-            yield pa.record_batch(parts)
-
-    changes = texts.select("text").mapInArrow(learn, schema)
-    mean = changes.groupBy("part").applyInArrow(_weighted_mean, schema).toArrow()
-    if len(mean):
-        change, _ = buffers.from_binary(mean.sort_by("part")["change"], np.float32)
-        network.weights += change.reshape(network.weights.shape)
+        weighted = (own.weights - start.weights).ravel() * (seen / expected_tokens)
+        change = buffers.to_binary(np.round(weighted / _QUANTUM) * _QUANTUM, part_bounds)
+        return pa.table({"part": range(_PARTS), "tokens": [seen] * _PARTS, "change": change})
+
+    # A shard is small for the work in it, so adaptive execution must not put several together.
+    dealt = texts.repartition(cluster.shuffle_partitions(spark), "shard")
+    changes = dealt.groupBy("shard").applyInArrow(learn, schema)
+    sums = changes.groupBy("part").applyInArrow(_add_up, schema).toArrow().sort_by("part")
+    if len(sums):
+        change, _ = buffers.from_binary(sums["change"], np.float64)
+        scale = expected_tokens / sums["tokens"][0].as_py()
+        network.weights += scale * change.reshape(network.weights.shape)
     shared.unpersist()
 
 
-def _weighted_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, tokens = 0.0, 0
     for batch in batches:
         changes = buffers.from_binary(batch["change"], np.float32)[0].reshape(len(batch), -1)
-        total += batch["tokens"].to_numpy() @ changes
+        total += changes.sum(axis=0, dtype=np.float64)
         tokens += pc.sum(batch["tokens"]).as_py()
-    mean = (total / tokens).astype(np.float32).tobytes()
-    yield pa.record_batch({"part": batch["part"][:1], "tokens": [tokens], "change": [mean]})
+    sums = {"part": batch["part"][:1], "tokens": [tokens], "change": [total.tobytes()]}
+    yield pa.record_batch(sums)
 
 
 def _normalize(spark: SparkSession, network: Network) -> np.ndarray:

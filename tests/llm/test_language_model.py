@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -51,6 +52,56 @@ def test_counts_and_base_scores_agree_with_brute_force(spark, max_frequent):
     assert all(-math.inf < row[4] < 0 for row in found)
 
 
+def plain_score(text, counts, network):
+    """The log10 probability of a text, by a full softmax for each token."""
+
+    def spelt(token):
+        return (token or "").encode()
+
+    def symbol(token):
+        if token in common:
+            return common.index(token)
+        last_bytes = spelt(token)[:-4:-1].ljust(3, b"\0")
+        ending = sum(byte * 257 ** (2 - place) for place, byte in enumerate(last_bytes))
+        return len(common) + ending % SMALL.ending_classes
+
+    common = sorted(counts, key=lambda token: (-counts[token], spelt(token)))[: SMALL.common_tokens]
+    masses = np.array([0.0] * len(common) + [0.1] * SMALL.ending_classes)
+    for token, count in counts.items():
+        masses[symbol(token)] += count + 0.1
+    sizes = [len(masses), len(masses) + 2, *(n + 2 for n in SMALL.earlier_symbols)]
+    outputs, *places = np.split(network.weights[:, :-1].astype(float), np.cumsum(sizes)[:-1])
+
+    score, earlier = 0.0, []
+    for token in tokens(text):
+        predicted = np.eye(SMALL.dimensions)[0]
+        for back, vectors in enumerate(places, 1):
+            row = min(earlier[-back], len(vectors) - 2) if back <= len(earlier) else -1
+            predicted += vectors[row]
+        odds = masses * np.exp(outputs @ predicted)
+        earlier.append(own := symbol(token))
+        score += math.log10(odds[own] / odds.sum() * (counts[token] + 0.1) / masses[own])
+    return score
+
+
+def test_scores_are_those_of_a_plain_softmax_however_the_corpus_is_partitioned(spark, configure):
+    chance, long_word = random.Random(3), "Donaudampfschifffahrtsgesellschaftskapitän"
+    rows = [(n, f" {long_word} ".join(prose(chance, 60, 90))) for n in range(80)] + ODD_ROWS
+    counts = Counter(token for _, text in rows for token in tokens(text))
+    settings, weights = replace(SMALL, shard_bytes=20_000, rounds=2), []
+    for partitions in (1, 13):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        chance.shuffle(rows)
+        model = language_model.train(docs_of(spark, rows, partitions), settings)
+        weights.append(model.lookup.network.weights)
+    assert np.array_equal(*weights)
+
+    texts = [text for _, text in rows[:20]] + [None, f"unseen {long_word}s the {long_word}"]
+    found = sorted(collected(language_model.score(docs_of(spark, enumerate(texts)), model)))
+    expected = [plain_score(text, counts, model.lookup.network) for text in texts]
+    assert [row[4] for row in found] == pytest.approx(expected, rel=1e-5)
+
+
 def test_probabilities_add_up_to_one_in_every_context():
     network, _ = random_network()
     contexts = np.indices(network.context_shape).reshape(3, -1)
