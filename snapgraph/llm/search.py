@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgraph.llm.support import buffers, cluster
+from snapgraph.llm.support import cluster
 from snapgraph.sources.scratch import release
 
 _SCORES_AT_ONCE = 1 << 21
@@ -46,6 +46,7 @@ def top_k(
     *,
     exclude_own: bool = True,
     block_rows: int = 16384,
+    block_bytes: int = 32 << 20,
     bits_per_pass: int = 10,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -54,16 +55,17 @@ def top_k(
     with fewer candidates gets them all. With ``exclude_own``, rows with the query's own ID are not
     among them. A shorter or empty vector counts as filled up with zeros. A repeated query row is
     searched once; a repeated candidate row takes a rank each time. Other columns are ignored.
+    A block has about ``block_rows`` vectors, or as many wide ones as fit into ``block_bytes``.
 
     Raises ``ValueError`` for vectors so long that their scores might not fit a long.
     """
-    if min(k, block_rows, bits_per_pass) < 1:
-        raise ValueError("k, block_rows and bits_per_pass must be positive")
+    if min(k, block_rows, block_bytes, bits_per_pass) < 1:
+        raise ValueError("k, the block sizes and bits_per_pass must be positive")
     cluster.ship_library(queries.sparkSession)
     queries = cluster.numbered(queries.select("vec_id", "vector").distinct(), "query")
     candidates = candidates.select("vec_id", "vector")
-    query_blocks, query_norm = _measure(queries, block_rows)
-    candidate_blocks, candidate_norm = _measure(candidates, block_rows)
+    query_blocks, query_norm = _measure(queries, block_rows, block_bytes)
+    candidate_blocks, candidate_norm = _measure(candidates, block_rows, block_bytes)
 
     # By Cauchy-Schwarz, all scores lie in a range of 2**bits around zero.
     bits = math.ceil(query_norm * candidate_norm * (1 + 1e-9)).bit_length() + 1
@@ -95,11 +97,12 @@ def top_k(
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _measure(vectors: DataFrame, block_rows: int) -> tuple[int, float]:
+def _measure(vectors: DataFrame, block_rows: int, block_bytes: int) -> tuple[int, float]:
     """How many blocks the vectors fill, and the length of the longest."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows, largest = vectors.agg(F.count("*"), F.max(square)).first()
-    return max(math.ceil(rows / block_rows), 1), math.sqrt(largest or 0)
+    rows, width, largest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    fitting = max(block_bytes // (8 * (width or 1)), 1)
+    return max(math.ceil(rows / min(block_rows, fitting)), 1), math.sqrt(largest or 0)
 
 
 def _one_of(blocks: int) -> Column:
@@ -157,9 +160,8 @@ def _score(
 
 def _matrix(vectors: pa.ChunkedArray, dtype: type) -> np.ndarray:
     sizes = pc.list_value_length(vectors).to_numpy()
-    bounds = buffers.bounds_of(sizes)
     matrix = np.zeros((len(sizes), sizes.max()), dtype)
-    matrix[buffers.owners(bounds), buffers.places(bounds)] = pc.list_flatten(vectors).to_numpy()
+    matrix[np.arange(sizes.max()) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 

@@ -47,6 +47,15 @@ def test_fewer_candidates_than_k(spark, rows):
     assert collected(search.top_k(vectors, vectors, 5, bits_per_pass=16)) == brute_force(rows, 5)
 
 
+def test_blocks_of_wide_vectors_are_sized_in_bytes(spark):
+    chance = random.Random(2)
+    rows = [(n, [chance.uniform(-1, 1) for _ in range(3072)]) for n in range(30)]
+    vectors, ten_vectors = vectors_of(spark, rows), 10 * 3072 * 8
+    assert search._measure(vectors, 16384, ten_vectors)[0] == 3
+    found = search.top_k(vectors, vectors, 5, block_bytes=ten_vectors, bits_per_pass=16)
+    assert collected(found) == brute_force(rows, 5)
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     vectors = vectors_of(spark, [(1, [1e30]), (2, [1e30])])
     with pytest.raises(ValueError, match="overflow"):
