@@ -5,6 +5,7 @@ other side's token that covers it, and both directions together give all *links*
 tokens end at the same byte, a *group* ends: the shortest stretch that both sides spell alike.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -28,6 +29,7 @@ _SCHEMA = """doc_id bigint, a_ids array<int>, b_ids array<int>, link_a array<int
 
 # A byte of text takes about a hundred in tables of tokens and links.
 _SLICE_BYTES = 1 << 20
+_SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
 # What follows an ID in ``groups``: another of its side, the other side, a group, or nothing.
 _ENDINGS = (",", "|", ";", "")
@@ -44,14 +46,19 @@ def align(docs: DataFrame, tokenizer_a: str | Path, tokenizer_b: str | Path) ->
     A tokenizer is a byte-level BPE ``.json`` file or a SentencePiece ``.model``. A text that is
     null or empty, or that either side's tokens do not spell byte for byte, has no tokens at all.
     Repeated rows each get their result, other columns are not read, and an empty table gives an
-    empty one. Nothing is shuffled. A long text is aligned whole, in about a hundred times its size.
+    empty one. Nothing is shuffled. A long text is aligned in stretches, cut between two words,
+    unless one of the tokenizers has tokens that reach from word to word.
     """
     files = [spellers.share(docs.sparkSession, path) for path in (tokenizer_a, tokenizer_b)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.slices(batches, _SLICE_BYTES):
-            a, b = _tokenize(batch["text"], list(map(spellers.in_this_worker, files)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_alignment(a, b)})
+            sides = list(map(spellers.in_this_worker, files))
+            # Only the last text of a slice can be longer than a slice.
+            n_short = len(batch) - (batch["text"][-1].as_buffer().size > _SLICE_BYTES)
+            for rows, find in ((batch[:n_short], _of_texts), (batch[n_short:], _of_long_text)):
+                if len(rows):
+                    yield pa.record_batch({"doc_id": rows["doc_id"], **find(rows["text"], sides)})
 
     spaced = F.when(documents.text() != "", F.concat(F.lit(" "), documents.text())).otherwise("")
     return docs.select(documents.doc_id(), spaced.alias("text")).mapInArrow(run, _SCHEMA)
@@ -88,7 +95,45 @@ def _tokenize(texts: pa.Array, sides: list[spellers.Speller]) -> Iterator[_Token
         yield _Tokens(ids[kept].view(np.int32), len(side.spellings), bounds, docs, offsets)
 
 
-def _alignment(a: _Tokens, b: _Tokens) -> dict[str, pa.Array | np.ndarray]:
+def _of_long_text(texts: pa.Array, sides: list[spellers.Speller]) -> dict:
+    """Align the stretches of one text each by itself, and put the results end to end."""
+    can_cut, parts = all(side.cuts_after_words for side in sides), []
+    for stretch in _stretches(texts[0].as_py()) if can_cut else texts.to_pylist():
+        parts.append(pa.record_batch(_of_texts(pa.array([stretch]), sides)))
+        if not parts[-1]["n_groups"][0].as_py():
+            return _of_texts(pa.array([""]), sides)
+
+    def joined(name: str, counted_in: str | None = None) -> np.ndarray:
+        sizes = [len(part[counted_in].values) if counted_in else 0 for part in parts]
+        shifted = zip(parts, buffers.bounds_of(sizes).tolist())
+        return np.concatenate([part[name].values.to_numpy() + shift for part, shift in shifted])
+
+    def row(values: np.ndarray | pa.Array) -> pa.Array:
+        return buffers.to_lists(values, [0, len(values)])
+
+    pairs, pair_no = np.unique(joined("pairs"), return_inverse=True)
+    return {
+        "a_ids": row(joined("a_ids")),
+        "b_ids": row(joined("b_ids")),
+        "link_a": row(joined("link_a", counted_in="a_ids")),
+        "link_b": row(joined("link_b", counted_in="b_ids")),
+        "n_groups": [sum(part["n_groups"][0].as_py() for part in parts)],
+        "groups": pc.binary_join(row(pa.concat_arrays([part["groups"] for part in parts])), ";"),
+        "pairs": row(pairs),
+        "pair_links": row(np.bincount(pair_no, joined("pair_links")).astype(np.int32)),
+    }
+
+
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _SPACE_BETWEEN_WORDS.search(text, start + _SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def _of_texts(texts: pa.Array, sides: list[spellers.Speller]) -> dict:
+    a, b = _tokenize(texts, sides)
     link_a, link_b = _links(a, b)
     link_bounds, docs = np.searchsorted(link_a, a.bounds), a.docs[link_a]
     closes = np.flatnonzero(a.offsets[link_a + 1] == b.offsets[link_b + 1])

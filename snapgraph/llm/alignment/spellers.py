@@ -27,7 +27,7 @@ class ByteLevelSpeller(bpe.Codec):
 
     def __init__(self, file: bytes):
         super().__init__(json.dumps({**json.loads(file), "added_tokens": []}))
-        self.spellings = self._spellings
+        self.spellings, self.cuts_after_words = self._spellings, self._cuts_after_words
 
 
 class PieceSpeller:
@@ -41,7 +41,7 @@ class PieceSpeller:
         self.spellings = pa.array(spellings, pa.large_binary())
         keeps_spaces = self._model.normalize(" a  ") == "  a  ".replace(" ", _SPACE_MARK)
         spans_words = any(b" " in spelling.lstrip(b" ") for spelling in spellings)
-        self._cuts_after_words = keeps_spaces and not spans_words
+        self.cuts_after_words = keeps_spaces and not spans_words
 
     def _spelling(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
@@ -50,10 +50,10 @@ class PieceSpeller:
         return piece.replace(_SPACE_MARK, " ").encode()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where no piece reaches from one word into the next, each distinct word is encoded once."""
+        """Where no piece reaches from word to word, each distinct word is encoded once."""
         data, offsets = buffers.from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_after_words:
+        if self.cuts_after_words:
             is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
             # A last space would be a chunk with nothing left to hand to the model.
             is_cut[offsets[1:] - 1] = False

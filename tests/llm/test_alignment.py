@@ -117,8 +117,13 @@ def test_swapping_the_tokenizers_mirrors_the_links(spark):
 
 def test_a_very_long_text_is_aligned_whole(spark):
     text = " ".join(prose(random.Random(4), 250_000))
-    aligned = alignment.align(docs_of(spark, [(1, text), (2, "short")], 1), *files())
-    assert collected(aligned, *COLUMNS) == [(1, *byte_by_byte(text)), (2, *byte_by_byte("short"))]
+    rows = [(0, "short"), (1, text), (2, "short"), (3, text + " \u2581")]
+    aligned = alignment.align(docs_of(spark, rows, 1), *files())
+    found = collected(aligned, *COLUMNS, "pairs", "pair_links")
+    assert [row[:-2] for row in found] == [(doc_id, *byte_by_byte(text)) for doc_id, text in rows]
+    _, a_ids, b_ids, link_a, link_b, _, _, pairs, pair_links = found[1]
+    linked = Counter(a_ids[a] << 32 | b_ids[b] for a, b in zip(link_a, link_b))
+    assert list(zip(pairs, pair_links)) == sorted(linked.items())
 
 
 @pytest.mark.parametrize("max_frequent", [0, 20, 10**6])
