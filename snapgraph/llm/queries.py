@@ -115,15 +115,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Place all documents in training sequences of 4,096 tokens."""
-    return placements(read_table(spark, folder, "documents"))
+    """Place all documents in training sequences of 4,096 tokens, and checksum each piece's IDs."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def placements(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its token IDs."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token IDs of ``docs``, in pieces that each fit into a training sequence."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
-    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +183,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Align every document's byte-level and SentencePiece tokens, and say how usual its links are."""
+    """Align each document's byte-level and SentencePiece tokens; say how usual its links are."""
     docs = read_table(spark, folder, "documents")
     aligned = alignment.align(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
     figures = aligned.selectExpr(

@@ -29,7 +29,8 @@ def encode(docs: DataFrame, tokenizer: str | Path, *, decoded: bool = False) ->
 
     A special token that is written out in a text gets its ID. A null or empty text has no IDs,
     and each row is encoded on its own. With ``decoded``, a column of that name holds what
-    :func:`decode` makes of the IDs, without their leaving the task in between.
+    :func:`decode` makes of the IDs, without their leaving the task in between. Other columns are
+    not read. A long text is encoded whole, in about 20 times its size.
     """
     file = vocabulary.share(docs.sparkSession, tokenizer)
 

@@ -30,7 +30,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id:
 
     ``tokenizer`` is any file of the ``tokenizers`` library. Gives ``doc_id``, ``piece`` (from 0),
     ``start``, ``length`` and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty
-    text gives one piece with only ``end_id``, and each of repeated rows gives its own pieces.
+    text gives one piece with only ``end_id``, and each of repeated rows gives its own pieces. Other
+    columns are not read. A long text is encoded whole, in about 20 times its size.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -94,7 +95,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``.
+
+    ``numpy.frombuffer(ids, "<u4")`` gives a sequence's tokens. Each of its pieces starts at one of
+    the ``offsets``, and is of the document at the same place in ``doc_ids``.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

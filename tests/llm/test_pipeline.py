@@ -3,10 +3,14 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from snapgraph.llm import queries
 from snapgraph.llm.support.cluster import checkpointed
+from snapgraph.llm.tokens.vocabulary import tokenizer_path
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_ROWS, collected, docs_of, edited, in_order, prose
 
@@ -22,6 +26,7 @@ def planted_corpus():
     chance = random.Random(1)
     passage = [" ".join(prose(chance, 8)) for _ in range(30)]
     own = [prose(chance, 300) for _ in range(6)]
+    lines = [" ".join(prose(chance, 10)) for _ in range(40)]
     return {
         "clean": " ".join(own[0]),
         "junk": " | ".join(own[1]),
@@ -30,9 +35,29 @@ def planted_corpus():
         "original": " ".join(own[4]),
         "near copy": " ".join(edited(chance, own[4], 2)),
         "personal": " ".join([*own[5], "jo@example.org"]),
+        "many lines": "\n".join(lines),
+        "near copy of lines": "\n".join([*lines[:20], "one line of its own", *lines[21:]]),
+        "longer than a sequence": " ".join(prose(chance, 3000)),
     }
 
 
+def pieces_in(sequences):
+    """The document and the token IDs of every piece."""
+    for row in rows_of(sequences):
+        ids = np.frombuffer(row["ids"], "<u4")
+        assert len(ids) <= queries.SEQUENCE_TOKENS
+        yield from zip(row["doc_ids"], map(np.ndarray.tolist, np.split(ids, row["offsets"][1:])))
+
+
+def pieces_of(rows):
+    library = Tokenizer.from_file(str(tokenizer_path(queries.PACKING_TOKENIZER)))
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        ids.append(queries.END_OF_DOCUMENT_ID)
+        for start in range(0, len(ids), queries.SEQUENCE_TOKENS):
+            yield doc_id, ids[start : start + queries.SEQUENCE_TOKENS]
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = planted_corpus()
     names = list(texts)
@@ -51,14 +76,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
         for before, after in pairwise(states)
     ] == [
         ({"junk"}, set()),
-        (set(), {"later with passage"}),
+        ({"near copy of lines"}, {"later with passage"}),
         ({"near copy"}, set()),
         (set(), {"personal"}),
     ]
 
-    packed = collected(corpus_pipeline.run(spark, str(tmp_path)))
-    assert packed == collected(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))
-    assert {names[piece[0]] for piece in packed} == set(states[-1])
+    redacted = [(names.index(name), text) for name, text in states[-1].items()]
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    assert in_order(pieces_in(sequences)) == in_order(pieces_of(redacted))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
@@ -67,7 +92,7 @@ def test_each_stage_on_its_own(spark, name, stage, rows):
     docs = docs_of(spark, rows).selectExpr("*", *OTHER_COLUMNS)
     result = stage(spark, docs, "unused")
     if name == "packing":
-        assert collected(result.where("piece = 0"), "doc_id") == collected(docs, "doc_id")
+        assert in_order(pieces_in(result)) == in_order(pieces_of(rows))
     else:
         expected = {"quality_rules": [], "near_duplicates": set(rows)}.get(name, rows)
         assert result.dtypes == docs.dtypes
