@@ -4,9 +4,10 @@ Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``, where the folder ``DA
 ``documents.parquet``. Each stage's result is written to the shared checkpoint folder and read
 back by the next, so a lost executor never repeats an earlier stage.
 
-All stages take null or repeated IDs, nulls in other columns, texts of any length and empty
-tables. All but the last return the columns that they are given, whatever their names, and bring
-``n_chars`` up to date where they change a text.
+All stages take null or repeated IDs, nulls in other columns and empty tables. A long text is
+treated whole, and needs up to 30 times its size in a worker. All stages but the last return the
+columns that they are given, whatever their names, and bring ``n_chars`` up to date where they
+change a text. The last returns the token sequences to train on.
 """
 
 import argparse
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapgraph.llm import jaccard, line_chunks, pii, quality, queries
 from snapgraph.llm.support.cluster import checkpointed
+from snapgraph.llm.tokens import packing
 from snapgraph.session import build_session
 from snapgraph.sources.scratch import release
 from snapgraph.sources.tables import read_table
@@ -31,10 +33,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each repeated run of lines only in the document with the smallest ID.
 
-    A document that loses all its words goes. Null and empty texts pass unchanged, and rows that
-    agree in ID and text are treated alike.
+    A document that this makes too short for the quality rules goes, so that a near copy leaves no
+    fragment. Null and empty texts pass unchanged; rows that agree in ID and text are treated alike.
     """
-    return line_chunks.remove_repeated_lines(docs)
+    return line_chunks.remove_repeated_lines(docs, min_words=quality.MIN_WORDS)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +53,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence.
+    """Pack the tokens of every row into sequences: ``sequence_id``, ``ids``, ``doc_ids`` and more.
 
-    A null or empty text is one piece, which holds only the end-of-document token.
+    Each text ends in the end-of-document token, which is all that a null or empty one has. For the
+    form of the columns, see :func:`snapgraph.llm.tokens.packing.sequences`.
     """
-    return queries.placements(docs)
+    return packing.sequences(packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS))
 
 
 STAGES = [
@@ -80,7 +83,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the training sequences")
     arguments = parser.parse_args()
     run(build_session(), arguments.data).write.parquet(arguments.output)
 
