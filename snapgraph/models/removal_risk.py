@@ -1,6 +1,6 @@
 """Estimate how likely each record is to be gone from the next upload."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +11,7 @@ from snapgraph.functions import cells
 from snapgraph.functions.text import names_where
 from snapgraph.operators import timeline
 from snapgraph.operators.registry import as_export
-from snapgraph.sources.scratch import materialize
+from snapgraph.sources.scratch import materialize, scratch_folder
 
 # An upload that loses more than one record in this many was exported with a filter on.
 FAULTY_EXPORT_RATIO = 10
@@ -76,7 +76,11 @@ def _with_risk(records: DataFrame, examples: DataFrame, steps: int) -> DataFrame
         return records.withColumn("risk", F.lit(rate))
     # The L1 penalty leaves out traits whose effect the data does not bear out.
     learner = LogisticRegression(weightCol="n", regParam=0.001, elasticNetParam=1.0, maxIter=steps)
-    scored = learner.fit(examples).transform(records)
+    # A fresh model's summary holds the session, which Spark 4.1 cannot send to tasks once it has
+    # made an observation. A model that is read back has no summary.
+    path = scratch_folder(records.sparkSession)
+    learner.fit(examples).save(path)
+    scored = LogisticRegressionModel.load(path).transform(records)
     return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
