@@ -3,7 +3,8 @@ WITH grid AS (
 ), counts AS (
     SELECT upload_id, line_no, category, count(row_no) AS n,
         lag(count(row_no)) OVER (PARTITION BY line_no ORDER BY upload_id) AS earlier
-    FROM grid JOIN entries USING (line_no) LEFT JOIN field_mentions USING (upload_id, field)
+    FROM grid JOIN entries USING (line_no)
+    LEFT JOIN (FROM field_mentions WHERE source = 'history') USING (upload_id, field)
     GROUP BY upload_id, line_no, category
 )
 SELECT upload_id, category, sum(n)::BIGINT AS total, count(*) FILTER (n = 0) AS n_gaps,
