@@ -8,7 +8,6 @@ iteration therefore costs one join and two aggregations.
 All forces derive from one energy, and friction drains it, so the layout comes to rest by itself.
 """
 
-import logging
 import math
 from itertools import count, product
 
@@ -21,8 +20,6 @@ from snapgraph.graph.indexed import Graph
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.sources.scratch import materialize, release
 
-logger = logging.getLogger(__name__)
-
 REPULSION, MOMENTUM = 0.2, 0.8
 
 # Without springs, repulsion and gravity would spread the nodes evenly over a disc this wide.
@@ -48,24 +45,23 @@ def layout(
 ) -> DataFrame:
     """Each node's ``x`` and ``y``, between -1 and 1. The same network gets the same positions.
 
-    It iterates until nodes move less than ``tolerance`` on average, and warns if that takes more
-    than ``max_iterations``. The grid has four cells per node, but is no finer than the ``pixels``
-    across the picture. Given the ``previous`` layout, known nodes start where they were, so the
-    picture stays familiar from one upload to the next.
+    It iterates until nodes move less than ``tolerance`` on average, or for ``max_iterations``; the
+    column ``settled`` says whether they came to rest. The grid has four cells per node, but is no
+    finer than the ``pixels`` across the picture. Given the ``previous`` layout, known nodes start
+    where they were, so an unsettled layout can be continued, and the picture stays familiar from
+    one upload to the next.
     """
     grid = min(max(8, math.ceil(2 * math.sqrt(graph.n_nodes))), pixels)
     with graph.resident() as resident:
-        state = materialize(_start(resident, previous))
+        state, settled = materialize(_start(resident, previous)), True
         for done in count() if graph.n_nodes else ():
             mass, speed = _survey(graph, state, grid)
-            if done >= _RUN_UP and speed < tolerance:
-                break
-            if done == max_iterations:
-                logger.warning("After %d iterations, nodes still move by %.4f", done, speed)
+            settled = bool(done >= _RUN_UP and speed < tolerance)
+            if settled or done == max_iterations:
                 break
             state, superseded = materialize(_move(resident, state, _force_field(mass))), state
             release(superseded)
-    return graph.named(state).select(*NODE_KEY, "degree", *_AXES)
+    return graph.named(state).select(*NODE_KEY, "degree", *_AXES, F.lit(settled).alias("settled"))
 
 
 def _start(graph: Graph, previous: DataFrame | None) -> DataFrame:

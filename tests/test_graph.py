@@ -143,7 +143,9 @@ def first(spark, sample_rows):
 
 def test_further_iterations_barely_move_the_layout(spark, sample_rows, first):
     at = positions(first)
-    later = positions(layout(graph_of(spark, sample_rows), first, tolerance=0, max_iterations=32))
+    continued = layout(graph_of(spark, sample_rows), first, tolerance=0, max_iterations=32)
+    assert first.first().settled and not continued.first().settled
+    later = positions(continued)
     radius = np.mean([math.hypot(*point) for point in at.values()])
     assert np.mean([math.dist(at[node], later[node]) for node in at]) < 0.1 * radius
 
