@@ -77,7 +77,7 @@ def test_sequences_hold_every_piece_once(spark, like_a_cluster, monkeypatch, bro
 
 
 def test_empty_tables_and_pieces_that_cannot_fit(spark):
-    assert collected(queries.placements(docs_of(spark, []))) == []
+    assert collected(packing.pack(queries.training_pieces(docs_of(spark, [])), 8)) == []
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.pack(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8)
 
