@@ -17,7 +17,7 @@ from snapgraph.sources import files
 from snapgraph.sources.diff_documents import parse_documents, read_diff, refused_documents
 from snapgraph.sources.exports import Source, read_export, read_taxonomy
 from snapgraph.sources.files import Location
-from snapgraph.sources.scratch import materialize, release
+from snapgraph.sources.scratch import on_demand
 from snapgraph.sources.sinks import current_version, read_result, write_table
 
 logger = logging.getLogger(__name__)
@@ -52,12 +52,13 @@ def build_report(
     ``previous`` export. A result that lacks its input or fails is left out and does not stop the
     others; the manifest notes why. The exit code is 1 if anything but a network failed. Read the
     results with :func:`read_report`, which never mixes two reports.
+
+    Each network reads and aggregates the export once; its nodes and edges both derive from that.
     """
     incoming = read_export(spark, export)
     registry = load_registry(incoming.select([c for c in incoming.columns if c in _INPUT_COLUMNS]))
     no_taxonomy = _why_absent(spark, taxonomy, "taxonomy")
     lines = None if no_taxonomy else read_taxonomy(spark, taxonomy)
-    registry = materialize(registry)
     no_diff = _why_absent(spark, diff_path, "diff")
 
     def changes() -> DataFrame:
@@ -68,20 +69,20 @@ def build_report(
     def by_field() -> DataFrame:
         return coverage.by_field(registry, lines)
 
-    def staff_nodes() -> DataFrame:
-        return staff_network.nodes(enrich(registry, lines))
-
     n_collisions = f"count_if(warning = '{diff.COLLISION}')"
-    results = [
-        _Result("coverage", by_field, _sum("n_mentions"), no_taxonomy),
-        _Result("partner_edges", lambda: partner_network.edges(registry), _sum("weight")),
-        _Result("partner_nodes", lambda: partner_network.nodes(registry), _sum("degree")),
-        _Result("staff_edges", lambda: staff_network.edges(registry), obstacle=no_taxonomy),
-        _Result("staff_nodes", staff_nodes, obstacle=no_taxonomy),
-        _Result("changes", changes, n_collisions, no_diff if previous is None else None),
-    ]
-    entries = side_by_side(spark, lambda result: _write(spark, result, output), results)
-    release(registry)
+    with (
+        on_demand(lambda: partner_network.tallies(registry)) as links,
+        on_demand(lambda: staff_network.first_mentions(enrich(registry, lines))) as staff,
+    ):
+        results = [
+            _Result("coverage", by_field, _sum("n_mentions"), no_taxonomy),
+            _Result("partner_edges", lambda: partner_network.edges_of(links()), _sum("weight")),
+            _Result("partner_nodes", lambda: partner_network.nodes_of(links()), _sum("degree")),
+            _Result("staff_edges", lambda: staff_network.edges_of(staff()), obstacle=no_taxonomy),
+            _Result("staff_nodes", lambda: staff_network.nodes_of(staff()), obstacle=no_taxonomy),
+            _Result("changes", changes, n_collisions, no_diff if previous is None else None),
+        ]
+        entries = side_by_side(spark, lambda result: _write(spark, result, output), results)
 
     made_at = datetime.now(UTC)
     manifest = small_table(spark, entries, _MANIFEST).withColumn("made_at", F.lit(made_at))

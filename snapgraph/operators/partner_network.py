@@ -67,8 +67,21 @@ def links(registry: DataFrame) -> DataFrame:
 
 def pairs(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each linked division and organization, with the summed weight of their links."""
-    linked = links(registry).groupBy(*by, "division", "organization")
-    return linked.agg(F.sum("weight").alias("weight"))
+    return _pairs_of(links(registry), by)
+
+
+def _pairs_of(linked: DataFrame, by: Sequence[str]) -> DataFrame:
+    return linked.groupBy(*by, "division", "organization").agg(F.sum("weight").alias("weight"))
+
+
+def tallies(registry: DataFrame) -> DataFrame:
+    """The links merged by pair and first type. :func:`edges_of` and :func:`nodes_of` read them."""
+    merged = _typed_links(registry).groupBy("division", "organization", "first_type")
+    return merged.agg(F.sum("weight").alias("weight"), F.min("row_no").alias("row_no"))
+
+
+def _typed_links(registry: DataFrame) -> DataFrame:
+    return links(registry).withColumn("first_type", F.get("organization_types", 0))
 
 
 def as_edges(linked: DataFrame, *keep: Column | str) -> DataFrame:
@@ -93,8 +106,13 @@ def _with_span(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 def edges(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The pairs, numbered by division and organization and scaled to a display width."""
+    return edges_of(links(registry), by)
+
+
+def edges_of(linked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`edges`, from links or their :func:`tallies`."""
     order = ["division", "organization"]
-    numbered = number_rows(pairs(registry, by), "edge_no", order, within=by, start=0)
+    numbered = number_rows(_pairs_of(linked, by), "edge_no", order, within=by, start=0)
     width = MIN_WIDTH + (MAX_WIDTH - MIN_WIDTH) * (F.col("weight") - 1) / F.col("span")
     return _with_span(numbered, "weight", by).withColumn("width", width).drop("span")
 
@@ -104,9 +122,13 @@ def nodes(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     An organization has the first type that the export gives it; a division has a class code.
     """
-    first_type = F.get("organization_types", 0).alias("first_type")
+    return nodes_of(_typed_links(registry), by)
+
+
+def nodes_of(linked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`nodes`, from links with a ``first_type`` or their :func:`tallies`."""
     per_type = (
-        network.both_ways(as_edges(links(registry), *by, "row_no", first_type))
+        network.both_ways(as_edges(linked, *by, "row_no", "first_type"))
         .groupBy(*by, *NODE_KEY, "first_type")
         .agg(F.sum("weight").alias("weight"), F.min("row_no").alias("row_no"))
     )

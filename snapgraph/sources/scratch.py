@@ -4,6 +4,9 @@ They outlive the executors that wrote them, so losing one never restarts an iter
 renumbers rows. Spark also knows their true size, and picks join strategies by it.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -64,3 +67,23 @@ def release(*tables: DataFrame) -> None:
         if table in _tables:
             folder, name = _tables.pop(table)
             folder.remove(name)
+
+
+@contextmanager
+def on_demand(build: Callable[[], DataFrame]) -> Iterator[Callable[[], DataFrame]]:
+    """A way to get a table that is materialized when a thread first asks for it, and freed at last.
+
+    Other threads wait for that one. If it fails, the next that asks tries again.
+    """
+    lock, made = Lock(), []
+
+    def get() -> DataFrame:
+        with lock:
+            if not made:
+                made.append(materialize(build()))
+        return made[0]
+
+    try:
+        yield get
+    finally:
+        release(*made)

@@ -201,3 +201,16 @@ def test_chart_files_stay_where_the_caller_wants_them(spark, tmp_path, taxonomy)
     parts = (tmp_path / outcome.figures["paths"]["partner_adjacency"]).glob("part-*")
     nodes = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert [node["neighbors"] for node in nodes if node["name"] == "North"] == [sorted(names)]
+
+
+def test_the_networks_of_the_report_equal_those_built_one_by_one(spark, tmp_path, odd_folder):
+    export, lines = (read_table(spark, odd_folder, name) for name in ("partnerships", "taxonomy"))
+    build_report(spark, export, tmp_path, taxonomy=lines)
+    registry = load_registry(export)
+    for name, expected in [
+        ("partner_edges", partner_network.edges(registry)),
+        ("partner_nodes", partner_network.nodes(registry)),
+        ("staff_edges", staff_network.edges(registry)),
+        ("staff_nodes", staff_network.nodes(enrich(registry, lines))),
+    ]:
+        assert tuples_of(read_report(spark, tmp_path, name)) == tuples_of(expected) != []
