@@ -7,13 +7,13 @@ from snapgraph.columns import TRACKED_COLUMNS
 from snapgraph.jobs.outcome import Outcome, finish
 from snapgraph.operators import diff
 from snapgraph.operators.audit import ignored_rows
-from snapgraph.operators.frames import require_columns
+from snapgraph.operators.frames import observed, require_columns
 from snapgraph.operators.registry import as_export, load_registry, records
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
 from snapgraph.sources.exports import Source, read_export
 from snapgraph.sources.files import Location
-from snapgraph.sources.sinks import write_table
+from snapgraph.sources.sinks import write_counted
 
 KEPT, INSERTED, UPDATED, DELETED = "kept", "inserted", "updated", "deleted"
 
@@ -36,12 +36,12 @@ def merge_export(spark: SparkSession, export: Source, store: Location) -> Outcom
 
     Only the rows that differ are written. Until they all are, readers see the registry as it was,
     and merging the same export again changes nothing. Rows with an invalid or repeated ID go to
-    ``quarantined_rows``.
+    ``quarantined_rows``. The figures, taken during the writes, count these and each action.
     """
     incoming = _complete_export(spark, export)
     table = stored_registry(spark, store)
     live = table.read().where(F.col("action") != DELETED).withColumn("row_no", F.lit(0))
-    quarantine = write_table(ignored_rows(incoming), store, "quarantined_rows")
+    _, quarantine = write_counted(ignored_rows(incoming), store, "quarantined_rows")
 
     gone = F.col("change") == diff.REMOVED
     action = F.when(gone, DELETED).when(F.col("change") == diff.NEW, INSERTED).otherwise(UPDATED)
@@ -50,8 +50,11 @@ def merge_export(spark: SparkSession, export: Source, store: Location) -> Outcom
         for name in TRACKED_COLUMNS
     ]
     changes = diff.differing(diff.compare(live, incoming))
-    table.update(load_registry(changes.select("id", action.alias("action"), *kept_cells)))
-    return finish("merge", table.read(), n_quarantined=quarantine.count())
+    rows = load_registry(changes.select("id", action.alias("action"), *kept_cells))
+    counts = {f"n_{a}": F.count_if(F.col("action") == a) for a in (INSERTED, UPDATED, DELETED)}
+    counted, seen = observed(rows, **counts)
+    table.update(counted)
+    return finish("merge", table.read(), **seen.get, n_quarantined=quarantine["n_rows"])
 
 
 def _complete_export(spark: SparkSession, source: Source) -> DataFrame:

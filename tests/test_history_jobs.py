@@ -132,9 +132,11 @@ def test_merging_exports(spark, tmp_path):
         spark, {"id": 1, "status": ["B", "A"]}, {"id": 2, "status": ["A"]}, {"id": 4}, {"id": 4}, {}
     )
     merge.start_registry(spark, first, tmp_path)
-    for _ in range(2):
-        stored = merge.merge_export(spark, second, tmp_path).table
-        assert tuples_of(stored, "id", "action", "status") == [
+    for n in (1, 0):
+        merged = merge.merge_export(spark, second, tmp_path)
+        counts = dict.fromkeys(["n_inserted", "n_updated", "n_deleted"], n)
+        assert merged.figures == counts | {"n_quarantined": 2}
+        assert tuples_of(merged.table, "id", "action", "status") == [
             (1, "kept", ["A", "B"]),
             (2, "updated", ["A"]),
             (3, "deleted", []),
