@@ -1,38 +1,42 @@
 """Force-directed positions for a network too large to settle in a browser.
 
 Springs pull each node toward its neighbors, all nodes repel each other by their degree, and
-gravity keeps islands in view. Repulsion is not summed over pairs: degrees are spread on a grid,
-and each node reads the grid's force field at its own position (the particle-mesh method). An
-iteration therefore costs one join and two aggregations.
+gravity keeps islands in view. Repulsion is not summed over pairs, but on grids (:mod:`mesh`).
 
 All forces derive from one energy, and friction drains it, so the layout comes to rest by itself.
+Most of that time would go into moving whole clusters past each other. So a small graph of groups
+is settled first (:mod:`coarsening`), and each finer graph starts where its groups came to rest.
 """
 
 import math
-from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgraph.graph.coarsening import Contraction, coarsen
 from snapgraph.graph.indexed import Graph
+from snapgraph.graph.mesh import TICKS, Mesh, falloff
+from snapgraph.operators.frames import observed
 from snapgraph.operators.network import NODE_KEY
 from snapgraph.sources.scratch import materialize, release
 
-REPULSION, MOMENTUM = 0.2, 0.8
+REPULSION, MOMENTUM = 0.2, 0.6
 
 # Without springs, repulsion and gravity would spread the nodes evenly over a disc this wide.
 RADIUS = 0.8
 
 _AXES = ("x", "y")
-_CORNERS = tuple(product((0, 1), repeat=2))
 
 # Nodes start at rest, and need so many iterations to gather the speed that their forces give them.
 _RUN_UP = 5
 
-# Coordinates are summed as multiples of 1 / _TICKS, so that the order of a sum cannot matter.
-_TICKS = 2**20
+# Steps of the smallest graph are cheap, so it takes many short ones with little friction.
+_SKETCH_STEPS, _SKETCH_STEP, _SKETCH_MOMENTUM = 250, 0.6, 0.93
+
+# A group is rigid where its members would give way. Softer springs between groups make up for that.
+_SKETCH_STIFFNESS = 0.8
 
 
 def layout(
@@ -41,139 +45,163 @@ def layout(
     *,
     tolerance: float = 0.002,
     max_iterations: int = 1000,
-    pixels: int = 1024,
+    sketch_nodes: int = 1024,
 ) -> DataFrame:
     """Each node's ``x`` and ``y``, between -1 and 1. The same network gets the same positions.
 
     It iterates until nodes move less than ``tolerance`` on average, or for ``max_iterations``; the
-    column ``settled`` says whether they came to rest. The grid has four cells per node, but is no
-    finer than the ``pixels`` across the picture. Given the ``previous`` layout, known nodes start
-    where they were, so an unsettled layout can be continued, and the picture stays familiar from
-    one upload to the next.
+    column ``settled`` says whether they came to rest. The finest grid has four cells per node at
+    every size. Only the smallest graph of groups, of ``sketch_nodes`` at most, reaches the driver.
+
+    Given the ``previous`` layout, known nodes start where they were, so an unsettled layout can be
+    continued, and the picture stays familiar from one upload to the next.
     """
-    grid = min(max(8, math.ceil(2 * math.sqrt(graph.n_nodes))), pixels)
-    with graph.resident() as resident:
-        state, settled = materialize(_start(resident, previous)), True
-        for done in count() if graph.n_nodes else ():
-            mass, speed = _survey(graph, state, grid)
-            settled = bool(done >= _RUN_UP and speed < tolerance)
-            if settled or done == max_iterations:
-                break
-            state, superseded = materialize(_move(resident, state, _force_field(mass))), state
-            release(superseded)
+    if previous is None:
+        steps = coarsen(graph, sketch_nodes)
+        groups = _sketch(steps[-1].coarse)
+        for step in reversed(steps):
+            known = _inherited(step, _turned(groups, _twist(step, groups)))
+            state, settled = _settle(step.fine, known, tolerance, max_iterations)
+            step.release()
+            release(groups)
+            groups = state
+    else:
+        known = graph.nodes.join(previous.select(*NODE_KEY, *_AXES), list(NODE_KEY), "left")
+        state, settled = _settle(graph, known, tolerance, max_iterations)
     return graph.named(state).select(*NODE_KEY, "degree", *_AXES, F.lit(settled).alias("settled"))
 
 
-def _start(graph: Graph, previous: DataFrame | None) -> DataFrame:
-    """Scatter the divisions by name, and put each organization among its divisions.
+def _mesh(graph: Graph) -> Mesh:
+    return Mesh(max(8, math.ceil(2 * math.sqrt(graph.n_nodes))))
+
+
+def _noise(purpose: str) -> str:
+    return f"(xxhash64(node_type, name, '{purpose}') / pow(2, 63))"
 
-    A node also gets a small fixed ``offset`` from the point that its springs are fixed to. That
-    keeps apart the nodes that have the same neighbors, which the grid is too coarse to do.
-    """
 
-    def noise(purpose: str) -> str:
-        return f"(xxhash64(node_type, name, '{purpose}') / pow(2, 63))"
+def _scattered(axis: str) -> str:
+    return f"{0.875 * RADIUS}D * {_noise(axis)}"
 
+
+def _offset(graph: Graph, axis: str) -> str:
+    """A node's small fixed distance from the point that its springs are fixed to.
+
+    It keeps apart the nodes that have the same neighbors, which no grid is fine enough to do.
+    """
     spacing = min(0.1, 1.5 / math.sqrt(max(graph.n_nodes, 1)))
-    if previous is None:
-        known = graph.nodes.withColumns({axis: F.lit(None).cast("double") for axis in _AXES})
-    else:
-        known = graph.nodes.join(previous.select(*NODE_KEY, *_AXES), list(NODE_KEY), "left")
+    return f"{spacing}D * {_noise('offset ' + axis)}"
+
+
+def _sketch(graph: Graph) -> DataFrame:
+    """Settle a graph that is small enough for a matrix: ``node``, ``x`` and ``y``."""
+    start = graph.nodes.selectExpr("node", "degree", *map(_scattered, _AXES)).toArrow()
+    node, degree, *point = (column.to_numpy() for column in start.sort_by("node").columns)
+    arcs = graph.arcs.select("src", "dst", "weight").toArrow()
+    src, dst = (np.searchsorted(node, arcs[end].to_numpy()) for end in ("src", "dst"))
+    springs = np.zeros((len(node), len(node)))
+    springs[src, dst] = arcs["weight"].to_numpy() / degree[src]
+
+    at, speed, strength = np.column_stack(point), 0.0, falloff(_mesh(graph).blur)
+    mass = degree / max(graph.total_degree, 1)
+    for _ in range(_SKETCH_STEPS):
+        lengths = (at**2).sum(axis=1)
+        repelled = mass * strength(lengths[:, None] + lengths - 2 * at @ at.T)
+        push = at * repelled.sum(axis=1, keepdims=True) - repelled @ at
+        forces = _SKETCH_STIFFNESS * (springs @ at - at) + REPULSION * (push - at / RADIUS**2)
+        moved = np.clip(at + _SKETCH_MOMENTUM * speed + _SKETCH_STEP * forces, -1, 1)
+        at, speed = moved, moved - at
+    return graph.nodes.sparkSession.createDataFrame(pa.table([node, *at.T], ["node", *_AXES]))
+
+
+def _inherited(step: Contraction, groups: DataFrame) -> DataFrame:
+    """The nodes of the finer graph, each division with a position beside that of its group."""
+    at = groups.select(F.col("node").alias("leader"), *_AXES)
+    members = step.leaders.where(step.fine.is_division("node")).join(at, "leader").drop("leader")
+    beside = {axis: F.expr(f"{axis} + {_offset(step.fine, axis)}") for axis in _AXES}
+    return step.fine.nodes.join(members, "node", "left").withColumns(beside)
+
+
+def _twist(step: Contraction, groups: DataFrame) -> float:
+    """The angle by which to turn the groups, so that their members' springs are least stretched.
+
+    Offsets do not turn with the picture, which would otherwise creep around to this angle.
+    """
+    pulled = _with_spring_targets(step.fine, _start(step.fine, _inherited(step, groups)))
+    torque = "(x - target_x) * offset_y - (y - target_y) * offset_x"
+    tension = "(x - target_x) * offset_x + (y - target_y) * offset_y"
+    sums = (f"sum(CAST(degree * ({each}) AS DECIMAL(38, 15)))" for each in (torque, tension))
+    return math.atan2(*(total or 0 for total in pulled.selectExpr(*sums).first()))
+
+
+def _turned(points: DataFrame, angle: float) -> DataFrame:
+    x, y, cos, sin = F.col("x"), F.col("y"), math.cos(angle), math.sin(angle)
+    return points.withColumns({"x": x * cos - y * sin, "y": x * sin + y * cos})
+
+
+def _settle(
+    graph: Graph, known: DataFrame, tolerance: float, max_iterations: int
+) -> tuple[DataFrame, bool]:
+    """Move the nodes until they rest; give their last state, and whether they do."""
+    with graph.resident() as resident:
+        state = materialize(_start(resident, known))
+        for done in range(1, max_iterations + 1) if graph.n_nodes else ():
+            speeds = F.expr(f"sum(bigint(hypot(speed_x, speed_y) * {TICKS}))")
+            moved, seen = observed(_move(resident, state), speeds=speeds)
+            state, superseded = materialize(moved), state
+            release(superseded)
+            if done >= _RUN_UP and seen.get["speeds"] < tolerance * TICKS * graph.n_nodes:
+                return state, True
+    return state, not graph.n_nodes
+
+
+def _start(graph: Graph, known: DataFrame) -> DataFrame:
+    """Of the nodes without a position, scatter divisions, and put organizations among theirs."""
     scattered = known.selectExpr(
         "node",
         "degree",
         f"x IS NOT NULL OR node < {graph.n_divisions} AS is_placed",
-        *(f"coalesce({axis}, {0.875 * RADIUS} * {noise(axis)}) AS {axis}" for axis in _AXES),
-        *(f"{spacing}D * {noise('offset ' + axis)} AS offset_{axis}" for axis in _AXES),
+        *(f"coalesce({axis}, {_scattered(axis)}) AS {axis}" for axis in _AXES),
+        *(f"{_offset(graph, axis)} AS offset_{axis}" for axis in _AXES),
     )
     return _with_spring_targets(graph, scattered).selectExpr(
         "node",
         "degree",
-        *(f"if(is_placed, {axis}, target_{axis}) AS {axis}" for axis in _AXES),
+        *(f"{_in_view(f'if(is_placed, {axis}, target_{axis})')} AS {axis}" for axis in _AXES),
         *(f"offset_{axis}" for axis in _AXES),
         *(f"0D AS speed_{axis}" for axis in _AXES),
     )
 
 
+def _in_view(coordinate: str) -> str:
+    return f"least(greatest({coordinate}, -1D), 1D)"
+
+
 def _with_spring_targets(graph: Graph, state: DataFrame) -> DataFrame:
     """Add ``target_x`` and ``target_y``: where the node's springs would be in balance."""
     own = [name for name in state.columns if name not in ("node", "degree")]
     received = graph.send(state).agg(
         *(F.expr(f"max(if(src = dst, {name}, NULL)) AS {name}") for name in own),
         *(
-            F.expr(f"sum(weight * bigint(({axis} - offset_{axis}) * {_TICKS})) AS sum_{axis}")
+            F.expr(f"sum(weight * bigint(({axis} - offset_{axis}) * {TICKS})) AS sum_{axis}")
             for axis in _AXES
         ),
     )
-    return received.selectExpr(
-        "*", *(f"sum_{axis} / degree / {_TICKS} + offset_{axis} AS target_{axis}" for axis in _AXES)
-    )
-
-
-def _on_grid(state: DataFrame, grid: int) -> DataFrame:
-    """Add each node's ``cell``, and how ``near`` it is to each corner; these four add up to 1."""
-    across, up = (f"least(greatest(({a} + 1) * {grid / 2}D, 0D), {grid - 1e-9}D)" for a in _AXES)
-    return state.selectExpr(
-        "*",
-        f"int({across}) * {grid} + int({up}) AS cell",
-        *(
-            f"abs(({1 - i} - {across} % 1) * ({1 - j} - {up} % 1)) AS near{i}{j}"
-            for i, j in _CORNERS
-        ),
-    )
-
-
-def _survey(graph: Graph, state: DataFrame, grid: int) -> tuple[np.ndarray, float]:
-    """The share of all degree at each grid point, and the mean speed. Collects a row per cell."""
-    cells = (
-        _on_grid(state, grid)
-        .groupBy("cell")
-        .agg(
-            F.expr(f"sum(bigint(hypot(speed_x, speed_y) * {_TICKS}))"),
-            *(F.expr(f"sum(degree * bigint(near{i}{j} * {_TICKS}))") for i, j in _CORNERS),
-        )
-    )
-    cell, speeds, *masses = (column.to_numpy() for column in cells.toArrow().columns)
-    mass = np.zeros((grid + 1, grid + 1))
-    for (i, j), ticks in zip(_CORNERS, masses, strict=True):
-        mass[cell // grid + i, cell % grid + j] += ticks / (_TICKS * graph.total_degree)
-    return mass, speeds.sum() / (_TICKS * graph.n_nodes)
-
-
-def _force_field(mass: np.ndarray) -> np.ndarray:
-    """The repulsion at each grid point, as complex numbers. It fades within a cell's width."""
-    grid = len(mass) - 1
-    distances = np.arange(-grid, grid + 1) * 2 / grid
-    away = distances[:, None] + 1j * distances
-    unit_push = away / (np.abs(away) ** 2 + (2 / grid) ** 2)
-    padded = (3 * grid + 1, 3 * grid + 1)
-    convolved = np.fft.ifft2(np.fft.fft2(mass, padded) * np.fft.fft2(unit_push, padded))
-    return convolved[grid : 2 * grid + 1, grid : 2 * grid + 1]
+    targets = (f"sum_{a} / degree / {TICKS} + offset_{a} AS target_{a}" for a in _AXES)
+    return received.selectExpr(*state.columns, *targets)
 
 
-def _move(graph: Graph, state: DataFrame, field: np.ndarray) -> DataFrame:
+def _move(graph: Graph, state: DataFrame) -> DataFrame:
     """Advance every node by one step of its forces."""
 
     def moved(axis: str) -> str:
-        push = " + ".join(f"push_{axis}{i}{j} * near{i}{j}" for i, j in _CORNERS)
-        forces = f"target_{axis} - {axis} + {REPULSION} * ({push} - {axis} / {RADIUS**2}D)"
-        return f"least(greatest({axis} + {MOMENTUM} * speed_{axis} + {forces}, -1D), 1D)"
+        forces = f"target_{axis} - {axis} + {REPULSION}D * (push_{axis} - {axis} / {RADIUS**2}D)"
+        return _in_view(f"{axis} + {MOMENTUM}D * speed_{axis} + {forces}")
 
-    placed = _on_grid(_with_spring_targets(graph, state), len(field) - 1)
-    return placed.join(F.broadcast(_cell_table(state, field)), "cell").selectExpr(
+    pushed = _mesh(graph).with_push(_with_spring_targets(graph, state), state, graph.total_degree)
+    return pushed.selectExpr(
         "node",
         "degree",
         *(f"{moved(axis)} AS {axis}" for axis in _AXES),
         *(f"offset_{axis}" for axis in _AXES),
         *(f"{moved(axis)} - {axis} AS speed_{axis}" for axis in _AXES),
     )
-
-
-def _cell_table(state: DataFrame, field: np.ndarray) -> DataFrame:
-    """One row per grid cell, so at most ``pixels`` squared, with the push at its four corners."""
-    grid = len(field) - 1
-    columns = {"cell": np.arange(grid**2, dtype="int32")}
-    for i, j in _CORNERS:
-        corner = field[i : i + grid, j : j + grid].ravel()
-        columns |= {f"push_x{i}{j}": corner.real, f"push_y{i}{j}": corner.imag}
-    return state.sparkSession.createDataFrame(pa.table(columns))
