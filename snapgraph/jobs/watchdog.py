@@ -40,8 +40,8 @@ def write_diff(comparison: DataFrame, output: Location, ids_per_part: int = 10_0
     n_ids = summary["n_new"] + summary["n_removed"] + summary["n_changed"]
     summary["n_parts"] = max(math.ceil(n_ids / ids_per_part), 1)
 
-    part_no = F.expr(f"place DIV {ids_per_part}")
-    dealt = number_rows(found, "place", ["id"], start=0).withColumn("part_no", part_no)
+    places = number_rows(found.select("id"), "place", ["id"], start=0)
+    dealt = found.join(places.selectExpr("id", f"place DIV {ids_per_part} AS part_no"), "id")
     parts = spark.range(summary["n_parts"], numPartitions=1).select(
         F.lit(summary["diff_id"]).alias("diff_id"), F.col("id").alias("part_no")
     )
