@@ -25,8 +25,7 @@ def with_group_figures(
     result per salt meets in a window, and the rows get it back by key and salt. Keys must not be
     null.
     """
-    salts = _SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = materialize(frame).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    salted = _salted(frame, spread_by)
     partial = salted.groupBy(*keys, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in figures.items())
     )
@@ -37,6 +36,28 @@ def with_group_figures(
     return salted.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a table that has one row per key and may be too large to broadcast.
+
+    Rows are salted by ``spread_by``. Each key is looked up once per salt that it occurs with, and
+    the rows get the answer by key and salt. ``how`` is ``inner`` or ``left``.
+    """
+    salted = _salted(rows, spread_by)
+    answers = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(frame: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    salts = _SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(frame).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+
+
 def splittable(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its own keys, with rows among which a key may be hot.
 
