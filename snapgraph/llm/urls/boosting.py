@@ -5,6 +5,7 @@ A level of a tree is one aggregation: the gradients of the logistic loss, summed
 and quantile. Only these sums reach the driver, and their number does not depend on the rows.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -64,6 +65,21 @@ class Ensemble:
         log_odds = " + ".join([f"{self.bias!r}D", *(tree.sql(tree.values) for tree in self.trees)])
         return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
+    def to_json(self) -> str:
+        """The ensemble as text, from which :meth:`from_json` restores it to the last digit."""
+        trees = [[list(tree.splits.items()), list(tree.values.items())] for tree in self.trees]
+        return json.dumps([self.bias, trees])
+
+    @classmethod
+    def from_json(cls, text: str) -> "Ensemble":
+        """The ensemble that :meth:`to_json` wrote."""
+        bias, written = json.loads(text)
+        trees = [
+            Tree({node: tuple(split) for node, split in splits}, dict(values))
+            for splits, values in written
+        ]
+        return cls(bias, trees)
+
 
 def fit(rows: DataFrame, features: Sequence[str], label: str, settings: Boosting) -> Ensemble:
     """Learn a boolean ``label`` from finite ``features``. ``rows`` is read twice.

@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgraph.llm.urls import boosting, lexical
+from snapgraph.operators.frames import small_table
+from snapgraph.sources import files
+from snapgraph.sources.files import Location
 from snapgraph.sources.scratch import materialize, release
 
 MAX_ROWS = 200_000
@@ -28,6 +31,20 @@ class UrlModel:
         described = _with_features(split, self.suffix_counts, self.blocked_share)
         return described.select(*split.columns, self.ensemble.probability().alias("risk"))
 
+    def save(self, folder: Location) -> None:
+        """Write the model to a new folder; otherwise it lasts only as long as the application."""
+        self.suffix_counts.write.parquet(files.join(folder, "suffixes"))
+        row = {"ensemble": self.ensemble.to_json(), "share": self.blocked_share}
+        trees = small_table(self.suffix_counts.sparkSession, [row], "ensemble string, share double")
+        trees.write.parquet(files.join(folder, "trees"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: Location) -> "UrlModel":
+        """The model that :meth:`save` wrote."""
+        ensemble, share = spark.read.parquet(files.join(folder, "trees")).first()
+        suffix_counts = spark.read.parquet(files.join(folder, "suffixes"))
+        return cls(boosting.Ensemble.from_json(ensemble), suffix_counts, share)
+
 
 def train(
     labelled: DataFrame, max_rows: int = MAX_ROWS, settings: boosting.Boosting | None = None

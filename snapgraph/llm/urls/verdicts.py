@@ -7,39 +7,38 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgraph.llm.urls import lexical
+from snapgraph.llm.urls import lexical, lists
+from snapgraph.llm.urls.lists import ALLOW, BLOCK
 from snapgraph.llm.urls.model import UrlModel
 from snapgraph.operators.frames import computed_once, small_table
 
-ALLOW, BLOCK = "allow", "block"
+Rules = Mapping[str, str] | DataFrame
 
-# Rules are broadcast, so that a host with most of the pages is no hot key. This is their limit.
+# A mapping of rules is broadcast. This is its limit; a table of rules has none.
 MAX_RULE_BYTES = 64 << 20
 
 _FIT = "struct<size: int, depth: int, rule: string, path: string, verdict: string>"
 
 
-def judge(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
-) -> DataFrame:
+def judge(pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """For each row ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``risk``.
 
     ``rules`` maps a host and the start of a path, such as ``example.com/en/``, to ``allow`` or
     ``block``. A rule fits its host and all subdomains. The longest that fits decides, and of
     equally long ones that with more of the host. Without one, ``rule`` is null, and a risk above
-    ``threshold`` blocks.
+    ``threshold`` blocks. A list of any size can be given as a table instead (:mod:`lists`).
 
     The host is all from the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case.
     A ``url`` that is null or has no ``://`` has an empty host and path, and is left to the model.
     URLs of any length are measured whole. Repeated rows each get their result, other columns are
-    not read, and an empty table gives an empty one. The pages are not shuffled.
+    not read, and an empty table gives an empty one. Only a table of rules shuffles the pages.
     """
     judged = _judged(pages.selectExpr("page_id", "string(url) AS url"), rules, model, threshold)
     return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
 
 
 def keep_allowed(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """The rows that :func:`judge` allows, with all their columns, whatever their names."""
     wrapped = pages.selectExpr("struct(*) AS page", "string(url) AS url")
@@ -47,13 +46,19 @@ def keep_allowed(
     return judged.where(F.col("verdict") == ALLOW).select("page.*")
 
 
-def _judged(
-    urls: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float
-) -> DataFrame:
-    rows = model.score(lexical.with_parts(urls)).withColumn("best", F.lit(None).cast(_FIT))
+def _judged(urls: DataFrame, rules: Rules, model: UrlModel, threshold: float) -> DataFrame:
+    with_best_rule = lists.with_best_rule if isinstance(rules, DataFrame) else _with_best_rule
+    rows = with_best_rule(model.score(lexical.with_parts(urls)), rules)
+    learned = F.when(F.col("risk") > threshold, BLOCK).otherwise(ALLOW)
+    verdict = computed_once(F.coalesce("best.verdict", learned))
+    return rows.withColumn("verdict", verdict).withColumn("rule", F.col("best.rule"))
+
+
+def _with_best_rule(split: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    rows = split.withColumn("best", F.lit(None).cast(_FIT))
     for depth, hosts in _by_depth(rules).items():
         entries = [{"ending": host, "fits": fits} for host, fits in hosts.items()]
-        table = small_table(urls.sparkSession, entries, f"ending string, fits array<{_FIT}>")
+        table = small_table(split.sparkSession, entries, f"ending string, fits array<{_FIT}>")
         fitting = F.filter("fits", lambda fit: F.col("path").startswith(fit["path"]))
         rows = (
             rows.withColumn("ending", F.substring_index("host", ".", -depth))
@@ -61,15 +66,13 @@ def _judged(
             .withColumn("best", F.greatest("best", F.array_max(fitting)))
             .select(*rows.columns)
         )
-    learned = F.when(F.col("risk") > threshold, BLOCK).otherwise(ALLOW)
-    verdict = computed_once(F.coalesce("best.verdict", learned))
-    return rows.withColumn("verdict", verdict).withColumn("rule", F.col("best.rule"))
+    return rows
 
 
 def _by_depth(rules: Mapping[str, str]) -> dict[int, dict[str, list[dict]]]:
     """The rules of each host, by the host's number of labels."""
     if sum(len(rule.encode()) for rule in rules) > MAX_RULE_BYTES:
-        raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes")
+        raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes; give them as a table")
     found = defaultdict(lambda: defaultdict(list))
     for rule, verdict in rules.items():
         host, slash, rest = rule.partition("/")

@@ -6,13 +6,15 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapgraph.llm import urls
 from snapgraph.llm.urls import boosting, lexical
-from tests.helpers import frame_of, plan_of, rows_of
+from tests.helpers import LIKE_A_CLUSTER, frame_of, plan_of, rows_of
 from tests.llm.corpus import collected, in_order, lower_ascii
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, blocked boolean"
+LISTED = "rule string, verdict string"
 QUICK = boosting.Boosting(max_trees=6)
 
 RULES = {
@@ -209,3 +211,50 @@ def test_pages_are_neither_shuffled_nor_sent_to_python(spark, model, sample_fold
 def test_a_malformed_rule_is_refused(spark, model, rules):
     with pytest.raises(ValueError, match="needs a host"):
         urls.judge(frame_of(spark, [], PAGES), rules, model)
+
+
+@pytest.mark.parametrize("row", [("/path", "allow"), ("a.test/", None), (None, "block")])
+def test_a_malformed_row_of_a_list_is_refused(spark, model, row):
+    with pytest.raises(ValueError, match="needs a host"):
+        urls.judge(frame_of(spark, [], PAGES), frame_of(spark, [row], LISTED), model)
+
+
+def test_a_table_of_rules_judges_as_a_mapping_does(spark, model):
+    rows = [*enumerate(ODD_URLS), (None, "http://test/"), (5, "http://test/")]
+    pages = frame_of(spark, rows, PAGES).selectExpr("*", "map(1, 2) AS ending", "2 AS best")
+    listed = [*RULES.items(), *RULES.items(), ("shop.test/en/", urls.ALLOW)]
+    table = frame_of(spark, listed, LISTED).selectExpr("*", "1 AS host")
+    expected = urls.judge(pages, RULES, model)
+    assert collected(urls.judge(pages, table, model)) == collected(expected)
+
+    allowed = urls.keep_allowed(pages, table, model)
+    assert allowed.dtypes == pages.dtypes
+    assert allowed.count() == expected.where("verdict = 'allow'").count()
+
+
+def test_an_empty_list_leaves_all_to_the_model(spark, model):
+    pages = frame_of(spark, [(1, "http://a.test/")], PAGES)
+    judged = urls.judge(pages, frame_of(spark, [], LISTED), model)
+    assert collected(judged, "page_id", "rule") == [(1, None)]
+
+
+def test_a_host_with_all_pages_and_all_rules_is_spread_over_tasks(
+    spark, model, configure, task_metrics
+):
+    configure({**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": "40"})
+    n_pages = 30_000
+    user = "if(id % 3 = 0, 0, id)"
+    pages = spark.range(n_pages).selectExpr("id AS page_id", f"'x://b.test/' || {user} || '/a' url")
+    rules = spark.range(0, n_pages, 2).selectExpr("'b.test/' || id || '/' rule", "'block' verdict")
+    with task_metrics() as tasks:
+        judged = urls.judge(pages, rules, model).withColumnRenamed("page_id", "id")
+        expected = F.expr(f"if({user} % 2 = 0, 'b.test/' || {user} || '/', NULL)")
+        assert judged.where(expected.eqNullSafe(F.col("rule"))).count() == n_pages
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < n_pages / 3
+
+
+def test_a_saved_model_gives_the_same_risks(spark, model, tmp_path):
+    model.save(tmp_path)
+    loaded, pages = urls.UrlModel.load(spark, tmp_path), frame_of(spark, enumerate(ODD_URLS), PAGES)
+    assert loaded.ensemble == model.ensemble
+    assert collected(urls.judge(pages, {}, loaded)) == collected(urls.judge(pages, {}, model))
