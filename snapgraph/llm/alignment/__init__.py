@@ -6,5 +6,6 @@ corpus-wide counts say which token of one vocabulary best stands for each token
 
 from snapgraph.llm.alignment.counts import best_matches, pair_counts, with_support
 from snapgraph.llm.alignment.links import align
+from snapgraph.llm.alignment.transfer import carry_over
 
-__all__ = ["align", "best_matches", "pair_counts", "with_support"]
+__all__ = ["align", "best_matches", "carry_over", "pair_counts", "with_support"]

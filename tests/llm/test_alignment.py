@@ -166,3 +166,23 @@ def test_texts_are_not_shuffled(spark, sample_folder):
 def test_an_unknown_kind_of_file_is_refused(spark):
     with pytest.raises(ValueError, match="ranks.txt"):
         alignment.align(docs_of(spark, []), files()[0], "ranks.txt")
+
+
+def test_values_carried_over_equal_those_dealt_out_link_by_link(spark):
+    aligned = alignment.align(docs_of(spark, mixed_rows()), *files())
+    valued = aligned.selectExpr("*", "transform(a_ids, id -> id % 7 - 3) AS loss")
+    carried = valued.withColumn("carried", alignment.carry_over(valued, "loss"))
+    for row in carried.collect():
+        expected, n_links = [0.0] * len(row.b_ids), Counter(row.link_a)
+        for a, b in zip(row.link_a, row.link_b):
+            expected[b] += row.loss[a] / n_links[a]
+        assert row.carried == pytest.approx(expected)
+        assert sum(row.carried) == pytest.approx(sum(row.loss))
+
+
+def test_values_that_do_not_fit_the_tokens_are_not_carried_over(spark):
+    aligned = alignment.align(docs_of(spark, [(1, "the cat")], 1), *files())
+    choices = "array(array(1, 2), array(1, NULL), array(1), array(1, 2, 3), NULL, array(3, 4))"
+    valued = aligned.selectExpr("*", f"explode({choices}) AS loss")
+    carried = [row[0] for row in valued.select(alignment.carry_over(valued, "loss")).collect()]
+    assert carried == [[1, 2], [1, None], None, None, None, [3, 4]]
