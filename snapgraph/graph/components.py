@@ -67,13 +67,17 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 def islands(pairs: DataFrame) -> DataFrame:
     """Each node's component, named after its first division, and the component's size.
 
-    ``pairs`` has a row per linked ``division`` and ``organization``.
+    ``pairs`` has a row per linked ``division`` and ``organization``. Each organization is first
+    merged into the first of its divisions, so that only divisions take part in the contraction.
     """
-    ends = (
-        F.struct(F.lit(node_type).alias("node_type"), F.col(column).alias("name"))
-        for node_type, column in [(DIVISION, "division"), (ORG, "organization")]
+    pairs = materialize(pairs.select("division", "organization"))
+    anchors = splittable(pairs.groupBy("organization").agg(F.min("division").alias("node")))
+    links = pairs.join(anchors, "organization").selectExpr("division AS src", "node AS dst")
+    divisions = label_components(links.distinct())
+    members = anchors.select(F.lit(ORG), "organization", "node").union(
+        pairs.select("division").distinct().select(F.lit(DIVISION), "division", "division")
     )
-    labels = label_components(pairs.select(*ends).toDF("src", "dst")).select("node.*", "label")
+    labels = members.toDF(*NODE_KEY, "node").join(divisions, "node").drop("node")
     is_division = F.col("node_type") == DIVISION
     figures = {
         "component": (F.min, F.when(is_division, F.col("name"))),
