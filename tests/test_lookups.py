@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapgraph import enrich
 from snapgraph.operators.bloom import might_hold
 from snapgraph.operators.lookup import look_up_each
+from snapgraph.operators.skew import salted_lookup
 from snapgraph.plans import inputs
 from tests.helpers import frame_of, plan_of, tuples_of
 
@@ -48,3 +49,15 @@ def test_a_bloom_filter_loses_no_wanted_row_however_small(spark, max_words, most
 
 def test_a_bloom_filter_of_nothing_lets_nothing_pass(spark):
     assert spark.range(100).where(might_hold(spark.range(0), ["id"])).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_join_and_splits_the_hot_key(
+    spark, like_a_cluster, task_metrics, how
+):
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 50, 1)) AS key")
+    table = spark.range(0, 50, 3).selectExpr("id AS key", "-id AS value")
+    with task_metrics() as tasks:
+        found = tuples_of(salted_lookup(rows, table, ["key"], ["id"], how))
+    assert found == tuples_of(rows.join(table, "key", how))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3000

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from snapgraph.jobs.outcome import side_by_side
 from snapgraph.sources import files
 from snapgraph.sources.batch_table import BatchTable, newest_wins
-from snapgraph.sources.scratch import materialize, release, shared_folder
+from snapgraph.sources.scratch import materialize, on_demand, release, shared_folder
 from snapgraph.sources.sinks import read_result, write_counted, write_table
 from snapgraph.sources.upload_table import UploadTable
 from tests.helpers import frame_of, tuples_of
@@ -144,3 +145,18 @@ def test_release_frees_only_what_materialize_wrote(spark, tmp_path):
     release(result, first, second.select("key"))
     assert not files.exists(spark, first_file)
     assert tuples_of(result) == tuples_of(second) == [(1, "result")]
+
+
+def test_a_table_on_demand_is_built_once_for_all_threads_and_then_freed(spark):
+    builds = []
+
+    def build():
+        builds.append(spark.range(3))
+        return builds[-1]
+
+    with on_demand(build) as get:
+        assert not builds
+        assert side_by_side(spark, lambda _: get().count(), range(4)) == [3] * 4
+        stored = get().inputFiles()[0]
+        assert files.exists(spark, stored)
+    assert len(builds) == 1 and not files.exists(spark, stored)
