@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapgraph.operators.ranking import in_chunks, joined_chunks, number_rows, top_k
 from snapgraph.operators.skew import sharded_join, splittable, with_group_figures
 from snapgraph.plans.catalog import named_queries
+from snapgraph.sources.scratch import materialize_by
 from tests.helpers import frame_of, hazards, plan_of, tuples_of
 
 N_ROWS = 20_000
@@ -74,6 +75,14 @@ def test_a_join_with_a_splittable_aggregate_is_split(skewed, configure):
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+def test_a_table_in_buckets_is_grouped_in_place_and_leaves_no_catalog_entry(spark, skewed):
+    known = spark.catalog.listTables()
+    counts = materialize_by(skewed, "key", 3).groupBy("key").count()
+    assert tuples_of(counts) == tuples_of(skewed.groupBy("key").count())
+    assert "Exchange" not in plan_of(counts)
+    assert spark.catalog.listTables() == known
+
+
 def test_top_k_breaks_ties_by_name(spark):
     rows = [(f"n{number:02}", random.Random(number).randrange(4)) for number in range(40)]
     best = top_k(frame_of(spark, rows, "name string, score int").repartition(4), "score", "name", 5)
