@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, through distributed histogram selection.
 
-Queries and candidates are dealt into blocks, and a task scores one block of each. Every pass
+Queries and candidates are dealt into blocks, and a *tile* holds one block of each. Every pass
 scores everything, counts each query's scores into a histogram, adds the histograms up over all
 tasks, and narrows the query's range to the bin that holds its k-th best score. Once the bins are
 one score wide, a last pass keeps what lies above that score, and the first IDs among the ties.
 
-Scores never leave their task, and neither side is broadcast or collected.
+The tiles are stored once, in buckets, so a pass sends them only each query's range and moves no
+vector. Scores never leave their task, and neither side is broadcast or collected.
 """
 
 import math
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.llm.support import cluster
-from snapgraph.sources.scratch import release
+from snapgraph.operators.frames import union_all
+from snapgraph.sources.scratch import materialize_by, release
 
 _SCORES_AT_ONCE = 1 << 21
 _NO_SCORE = np.iinfo(np.int64).min
@@ -74,14 +76,22 @@ def top_k(
     dtype = np.float64 if bits <= _EXACT_IN_DOUBLES else np.int64
     score = partial(_score, dtype=dtype, exclude_own=exclude_own)
 
+    def in_tiles(rows: DataFrame, side: str, blocks: int) -> DataFrame:
+        """Copy rows that have their block on one side to each block of the other ``side``."""
+        tile = F.col("x").cast("bigint") * candidate_blocks + F.col("y")
+        return rows.withColumn(side, _all(blocks)).withColumn("tile", tile).drop("x", "y")
+
+    queries = queries.withColumn("x", _one_of(query_blocks))
+    offered = in_tiles(candidates.withColumn("y", _one_of(candidate_blocks)), "x", query_blocks)
+    vectors = union_all([in_tiles(queries, "y", candidate_blocks), offered])
+    tiles = materialize_by(vectors, "tile", query_blocks * candidate_blocks).groupBy("tile")
+
     def each_tile(ranges: DataFrame, task: Callable, schema: str) -> DataFrame:
-        asking = ranges.withColumns({"x": _one_of(query_blocks), "y": _all(candidate_blocks)})
-        offered = candidates.withColumns({"x": _all(query_blocks), "y": _one_of(candidate_blocks)})
-        tiles = asking.groupBy("x", "y").cogroup(offered.groupBy("x", "y"))
-        return tiles.applyInArrow(lambda left, right: task(score(left, right)), schema)
+        paired = in_tiles(ranges, "y", candidate_blocks).groupBy("tile").cogroup(tiles)
+        return paired.applyInArrow(lambda left, right: task(score(left, right)), schema)
 
     # The k-th score is the ``wanted``-th best of those from ``low`` to ``low + 2**bits``.
-    ranges = queries.withColumns(
+    ranges = queries.select("query", "x").withColumns(
         {"low": F.lit(-(1 << bits - 1)).cast("bigint"), "wanted": F.lit(k).cast("bigint")}
     )
     while bits:
@@ -127,8 +137,7 @@ def _narrow(ranges: DataFrame, histograms: DataFrame, bin_bits: int) -> DataFram
     )
     return ranges.join(chosen, "query").select(
         "query",
-        "vec_id",
-        "vector",
+        "x",
         (F.col("low") + F.shiftleft("bin", bin_bits)).alias("low"),
         (F.col("wanted") - F.col("above")).alias("wanted"),
     )
@@ -138,21 +147,22 @@ def _narrow(ranges: DataFrame, histograms: DataFrame, bin_bits: int) -> DataFram
 _Strip = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]
 
 
-def _score(
-    queries: pa.Table, candidates: pa.Table, dtype: type, exclude_own: bool
-) -> Iterator[_Strip]:
-    """Score a tile, a few queries at a time."""
-    if not len(queries) or not len(candidates):
+def _score(ranges: pa.Table, tile: pa.Table, dtype: type, exclude_own: bool) -> Iterator[_Strip]:
+    """Score a tile, a few queries at a time. Its candidates are the rows without ``query``."""
+    if not len(ranges) or not tile["query"].null_count:
         return
-    candidates = candidates.sort_by("vec_id")
+    tile = tile.sort_by([("query", "ascending"), ("vec_id", "ascending")])
+    candidates = tile.slice(len(tile) - tile["query"].null_count)
     ids, offered = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], dtype)
+    places = pc.index_in(ranges["query"], tile["query"])
     step = max(_SCORES_AT_ONCE // max(len(ids), 1024), 1)
-    for first in range(0, len(queries), step):
-        strip = queries.slice(first, step)
-        asking = _matrix(strip["vector"], dtype)
+    for first in range(0, len(ranges), step):
+        strip, queries = ranges.slice(first, step), tile.take(places.slice(first, step))
+        asking = _matrix(queries["vector"], dtype)
         width = min(asking.shape[1], offered.shape[1])
         scores = (asking[:, :width] @ offered[:, :width].T).astype(np.int64)
-        columns = {name: strip[name].to_numpy() for name in ("query", "vec_id", "low", "wanted")}
+        columns = {name: strip[name].to_numpy() for name in ("query", "low", "wanted")}
+        columns["vec_id"] = queries["vec_id"].to_numpy()
         if exclude_own:
             scores[columns["vec_id"][:, None] == ids] = _NO_SCORE
         yield columns, ids, scores

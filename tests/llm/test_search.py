@@ -56,6 +56,20 @@ def test_blocks_of_wide_vectors_are_sized_in_bytes(spark):
     assert collected(found) == brute_force(rows, 5)
 
 
+def test_vectors_are_shuffled_once_however_many_passes_follow(spark, like_a_cluster, task_metrics):
+    vector = "transform(sequence(1, 512), n -> xxhash64(id, n) % 200) AS vector"
+    vectors = spark.range(1000).selectExpr("id AS vec_id", vector)
+    results, shuffled = [], []
+    for bits_per_pass in (13, 7):
+        with task_metrics() as tasks:
+            settings = {"block_rows": 400, "bits_per_pass": bits_per_pass}
+            found = search.top_k(vectors.where("vec_id < 20"), vectors, 5, **settings)
+            results.append(collected(found))
+        shuffled.append(sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks))
+    assert len(results[0]) == 100 and results[0] == results[1]
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     vectors = vectors_of(spark, [(1, [1e30]), (2, [1e30])])
     with pytest.raises(ValueError, match="overflow"):
