@@ -11,6 +11,7 @@ from snapgraph.sources.batch_table import BatchTable
 from snapgraph.sources.diff_documents import SECTIONS, parse_documents, refused_documents
 from snapgraph.sources.files import Location
 from snapgraph.streaming import runner
+from snapgraph.streaming.deliveries import first_deliveries
 
 _COUNTS = ("n_issues", "n_new", "n_removed", "n_changed")
 
@@ -51,5 +52,5 @@ def track_labels(
             )
             label_counts(spark, store).update(_add_up(labelled), batch_no)
 
-    first_deliveries = summaries.dropDuplicates(["doc_id"])
-    return runner.start("label_counts", first_deliveries, store, apply_batch, interval)
+    fresh = first_deliveries(summaries, ["doc_id"])
+    return runner.start("label_counts", fresh, store, apply_batch, interval)

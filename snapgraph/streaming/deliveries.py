@@ -1,9 +1,11 @@
 """Remember for good which lines a stream has delivered, at one bit a line.
 
 An upload's row numbers are kept as bitmaps of 32,768 numbers each. A batch reads only the bitmaps
-of the uploads that it touches, and writes only the bits that it sets.
+of the uploads that it touches, and writes only the bits that it sets. Keys that are not dense
+numbers are left to the state store.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,16 @@ from snapgraph.sources.upload_table import UploadTable
 MAX_BROADCAST_BITMAPS = 1 << 14
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of a stream per ``key``, in the first batch that has the key.
+
+    A streaming ``dropDuplicates`` combines nothing before its shuffle. So a key's copies are first
+    salted by the task that read them, and only one copy per salt meets the others.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """The lines, by ``upload_id`` and ``row_no``, that each batch was the first to bring."""

@@ -16,7 +16,7 @@ from snapgraph.sources import files
 from snapgraph.sources.tables import read_stream
 from snapgraph.sources.upload_table import UploadTable
 from snapgraph.streaming import changelog, lines, runner, upload_diff, uploaded_files
-from snapgraph.streaming.deliveries import Deliveries
+from snapgraph.streaming.deliveries import Deliveries, first_deliveries
 from tests import brute_force
 from tests.helpers import frame_of, plan_of, table_rows, taxonomy_of, tuples_of
 from tests.odd_tables import UPLOAD_IDS
@@ -101,6 +101,22 @@ def test_any_arrival_gives_the_same_table(spark, tmp_path, odd_folder, crash, qu
     assert expected and tuples_of(read(spark, store, odd_folder)) == expected
 
 
+def test_copies_of_a_hot_key_do_not_meet_in_one_task(spark, tmp_path, configure, task_metrics):
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    keys = spark.range(12_000, numPartitions=8).selectExpr("if(id % 100 = 0, id, -1) AS key")
+    keys.write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(keys.schema).parquet(str(tmp_path / "inbox"))
+    found = []
+
+    def note(batch, batch_no):
+        found.extend(tuples_of(batch))
+
+    with task_metrics() as tasks:
+        runner.start("keys", first_deliveries(stream, ["key"]), tmp_path, note).awaitTermination()
+    assert found == tuples_of(keys.distinct())
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 9000
+
+
 def test_upload_diffs_do_not_depend_on_how_uploads_arrive(spark, tmp_path, odd_folder, crash):
     history, uploads = (pq.read_table(f"{odd_folder}/{t}.parquet") for t in (HISTORY, "uploads"))
 
