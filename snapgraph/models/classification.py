@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgraph.operators.frames import overall, unnest
-from snapgraph.operators.skew import splittable
+from snapgraph.operators.skew import sharded_join, splittable
 from snapgraph.operators.taxonomy import enrich
 from snapgraph.sources.scratch import materialize
 
@@ -13,6 +13,9 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Every fifth labelled example is held out.
 TEST_EVERY = 5
 
+# The texts that use a word meet its labels in tasks of about so many.
+TEXTS_PER_SHARD = 100_000
+
 
 def suggest_categories(registry: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Predict a science category from the description of each row that has at most one."""
@@ -65,7 +68,9 @@ def _commonest(labels: DataFrame) -> Column:
     return overall(labels, F.min(F.struct(-F.col("size"), "label"))["label"])
 
 
-def classify(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
+def classify(
+    examples: DataFrame, smoothing: float = 0.5, texts_per_shard: int = TEXTS_PER_SHARD
+) -> DataFrame:
     """Replace ``text`` by ``predicted`` in rows with ``label`` and ``split``, by naive Bayes.
 
     The model is a table with a row per label and telling word used with it, so neither is limited
@@ -77,22 +82,20 @@ def classify(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
     examples = materialize(examples.withColumns({"words": hashed, "text": F.xxhash64("text")}))
     labels = materialize(_label_counts(examples))
     usage = materialize(_telling_words(examples.where(F.col("split") == TRAIN), labels))
-    vocabulary = usage.select("word").distinct()
-    room = smoothing * (overall(vocabulary, F.count("*")) + 1)
+    texts = materialize(examples.select("text", "words").distinct())
+    room = smoothing * (overall(usage, F.count_if("is_first_label")) + 1)
     totals = usage.groupBy("label").agg(F.sum("count").alias("total")).join(labels, "label")
 
     # Decimals add up the same in any order, so ties stay ties.
     evidence = F.log1p(F.col("count") / smoothing).cast("decimal(18, 12)")
     score = F.log("size") + F.col("evidence") - F.col("n_words") * F.log(F.col("total") + room)
+    mentions = unnest(texts, "words", "word").select("text", "word")
+    weights = usage.select("word", "label", "is_first_label", evidence.alias("evidence"))
     best = (
-        unnest(examples, "words", "word")
-        .select("text", "word")
-        .join(splittable(vocabulary), "word")
-        .distinct()
-        .withColumn("n_words", F.count("*").over(Window.partitionBy("text")))
-        .join(usage.select("word", "label", evidence.alias("evidence")), "word")
-        .groupBy("text", "n_words", "label")
-        .agg(F.sum("evidence").alias("evidence"))
+        sharded_join(mentions, weights, "word", "text", texts_per_shard)
+        .groupBy("text", "label")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("is_first_label").alias("n_words"))
+        .withColumn("n_words", F.sum("n_words").over(Window.partitionBy("text")))
         .join(splittable(totals), "label")
         .withColumn("score", score)
         .groupBy("text")
@@ -107,19 +110,23 @@ def _telling_words(train: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts per word and label, for the words whose use depends on the label.
 
     By the chi-squared statistic, a word must score more than 2 for each further label that uses
-    it. That leaves out the common words, which would only add noise.
+    it. That leaves out the common words, which would only add noise. ``is_first_label`` marks one
+    row of each word.
     """
     usage = unnest(train, "words", "word").groupBy("word", "label").count()
     shares = labels.withColumn("share", F.col("size") / overall(labels, F.sum("size")))
     n_texts = F.sum("count")
     chi_squared = F.sum(F.pow("count", 2) / F.col("share")) / n_texts - n_texts
+    tells = F.round(chi_squared, 6) > 2 * (F.count("*") - 1)
     telling = (
         usage.join(shares, "label")
         .groupBy("word")
-        .agg((F.round(chi_squared, 6) > 2 * (F.count("*") - 1)).alias("tells"))
+        .agg(tells.alias("tells"), F.min("label").alias("first_label"))
         .where("tells")
     )
-    return usage.join(telling, "word", "left_semi")
+    return usage.join(telling, "word").selectExpr(
+        "word", "label", "count", "label = first_label AS is_first_label"
+    )
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:

@@ -187,6 +187,15 @@ def test_fewer_profiles_than_clusters(spark):
     assert tuples_of(clustered, "cluster", "center") == [(0, [0.0, 1.0])] * 2
 
 
+def test_predictions_stay_the_same_when_hot_words_are_split(spark, like_a_cluster):
+    rows = [(f"hot a{n % 2} own{n}", f"label {n % 2}", "train") for n in range(200)]
+    rows += [(f"cold b{n % 2} own{n}", f"label {2 + n % 2}", "train") for n in range(200, 400)]
+    rows += [("hot a1 unheard", "label 1", "test"), ("cold b0", "label 2", "test")] * 3
+    examples = frame_of(spark, rows, "text string, label string, split string")
+    predictions = classify(examples, texts_per_shard=7)
+    assert tuples_of(predictions, "label", "predicted") == sorted((r[1], r[1]) for r in rows)
+
+
 def test_every_one_of_many_labels_can_be_predicted(spark):
     rows = [(f"the word{n}", f"label {n}", "train") for n in range(1200) for _ in range(1 + n % 3)]
     rows += [(f"a word{n}, the end", f"label {n}", "test") for n in range(1200)]
