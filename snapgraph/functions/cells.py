@@ -163,9 +163,14 @@ def fingerprint(*columns: str) -> Column:
 
 
 def text_digest(*columns: str) -> Column:
-    """128 bits of a SHA-256 digest of cells as they are written. No cell is cleaned or parsed."""
+    """A SHA-256 digest of cells as they are written. No cell is cleaned or parsed.
+
+    Its halves are folded into the two longs ``high`` and ``low``.
+    """
     sized = (f"coalesce(octet_length({cell}), -1), {cell}" for cell in map(quote_name, columns))
-    return F.expr(f"unhex(left(sha2(concat_ws(' ', {', '.join(sized)}), 256), 32))")
+    digest = f"sha2(concat_ws(' ', {', '.join(sized)}), 256)"
+    high, low = (f"xxhash64(substring({digest}, {start}, 32))" for start in (1, 33))
+    return F.expr(f"struct({high} AS high, {low} AS low)")
 
 
 def differ(left: str, right: str) -> Column:

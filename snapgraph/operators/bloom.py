@@ -17,13 +17,17 @@ _BITS_PER_KEY = 4
 _KEYS_PER_WORD = 4
 
 
-def might_hold(wanted: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS) -> Column:
+def might_hold(
+    wanted: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS, n_keys: int | None = None
+) -> Column:
     """A condition, never null, that holds for rows whose ``key`` is in ``wanted``, and few others.
 
-    The key must have the same types on both sides. ``wanted`` is read twice. If it has more keys
-    than ``max_words`` can tell apart, more of the others pass, but no wanted row is ever lost.
+    The key must have the same types on both sides. ``wanted`` is counted first, unless ``n_keys``
+    says about how large it is. If it has more keys than ``max_words`` can tell apart, more of the
+    others pass, but no wanted row is ever lost.
     """
-    n_words = min(math.ceil(wanted.count() / _KEYS_PER_WORD) or 1, max_words)
+    n_keys = wanted.count() if n_keys is None else n_keys
+    n_words = min(math.ceil(n_keys / _KEYS_PER_WORD) or 1, max_words)
     digest = F.xxhash64(*key)
     word_no = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), n_words).cast("int")
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))

@@ -64,7 +64,8 @@ def timeline(history: DataFrame, uploads: DataFrame, columns: Sequence[str]) ->
     lacks the ID, ``leaves`` that there is a next upload and it lacks the ID, and ``rewritten``
     that the text of some cell is not what it was. The result is partitioned by ID.
     """
-    return _line_up(*_dated(history, uploads), columns)
+    lines, dates = _dated(history, uploads)
+    return _line_up(packed_records(lines, columns, by=["upload_id"]), dates, columns)
 
 
 def _dated(history: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,13 +76,13 @@ def _dated(history: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame
     return as_export(history).where(within), dates
 
 
-def _line_up(lines: DataFrame, dates: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _line_up(packed: DataFrame, dates: DataFrame, columns: Sequence[str]) -> DataFrame:
     number, window = F.col("upload_no"), over_time()
     neighbors = {
         "before": F.when(F.lag(number).over(window) == number - 1, F.lag("cells").over(window)),
         "stays": F.lead(number).over(window).eqNullSafe(number + 1),
     }
-    found = packed_records(lines, columns, by=["upload_id"]).join(dates, "upload_id")
+    found = packed.join(dates, "upload_id")
     return found.withColumns(neighbors).selectExpr(
         "id",
         "upload_id",
@@ -121,9 +122,10 @@ def steps(history: DataFrame, uploads: DataFrame, whole_records: bool = False) -
     each line, and cells are fetched and compared only where the digests differ.
     """
     lines, dates = _dated(history, uploads)
-    events = materialize(_events(lines, dates))
     needs_cells = F.lit(whole_records) | F.expr("old_line IS NOT NULL AND new_line IS NOT NULL")
-    fetched = _with_cells(events.where(needs_cells), lines)
+    events, seen = observed(_events(lines, dates), n_to_fetch=F.count_if(needs_cells))
+    events = materialize(events)
+    fetched = _with_cells(events.where(needs_cells), seen.get["n_to_fetch"], lines)
     compared = diff.differing(diff.classify(fetched, F.col("in_old"), F.col("in_new")))
     came_or_went = events.where(~needs_cells).selectExpr(
         "upload_id",
@@ -134,9 +136,25 @@ def steps(history: DataFrame, uploads: DataFrame, whole_records: bool = False) -
     return union_all([came_or_went, compared.drop("in_old", "in_new")])
 
 
+def _digests(lines: DataFrame) -> DataFrame:
+    """Each upload's records, with the key of their line and its ``digest`` as their ``cells``.
+
+    All aggregates are of fixed width, so Spark combines the lines in a hash table, without a sort.
+    """
+    read = {"id": cells.valid_id("id"), "digest": cells.text_digest(*TRACKED_COLUMNS)}
+    halves = (F.min_by(half, "row_no").alias(half) for half in ("high", "low"))
+    first = "upload_id", F.min("row_no").alias("row_no"), F.struct(*halves).alias("digest")
+    return (
+        lines.withColumns(read)
+        .select(*LINE_KEY, "id", "digest.*")
+        .groupBy("upload_id", "id")
+        .agg(F.struct(*first).alias("cells"), F.count("id").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+    )
+
+
 def _events(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """The IDs that each upload added, removed or rewrote, with the keys of the lines to compare."""
-    digests = lines.select(*LINE_KEY, "id", cells.text_digest(*TRACKED_COLUMNS).alias("digest"))
     old, new = (
         F.struct(*(F.col(f"{side}_{name}").alias(name) for name in LINE_KEY)) for side in diff.SIDES
     )
@@ -150,18 +168,19 @@ def _events(lines: DataFrame, dates: DataFrame) -> DataFrame:
     removal = event("next_upload_id", new, F.lit(None))
     differs = ~F.col("old_digest").eqNullSafe(F.col("new_digest"))
     both = F.array_compact(F.array(F.when(differs, own), F.when(F.col("leaves"), removal)))
-    seen = _line_up(digests, dates, [*LINE_KEY, "digest"])
+    seen = _line_up(_digests(lines), dates, [*LINE_KEY, "digest"])
     return seen.where(differs | F.col("leaves")).select("id", F.inline(both))
 
 
-def _with_cells(events: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_cells(events: DataFrame, n_events: int, lines: DataFrame) -> DataFrame:
     """Fetch the lines of the events. Next to no other lines leave the tasks that read them."""
     requests = events.selectExpr(
         "upload_id AS step", "id", "stack(2, 'old', old_line, 'new', new_line) AS (side, line)"
     )
     requests = requests.where("line IS NOT NULL").select("step", "id", "side", "line.*")
     texts = lines.select(*LINE_KEY, F.struct(*TRACKED_COLUMNS).alias("cells"))
-    found = texts.where(might_hold(requests, LINE_KEY)).dropDuplicates(list(LINE_KEY))
+    is_requested = might_hold(requests, LINE_KEY, n_keys=len(diff.SIDES) * n_events)
+    found = texts.where(is_requested).dropDuplicates(list(LINE_KEY))
     sides = (F.expr(f"first(if(side = '{side}', cells, NULL), true) {side}") for side in diff.SIDES)
     return (
         found.join(requests, list(LINE_KEY))
