@@ -95,6 +95,37 @@ def test_the_model_is_right_on_hosts_that_it_has_not_seen(spark, model):
     assert sum((verdict == urls.BLOCK) == held_out[n][1] for n, verdict in verdicts) >= 980
 
 
+def test_performance_equals_counting_the_verdicts_at_each_threshold(spark, model):
+    numbered = enumerate(labelled_urls(3, 400))
+    noisy = [(url, blocked != (n % 9 == 0)) for n, (url, blocked) in numbered]
+    rows = [*noisy, *noisy[:50], ("", True)]
+    labelled = frame_of(spark, [*rows, (None, True), ("http://test/", None)], LABELLED)
+    pages = frame_of(spark, [(n, url) for n, (url, _) in enumerate(rows)], PAGES)
+    risks = dict(collected(urls.judge(pages, {}, model), "page_id", "risk"))
+    n_unwanted, expected = sum(blocked for _, blocked in rows), []
+    for step in range(101):
+        hits = [blocked for n, (_, blocked) in enumerate(rows) if risks[n] > step / 100]
+        counts = sum(hits), len(hits) - sum(hits), n_unwanted - sum(hits)
+        precision = sum(hits) / len(hits) if hits else None
+        expected.append((step / 100, *counts, precision, sum(hits) / n_unwanted))
+    measured = urls.performance(labelled.selectExpr("*", "1 AS risk", "2 AS host"), model)
+    assert collected(measured) == in_order(expected)
+    assert urls.threshold_for(measured, 0.8) == min(e[0] for e in expected if (e[4] or 0) >= 0.8)
+
+
+def test_without_labels_the_threshold_blocks_nothing(spark, model):
+    assert urls.threshold_for(urls.performance(frame_of(spark, [], LABELLED), model), 0.8) == 1
+
+
+def test_a_host_is_held_out_with_all_its_urls(spark):
+    rows = [(f"http://{h}{n % 200}.test/{n}", n % 2 == 0) for n in range(600) for h in "hH"]
+    labelled = frame_of(spark, [*rows, (None, None)], LABELLED).selectExpr("*", "1 AS host")
+    seen, unseen = map(collected, urls.hold_out(labelled, 0.25))
+    assert in_order(seen + unseen) == collected(labelled)
+    seen_hosts, unseen_hosts = ({parts_of(row[0])[0] for row in side} for side in (seen, unseen))
+    assert not seen_hosts & unseen_hosts and 30 < len(unseen_hosts) < 70
+
+
 def test_the_longest_fitting_rule_decides_and_the_model_does_the_rest(spark, model):
     rows = [*enumerate(ODD_URLS), (None, "http://test/"), (5, "http://test/")]
     pages = frame_of(spark, rows, PAGES).selectExpr("*", "1 AS host", "2 AS rule", "3 AS length")
