@@ -61,15 +61,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_by(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+def materialize_by(frame: DataFrame, key: str, n_buckets: int, gathered: bool = False) -> DataFrame:
     """As :func:`materialize`, in buckets: joins and groups by ``key`` leave the rows in place.
 
-    Each bucket is read by one task. There are no more of them than the session allows.
+    Each bucket is read by one task. There are no more of them than the session allows. If the rows
+    of each key are ``gathered`` in one task already, they are written without a shuffle.
     """
     spark = frame.sparkSession
     folder, name = _application_folder(spark), f"scratch_{uuid4().hex}"
     n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    dealt = frame if gathered else frame.repartition(n_buckets, key)
+    writer = dealt.write.bucketBy(n_buckets, key)
     writer.saveAsTable(name, "parquet", path=files.join(folder.path, name))
     table = spark.table(name)
     # The scan remembers its buckets, so the catalog entry can go. The files are not the catalog's.
