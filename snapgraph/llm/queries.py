@@ -120,6 +120,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of up to 4,096 token IDs, ready to train on."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return packing.pack_sequences(pieces, SEQUENCE_TOKENS)
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The token IDs of ``docs``, in pieces that each fit into a training sequence."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)

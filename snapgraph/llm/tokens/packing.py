@@ -18,12 +18,15 @@ from snapgraph.llm.support import buffers, cluster, documents
 from snapgraph.llm.tokens import bpe, vocabulary
 from snapgraph.llm.tokens.bin_slack import Recipe, plan_bins
 from snapgraph.operators.ranking import number_rows
-from snapgraph.sources.scratch import release
+from snapgraph.sources.scratch import materialize_by, release
 
 _SLOT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 # A plan of up to so many slots, 48 bytes each, is broadcast, so that no length is a hot join key.
 _BROADCAST_SLOTS = 500_000
 
+# So many pieces of one task are stored together, and are sent their places in one row.
+BLOCK_PIECES = 1 << 13
+
 
 def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, add ``end_id``, and cut the IDs into pieces of at most ``capacity``.
@@ -113,6 +116,25 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The :func:`sequences` of :func:`pack`, with the token IDs shuffled once and not twice.
+
+    The IDs are stored by the tasks that made them, and only the pieces' lengths are ranked and
+    placed. The places are then sent to the IDs. Columns that :func:`token_pieces` does not give
+    are not read.
+    """
+    numbered = pieces.selectExpr(
+        "doc_id", "piece", "length", "ids", "monotonically_increasing_id() AS row"
+    )
+    blocks = numbered.withColumn("block", F.expr(f"row DIV {BLOCK_PIECES}"))
+    stored = materialize_by(blocks, "block", max(pieces.rdd.getNumPartitions(), 1), gathered=True)
+    in_order = F.sort_array(F.collect_list(F.struct("row", "sequence_id", "offset")))
+    places = pack(stored.drop("ids"), capacity).groupBy("block").agg(in_order.alias("places"))
+    own = F.expr(f"places[int(row % {BLOCK_PIECES})]")
+    placed = stored.join(cluster.checkpointed(places).hint("merge"), "block").withColumn("own", own)
+    return sequences(placed.select("doc_id", "ids", "own.sequence_id", "own.offset"))
+
+
 def _slots(recipes: Iterable[Recipe]) -> pa.Table:
     """For each recipe and length in it, which ranks go where."""
     rows, used, sequence = [], {}, 0

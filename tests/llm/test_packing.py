@@ -76,6 +76,35 @@ def test_sequences_hold_every_piece_once(spark, like_a_cluster, monkeypatch, bro
         assert joined[row["sequence_id"]].startswith(row["ids"], 4 * row["offset"])
 
 
+def test_sequences_are_the_same_when_their_ids_are_shuffled_only_once(
+    spark, like_a_cluster, monkeypatch, task_metrics
+):
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 64)
+    noise = "array_join(transform(sequence(1, length DIV 8), n -> sha2(id || ' ' || n, 256)), '')"
+    pieces = spark.range(900, numPartitions=3).selectExpr(
+        "nullif(id, 5) AS doc_id",
+        "0 AS piece",
+        "if(id % 3 = 0, 800, 8 * (1 + pmod(hash(id), 500))) AS length",
+        "id",
+    )
+    pieces = pieces.selectExpr("*", f"unhex({noise}) AS ids", "'x' AS row", "'y' AS block")
+    with task_metrics() as tasks:
+        found = collected(packing.pack_sequences(pieces, 4096))
+    assert found == collected(packing.sequences(packing.pack(pieces, 4096)))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 1.1 * sum(len(ids) for _, ids, _, _ in found)
+
+
+def test_the_sequences_of_the_sample_hold_all_its_tokens(spark, sample_folder):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_folder, "documents")]
+    found = [
+        (doc_id, ids[4 * start : 4 * end])
+        for _, ids, doc_ids, offsets in collected(queries.training_sequences(spark, sample_folder))
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], 4096])
+    ]
+    assert in_order(found) == in_order(piece[::4] for piece in expected_pieces(rows, 4096))
+
+
 def test_empty_tables_and_pieces_that_cannot_fit(spark):
     assert collected(packing.pack(queries.training_pieces(docs_of(spark, [])), 8)) == []
     with pytest.raises(ValueError, match="from 1 to 8"):
