@@ -58,7 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each text ends in the end-of-document token, which is all that a null or empty one has. For the
     form of the columns, see :func:`snapgraph.llm.tokens.packing.sequences`.
     """
-    return packing.sequences(packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS))
+    return packing.pack_sequences(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
