@@ -12,8 +12,9 @@ _LOTS = 1 << 20
 def hold_out(labelled: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """The rows to train on, and those of about ``share`` of the hosts to measure on.
 
-    A host's URLs all fall on one side, as its suffix counts would give their labels away. Every
-    row is on exactly one side, with all its columns; a null ``url`` has the empty host.
+    A host's URLs all fall on one side; other hosts of its domain may be on the other, and lend it
+    their suffix counts. Every row is on exactly one side, with all its columns. A null ``url`` has
+    the empty host.
     """
     split = lexical.with_parts(labelled.selectExpr("struct(*) AS given", "string(url) AS url"))
     is_held_out = F.pmod(F.hash("host"), _LOTS) < share * _LOTS
