@@ -6,9 +6,11 @@ gravity keeps islands in view. Repulsion is not summed over pairs, but on grids
 All forces derive from one energy, and friction drains it, so the layout comes to rest by itself.
 Most of that time would go into moving whole clusters past each other. So a small graph of groups
 is settled first (:mod:`coarsening`), and each finer graph starts where its groups came to rest.
+Around a very heavy node, full steps overshoot and never come to rest, so they are then shortened.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from snapgraph.graph.coarsening import Contraction, coarsen
 from snapgraph.graph.indexed import Graph
 from snapgraph.graph.mesh import TICKS, Mesh, falloff
+from snapgraph.llm.support.cluster import checkpointed
 from snapgraph.operators.frames import observed
 from snapgraph.operators.network import NODE_KEY
-from snapgraph.sources.scratch import materialize, release
+from snapgraph.sources.scratch import release
 
 REPULSION, MOMENTUM = 0.2, 0.6
 
@@ -32,12 +35,22 @@ _AXES = ("x", "y")
 # Nodes start at rest, and need so many iterations to gather the speed that their forces give them.
 _RUN_UP = 5
 
+# Nodes swing if their speed has not fallen to this share within so many iterations, while it
+# changes by more than this share from one to the next. Their steps then shrink by this factor.
+_PROGRESS, _PATIENCE, _SWING, _BRAKE = 0.9, 10, 0.3, 0.7
+
 # Steps of the smallest graph are cheap, so it takes many short ones with little friction.
 _SKETCH_STEPS, _SKETCH_STEP, _SKETCH_MOMENTUM = 250, 0.6, 0.93
 
 # A group is rigid where its members would give way. Softer springs between groups make up for that.
 _SKETCH_STIFFNESS = 0.8
 
+# Moves all nodes by the given share of their forces; gives their mean speed and its mean change.
+_Advance = Callable[[float], tuple[float, float]]
+
+# Advances the nodes again and again, and says whether they came to rest.
+_Descent = Callable[[_Advance], bool]
+
 
 def layout(
     graph: Graph,
@@ -52,22 +65,28 @@ def layout(
     It iterates until nodes move less than ``tolerance`` on average, or for ``max_iterations``; the
     column ``settled`` says whether they came to rest. The finest grid has four cells per node at
     every size. Only the smallest graph of groups, of ``sketch_nodes`` at most, reaches the driver.
+    A graph of groups with at most ``sketch_nodes`` squared arcs is settled within one task. Larger
+    ones are spread over the cluster, and so is the network itself at every size.
 
     Given the ``previous`` layout, known nodes start where they were, so an unsettled layout can be
     continued, and the picture stays familiar from one upload to the next.
     """
+    descend = _descent(tolerance, max_iterations)
     if previous is None:
         steps = coarsen(graph, sketch_nodes)
         groups = _sketch(steps[-1].coarse)
         for step in reversed(steps):
             known = _inherited(step, _turned(groups, _twist(step, groups)))
-            state, settled = _settle(step.fine, known, tolerance, max_iterations)
+            if step.fine is not graph and step.fine.arcs.count() <= sketch_nodes**2:
+                state = _settle_in_task(step.fine, known, descend)
+            else:
+                state, settled = _settle(step.fine, known, descend)
             step.release()
             release(groups)
             groups = state
     else:
         known = graph.nodes.join(previous.select(*NODE_KEY, *_AXES), list(NODE_KEY), "left")
-        state, settled = _settle(graph, known, tolerance, max_iterations)
+        state, settled = _settle(graph, known, descend)
     return graph.named(state).select(*NODE_KEY, "degree", *_AXES, F.lit(settled).alias("settled"))
 
 
@@ -138,20 +157,70 @@ def _turned(points: DataFrame, angle: float) -> DataFrame:
     return points.withColumns({"x": x * cos - y * sin, "y": x * sin + y * cos})
 
 
-def _settle(
-    graph: Graph, known: DataFrame, tolerance: float, max_iterations: int
-) -> tuple[DataFrame, bool]:
+def _descent(tolerance: float, max_iterations: int) -> _Descent:
+    """Iterate until the nodes rest. Shorter steps must meet a tolerance that is as much smaller."""
+
+    # Being nested, this ships by value, and the workers need not have the library.
+    def descend(advance: _Advance) -> bool:
+        pace, slowest, since = 1.0, math.inf, 0
+        for done in range(1, max_iterations + 1):
+            speed, change = advance(pace)
+            if done >= _RUN_UP and speed < tolerance * pace:
+                return True
+            if speed < _PROGRESS * slowest:
+                slowest, since = speed, done
+            elif done - since >= _PATIENCE and change > _SWING * speed:
+                pace, slowest, since = _BRAKE * pace, speed, done
+        return False
+
+    return descend
+
+
+def _settle(graph: Graph, known: DataFrame, descend: _Descent) -> tuple[DataFrame, bool]:
     """Move the nodes until they rest; give their last state, and whether they do."""
+    lengths = {"speed": "hypot(speed_x, speed_y)", "change": "change"}
+    sums = {name: F.expr(f"sum(bigint({length} * {TICKS}))") for name, length in lengths.items()}
+
+    def advance(pace: float) -> tuple[float, float]:
+        nonlocal state
+        moved, seen = observed(_move(resident, state, pace), **sums)
+        state, superseded = checkpointed(moved.drop("change")), state
+        release(superseded)
+        totals, unit = seen.get, TICKS * graph.n_nodes
+        return totals["speed"] / unit, totals["change"] / unit
+
     with graph.resident() as resident:
-        state = materialize(_start(resident, known))
-        for done in range(1, max_iterations + 1) if graph.n_nodes else ():
-            speeds = F.expr(f"sum(bigint(hypot(speed_x, speed_y) * {TICKS}))")
-            moved, seen = observed(_move(resident, state), speeds=speeds)
-            state, superseded = materialize(moved), state
-            release(superseded)
-            if done >= _RUN_UP and seen.get["speeds"] < tolerance * TICKS * graph.n_nodes:
-                return state, True
-    return state, not graph.n_nodes
+        state = checkpointed(_start(resident, known))
+        settled = not graph.n_nodes or descend(advance)
+    return state, settled
+
+
+def _settle_in_task(graph: Graph, known: DataFrame, descend: _Descent) -> DataFrame:
+    """The steps of :func:`_settle` for a small graph, whose shuffles would outweigh its sums."""
+    push = _mesh(graph).array_push(graph.total_degree)
+
+    def settle(nodes: pa.Table, arcs: pa.Table) -> pa.Table:
+        node, degree, *points = (column.to_numpy() for column in nodes.sort_by("node").columns)
+        at, offset, speed = np.hsplit(np.column_stack(points), 3)
+        *ends, weight = (column.to_numpy() for column in arcs.columns)
+        src, dst = np.searchsorted(node, ends)
+
+        def advance(pace: float) -> tuple[float, float]:
+            nonlocal at, speed
+            anchors = np.trunc((at - offset) * TICKS).T
+            sums = [np.bincount(dst, weight * anchor[src]) / degree for anchor in anchors]
+            target = np.column_stack(sums) / TICKS + offset
+            forces = target - at + REPULSION * (push(at, degree) - at / RADIUS**2)
+            moved = np.clip(at + MOMENTUM * speed + pace * forces, -1, 1)
+            at, speed, change = moved, moved - at, moved - at - speed
+            return np.hypot(*speed.T).mean(), np.hypot(*change.T).mean()
+
+        descend(advance)
+        return pa.table([node, *at.T], ["node", *_AXES])
+
+    arcs = graph.arcs.select("src", "dst", "weight")
+    together = _start(graph, known).groupBy().cogroup(arcs.groupBy())
+    return checkpointed(together.applyInArrow(settle, "node bigint, x double, y double"))
 
 
 def _start(graph: Graph, known: DataFrame) -> DataFrame:
@@ -190,12 +259,13 @@ def _with_spring_targets(graph: Graph, state: DataFrame) -> DataFrame:
     return received.selectExpr(*state.columns, *targets)
 
 
-def _move(graph: Graph, state: DataFrame) -> DataFrame:
-    """Advance every node by one step of its forces."""
+def _move(graph: Graph, state: DataFrame, pace: float) -> DataFrame:
+    """Advance every node by ``pace`` times its forces, and add the ``change`` of its speed."""
 
     def moved(axis: str) -> str:
-        forces = f"target_{axis} - {axis} + {REPULSION}D * (push_{axis} - {axis} / {RADIUS**2}D)"
-        return _in_view(f"{axis} + {MOMENTUM}D * speed_{axis} + {forces}")
+        pull = f"{pace}D * target_{axis} - {pace}D * {axis}"
+        push = f"{pace * REPULSION}D * (push_{axis} - {axis} / {RADIUS**2}D)"
+        return _in_view(f"{axis} + {MOMENTUM}D * speed_{axis} + {pull} + {push}")
 
     pushed = _mesh(graph).with_push(_with_spring_targets(graph, state), state, graph.total_degree)
     return pushed.selectExpr(
@@ -204,4 +274,5 @@ def _move(graph: Graph, state: DataFrame) -> DataFrame:
         *(f"{moved(axis)} AS {axis}" for axis in _AXES),
         *(f"offset_{axis}" for axis in _AXES),
         *(f"{moved(axis)} - {axis} AS speed_{axis}" for axis in _AXES),
+        f"hypot({moved('x')} - x - speed_x, {moved('y')} - y - speed_y) AS change",
     )

@@ -4,7 +4,7 @@ The method is multilevel summation (Skeel, Tezcan and Hardy, "Multiple Grid Meth
 Molecular Dynamics", 2002). The coarsest grid carries the force between distant points, but blurs
 it within a few cells. Each finer grid adds what the one before blurred. That correction is zero
 beyond a short reach, so a finer grid falls into tiles that are worked out separately, and only
-where there are points. No task holds more than a tile, however fine the finest grid is.
+where there are points. No task needs more than a tile, however fine the finest grid is.
 """
 
 import math
@@ -65,9 +65,36 @@ class Mesh:
         ]
         for level, size in enumerate(self.sizes):
             field = self._field(masses, level, total_degree)
+            # The coarsest grid is one tile at any size, so the rows need not move to meet it.
+            field = field.hint("shuffle_hash") if level else F.broadcast(field)
             pushed = _placed(pushed, size).join(field, _CELL).selectExpr(*rows.columns, *added)
         return pushed
 
+    def array_push(self, total_degree: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """As :meth:`with_push`, for masses in one task: from rows of x and y, and their degrees."""
+        grids = [
+            (size, self._kernel(level), self._side(level)(size + 1))
+            for level, size in enumerate(self.sizes)
+        ]
+        spectra = {}
+
+        def push(at: np.ndarray, degree: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(at), complex)
+            for size, kernel, side in grids:
+                if size not in spectra:
+                    spectra[size] = kernel(side) / (total_degree * TICKS)
+                (x, y), cell = np.modf(np.clip((at.T + 1) * (size / 2), 0, size - 1e-6))
+                across, up = cell.astype(int)
+                corner = np.array([(across + i) * side + up + j for i, j in _CORNERS])
+                near = np.abs([(1 - i - x) * (1 - j - y) for i, j in _CORNERS])
+                shares = degree * np.trunc(near * TICKS)
+                mass = np.bincount(corner.ravel(), shares.ravel(), side**2).reshape(side, side)
+                field = np.fft.ifft2(np.fft.fft2(mass) * spectra[size])
+                total += (field.ravel()[corner] * near).sum(axis=0)
+            return np.column_stack([total.real, total.imag])
+
+        return push
+
     def _field(self, masses: DataFrame, level: int, total_degree: int) -> DataFrame:
         """For each occupied cell of a grid, that grid's part of the push at its four corners."""
         size = self.sizes[level]
@@ -83,24 +110,18 @@ class Mesh:
 
     def _tile_solver(self, level: int, total_mass: int) -> Callable[[tuple, pa.Table], pa.Table]:
         """From the masses in and around a tile, the push at the corners of its occupied cells."""
-        size, tile_cells = self.sizes[level], self.tile_cells
-        own, coarser = falloff(2 * _BLUR / size), falloff(2 * _BLUR * _ZOOM / size)
+        tile_cells, side_for, kernel = self.tile_cells, self._side(level), self._kernel(level)
 
         # Being nested, this ships by value, and the workers need not have the library.
         def solve(tile: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
             at = np.column_stack([cells[axis].to_numpy() for axis in _CELL])
             is_own = (at // tile_cells == [part.as_py() for part in tile]).all(axis=1)
             across, up = (at - at.min(axis=0)).T
-            # Twice the span keeps the convolution from wrapping around.
-            side = 32 * math.ceil((max(across.max(), up.max()) + 2) / 16)
+            side = side_for(max(across.max(), up.max()) + 2)
             mass = np.zeros((side, side))
             for i, j in _CORNERS:
                 mass[across + i, up + j] += cells[f"mass{i}{j}"].to_numpy() / total_mass
-
-            steps = np.fft.fftfreq(side, 1 / side) * 2 / size
-            away, squared = steps[:, None] + 1j * steps, steps[:, None] ** 2 + steps**2
-            strength = own(squared) - (coarser(squared) if level else 0)
-            field = np.fft.ifft2(np.fft.fft2(mass) * np.fft.fft2(away * strength))
+            field = np.fft.ifft2(np.fft.fft2(mass) * kernel(side))
 
             corners = (field[across[is_own] + i, up[is_own] + j] for i, j in _CORNERS)
             pushes = [part for corner in corners for part in (corner.real, corner.imag)]
@@ -108,6 +129,23 @@ class Mesh:
 
         return solve
 
+    @staticmethod
+    def _side(level: int) -> Callable[[int], int]:
+        """From the span of some masses, a side at which their convolution does not wrap around."""
+        return lambda span: 32 * math.ceil((span + (_REACH if level else span)) / 32)
+
+    def _kernel(self, level: int) -> Callable[[int], np.ndarray]:
+        """From a side, the Fourier transform of a grid's part of the push around a unit mass."""
+        size = self.sizes[level]
+        own, coarser = falloff(2 * _BLUR / size), falloff(2 * _BLUR * _ZOOM / size)
+
+        def kernel(side: int) -> np.ndarray:
+            steps = np.fft.fftfreq(side, 1 / side) * 2 / size
+            away, squared = steps[:, None] + 1j * steps, steps[:, None] ** 2 + steps**2
+            return np.fft.fft2(away * (own(squared) - (coarser(squared) if level else 0)))
+
+        return kernel
+
 
 def _placed(points: DataFrame, size: int) -> DataFrame:
     """Add each point's cell on a grid, and how ``near`` it is to each corner; these add up to 1."""

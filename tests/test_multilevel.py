@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from snapgraph.graph.coarsening import coarsen
-from snapgraph.graph.layout import layout
+from snapgraph.graph.layout import _descent, layout
 from snapgraph.graph.mesh import Mesh
 from tests.helpers import frame_of, rows_of, tuples_of
 from tests.test_graph import AWKWARD, graph_of, link
@@ -81,3 +81,43 @@ def test_every_node_gets_a_position_through_any_number_of_levels(spark, rows):
     placed = rows_of(layout(graph, max_iterations=1, sketch_nodes=10))
     assert len({(row["node_type"], row["name"]) for row in placed}) == len(placed) == graph.n_nodes
     assert all(abs(row["x"]) <= 1 and abs(row["y"]) <= 1 and not row["settled"] for row in placed)
+
+
+def test_one_task_finds_the_same_forces_as_the_tiles(spark):
+    at, degree = crowded_points()
+    mesh = Mesh(160, tile_cells=24)
+    found = mesh.array_push(int(degree.sum()))(at, degree)
+    assert found == pytest.approx(pushes(spark, mesh), abs=1e-9)
+
+
+def test_small_groups_take_the_same_steps_without_a_query_for_each(spark, monkeypatch):
+    rows = [link(f"d{n}", [f"o{n}"], weight=9) for n in range(12)]
+    rows += [link(f"d{n}", [f"o{(n + k) % 12}" for k in (1, 2, 3, 4)]) for n in range(12)]
+    graph, with_push, queries = graph_of(spark, rows), Mesh.with_push, []
+    monkeypatch.setattr(Mesh, "with_push", lambda *given: queries.append(1) or with_push(*given))
+
+    def run(sketch_nodes):
+        queries.clear()
+        placed = layout(graph, max_iterations=3, sketch_nodes=sketch_nodes)
+        return np.array([row[1:] for row in tuples_of(placed, "name", "x", "y")]), len(queries)
+
+    # The 12 groups have 108 arcs, which is between 10 and 11 squared.
+    (spread, n_spread), (in_task, n_in_task) = run(10), run(11)
+    assert (n_spread, n_in_task) == (6, 3)
+    assert in_task == pytest.approx(spread, abs=1e-5)
+
+
+def test_nodes_that_swing_around_a_heavy_pair_come_to_rest(spark):
+    rows = [link("hub", [f"leaf {n}" for n in range(300)]), link("hub", ["giant"], weight=3000)]
+    assert layout(graph_of(spark, rows), max_iterations=100).first().settled
+
+
+def test_shorter_steps_alone_do_not_count_as_rest():
+    paces = []
+
+    def swing(pace):
+        paces.append(pace)
+        return 0.003 * pace, 0.006 * pace
+
+    assert not _descent(tolerance=0.002, max_iterations=100)(swing)
+    assert len(paces) == 100 and paces[-1] < 0.5
